@@ -1,0 +1,6 @@
+SELECT topic, hex(record_key) AS key_hex,
+       (sum(count(*)) OVER (PARTITION BY topic))::BIGINT AS n_topic, count(*) AS n_estimate
+FROM committed
+WHERE record_key IS NOT NULL
+GROUP BY topic, record_key
+QUALIFY n_estimate * 100 >= n_topic * 5
