@@ -1,0 +1,97 @@
+"""Decide when a stream's windows close.
+
+Spark's watermark trails the newest event time by a fixed delay, starts at 1970, and leaves the
+last windows open for ever. An :class:`EventClock` lifts these limits by mixing *ticks* into the
+stream: rows that carry nothing but a time, and that are dropped once the watermark has seen them.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from topicweir.functions.time import interval, shifted
+from topicweir.sinks.tables import AppendTable
+from topicweir.storage import Folder
+from topicweir.streaming.job import StreamJob
+
+_YEAR = timedelta(days=365)
+
+# Event times are moved this far ahead, or Spark would drop those before 1970 as late.
+_OFFSET = 20_000 * _YEAR
+
+# Further from 1970 than any moved event time. As a delay, it keeps rows from closing anything.
+_HORIZON = 120_000 * _YEAR
+
+_LAST_TICK = 2**63 - 1
+
+
+class EventClock:
+    """The watermark of one streaming query.
+
+    With a ``delay`` it trails the newest event time, as usual. With ``None`` rows never move it,
+    so none is ever late on their account, and it moves only through :meth:`advance`.
+    """
+
+    def __init__(self, folder: Folder, delay: timedelta | None):
+        self._ticks = AppendTable(folder, "clock_time timestamp")
+        self._delay = _HORIZON if delay is None else delay
+
+    def attach(self, rows: DataFrame, event_time: Column | str) -> DataFrame:
+        """Add ``clock_time``, the watermarked column by which to window ``rows``."""
+        return (
+            rows.withColumn("clock_time", shifted(event_time, _OFFSET))
+            .unionByName(self._ticks.stream(), allowMissingColumns=True)
+            .withWatermark("clock_time", interval(self._delay))
+            # A filter on any other column would be pushed below the watermark and hide the ticks.
+            .where(F.col("clock_time") < _after_epoch(_HORIZON))
+        )
+
+    def advance(self, batch_id: int, watermark: DataFrame) -> None:
+        """Move a clock that has no delay on to the time in a one-row, one-column table."""
+        if self._delay != _HORIZON:
+            raise ValueError("a clock with a delay follows its rows and cannot be advanced")
+        tick = shifted(watermark.columns[0], _OFFSET + self._delay)
+        self._ticks.append(batch_id, watermark.dropna().select(tick.alias("clock_time")))
+
+    def finish(self) -> None:
+        """Move past all time, so that every window closes once the query has read this tick."""
+        tick = _after_epoch(_HORIZON + self._delay).alias("clock_time")
+        self._ticks.append(_LAST_TICK, self._ticks.folder.spark.range(0, 1, 1, 1).select(tick))
+
+
+def clock_window(size: timedelta, slide: timedelta | None = None, of: str = "clock_time") -> Column:
+    """Epoch-aligned windows of a clock's time, or of an earlier stage's window column."""
+    slide = slide or size
+    return F.window(of, interval(size), interval(slide), interval(_OFFSET % slide))
+
+
+def event_time(clock_time: Column | str) -> Column:
+    """A clock's time, such as a window bound, as the event time that it stands for."""
+    return shifted(clock_time, -_OFFSET)
+
+
+def _after_epoch(span: timedelta) -> Column:
+    return shifted(F.timestamp_micros(F.lit(0)), span)
+
+
+class WindowedJob(StreamJob):
+    """A job whose last stage holds windows open until its ``clock`` passes them."""
+
+    def __init__(self, output: Folder, delay: timedelta | None):
+        super().__init__(output)
+        self.clock = EventClock(output / "clock", delay)
+
+    def drain(self, paced: bool = True) -> None:
+        """End the stream: process what has arrived, then close every window.
+
+        Pass ``paced=False`` if the last stage takes all waiting input in a single batch. That
+        batch can then carry the closing tick too, which saves a run of the query.
+        """
+        *feeders, last = self.stages().items()
+        for stage in [*feeders, last] if paced else feeders:
+            self._run(*stage)
+        self.clock.finish()
+        self._run(*last)
