@@ -38,5 +38,11 @@ def next_stage(measures: Mapping[str, Measure]) -> dict[str, Measure]:
     return {name: Measure(measure.fold, F.col(name)) for name, measure in measures.items()}
 
 
+def array_total(numbers: Column) -> Column:
+    """The sum of an array of integers, where a null array or element counts as 0."""
+    zero = F.lit(0).cast("bigint")
+    return F.coalesce(F.aggregate(numbers, zero, lambda so_far, n: so_far + F.coalesce(n, zero)), zero)
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

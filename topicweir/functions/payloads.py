@@ -1,57 +1,54 @@
-"""Expressions that look inside JSON payloads without knowing their schema."""
+"""Look inside JSON payloads without knowing their schema.
+
+Spark's own JSON functions cannot serve here: they ignore whatever follows the first value, and
+either reject repeated names or give ``1`` and ``"1"`` as the same string.
+"""
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WHITE_SPACE = " \t\r\n"
-_STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_STRING_TAG = "s"
-_END_MEMBER = "end"
+_JSON_TYPES = {
+    str: "string",
+    int: "number",
+    bool: "boolean",
+    type(None): "null",
+    list: "array",
+    dict: "object",
+}
 
 
-def tagged_members(text: Column) -> Column:
-    """Parse text that may be a JSON object, for :func:`member_types` to read.
+def json_shape(payload: Column | str) -> Column:
+    """The names and types of a payload's top-level members, as text that can be grouped by.
 
-    Spark's parser ignores whatever follows the first value and gives ``1`` and ``"1"`` as the
-    same string. So every string literal is first tagged with a leading letter, and an untagged
-    member is put before the closing brace: the parser reaches it only if the object is the
-    whole text.
+    Bytes that are not exactly one well-formed JSON object in UTF-8 have no members. Of a repeated
+    name, the last counts.
     """
-    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
-    unclosed = F.left(trimmed, F.length(trimmed) - 1)
-    tagged = F.regexp_replace(unclosed, _STRING_LITERAL, f'"{_STRING_TAG}$1')
-    closed = F.concat(tagged, F.lit(f',"{_END_MEMBER}":0}}'))
-    plausible = trimmed.startswith("{") & trimmed.endswith("}") & F.is_valid_utf8(text)
-    return F.when(plausible, F.from_json(closed, "map<string,string>", _STRICT_JSON))
-
 
-def member_types(members: Column) -> Column:
-    """The ``(field_name, json_type)`` pairs of a :func:`tagged_members` column.
-
-    Null unless the text was exactly one well-formed object. Of a repeated name, the last counts.
-    """
-    names, values = F.map_keys(members), F.map_values(members)
-    last_first = F.reverse(names)
-    fields = F.array_distinct(F.array_remove(names, _END_MEMBER))
-
-    def describe(name: Column) -> Column:
-        value = F.element_at(values, -F.array_position(last_first, name).cast("int"))
-        return F.struct(
-            F.substr(name, F.lit(2)).alias("field_name"), _json_type(value).alias("json_type")
-        )
-
-    return F.when(F.map_contains_key(members, _END_MEMBER), F.transform(fields, describe))
-
-
-def _json_type(value: Column) -> Column:
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(_STRING_TAG), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+    # Defined here so that it is shipped by value, and executors need not import this package.
+    def describe(payloads: pa.Array) -> pa.Array:
+        # Numbers of any size parse as their length, while NaN and Infinity make int() fail.
+        parse = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=int).decode
+        shapes, picks = {}, []
+        for raw in payloads.to_pylist():
+            try:
+                value = parse((raw or b"").decode("utf-8"))
+            except (ValueError, RecursionError):
+                value = None
+            members = value if isinstance(value, dict) else {}
+            shape = (tuple(members), tuple(map(type, members.values())))
+            picks.append(shapes.setdefault(shape, len(shapes)))
+        texts = [json.dumps([names, [_JSON_TYPES[kind] for kind in kinds]]) for names, kinds in shapes]
+        return pa.array(texts, pa.string()).take(pa.array(picks, pa.int32()))
+
+    return F.arrow_udf(describe, "string")(payload)
+
+
+def shape_members(shape: Column | str) -> Column:
+    """A :func:`json_shape` as an array of ``(field_name, json_type)``."""
+    parts = F.from_json(shape, "array<array<string>>")
+    return F.arrays_zip(parts[0].alias("field_name"), parts[1].alias("json_type"))

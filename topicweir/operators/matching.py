@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicweir.functions.names import glob_to_regex
+from topicweir.storage import checkpoint
 
 
 def match_globs(names: DataFrame, name: str, patterns: DataFrame, pattern: str) -> DataFrame:
@@ -38,12 +39,21 @@ def match_within_edits(
     are joined on those shortened forms. Only near-identical texts share one, however many have a
     beginning or an ending in common.
     """
-    left_forms = _shortened(left, left_text, right, right_text, max_edits)
-    right_forms = _shortened(right, right_text, left, left_text, max_edits)
-    # The planner takes the forms to be as small as the texts, and would broadcast them.
-    candidates = left_forms.hint("merge").join(right_forms, "_form").drop("_form").distinct()
-    distances = candidates.withColumn("n_edits", F.levenshtein(left_text, right_text))
-    return distances.where(F.col("n_edits") <= max_edits)
+    lefts = _comparable(left, left_text, right, right_text, max_edits)
+    rights = _comparable(right, right_text, left, left_text, max_edits)
+    left_forms = _shortened(lefts, max_edits).toDF("_left", "_form")
+    right_forms = _shortened(rights, max_edits).toDF("_right", "_form")
+    return (
+        # The planner takes the forms to be as small as the texts, and would broadcast them.
+        left_forms.hint("merge")
+        .join(right_forms, "_form")
+        .select("_left", "_right")
+        .distinct()
+        .join(lefts, F.col("_left") == F.xxhash64(left_text))
+        .join(rights, F.col("_right") == F.xxhash64(right_text))
+        .select(left_text, right_text, F.levenshtein(left_text, right_text).alias("n_edits"))
+        .where(F.col("n_edits") <= max_edits)
+    )
 
 
 def _beginning(text: Column) -> Column:
@@ -54,28 +64,28 @@ def _ending(text: Column) -> Column:
     return F.concat(F.lit("$"), text)
 
 
-def _shortened(
+def _comparable(
     texts: DataFrame, text: str, others: DataFrame, other_text: str, max_edits: int
 ) -> DataFrame:
-    """Hashes of each text with up to ``max_edits`` deletions, if its length can find a partner."""
+    """The distinct texts whose length is within ``max_edits`` of some other text's."""
     length = F.length(other_text)
     near = others.select(F.explode(F.sequence(length - max_edits, length + max_edits)).alias("_n"))
+    matched = texts.join(near.distinct(), F.length(text) == F.col("_n"), "left_semi")
+    return checkpoint(matched.select(text).distinct())
+
+
+def _shortened(texts: DataFrame, max_edits: int) -> DataFrame:
+    """The hash of each text, beside the hashes of its forms with up to ``max_edits`` deletions."""
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forms = (
-        texts.join(near.distinct(), F.length(text) == F.col("_n"), "left_semi")
-        .select(text)
-        .distinct()
-        .repartition(n_tasks, text)
-        .select(text, F.col(text).alias("_form"), F.lit(1).alias("_from"))
-    )
-    form, at = F.col("_form"), F.col("_at")
+    form, at, first = F.col("form"), F.col("at"), F.col("first")
+    forms = texts.toDF("form").select(F.xxhash64(form).alias("id"), form, F.lit(1).alias("first"))
+    # Deleting past the end deletes nothing, and in a run of equal characters the first will do.
+    opens_run = (at == first) | (F.substring(form, at, 1) != F.substring(form, at - 1, 1))
     for _ in range(max_edits):
-        # Deleting past the end deletes nothing, and within a run of equal characters it is
-        # enough to delete the first.
-        opens_run = (at == F.col("_from")) | (form.substr(at, F.lit(1)) != form.substr(at - 1, F.lit(1)))
         forms = (
-            forms.withColumn("_at", F.explode(F.sequence("_from", F.length(form) + 1)))
+            forms.repartition(n_tasks, "id", "first")
+            .withColumn("at", F.explode(F.sequence(first, F.length(form) + 1)))
             .where(opens_run)
-            .select(text, F.overlay(form, F.lit(""), at, 1).alias("_form"), at.alias("_from"))
+            .select("id", F.overlay(form, F.lit(""), at, 1).alias("form"), at.alias("first"))
         )
-    return forms.select(text, F.xxhash64(form).alias("_form"))
+    return forms.select("id", F.xxhash64(form))

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicweir.functions.measures import array_total
 from topicweir.functions.records import SOURCE, key_text, payload_bytes, source_key, value_text
 from topicweir.functions.time import SECOND, bucket_start, floor_div, shifted
 from topicweir.operators.counting import count_records
@@ -42,8 +43,8 @@ def group_windows(
 ) -> DataFrame:
     """Each source's window with its distinct, decoded ``records`` in offset order.
 
-    A group is one row, with ``part_no`` 0. One that exceeds ``max_bytes`` would not fit a row or
-    a task, and is cut by offset into several rows that sort by ``part_no``; no record is lost.
+    A group is one row, with a null ``part_no``. One that exceeds ``max_bytes`` may not fit a row
+    or a task, and is cut by offset into several rows that sort by ``part_no``. No record is lost.
     """
     windowed = with_window(records, size)
     oversized = (
@@ -54,7 +55,7 @@ def group_windows(
     )
     part_span = F.greatest(floor_div(F.lit(max_bytes), F.col("largest")), F.lit(1))
     spans = oversized.select(*SOURCE_WINDOW, part_span.alias("part_span"))
-    part_no = F.zeroifnull(floor_div(F.col("record_offset"), F.col("part_span")))
+    part_no = floor_div(F.col("record_offset"), F.col("part_span"))
     record = F.struct("record_offset", "record_ts", key_text(), value_text(), "headers")
     return (
         lookup_join(windowed, spans, SOURCE_WINDOW, "left")
@@ -65,9 +66,8 @@ def group_windows(
 
 
 def _stored_bytes() -> Column:
-    def add_header(so_far: Column, header: Column) -> Column:
+    def header_bytes(header: Column) -> Column:
         key, value = (F.octet_length(header[part]) for part in ("header_key", "header_value"))
-        return so_far + F.zeroifnull(key) + F.zeroifnull(value) + _ELEMENT_BYTES
+        return F.zeroifnull(key) + F.zeroifnull(value) + _ELEMENT_BYTES
 
-    headers = F.aggregate("headers", F.lit(0).cast("bigint"), add_header)
-    return payload_bytes() + F.zeroifnull(headers) + _ELEMENT_BYTES
+    return payload_bytes() + array_total(F.transform("headers", header_bytes)) + _ELEMENT_BYTES

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicweir.functions.measures import array_total
 from topicweir.functions.records import LOWEST_OFFSET, SOURCE, is_countable, log_message
 from topicweir.operators.admission import admit, read_bounds
 from topicweir.operators.discovery import discover_sources
@@ -55,20 +56,25 @@ def count_discovered(
 
 def summarise_groups(groups: DataFrame) -> DataFrame:
     """One line per stored group: its size, its offsets, and the length of its values."""
-    lengths = F.transform("records.value_text", lambda text: F.zeroifnull(F.length(text)))
     parts = groups.select(
         "source_key",
         "window_start",
-        F.size("records").alias("n_elements"),
-        F.struct("part_no", F.col("records.record_offset").alias("offsets")).alias("part"),
-        F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("value_chars"),
+        "part_no",
+        F.size("records").cast("bigint").alias("n_elements"),
+        F.array_join(F.col("records.record_offset").cast("array<string>"), ",").alias("offsets"),
+        array_total(F.transform("records.value_text", F.length)).alias("value_chars"),
     )
-    offsets = F.flatten(F.sort_array(F.collect_list("part"))["offsets"])
-    return parts.groupBy("source_key", "window_start").agg(
-        F.sum("n_elements").alias("n_elements"),
-        F.array_join(offsets.cast("array<string>"), ",").alias("offsets"),
-        F.sum("value_chars").alias("value_chars"),
+    in_order = F.sort_array(F.collect_list(F.struct("part_no", "offsets")))
+    rejoined = (
+        parts.where(F.isnotnull("part_no"))
+        .groupBy("source_key", "window_start")
+        .agg(
+            F.sum("n_elements").alias("n_elements"),
+            F.array_join(in_order["offsets"], ",").alias("offsets"),
+            F.sum("value_chars").alias("value_chars"),
+        )
     )
+    return parts.where(F.isnull("part_no")).drop("part_no").unionByName(rejoined)
 
 
 def skipped_history(bounds: DataFrame) -> DataFrame:

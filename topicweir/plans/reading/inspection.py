@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicweir.functions.measures import highest, lowest
-from topicweir.functions.payloads import member_types, tagged_members
+from topicweir.functions.measures import aggregates, highest, lowest, next_stage
+from topicweir.functions.payloads import json_shape, shape_members
 from topicweir.functions.records import RECORD_ID, SOURCE, is_committed, source_key, value_text
 from topicweir.operators.counting import count_records, distinct_records
 from topicweir.operators.joins import lookup_join
@@ -39,17 +39,15 @@ def profile_fields(records: DataFrame) -> DataFrame:
     """Per topic, top-level JSON field and type: how many records have it, from when to when.
 
     Values that are not exactly one well-formed JSON object in valid UTF-8 are skipped. Payloads
-    are parsed where they are read and are never shuffled.
+    are reduced to their shape where they are read, and only counted shapes are split into fields.
     """
-    members = tagged_members(F.col("record_value").cast("string"))
-    fields = records.withColumn("members", members).select(
-        *RECORD_ID, "appended_at", F.inline(member_types(F.col("members")))
-    )
-    return count_records(
-        fields,
-        ["topic", "field_name", "json_type"],
-        first_appended_at=lowest("appended_at"),
-        last_appended_at=highest("appended_at"),
+    seen = {"first_appended_at": lowest("appended_at"), "last_appended_at": highest("appended_at")}
+    shaped = records.withColumn("shape", json_shape("record_value"))
+    return (
+        count_records(shaped, ["topic", "shape"], **seen)
+        .select("*", F.inline(shape_members("shape")))
+        .groupBy("topic", "field_name", "json_type")
+        .agg(F.sum("n_records").alias("n_records"), *aggregates(next_stage(seen)))
     )
 
 

@@ -32,8 +32,9 @@ class TableSchema:
 
         Raises :class:`SchemaError` if ``rows`` do not fit.
         """
-        found = dict(rows.dtypes)
-        problems = []
+        if rows.dtypes == list(self.columns.items()):
+            return rows
+        found, problems = dict(rows.dtypes), []
         for name, kind in self.columns.items():
             if name not in found:
                 if name not in self.optional:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from topicweir.functions.bitmaps import WORD_SHIFT, WORD_SIZE, bit_of, word_of
+from topicweir.functions.measures import array_total
 from topicweir.functions.records import (
     RECORD_ID,
     SOURCE,
@@ -16,13 +18,14 @@ from topicweir.functions.records import (
     payload_bytes,
     source_key,
 )
-from topicweir.functions.time import MINUTE, interval, shifted
-from topicweir.sinks.tables import AppendTable
+from topicweir.functions.time import MINUTE, micros
+from topicweir.operators.counting import with_offset_bit
+from topicweir.sinks.tables import AppendTable, MergeTable
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import RECORDS
 from topicweir.storage import Folder, output_folder
 from topicweir.streaming.clock import WindowedJob, clock_window, event_time
-from topicweir.streaming.job import append_stateful
+from topicweir.streaming.job import advance_state, append_stateful
 
 RATE_WINDOW = timedelta(minutes=5)
 SESSION_GAP = timedelta(seconds=30)
@@ -55,32 +58,50 @@ class SlidingRates(WindowedJob):
         )
 
     def stages(self) -> dict[str, DataStreamWriter]:
-        sized = self._records.select(*RECORD_ID, "appended_at", payload_bytes())
-        per_source = (
-            self.clock.attach(sized, "appended_at")
-            # Unlike dropDuplicates, an aggregate merges a record's copies before the shuffle.
-            .groupBy(clock_window(self._slide), *RECORD_ID)
-            .agg(F.max("n_bytes").alias("n_bytes"))
-            .groupBy(clock_window(self._window, self._slide, of="window"), *SOURCE)
-            .agg(F.count("*").alias("n_records"), F.sum("n_bytes").alias("n_bytes"))
+        # The first step keeps one state row per 64 offsets, with each record packed into a number
+        # made of its size and its place in the word. Putting those in a set absorbs copies.
+        packed = payload_bytes() * WORD_SIZE + F.pmod("record_offset", WORD_SIZE)
+        sizes = F.transform("packed", lambda number: F.shiftright(number, WORD_SHIFT))
+        totals = (
+            self.clock.attach(
+                self._records.select(*RECORD_ID, "appended_at", packed.alias("packed")),
+                "appended_at",
+            )
+            .groupBy(clock_window(self._slide), *SOURCE, word_of("record_offset"))
+            .agg(F.collect_set("packed").alias("packed"))
+            .groupBy(
+                clock_window(self._window, self._slide, of="window"),
+                "topic",
+                word_of("partition_no"),
+            )
+            .agg(
+                F.sum(F.size("packed")).alias("n_records"),
+                F.sum(array_total(sizes)).alias("n_bytes"),
+                F.bit_or(bit_of("partition_no")).alias("partitions"),
+            )
         )
-        return {"rates": per_source.writeStream.foreachBatch(self._append)}
+        return {"rates": totals.writeStream.foreachBatch(self._append)}
 
-    def _append(self, per_source: DataFrame, batch_id: int) -> None:
+    def _append(self, totals: DataFrame, batch_id: int) -> None:
         bounds = (event_time(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
-        rates = per_source.groupBy("topic", *bounds).agg(
+        rates = totals.groupBy("topic", *bounds).agg(
             F.sum("n_records").alias("n_records"),
             F.sum("n_bytes").alias("n_bytes"),
-            F.count("*").alias("n_partitions"),
+            F.sum(F.bit_count("partitions")).alias("n_partitions"),
         )
         append_stateful(self.table, batch_id, rates)
 
 
 class SourceSessions(WindowedJob):
-    """Appends each source's spells of records whose create times are at most ``gap`` apart.
+    """Keeps a table of each source's spells of records created at most ``gap`` apart.
 
-    A session is final ``delay`` after the newest create time has passed it; until then a late
-    record can extend it or join it to another. Without a delay, that is when the job is drained.
+    A streaming session window would hold every record in state to recognise its copies, and would
+    run each source on one core. But records within one ``gap``-long slice of time always share a
+    session. So the stream only counts slices, in offset bitmaps, and closed slices are merged into
+    the table, where they extend or join the sessions that are there.
+
+    A slice closes ``delay`` after the newest create time has passed it or, without a delay, when
+    the job is drained.
     """
 
     def __init__(
@@ -93,30 +114,43 @@ class SourceSessions(WindowedJob):
         super().__init__(output, delay)
         self._records = RECORDS.conform(records).where(is_countable())
         self._gap = gap
-        self.table = AppendTable(
+        self.table = MergeTable(
             output / "sessions",
             "source_key string, first_ts timestamp, last_ts timestamp, n_records bigint",
+            self._join_spells,
         )
 
     def stages(self) -> dict[str, DataStreamWriter]:
-        sessions = (
-            self.clock.attach(self._records, "record_ts")
-            # Unlike dropDuplicates, an aggregate merges a record's copies before the shuffle.
-            .groupBy("clock_time", *RECORD_ID)
-            .count()
-            .groupBy(F.session_window("clock_time", interval(self._gap)), *SOURCE)
-            .agg(F.count("*").alias("n_records"))
-            .select(
-                source_key(),
-                event_time("session_window.start").alias("first_ts"),
-                shifted(event_time("session_window.end"), -self._gap).alias("last_ts"),
-                "n_records",
+        spells = (
+            self.clock.attach(with_offset_bit(self._records), "record_ts")
+            .groupBy(clock_window(self._gap), source_key(), "word_no")
+            .agg(
+                F.min("record_ts").alias("first_ts"),
+                F.max("record_ts").alias("last_ts"),
+                F.bit_count(F.bit_or("bits")).alias("n_records"),
             )
         )
-        return {"sessions": sessions.writeStream.foreachBatch(self._append)}
+        return {"sessions": spells.writeStream.foreachBatch(self._merge)}
 
-    def _append(self, sessions: DataFrame, batch_id: int) -> None:
-        append_stateful(self.table, batch_id, sessions)
+    def _merge(self, spells: DataFrame, batch_id: int) -> None:
+        if self.table.has(batch_id):
+            advance_state(spells)
+        # Only one row per slice, however busy it was, goes on to meet the rest of its source.
+        self.table.merge(batch_id, _fold_spells(spells, F.col("window")))
+
+    def _join_spells(self, spells: DataFrame) -> DataFrame:
+        reach = F.unix_micros("last_ts") - F.unix_micros("first_ts") + micros(self._gap)
+        session = F.session_window("first_ts", F.format_string("%s microseconds", reach))
+        return _fold_spells(spells, session)
+
+
+def _fold_spells(spells: DataFrame, span: Column) -> DataFrame:
+    folded = spells.groupBy("source_key", span).agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("n_records").alias("n_records"),
+    )
+    return folded.select("source_key", "first_ts", "last_ts", "n_records")
 
 
 def stream_sliding_rates(
@@ -143,4 +177,4 @@ def stream_source_sessions(
     records = Archive(spark, data_dir).stream(RECORDS, files_per_batch)
     job = SourceSessions(records, output_folder(spark, output_dir), gap)
     job.drain(paced=bool(files_per_batch))
-    return job.table.read()
+    return job.table.compact()

@@ -23,8 +23,8 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Merge sessions within each task first, so that a busy source is not shuffled row by row.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Counting state rows for the progress report would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -63,14 +63,15 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", progress.path).start()
 
 
-def append_stateful(table: AppendTable, batch_id: int, rows: DataFrame) -> DataFrame:
-    """Append the output of a stateful query, and return it as stored.
+def advance_state(batch: DataFrame) -> None:
+    """Compute a batch whose output is not needed, since state advances only by doing so."""
+    batch.write.format("noop").mode("append").save()
+
 
-    State advances only while its batch is computed, so a retried batch is computed even if its
-    rows are in the table already.
-    """
+def append_stateful(table: AppendTable, batch_id: int, rows: DataFrame) -> DataFrame:
+    """Append the output of a stateful query, also on a retry, and return it as stored."""
     if table.has(batch_id):
-        rows.write.format("noop").mode("append").save()
+        advance_state(rows)
     return table.append(batch_id, rows)
 
 
