@@ -1,8 +1,8 @@
 """Decide which records a reader of the discovered sources gets.
 
 A source is read from ``start_offset`` (inclusive) to ``stop_offset`` (exclusive; null: no end).
-Unless its descriptor says otherwise, it starts where the log ended when it was discovered. It
-never passes its first open transaction, and only committed records are delivered.
+Unless its descriptor gives an offset or a time, it starts where the log ended when it was
+discovered. It never passes its first open transaction, and only committed records are delivered.
 """
 
 from __future__ import annotations
@@ -15,36 +15,40 @@ from topicweir.functions.measures import Measure, aggregates, highest, lowest
 from topicweir.functions.records import HIGHEST_OFFSET, SOURCE, is_committed, is_open
 from topicweir.operators.joins import lookup_join
 
+# What discovery says about how to read a source.
+READ_TERMS = ("discovered_at", "start_offset", "start_time", "stop_offset", "stop_time")
+
 
 def log_positions() -> dict[str, Measure]:
-    """What a source's rows, joined to its ``discovered_at``, tell about where to read.
+    """What a source's rows, joined to its ``READ_TERMS`` columns, tell about where to read.
 
     ``log_end`` is one past the highest offset that arrived before discovery, and ``open_offset``
-    the lowest offset of an open transaction.
+    is the lowest offset of an open transaction. The other two are the first offsets to reach the
+    descriptor's times.
     """
-    offset, discovered_at = F.col("record_offset"), F.col("discovered_at")
-    came_before = discovered_at.isNull() | (F.col("appended_at") < discovered_at)
+    offset, created = F.col("record_offset"), F.col("record_ts")
+    came_before = F.isnull("discovered_at") | (F.col("appended_at") < F.col("discovered_at"))
     return {
         "log_end": highest(F.when(came_before, offset + 1)),
         "open_offset": lowest(F.when(is_open(), offset)),
+        "start_time_offset": lowest(F.when(created >= F.col("start_time"), offset)),
+        "stop_time_offset": lowest(F.when(created >= F.col("stop_time"), offset)),
     }
 
 
 def effective_bounds(positions: DataFrame) -> DataFrame:
-    """Combine the offsets of each source's descriptor with its :func:`log_positions`."""
-    return positions.select(
-        *SOURCE,
-        F.coalesce("start_offset", "log_end", F.lit(0)).alias("start_offset"),
-        F.least("stop_offset", "open_offset").alias("stop_offset"),
-    )
+    """Combine each source's descriptor with its :func:`log_positions` into an offset range."""
+    not_reached = F.when(F.isnotnull("start_time"), HIGHEST_OFFSET)
+    start = F.coalesce("start_offset", "start_time_offset", not_reached, "log_end", F.lit(0))
+    stop = F.least(F.coalesce("stop_offset", "stop_time_offset"), "open_offset")
+    return positions.select(*SOURCE, start.alias("start_offset"), stop.alias("stop_offset"))
 
 
 def read_bounds(records: DataFrame, sources: DataFrame) -> DataFrame:
     """``start_offset`` and ``stop_offset`` of every discovered source that has records."""
-    requested = sources.select(*SOURCE, "discovered_at", "start_offset", "stop_offset")
     positions = (
-        lookup_join(records, requested, SOURCE)
-        .groupBy(*SOURCE, "start_offset", "stop_offset")
+        lookup_join(records, sources.select(*SOURCE, *READ_TERMS), SOURCE)
+        .groupBy(*SOURCE, *READ_TERMS)
         .agg(*aggregates(log_positions()))
     )
     return effective_bounds(positions)
@@ -63,28 +67,31 @@ def is_within_bounds() -> Column:
     return F.isnotnull("start_offset") & ~is_before_start() & ~is_past_stop()
 
 
+def within_bounds(records: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The rows within their source's bounds, whatever their state."""
+    return lookup_join(records, bounds, SOURCE).where(is_within_bounds()).select(*records.columns)
+
+
 def admit(records: DataFrame, bounds: DataFrame) -> DataFrame:
     """The committed rows within their source's bounds. Copies stay."""
-    bounded = lookup_join(records.where(is_committed()), bounds, SOURCE)
-    return bounded.where(is_within_bounds()).select(*records.columns)
+    return within_bounds(records.where(is_committed()), bounds)
 
 
 def admit_bitmaps(bitmaps: DataFrame, bounds: DataFrame) -> DataFrame:
     """Offset bitmaps reduced to the offsets within their source's bounds."""
-    word_no = F.col("word_no")
-    start, stop = (F.ifnull(name, F.lit(HIGHEST_OFFSET)) for name in ("start_offset", "stop_offset"))
-    within = bits_below(word_no, stop).bitwiseAND(F.bitwise_not(bits_below(word_no, start)))
-    # An outer join reads its input even if the bounds are empty, which stateful streams rely on.
-    return (
-        lookup_join(bitmaps, bounds, SOURCE, "left")
-        .withColumn("bits", F.col("bits").bitwiseAND(within))
-        .where(F.col("bits") != 0)
-        .select(*bitmaps.columns)
+    below_start, below_stop = (
+        bits_below(F.col("word_no"), F.coalesce(bound, F.lit(HIGHEST_OFFSET)))
+        for bound in ("start_offset", "stop_offset")
     )
+    kept = F.col("bits").bitwiseAND(below_stop).bitwiseAND(F.bitwise_not(below_start))
+    # An outer join reads its input even if the bounds are empty, which stateful streams rely on.
+    bounded = lookup_join(bitmaps, bounds, SOURCE, "left").withColumn("bits", kept)
+    return bounded.where(F.col("bits") != 0).select(*bitmaps.columns)
 
 
 def committed_view(records: DataFrame) -> DataFrame:
     """The committed rows of every source that lie before its first open transaction."""
-    stops = records.where(is_open()).groupBy(*SOURCE).agg(F.min("record_offset").alias("stop_offset"))
+    first_open = F.min("record_offset").alias("stop_offset")
+    stops = records.where(is_open()).groupBy(*SOURCE).agg(first_open)
     bounded = lookup_join(records.where(is_committed()), stops, SOURCE, "left")
     return bounded.where(~is_past_stop()).select(*records.columns)

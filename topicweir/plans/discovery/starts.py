@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from topicweir.functions.measures import aggregates
 from topicweir.functions.records import SOURCE, is_committed
-from topicweir.operators.admission import is_before_start, is_within_bounds, log_positions
+from topicweir.operators.admission import (
+    READ_TERMS,
+    is_before_start,
+    is_within_bounds,
+    log_positions,
+)
 from topicweir.operators.commits import newest_commits
 from topicweir.operators.counting import count_records
 from topicweir.operators.discovery import discover_sources
@@ -54,7 +59,7 @@ def resumed_starts(
 
 
 def _discovery_times(sources: DataFrame) -> Lookup:
-    return Lookup(sources.select(*SOURCE, "discovered_at"), SOURCE)
+    return Lookup(sources.select(*SOURCE, *READ_TERMS), SOURCE)
 
 
 def _positions(records: DataFrame, discovered: Lookup) -> DataFrame:

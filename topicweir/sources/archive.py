@@ -41,8 +41,11 @@ class TableLocation:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self.format == "table":
             return schema.conform(reader.table(self.name))
-        path = self.name
-        if Folder(spark, path).is_file():
+        path, stored = self.name, Folder(spark, self.name)
+        if stored.has_files():
+            # Under a declared schema a missing column would silently read as null.
+            self.read(spark, schema)
+        if stored.is_file():
             # A file stream takes a folder or a glob, so name a lone file by a glob.
             parent, slash, file_name = path.rpartition("/")
             path = f"{parent}{slash}{{{file_name}}}"

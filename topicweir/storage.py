@@ -27,6 +27,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system().isFile(self._hadoop_path())
 
+    def has_files(self) -> bool:
+        """Whether this is a file, or holds one at any depth."""
+        return self.exists() and self._file_system().listFiles(self._hadoop_path(), True).hasNext()
+
     def names(self) -> list[str]:
         """The names of the entries directly inside, or none if the folder is missing."""
         if not self.exists():
@@ -51,6 +55,11 @@ class Folder:
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -58,7 +67,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     """
     path = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="topicweir-")
         spark.conf.set(CHECKPOINT_DIR, path)

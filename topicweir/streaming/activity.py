@@ -18,7 +18,7 @@ from topicweir.functions.records import (
     payload_bytes,
     source_key,
 )
-from topicweir.functions.time import MINUTE, micros
+from topicweir.functions.time import MINUTE, bucket_no, micros
 from topicweir.operators.counting import with_offset_bit
 from topicweir.sinks.tables import AppendTable, MergeTable
 from topicweir.sources.archive import Archive
@@ -100,8 +100,8 @@ class SourceSessions(WindowedJob):
     session. So the stream only counts slices, in offset bitmaps, and closed slices are merged into
     the table, where they extend or join the sessions that are there.
 
-    A slice closes ``delay`` after the newest create time has passed it or, without a delay, when
-    the job is drained.
+    Slices close by arrival time, so no create time is ever too old. ``delay`` must cover how late
+    a row, or a copy of it, can be delivered. Without one, slices close when the job is drained.
     """
 
     def __init__(
@@ -121,9 +121,10 @@ class SourceSessions(WindowedJob):
         )
 
     def stages(self) -> dict[str, DataStreamWriter]:
+        time_slice = bucket_no("record_ts", self._gap).alias("slice_no")
         spells = (
-            self.clock.attach(with_offset_bit(self._records), "record_ts")
-            .groupBy(clock_window(self._gap), source_key(), "word_no")
+            self.clock.attach(with_offset_bit(self._records), "appended_at")
+            .groupBy(clock_window(self._gap), source_key(), time_slice, "word_no")
             .agg(
                 F.min("record_ts").alias("first_ts"),
                 F.max("record_ts").alias("last_ts"),
@@ -136,7 +137,7 @@ class SourceSessions(WindowedJob):
         if self.table.has(batch_id):
             advance_state(spells)
         # Only one row per slice, however busy it was, goes on to meet the rest of its source.
-        self.table.merge(batch_id, _fold_spells(spells, F.col("window")))
+        self.table.merge(batch_id, _fold_spells(spells, F.col("slice_no")))
 
     def _join_spells(self, spells: DataFrame) -> DataFrame:
         reach = F.unix_micros("last_ts") - F.unix_micros("first_ts") + micros(self._gap)

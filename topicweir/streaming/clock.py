@@ -87,6 +87,8 @@ class WindowedJob(StreamJob):
     def drain(self, paced: bool = True) -> None:
         """End the stream: process what has arrived, then close every window.
 
+        This is final: whatever arrives afterwards is late.
+
         Pass ``paced=False`` if the last stage takes all waiting input in a single batch. That
         batch can then carry the closing tick too, which saves a run of the query.
         """

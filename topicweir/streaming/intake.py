@@ -7,6 +7,7 @@ filtered by it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -25,7 +26,13 @@ from topicweir.functions.records import (
     value_text,
 )
 from topicweir.functions.time import shifted
-from topicweir.operators.admission import admit, effective_bounds, log_positions
+from topicweir.operators.admission import (
+    READ_TERMS,
+    admit,
+    effective_bounds,
+    log_positions,
+    within_bounds,
+)
 from topicweir.operators.counting import distinct_records
 from topicweir.operators.discovery import (
     PartitionResolver,
@@ -40,11 +47,13 @@ from topicweir.sinks.tables import AppendTable, SnapshotTable
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import RECORDS, REGISTRY
 from topicweir.storage import Folder, output_folder
-from topicweir.streaming.job import StreamJob
+from topicweir.streaming.job import StreamJob, with_cached_batch
 
 # The columns that admission looks at. A batch is read whole, so a stream should drop the others.
 ADMISSION_COLUMNS = (*RECORD_ID, "record_ts", "timestamp_type", "appended_at", "txn_state")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Discovery:
@@ -74,8 +83,9 @@ class SourceLedger:
         self._table = SnapshotTable(
             folder,
             "topic string, partition_no int, discovered_at timestamp, start_offset bigint, "
-            "stop_offset bigint, log_end bigint, open_offset bigint, highest_offset bigint, "
-            "progress_ts timestamp, last_appended_at timestamp",
+            "start_time timestamp, stop_offset bigint, stop_time timestamp, log_end bigint, "
+            "open_offset bigint, start_time_offset bigint, stop_time_offset bigint, "
+            "highest_offset bigint, progress_ts timestamp, last_appended_at timestamp",
         )
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -104,10 +114,10 @@ class SourceLedger:
         return now.union(active.select("progress_ts")).agg(F.min("watermark").alias("watermark"))
 
     def _next(self, known: DataFrame, batch: DataFrame, quarantine: Quarantine) -> DataFrame:
-        described = ["discovered_at", "start_offset", "stop_offset"]
-        earlier = known.dropna(subset="discovered_at").select(*SOURCE, *described)
+        earlier = known.dropna(subset="discovered_at").select(*SOURCE, *READ_TERMS)
         new = self._poll(known, batch, quarantine).join(earlier, list(SOURCE), "left_anti")
         sources = Lookup(earlier.union(new.select(*earlier.columns)), SOURCE)
+        _log.info("reading %d sources", sources.n_rows)
 
         is_read = is_countable() & (F.col("appended_at") >= F.col("discovered_at"))
         observed = {
@@ -118,12 +128,15 @@ class SourceLedger:
         }
         records = batch.dropna(subset=list(SOURCE))
         seen = sources.join(records, "left").groupBy(*SOURCE).agg(*aggregates(observed))
-        merged = {**{name: lowest(name) for name in described}, **next_stage(observed)}
+        merged = {**{name: lowest(name) for name in READ_TERMS}, **next_stage(observed)}
+        refusal = F.concat(F.lit("a stream takes one descriptor per source: "), source_key())
         return (
-            known.unionByName(sources.table, allowMissingColumns=True)
-            .unionByName(seen, allowMissingColumns=True)
+            known.unionByName(seen, allowMissingColumns=True)
+            .unionByName(sources.table.withColumn("described", F.lit(1)), allowMissingColumns=True)
             .groupBy(*SOURCE)
-            .agg(*aggregates(merged))
+            .agg(*aggregates(merged), F.count("described").alias("n_descriptors"))
+            .where(F.assert_true(F.col("n_descriptors") <= 1, refusal).isNull())
+            .drop("n_descriptors")
         )
 
     def _poll(self, known: DataFrame, batch: DataFrame, quarantine: Quarantine) -> DataFrame:
@@ -143,13 +156,21 @@ def _bounds(ledger: DataFrame) -> DataFrame:
 
 
 class RecordIntake(StreamJob):
-    """Appends the discovered sources' committed records, decoded and keyed, to ``records``."""
+    """Appends the discovered sources' committed records, decoded and keyed, to ``records``.
+
+    Set ``cache_batches`` when the stream comes from brokers, so that each is fetched only once.
+    """
 
     def __init__(
-        self, records: DataFrame, discovery: Discovery, output: Folder, strict: bool = False
+        self,
+        records: DataFrame,
+        discovery: Discovery,
+        output: Folder,
+        strict: bool = False,
+        cache_batches: bool = False,
     ):
         super().__init__(output)
-        self._stream = RECORDS.conform(records)
+        self._stream, self._cache_batches = RECORDS.conform(records), cache_batches
         self._quarantine = Quarantine(output, strict)
         self.ledger = SourceLedger(output / "sources", discovery)
         self.table = AppendTable(
@@ -160,7 +181,8 @@ class RecordIntake(StreamJob):
 
     def stages(self) -> dict[str, DataStreamWriter]:
         needed = self._stream.select(*ADMISSION_COLUMNS, "record_key", "record_value")
-        return {"intake": needed.writeStream.foreachBatch(self._append)}
+        append = with_cached_batch(self._append) if self._cache_batches else self._append
+        return {"intake": needed.writeStream.foreachBatch(append)}
 
     def records(self) -> DataFrame:
         """Every record read so far, once.
@@ -168,24 +190,15 @@ class RecordIntake(StreamJob):
         If an archive delivered a source out of offset order, a later batch may have narrowed its
         bounds. What was appended outside of them is left out.
         """
-        stored = self.table.read().withColumn("txn_state", F.lit("committed"))
-        if len(self.table.numbers()) > 1:
-            stored = admit(stored, self.ledger.bounds())
-        return stored.drop("txn_state", "appended_at")
+        stored = self.table.read().drop("appended_at")
+        is_settled = len(self.table.numbers()) <= 1
+        return stored if is_settled else within_bounds(stored, self.ledger.bounds())
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has(batch_id):
-            return
-        batch.persist()
-        try:
-            admitted = self.ledger.admit(batch, batch_id, self._quarantine)
-            decoded = distinct_records(
-                admitted, "record_ts", key_text(), value_text(), "appended_at"
-            )
-            fresh = self._without_stored(decoded, batch_id) if batch_id else decoded
-            self.table.append(batch_id, fresh.select("*", source_key()))
-        finally:
-            batch.unpersist()
+        admitted = self.ledger.admit(batch, batch_id, self._quarantine)
+        fresh = self._without_stored(admitted, batch_id) if batch_id else admitted
+        decoded = distinct_records(fresh, "record_ts", key_text(), value_text(), "appended_at")
+        self.table.append(batch_id, decoded.select("*", source_key()))
 
     def _without_stored(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Drop copies of records from earlier batches.

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -12,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topicweir.functions.time import interval
 from topicweir.sinks.tables import AppendTable
-from topicweir.storage import Folder
+from topicweir.storage import Folder, is_local
 
 POLL_INTERVAL = timedelta(seconds=5)
 
@@ -27,6 +29,13 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BatchHandler = Callable[[DataFrame, int], None]
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_log = logging.getLogger(__name__)
+_settings_lock = threading.Lock()
+
 
 class StreamJob(ABC):
     """One or more chained streaming queries that keep tables and progress under ``output``."""
@@ -56,13 +65,31 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        states = [state for batch in query.recentProgress for state in batch.stateOperators]
+        if any(state.numRowsDroppedByWatermark for state in states):
+            _log.warning("%s: dropped rows whose window had already closed", self.output.path)
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         progress = self.output / "checkpoints" / name
-        with _stream_settings(self.output.spark):
+        with _settings_lock, _stream_settings(self.output.spark):
             return writer.option("checkpointLocation", progress.path).start()
 
 
+def with_cached_batch(handler: BatchHandler) -> BatchHandler:
+    """Fetch each batch once, however often ``handler`` reads it.
+
+    This pays for brokers. Files are cheaper to scan again than to cache.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handler(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return handle
+
+
 def advance_state(batch: DataFrame) -> None:
     """Compute a batch whose output is not needed, since state advances only by doing so."""
     batch.write.format("noop").mode("append").save()
@@ -78,11 +105,21 @@ def append_stateful(table: AppendTable, batch_id: int, rows: DataFrame) -> DataF
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back right after."""
-    unset = [key for key in STREAM_SETTINGS if spark.conf.get(key, None) is None]
+    settings = {**STREAM_SETTINGS, _PARTITIONS: str(_state_partitions(spark))}
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STREAM_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One state store per core, since Spark never adapts their number.
+
+    A cluster may still be growing when the query starts, so there it is at least Spark's default.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(_PARTITIONS)))

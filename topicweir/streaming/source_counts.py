@@ -12,7 +12,7 @@ from topicweir.functions.records import SOURCE, log_message, source_key
 from topicweir.functions.time import instant, shifted
 from topicweir.operators.admission import admit_bitmaps
 from topicweir.operators.counting import count_bits, offset_bitmaps
-from topicweir.operators.discovery import TopicProvider, catalog_resolver
+from topicweir.operators.discovery import catalog_resolver
 from topicweir.operators.windows import DEFAULT_WINDOW, SOURCE_WINDOW, with_window
 from topicweir.sinks.quarantine import Quarantine
 from topicweir.sinks.tables import AppendTable
@@ -21,8 +21,12 @@ from topicweir.sources.schemas import RECORDS
 from topicweir.storage import Folder, output_folder
 from topicweir.streaming.clock import WindowedJob
 from topicweir.streaming.intake import ADMISSION_COLUMNS, Discovery, SourceLedger
+from topicweir.streaming.job import with_cached_batch
 from topicweir.streaming.window_counts import WindowLog, closed_bitmaps
 
+# Allows for the time that a record from an idle source takes to reach the job.
+DEFAULT_GRACE = timedelta(seconds=10)
+
 RESTART_AT = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
 
@@ -34,8 +38,8 @@ class SourceCounts(WindowedJob):
     the slowest active source is ``grace`` past it. With no ``grace``, windows stay open until the
     job is drained, and no record is ever late.
 
-    With ``heartbeat`` a batch is taken at every trigger, records or not, so that polls go on and
-    windows close while the log is quiet.
+    A ``live`` job mixes a heartbeat into the stream, so that polls go on and windows close while
+    the log is quiet.
     """
 
     def __init__(
@@ -44,17 +48,17 @@ class SourceCounts(WindowedJob):
         discovery: Discovery,
         output: Folder,
         window: timedelta = DEFAULT_WINDOW,
-        grace: timedelta | None = timedelta(0),
+        grace: timedelta | None = DEFAULT_GRACE,
         strict: bool = False,
-        heartbeat: bool = False,
+        live: bool = False,
     ):
         super().__init__(output, delay=None)
         self._records = RECORDS.conform(records).select(*ADMISSION_COLUMNS)
-        if heartbeat:
+        if live:
             beats = output.spark.readStream.load(format="rate", numPartitions=1)
             beats = beats.select(F.current_timestamp().alias("appended_at"))
             self._records = self._records.unionByName(beats, allowMissingColumns=True)
-        self._window, self._grace = window, grace
+        self._window, self._grace, self._live = window, grace, live
         self._quarantine = Quarantine(output, strict)
         self.ledger = SourceLedger(output / "sources", discovery)
         self.admitted = AppendTable(
@@ -65,39 +69,24 @@ class SourceCounts(WindowedJob):
 
     def stages(self) -> dict[str, DataStreamWriter]:
         clocked = self.clock.attach(self.admitted.stream(), "window_start")
+        admit = with_cached_batch(self._admit) if self._live else self._admit
         return {
-            "intake": self._records.writeStream.foreachBatch(self._admit),
+            "intake": self._records.writeStream.foreachBatch(admit),
             "windows": closed_bitmaps(clocked, self._window).writeStream.foreachBatch(self._close),
         }
 
     def _admit(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            kept = with_window(self.ledger.admit(batch, batch_id, self._quarantine), self._window)
-            self.admitted.append(batch_id, offset_bitmaps(kept, ["window_start"]))
-            if self._grace is not None:
-                watermark = self.ledger.watermark(batch).select(shifted("watermark", -self._grace))
-                self.clock.advance(batch_id, watermark.toDF("watermark"))
-        finally:
-            batch.unpersist()
+        kept = with_window(self.ledger.admit(batch, batch_id, self._quarantine), self._window)
+        self.admitted.append(batch_id, offset_bitmaps(kept, ["window_start"]))
+        if self._grace is not None:
+            watermark = shifted("watermark", -self._grace).alias("watermark")
+            self.clock.advance(batch_id, self.ledger.watermark(batch).select(watermark))
 
     def _close(self, bitmaps: DataFrame, batch_id: int) -> None:
         # Rows out of offset order may have narrowed a source's bounds since its bits came in.
         self.log.write(admit_bitmaps(bitmaps, self.ledger.bounds()), batch_id)
 
 
-def live_source_counts(
-    records: DataFrame,
-    provider: TopicProvider,
-    output: Folder,
-    window: timedelta = DEFAULT_WINDOW,
-    grace: timedelta = timedelta(0),
-    strict: bool = False,
-) -> SourceCounts:
-    """The job for records from live brokers. Every trigger is one poll of ``provider``."""
-    return SourceCounts(records, Discovery(provider), output, window, grace, strict, heartbeat=True)
-
-
 def stream_source_counts(
     spark: SparkSession,
     data_dir: str,
