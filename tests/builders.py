@@ -64,8 +64,8 @@ def partition(topic: str, number: int = 0, created: float = -1000) -> dict:
 def entry(
     entry_id: int, name: str | None, added: float = -1000, removed: float | None = None
 ) -> dict:
-    removed_at = None if removed is None else at(removed)
-    return {"entry_id": entry_id, "topic_name": name, "added_at": at(added), "removed_at": removed_at}
+    times = {"added_at": at(added), "removed_at": None if removed is None else at(removed)}
+    return {"entry_id": entry_id, "topic_name": name, **times}
 
 
 def polls_at(*seconds: int) -> list[dict]:
@@ -97,7 +97,8 @@ def deliver(folder: Path, **tables: list[dict]) -> str:
 
 
 _TOPICS = ["a", "A", "a_1", "a.dlq", "b-x", "pay.v1", "pay.v2", "é😀", "x" * 249, "%", "[a]", "gone"]
-_MISTYPED = [None, "", ".", "a\n", " a", "PAY.V1", "pay.v", "apy.v2", "É😀", "😀", "x" * 250, "far-off"]
+_ILLEGAL = [None, "", ".", "a\n", " a"]
+_MISTYPED = [*_ILLEGAL, "PAY.V1", "pay.v", "apy.v2", "É😀", "😀", "x" * 250, "far-off"]
 _KEYS = [None, b"", b"k", b"K", b"\x00", b"\xff", b"hot", b"hot", b"hot"]
 _VALUES = [
     None,
@@ -118,7 +119,8 @@ _VALUES = [
     b'{"a": "cut}',
     b"{}",
 ]
-_PATTERNS = [None, "", "*", "?", "??", "a*", "*.v?", "*a*", "%", "[a]", "a_?", "*.dlq", "é?", "x*x*x"]
+_BARE_PATTERNS = [None, "", "*", "?", "??"]
+_PATTERNS = [*_BARE_PATTERNS, "a*", "*.v?", "*a*", "%", "[a]", "a_?", "*.dlq", "é?", "x*x*x"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -170,7 +172,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         offsets = sorted(draw.sample(range(bases[source], bases[source] + span), span * 2 // 3))
         arrivals = sorted(moment() for _ in offsets)
         for _ in range(draw.choice([0, 0, 1, 5])):
-            arrivals.insert(draw.randrange(len(offsets)), arrivals.pop(draw.randrange(len(offsets))))
+            target, origin = draw.randrange(len(offsets)), draw.randrange(len(offsets))
+            arrivals.insert(target, arrivals.pop(origin))
         log += [log_row(*source, offset, arrival) for offset, arrival in zip(offsets, arrivals)]
 
     commits = []

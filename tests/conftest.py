@@ -57,7 +57,11 @@ def output(spark, tmp_path) -> Folder:
 @pytest.fixture
 def nothing_fits(spark) -> Iterator[None]:
     """Lower the size limits so far that every operator takes its path for large tables."""
-    limits = {BROADCAST_LIMIT: "400", INLINE_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {
+        BROADCAST_LIMIT: "400",
+        INLINE_LIMIT: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     for key, value in limits.items():
         spark.conf.set(key, value)
     yield

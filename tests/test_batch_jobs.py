@@ -122,7 +122,7 @@ def test_validation_writes_the_clean_names(archive, output):
 
 
 def test_the_registry_cap_cuts_the_last_names(spark, data):
-    folder = deliver(data, registry=[entry(number, f"t{number % 5000}") for number in range(10_003)])
+    folder = deliver(data, registry=[entry(n, f"t{n % 5000}") for n in range(10_003)])
     capped = JOBS["registry_limit"](spark, folder)
     assert (capped.count(), capped.first().n_cut) == (10_000, 3)
     assert_matches_sql(capped, JOBS["registry_limit"], folder)
@@ -188,7 +188,8 @@ def test_discovery_takes_any_provider(archive):
 
 def test_discovery_takes_any_resolver_and_the_reader_keeps_to_its_offsets(archive):
     tables = inputs(archive)
-    resolver = request_resolver(archive.read(REPLAY_REQUESTS), archive.partitions(), archive.records())
+    requests = archive.read(REPLAY_REQUESTS)
+    resolver = request_resolver(requests, tables["partitions"], tables["records"])
     sources = discover_with(tables["registry"], resolver, tables["polls"])
     counts = count_discovered(**{**tables, "partitions": sources}).drop("window_end")
     assert bag(counts) == Counter([("pay_0", us(9), 1), ("pay_0", us(10), 1)])

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from datetime import timedelta
 
-from tests.builders import at, deliver, entry, record, us
+from tests.builders import at, deliver, entry, frame, record, us
 from tests.compare import bag
+from tests.streams import wait_until
 from topicweir import cli
 from topicweir.sinks.tables import SnapshotTable
-from topicweir.sources.archive import TableLocation
+from topicweir.sources.archive import Archive
+from topicweir.sources.schemas import RECORDS
+from topicweir.streaming.window_counts import WindowLog
 
 
 def test_options_follow_the_jobs_parameters():
@@ -29,23 +32,24 @@ def test_a_result_is_stored_or_shown(spark, data, output, monkeypatch, capsys):
     assert "listed-topic" in capsys.readouterr().out
 
 
-def test_follow_hands_its_options_to_the_live_job(spark, monkeypatch):
-    calls = []
+def test_follow_runs_the_live_job_on_the_given_brokers(spark, data, output, monkeypatch):
+    folder = deliver(data, records=[record("pay", 0, 1), record("pay", 1, 5), record("mail", 0, 1)])
+    frame(spark, [("pay",)], "topic_name string").createOrReplaceTempView("followed_topics")
 
-    def follow_brokers(_, kafka, registry, **options) -> list:
-        calls.append((kafka, registry, options))
-        return []
+    def stream_brokers(_, options: dict):
+        assert (options["kafka.bootstrap.servers"], options["minPartitions"]) == ("one:9092", "64")
+        return Archive(spark, folder).stream(RECORDS)
+
+    def run_until_logged(_) -> None:
+        wait_until(lambda: not WindowLog(output).lines().isEmpty())
 
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    monkeypatch.setattr(type(spark.streams), "awaitAnyTermination", lambda self: None)
-    parser = cli.build_parser()
-    monkeypatch.setattr(cli, "build_parser", lambda: parser)
-    monkeypatch.setattr(cli, "follow_brokers", follow_brokers)
-    cli.main(
-        "follow --bootstrap-servers one:9092 --kafka-option minPartitions=64 --output-dir out "
-        "--registry ops.topics --registry-format table".split()
+    monkeypatch.setattr(cli, "stream_brokers", stream_brokers)
+    monkeypatch.setattr(type(spark.streams), "awaitAnyTermination", run_until_logged)
+    command = (
+        "follow --bootstrap-servers one:9092 --kafka-option minPartitions=64 --poll-interval 1 "
+        "--registry followed_topics --registry-format table --grace 0"
     )
-    ((kafka, registry, options),) = calls
-    assert (kafka["kafka.bootstrap.servers"], kafka["minPartitions"]) == ("one:9092", "64")
-    assert registry == TableLocation("ops.topics", "table")
-    assert (options["output_dir"], options["poll_interval"]) == ("out", timedelta(seconds=5))
+    cli.main([*command.split(), "--output-dir", output.path])
+    assert bag(WindowLog(output).lines()) == Counter([("Entry with key pay_0 has 1 elements.",)])
+    assert not spark.streams.active

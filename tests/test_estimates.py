@@ -98,7 +98,8 @@ def test_clusters_are_tight_settled_and_repeatable(spark, folder):
     clusters = JOBS["source_traffic_clusters"](spark, folder)
     features = query_steps(
         folder,
-        """SELECT topic, partition_no, ln(count(*)) AS log_records, ln(1 + avg(n_bytes)) AS log_size,
+        """SELECT topic, partition_no, ln(count(*)) AS log_records,
+                  ln(1 + avg(n_bytes)) AS log_size,
                   ln(count(*) / count(DISTINCT date_trunc('second', appended_at))) AS log_burst
            FROM records GROUP BY ALL""",
     )

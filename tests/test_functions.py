@@ -89,7 +89,8 @@ def test_bits_below_a_bound(spark):
 
 
 def test_legal_names(spark):
-    legal, illegal = ["a", "A.b_c-9", "...", "x" * 249], ["", ".", "..", "a\n", " a", "é", "x" * 250]
+    legal = ["a", "A.b_c-9", "...", "x" * 249]
+    illegal = ["", ".", "..", "a\n", " a", "é", "x" * 250]
     verdicts = evaluate(spark, legal + illegal, "string", names.is_legal_name(F.col("x")))
     assert verdicts == [True] * len(legal) + [False] * len(illegal)
 

@@ -53,7 +53,7 @@ def test_lookup_measures_the_length_of_its_values(spark):
 @pytest.mark.parametrize("inclusive", [True, False])
 @pytest.mark.parametrize("descending", [True, False])
 def test_running_folds_across_blocks(spark, inclusive, descending):
-    rows = [(*place, hash(place[1] * 31) % 97) for place in set(positions(1, 200))]
+    rows = [(group, position, position % 97) for group, position in set(positions(1, 200))]
     found = running(
         frame(spark, rows, "g string, p bigint, v bigint"),
         ["g"],
@@ -65,8 +65,10 @@ def test_running_folds_across_blocks(spark, inclusive, descending):
     )
     expected = []
     for group, position, value in rows:
-        seen = [v for g, p, v in rows if g == group and precedes(p, position, inclusive, descending)]
-        expected.append((group, position, value, *((sum(seen), max(seen)) if seen else (None,) * 2)))
+        peers = [(p, v) for g, p, v in rows if g == group]
+        seen = [v for p, v in peers if precedes(p, position, inclusive, descending)]
+        folds = (sum(seen), max(seen)) if seen else (None, None)
+        expected.append((group, position, value, *folds))
     assert bag(found) == Counter(expected)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -13,9 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import deliver, entry, partition, polls_at, record, us
 from tests.compare import bag
-from tests.test_stream_replay import lose_last_commits
+from tests.streams import lose_last_commits, wait_until
 from topicweir.sinks.quarantine import Quarantine
-from topicweir.sinks.tables import AppendTable
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import RECORDS, REGISTRY
 from topicweir.streaming.activity import SlidingRates, SourceSessions
@@ -28,7 +26,7 @@ from topicweir.streaming.window_counts import final_windows, log_sink
 
 
 def verdicts(output, kind: str) -> list[str]:
-    rows = AppendTable(Quarantine(output).folder(kind)).read().collect()
+    rows = output.spark.read.parquet(Quarantine(output).folder(kind).path).collect()
     return sorted(row.verdict for row in rows)
 
 
@@ -106,18 +104,13 @@ def test_the_live_job_goes_on_polling_while_the_log_is_quiet(spark, data, output
     archive = Archive(spark, deliver(data, records=rows, registry=[entry(1, "pay")]))
     fetched = archive.stream(RECORDS).withColumn("appended_at", F.current_timestamp())
     job = live_counts(fetched, archive.location(REGISTRY), output.path)
-
-    def wait_until(condition) -> None:
-        deadline = time.monotonic() + 120
-        while not condition():
-            assert time.monotonic() < deadline and all(query.isActive for query in queries)
-            time.sleep(0.5)
-
     queries = job.start(every=timedelta(seconds=1))
     try:
         wait_until(lambda: ("Entry with key pay_0 has 2 elements.",) in bag(job.log.lines()))
         deliver(data, registry=[entry(2, "mail")])
         wait_until(lambda: ("mail", 0, 1, None) in bag(job.ledger.bounds()))
+        wait_until(lambda: not job.admitted.has(0))
+        assert all(query.isActive for query in queries)
     finally:
         for query in queries:
             query.stop()

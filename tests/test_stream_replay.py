@@ -10,6 +10,7 @@ import pytest
 
 from tests.builders import awkward_tables, deliver
 from tests.compare import assert_matches_sql, bag, query
+from tests.streams import lose_last_commits
 from topicweir.jobs import JOBS
 from topicweir.plain_sql import plain_sql
 
@@ -20,14 +21,6 @@ def thirds(rows: list[dict]) -> list[list[dict]]:
     return [rows[:size], rows[size : 2 * size] + rows[:5], rows[2 * size :] + rows[:size:4]]
 
 
-def lose_last_commits(output: Path) -> None:
-    """Leave every query as if it had crashed between writing a batch and recording that."""
-    for commits in output.glob("checkpoints/*/commits"):
-        last = max(int(file.name) for file in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def replay(spark, name: str, tables: dict, streamed: str, data: Path, output: Path, first_run=None):
     """Run a job on the first delivery, crash it, and resume it on two more, one per batch."""
     first, *later = thirds(tables.pop(streamed))

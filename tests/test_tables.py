@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import bag
 from topicweir.sinks import tables
-from topicweir.sinks.tables import AppendTable, MergeTable, SnapshotTable
+from topicweir.sinks.tables import AppendTable, HandOffTable, MergeTable, SnapshotTable
 from topicweir.storage import CHECKPOINT_DIR, output_folder, shared_folder
 
 TOTALS = "k string, n bigint"
@@ -46,6 +46,25 @@ def test_a_failed_append_is_invisible_also_to_plain_spark_readers(spark, output)
     assert bag(spark.read.parquet(output.path)) == Counter([("a", 1, 0)])
 
 
+def test_an_empty_batch_can_be_left_out(spark, output):
+    table = AppendTable(output, TOTALS)
+    table.append_if_any(0, frame(spark, [], TOTALS))
+    table.append_if_any(1, frame(spark, [("a", 1)], TOTALS))
+    assert table.numbers() == [1]
+
+
+def test_a_hand_off_removes_only_its_own_batches_and_only_once_they_are_read(spark, output):
+    rows = frame(spark, [("a", 1)], TOTALS)
+    HandOffTable(output, TOTALS).append(0, rows)
+    table = HandOffTable(output, TOTALS)
+    table.append(1, rows)
+    left = []
+    for _ in range(3):
+        table.note_reader_batch()
+        left.append(table.numbers())
+    assert left == [[0, 1], [0, 1], [0]]
+
+
 def test_a_snapshot_is_its_highest_version(spark, output):
     table = SnapshotTable(output)
     with pytest.raises(FileNotFoundError):

@@ -1,4 +1,4 @@
-"""The command line: run one job over an archive, or follow live brokers."""
+"""The command line: run one job over an archive, or follow a live log."""
 
 from __future__ import annotations
 
@@ -14,9 +14,10 @@ from topicweir.jobs import JOBS
 from topicweir.session import build_session
 from topicweir.sinks.tables import SnapshotTable
 from topicweir.sources.archive import TableLocation
-from topicweir.sources.kafka import ALL_TOPICS, reader_options
+from topicweir.sources.kafka import ALL_TOPICS, reader_options, stream_brokers
+from topicweir.sources.schemas import RECORDS
 from topicweir.storage import Folder
-from topicweir.streaming.live import follow_brokers, live_counts
+from topicweir.streaming.live import follow
 
 
 def seconds(text: str) -> timedelta:
@@ -35,22 +36,24 @@ def key_value(text: str) -> tuple[str, str]:
 
 
 _PARSERS = {"int": int, "str": str, "timedelta": seconds, "datetime": iso_time}
+_REPEATED_OPTION = {"type": key_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="topicweir", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    follow = commands.add_parser("follow", help="Count and log the listed topics of live brokers.")
-    follow.add_argument("--bootstrap-servers", required=True)
-    follow.add_argument("--topic-pattern", default=ALL_TOPICS, help="the topics to fetch at all")
-    follow.add_argument("--kafka-option", type=key_value, action="append", default=[])
-    follow.add_argument("--registry", required=True, help="a path or a table name")
-    follow.add_argument("--registry-format", default="parquet", help="a data source, or 'table'")
-    follow.add_argument("--registry-option", type=key_value, action="append", default=[])
-    follow.add_argument("--output-dir", required=True, help="for the log, tables and progress")
-    _add_options(follow, follow_brokers)
-    _add_options(follow, live_counts)
+    live = commands.add_parser("follow", help="Count and log the listed topics in real time.")
+    source = live.add_mutually_exclusive_group(required=True)
+    source.add_argument("--bootstrap-servers", help="read these Kafka brokers")
+    source.add_argument("--records", help="read the Parquet files that land in this folder")
+    live.add_argument("--topic-pattern", default=ALL_TOPICS, help="the topics to fetch at all")
+    live.add_argument("--kafka-option", **_REPEATED_OPTION)
+    live.add_argument("--registry", required=True, help="a path or a table name")
+    live.add_argument("--registry-format", default="parquet", help="a data source, or 'table'")
+    live.add_argument("--registry-option", **_REPEATED_OPTION)
+    live.add_argument("--output-dir", required=True, help="for the log, tables and progress")
+    _add_options(live, follow)
 
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
@@ -103,11 +106,13 @@ def _run(spark: SparkSession, job: Callable, options: dict) -> None:
 
 def _follow(spark: SparkSession, options: dict) -> None:
     take = options.pop
-    kafka = reader_options(
-        take("bootstrap_servers"), take("topic_pattern"), dict(take("kafka_option"))
-    )
-    registry = TableLocation(take("registry"), take("registry_format"), dict(take("registry_option")))
-    queries = follow_brokers(spark, kafka, registry, **options)
+    brokers = take("bootstrap_servers"), take("topic_pattern"), dict(take("kafka_option"))
+    if folder := take("records"):
+        records = TableLocation(folder).stream(spark, RECORDS)
+    else:
+        records = stream_brokers(spark, reader_options(*brokers))
+    registry = take("registry"), take("registry_format"), dict(take("registry_option"))
+    queries = follow(records, TableLocation(*registry), **options)
     try:
         spark.streams.awaitAnyTermination()
     finally:

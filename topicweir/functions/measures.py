@@ -41,7 +41,8 @@ def next_stage(measures: Mapping[str, Measure]) -> dict[str, Measure]:
 def array_total(numbers: Column) -> Column:
     """The sum of an array of integers, where a null array or element counts as 0."""
     zero = F.lit(0).cast("bigint")
-    return F.coalesce(F.aggregate(numbers, zero, lambda so_far, n: so_far + F.coalesce(n, zero)), zero)
+    added = F.aggregate(numbers, zero, lambda so_far, number: so_far + F.coalesce(number, zero))
+    return F.coalesce(added, zero)
 
 
 def _column(value: Column | str) -> Column:

@@ -42,7 +42,7 @@ def json_shape(payload: Column | str) -> Column:
             members = value if isinstance(value, dict) else {}
             shape = (tuple(members), tuple(map(type, members.values())))
             picks.append(shapes.setdefault(shape, len(shapes)))
-        texts = [json.dumps([names, [_JSON_TYPES[kind] for kind in kinds]]) for names, kinds in shapes]
+        texts = [json.dumps([names, [_JSON_TYPES[t] for t in types]]) for names, types in shapes]
         return pa.array(texts, pa.string()).take(pa.array(picks, pa.int32()))
 
     return F.arrow_udf(describe, "string")(payload)

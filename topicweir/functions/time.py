@@ -12,7 +12,6 @@ MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
-DAY = timedelta(days=1)
 
 # Epoch microseconds that lie beyond any real time, yet leave room for arithmetic.
 _FAR_OFF = 2**62

@@ -39,22 +39,21 @@ class Lookup:
         """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.n_bytes <= self._limit:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        busiest = self._busiest_keys(rows)
+        busiest = Lookup(self._busiest_keys(rows), self.keys)._hinted()
         hot_table = Lookup(self.table.join(busiest, self.keys, "left_semi"), self.keys)._hinted()
-        hot = rows.join(busiest, self.keys, "left_semi").join(hot_table, self.keys, how)
-        cold = rows.join(busiest, self.keys, "left_anti").dropna(subset=self.keys)
-        cold = cold.join(self.table.hint("merge"), self.keys, how)
-        # Null keys match nothing, and would all be shuffled to one task.
-        has_null = F.greatest(F.lit(False), *(F.isnull(key) for key in self.keys))
-        keyless = rows.where(has_null).join(self.table.limit(0), self.keys, how)
-        return hot.unionByName(cold).unionByName(keyless)
+        # Null keys match nothing, but would all be shuffled to one task.
+        stays = F.greatest(F.isnotnull("_is_hot"), *(F.isnull(key) for key in self.keys))
+        marked = rows.join(busiest, self.keys, "left")
+        hot = marked.where(stays).join(hot_table, self.keys, how)
+        cold = marked.where(~stays).join(self._hinted(), self.keys, how)
+        return hot.unionByName(cold).drop("_is_hot")
 
     def _busiest_keys(self, rows: DataFrame) -> DataFrame:
         """The keys with more than 1/n of ``rows``, where n table rows fill half the limit."""
         n_keys = max(1, self._limit * self.n_rows // (2 * self.n_bytes))
         counts = checkpoint(rows.groupBy(*self.keys).count())
-        threshold = counts.agg(F.sum("count") / n_keys).scalar()
-        return Lookup(counts.where(F.col("count") > threshold).drop("count"), self.keys)._hinted()
+        busiest = counts.where(F.col("count") > counts.agg(F.sum("count") / n_keys).scalar())
+        return busiest.select(*self.keys, F.lit(True).alias("_is_hot"))
 
     def _hinted(self) -> DataFrame:
         return self.table.hint("broadcast" if self.n_bytes <= self._limit else "merge")

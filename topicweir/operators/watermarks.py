@@ -1,7 +1,7 @@
 """A watermark that waits for the slowest active source.
 
 Spark's own watermark follows the newest time in the whole stream, so a partition that lags loses
-its records. This one is the least progress of any source that is still delivering, judged at each
+its records. This one is the least progress of any source that is still delivering, taken at each
 poll and never ahead of the poll itself.
 """
 
@@ -33,13 +33,13 @@ def poll_watermarks(
     """
     timeline = Timeline(polls, "poll_ts")
     activity = _activity_by_poll(records, timeline, idle_after)
-    judged = (
+    observed = (
         timeline.count_before(polls, "poll_ts", "_poll_no")
         .join(activity, "_poll_no", "left")
         .select(*polls.columns, F.zeroifnull("n_active").alias("n_active"), "slowest.*")
     )
     bound = highest(F.least("poll_ts", "slowest_ts"))
-    return running(checkpoint(judged), [], ["poll_ts", "poll_id"], watermark=bound)
+    return running(checkpoint(observed), [], ["poll_ts", "poll_id"], watermark=bound)
 
 
 def _activity_by_poll(records: DataFrame, polls: Timeline, idle_after: timedelta) -> DataFrame:

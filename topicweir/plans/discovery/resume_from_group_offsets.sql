@@ -5,7 +5,9 @@ WITH stored AS (
     QUALIFY row_number() OVER (
         PARTITION BY topic, partition_no ORDER BY committed_at DESC, commit_id DESC) = 1
 ),
-firsts AS (SELECT topic, partition_no, min(record_offset) AS first_offset FROM records GROUP BY ALL),
+firsts AS (
+    SELECT topic, partition_no, min(record_offset) AS first_offset FROM records GROUP BY ALL
+),
 chosen AS (
     SELECT topic, partition_no,
            coalesce(committed_offset BETWEEN first_offset AND start_offset, false) AS is_usable,

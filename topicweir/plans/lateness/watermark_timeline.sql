@@ -9,10 +9,10 @@ active AS (
       ON appended_at <= poll_ts AND appended_at > poll_ts - INTERVAL 60 SECOND
     GROUP BY ALL
 ),
-judged AS (
+observed AS (
     SELECT poll_id, poll_ts, count(source_key) AS n_active, min(progress) AS slowest_ts,
            first(source_key ORDER BY progress, source_key) AS slowest_source
     FROM polls LEFT JOIN active USING (poll_id)
     GROUP BY ALL
 )
-SELECT *, max(least(poll_ts, slowest_ts)) OVER (ORDER BY poll_ts) AS watermark FROM judged
+SELECT *, max(least(poll_ts, slowest_ts)) OVER (ORDER BY poll_ts) AS watermark FROM observed

@@ -18,7 +18,7 @@ from topicweir.storage import checkpoint, output_folder
 MAX_EDITS = 2
 
 
-def judge_entries(registry: DataFrame, partitions: DataFrame) -> DataFrame:
+def check_entries(registry: DataFrame, partitions: DataFrame) -> DataFrame:
     """Give each current row the first ``verdict`` that applies.
 
     The verdicts are ``null_name``, ``illegal_name``, ``repeat`` (of a row with a lower id),
@@ -39,8 +39,8 @@ def judge_entries(registry: DataFrame, partitions: DataFrame) -> DataFrame:
         .when(F.isnull("is_known"), "unknown_topic")
         .otherwise(OK)
     )
-    judged = lookup_join(entries, names, ["topic_name"], "left")
-    return judged.select("entry_id", "topic_name", verdict.alias("verdict"))
+    checked = lookup_join(entries, names, ["topic_name"], "left")
+    return checked.select("entry_id", "topic_name", verdict.alias("verdict"))
 
 
 def suggest_names(
@@ -57,7 +57,8 @@ def suggest_names(
             "topic_name", ascii_lower("topic_name").alias("typed")
         )
     )
-    spellings = topics.groupBy(ascii_lower("topic").alias("meant")).agg(F.min("topic").alias("topic"))
+    meant = ascii_lower("topic").alias("meant")
+    spellings = topics.groupBy(meant).agg(F.min("topic").alias("topic"))
     nearest = (
         match_within_edits(unknown, "typed", spellings, "meant", max_edits)
         .join(spellings, "meant")
@@ -74,11 +75,11 @@ def registry_validation(
 ) -> DataFrame:
     """Check every current registry row; write the good names and quarantine the rest."""
     archive, output = Archive(spark, data_dir), output_folder(spark, output_dir)
-    judged = judge_entries(archive.registry(), archive.partitions())
+    checked = check_entries(archive.registry(), archive.partitions())
     is_ok = F.col("verdict") == OK
-    Quarantine(output, strict).reject("registry", judged.where(~is_ok), F.col("verdict"))
-    SnapshotTable(output / "clean_topics").replace(judged.where(is_ok).select("topic_name"))
-    return judged
+    Quarantine(output, strict).reject("registry", checked.where(~is_ok), F.col("verdict"))
+    SnapshotTable(output / "clean_topics").replace(checked.where(is_ok).select("topic_name"))
+    return checked
 
 
 def registry_name_suggestions(

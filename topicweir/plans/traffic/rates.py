@@ -68,7 +68,8 @@ def forecast_rates(
     """Forecast the buckets from ``start`` on from those before it, beside the actual counts.
 
     The model is a first-order autoregression: a topic returns to its mean since it first had
-    records, keeping ``PERSISTENCE`` of its last deviation with each bucket.
+    records, keeping ``PERSISTENCE`` of its last deviation with each bucket. A flood or an outage
+    does not carry over, because the deviation is clipped to ordinary counting noise.
     """
     step, n_records = F.col("bucket") - _first_bucket(start, size), F.col("n_records")
     known = records.where(F.col("appended_at") < instant(start + n_buckets * size))
@@ -83,11 +84,12 @@ def forecast_rates(
         .dropna(subset="mean")
     )
     ahead, mean = F.col("ahead"), F.col("mean")
+    deviation = F.greatest(-F.sqrt(mean), F.least(F.col("newest") - mean, F.sqrt(mean)))
     return topics.select("*", F.posexplode("actual").alias("ahead", "n_actual")).select(
         "topic",
         bucket_time(ahead + _first_bucket(start, size), size).alias("bucket_start"),
         "n_actual",
-        (mean + F.pow(PERSISTENCE, ahead + 1) * (F.col("newest") - mean)).alias("n_forecast"),
+        (mean + F.pow(PERSISTENCE, ahead + 1) * deviation).alias("n_forecast"),
     )
 
 
@@ -97,7 +99,7 @@ def find_anomalies(
     size: timedelta = ANOMALY_BUCKET,
     n_buckets: int = ANOMALY_BUCKETS,
 ) -> DataFrame:
-    """The floods and stalls in ``n_buckets`` from ``start`` on, judged by as many before it.
+    """The floods and stalls in ``n_buckets`` from ``start`` on, measured by as many before it.
 
     ``n_usual`` is the median of the earlier counts and ``n_spread`` their median deviation from
     it, so that a burst in training does not hide the next one.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,34 +14,33 @@ class RejectedRowsError(ValueError):
     """A strict job met a row that it would otherwise have quarantined."""
 
 
-@dataclass(frozen=True)
 class Quarantine:
     """Keeps a job's rejected rows, with a ``verdict``, under ``<output>/quarantine/<kind>``.
 
-    A batch job replaces them at each run, and a stream appends them batch by batch. With
-    ``strict``, the first rejected row fails the job instead.
+    With ``strict``, the first rejected row fails the job instead.
     """
 
-    output: Folder
-    strict: bool = False
-    batch_id: int | None = None
-
-    def for_batch(self, batch_id: int) -> Quarantine:
-        return replace(self, batch_id=batch_id)
+    def __init__(self, output: Folder, strict: bool = False):
+        self._output, self._strict = output, strict
+        self._snapshots: dict[str, SnapshotTable] = {}
 
     def folder(self, kind: str) -> Folder:
-        return self.output / "quarantine" / kind
+        return self._output / "quarantine" / kind
 
-    def reject(self, kind: str, rows: DataFrame, verdict: Column) -> None:
-        """Store ``rows`` with their verdict."""
+    def reject(
+        self, kind: str, rows: DataFrame, verdict: Column, batch_id: int | None = None
+    ) -> None:
+        """Add the rejects of a stream's batch, or replace those of a table that is read whole."""
         rejected = rows.withColumn("verdict", verdict)
-        if self.strict:
-            self._fail_on_any(kind, rejected)
+        if self._strict:
+            example = rejected.select(F.to_json(F.struct("*"))).head()
+            if example is not None:
+                raise RejectedRowsError(f"unusable row among the {kind}: {example[0]}")
             rejected = rejected.limit(0)
-        if self.batch_id is None:
-            SnapshotTable(self.folder(kind)).replace(rejected)
+        if batch_id is None:
+            self._snapshots.setdefault(kind, SnapshotTable(self.folder(kind))).replace(rejected)
         else:
-            AppendTable(self.folder(kind)).append(self.batch_id, rejected)
+            AppendTable(self.folder(kind)).append_if_any(batch_id, rejected)
 
     def named_entries(self, registry: DataFrame) -> DataFrame:
         """The registry rows that have a topic name."""
@@ -51,7 +48,7 @@ class Quarantine:
         self.reject("registry", registry.where(unnamed), F.lit("null_name"))
         return registry.where(~unnamed)
 
-    def timed_records(self, records: DataFrame) -> DataFrame:
+    def timed_records(self, records: DataFrame, batch_id: int | None = None) -> DataFrame:
         """The records that have a create time.
 
         Of the others, only the position in the log and the times are kept, so that the check
@@ -59,11 +56,5 @@ class Quarantine:
         """
         untimed = records.where(~has_create_time())
         untimed = untimed.select(*RECORD_ID, "record_ts", "timestamp_type", "appended_at")
-        self.reject("records", untimed.distinct(), create_time_verdict())
+        self.reject("records", untimed.distinct(), create_time_verdict(), batch_id)
         return records.where(has_create_time())
-
-    @staticmethod
-    def _fail_on_any(kind: str, rejected: DataFrame) -> None:
-        example = rejected.select(F.to_json(F.struct("*"))).head()
-        if example is not None:
-            raise RejectedRowsError(f"unusable row among the {kind}: {example[0]}")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topicweir.storage import Folder
+from topicweir.storage import Folder, checkpoint
 
 # How long a superseded version stays, for readers that are still on it.
 RETENTION = timedelta(minutes=30)
@@ -77,6 +77,13 @@ class AppendTable(_NumberedTable):
             self._publish(batch_id, rows)
         return self._load([batch_id])
 
+    def append_if_any(self, batch_id: int, rows: DataFrame) -> None:
+        """Like :meth:`append`, but leave no folder behind for a batch without rows."""
+        if not self.has(batch_id):
+            rows = checkpoint(rows)
+            if not rows.isEmpty():
+                self._publish(batch_id, rows)
+
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         return self._load(self.numbers() if batch_ids is None else batch_ids)
@@ -87,6 +94,34 @@ class AppendTable(_NumberedTable):
         return reader.load(self._part("*").path, format=self._format, schema=self._schema)
 
 
+class HandOffTable(AppendTable):
+    """Batches on their way to one stream that takes all waiting files at every trigger.
+
+    That stream lists the whole table each time, so batches that it is done with are removed, as
+    far as this object wrote them.
+    """
+
+    def __init__(self, folder: Folder, schema: str):
+        super().__init__(folder, schema)
+        self._reader_batches = 0
+        self._written: deque[tuple[int, Folder]] = deque()
+
+    def note_reader_batch(self) -> None:
+        """Call this in every batch of the reading stream.
+
+        The first batch after a write may have been planned before it. The second has certainly
+        read it, and by the third that has been committed.
+        """
+        self._reader_batches += 1
+        while self._written and self._written[0][0] + 3 <= self._reader_batches:
+            self._written.popleft()[1].delete()
+
+    def _publish(self, number: int, rows: DataFrame) -> Folder:
+        published = super()._publish(number, rows)
+        self._written.append((self._reader_batches, published))
+        return published
+
+
 class SnapshotTable(_NumberedTable):
     """A table that is replaced as a whole. Its content is the highest version."""
 

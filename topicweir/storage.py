@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -21,38 +23,43 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
-        return self._file_system().exists(self._hadoop_path())
+        return self._file_system.exists(self._hadoop_path)
 
     def is_file(self) -> bool:
-        return self._file_system().isFile(self._hadoop_path())
+        return self._file_system.isFile(self._hadoop_path)
 
     def has_files(self) -> bool:
         """Whether this is a file, or holds one at any depth."""
-        return self.exists() and self._file_system().listFiles(self._hadoop_path(), True).hasNext()
+        return self.exists() and self._file_system.listFiles(self._hadoop_path, True).hasNext()
 
     def names(self) -> list[str]:
         """The names of the entries directly inside, or none if the folder is missing."""
         if not self.exists():
             return []
-        entries = self._file_system().listStatus(self._hadoop_path())
+        entries = self._file_system.listStatus(self._hadoop_path)
         return [entry.getPath().getName() for entry in entries]
 
     def rename(self, target: Folder) -> None:
         """Give the folder a new name, which must be free."""
         if target.exists():
             raise FileExistsError(target.path)
-        if not self._file_system().rename(self._hadoop_path(), target._hadoop_path()):
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def delete(self) -> None:
-        self._file_system().delete(self._hadoop_path(), True)
+        self._file_system.delete(self._hadoop_path, True)
 
-    def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    def _file_system(self):
-        return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -83,7 +90,7 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession).path)
+    context, shared = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if not (context.getCheckpointDir() or "").startswith(shared.uri()):
+        context.setCheckpointDir(shared.path)
     return rows.checkpoint()

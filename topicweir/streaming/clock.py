@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicweir.functions.time import interval, shifted
-from topicweir.sinks.tables import AppendTable
+from topicweir.sinks.tables import HandOffTable
 from topicweir.storage import Folder
 from topicweir.streaming.job import StreamJob
 
@@ -36,14 +36,14 @@ class EventClock:
     """
 
     def __init__(self, folder: Folder, delay: timedelta | None):
-        self._ticks = AppendTable(folder, "clock_time timestamp")
+        self.ticks = HandOffTable(folder, "clock_time timestamp")
         self._delay = _HORIZON if delay is None else delay
 
     def attach(self, rows: DataFrame, event_time: Column | str) -> DataFrame:
         """Add ``clock_time``, the watermarked column by which to window ``rows``."""
         return (
             rows.withColumn("clock_time", shifted(event_time, _OFFSET))
-            .unionByName(self._ticks.stream(), allowMissingColumns=True)
+            .unionByName(self.ticks.stream(), allowMissingColumns=True)
             .withWatermark("clock_time", interval(self._delay))
             # A filter on any other column would be pushed below the watermark and hide the ticks.
             .where(F.col("clock_time") < _after_epoch(_HORIZON))
@@ -54,12 +54,12 @@ class EventClock:
         if self._delay != _HORIZON:
             raise ValueError("a clock with a delay follows its rows and cannot be advanced")
         tick = shifted(watermark.columns[0], _OFFSET + self._delay)
-        self._ticks.append(batch_id, watermark.dropna().select(tick.alias("clock_time")))
+        self.ticks.append(batch_id, watermark.dropna().select(tick.alias("clock_time")))
 
     def finish(self) -> None:
         """Move past all time, so that every window closes once the query has read this tick."""
         tick = _after_epoch(_HORIZON + self._delay).alias("clock_time")
-        self._ticks.append(_LAST_TICK, self._ticks.folder.spark.range(0, 1, 1, 1).select(tick))
+        self.ticks.append(_LAST_TICK, self.ticks.folder.spark.range(0, 1, 1, 1).select(tick))
 
 
 def clock_window(size: timedelta, slide: timedelta | None = None, of: str = "clock_time") -> Column:

@@ -102,10 +102,9 @@ class SourceLedger:
         A retry finds the version that the first attempt stored, and so admits the same rows even
         if the registry has changed since.
         """
-        quarantine = quarantine.for_batch(batch_id)
         if not self._table.has(batch_id):
             self._table.replace(self._next(self.read(batch_id), batch, quarantine), batch_id)
-        return quarantine.timed_records(admit(batch, _bounds(self.read(batch_id + 1))))
+        return quarantine.timed_records(admit(batch, _bounds(self.read(batch_id + 1))), batch_id)
 
     def watermark(self, batch: DataFrame, idle_after: timedelta = IDLE_AFTER) -> DataFrame:
         """The progress of the slowest active source, at most the batch's newest arrival time."""

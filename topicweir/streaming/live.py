@@ -1,16 +1,15 @@
-"""The whole job against live brokers."""
+"""The whole job in real time, on live brokers or on a folder of records that keeps growing."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicweir.operators.windows import DEFAULT_WINDOW
 from topicweir.sources.archive import TableLocation
-from topicweir.sources.kafka import stream_brokers
 from topicweir.sources.schemas import REGISTRY
 from topicweir.storage import output_folder
 from topicweir.streaming.intake import Discovery
@@ -26,25 +25,26 @@ def live_counts(
     grace: timedelta = DEFAULT_GRACE,
     strict: bool = False,
 ) -> SourceCounts:
-    """The counting job for a live stream of records.
+    """The counting job, run by the wall clock.
 
-    Every trigger polls the registry, partitions are learnt from the stream, and a window is
-    logged as soon as the slowest active source is ``grace`` past it.
+    Every trigger polls the registry, and a record arrives when it is fetched. Partitions are
+    learnt from the stream. A window is logged once the slowest active source is ``grace`` past it.
     """
     spark = records.sparkSession
+    fetched = records.withColumn("appended_at", F.current_timestamp())
     discovery = Discovery(provider=lambda: registry.read(spark, REGISTRY))
     output = output_folder(spark, output_dir)
-    return SourceCounts(records, discovery, output, window, grace, strict, live=True)
+    return SourceCounts(fetched, discovery, output, window, grace, strict, live=True)
 
 
-def follow_brokers(
-    spark: SparkSession,
-    reader_options: Mapping[str, str],
+def follow(
+    records: DataFrame,
     registry: TableLocation,
     output_dir: str,
     poll_interval: timedelta = POLL_INTERVAL,
-    **options,
+    window: timedelta = DEFAULT_WINDOW,
+    grace: timedelta = DEFAULT_GRACE,
+    strict: bool = False,
 ) -> list[StreamingQuery]:
-    """Start :func:`live_counts`, with its ``options``, on Kafka. It runs until it is stopped."""
-    job = live_counts(stream_brokers(spark, reader_options), registry, output_dir, **options)
-    return job.start(poll_interval)
+    """Start or resume :func:`live_counts`. Its queries run until the caller stops them."""
+    return live_counts(records, registry, output_dir, window, grace, strict).start(poll_interval)

@@ -35,7 +35,7 @@ class SlowestSourceWindows(StreamJob):
     late records without a trace and close only between batches, so the state is kept in tables:
 
     - ``progress``: each source's newest create time and arrival;
-    - ``watermarks``: the polls judged so far, namely those before the newest arrival;
+    - ``watermarks``: the polls evaluated so far, namely those before the newest arrival;
     - ``open``: offset bitmaps of the windows that have not fired;
     - ``fired``: bitmaps of fired windows and of their late records. It is only appended to.
     """
@@ -66,12 +66,12 @@ class SlowestSourceWindows(StreamJob):
         return {"windows": self._records.writeStream.foreachBatch(self._take)}
 
     def drain(self) -> None:
-        """End the stream: process what has arrived, then judge the polls after the last record."""
+        """End the stream: process what has arrived, then the polls after the last record."""
         self.catch_up()
         step = max(self._progress.numbers(), default=-2) + 1
-        polls = self._unjudged_polls(step)
+        polls = self._waiting_polls(step)
         if not polls.isEmpty():
-            self._judge(step, polls, self._progress.read())
+            self._evaluate(step, polls, self._progress.read())
             self._fire(step, self._open.read(before=step).withColumn("appended_at", F.lit(None)))
 
     def windows(self) -> DataFrame:
@@ -106,22 +106,22 @@ class SlowestSourceWindows(StreamJob):
         progress = self._progress.replace(history.groupBy(*SOURCE).agg(*newest), step)
         # More records may share the newest arrival time, so a poll at that time has to wait.
         is_complete = F.col("poll_ts") < progress.agg(F.max("appended_at")).scalar()
-        self._judge(step, self._unjudged_polls(step).where(is_complete), history)
+        self._evaluate(step, self._waiting_polls(step).where(is_complete), history)
 
         arrivals = with_offset_bit(with_window(batch, self._window))
         waiting = self._open.read(before=step)
         self._fire(step, arrivals.unionByName(waiting, allowMissingColumns=True))
 
-    def _judged_until(self, step: int) -> Column:
+    def _evaluated_until(self, step: int) -> Column:
         return or_always(self._watermarks.read(before=step).agg(F.max("poll_ts")).scalar())
 
-    def _unjudged_polls(self, step: int) -> DataFrame:
-        return self._polls().where(F.col("poll_ts") > self._judged_until(step))
+    def _waiting_polls(self, step: int) -> DataFrame:
+        return self._polls().where(F.col("poll_ts") > self._evaluated_until(step))
 
-    def _judge(self, step: int, polls: DataFrame, history: DataFrame) -> None:
-        judged = poll_watermarks(history, checkpoint(polls), self._idle_after)
+    def _evaluate(self, step: int, polls: DataFrame, history: DataFrame) -> None:
+        evaluated = poll_watermarks(history, checkpoint(polls), self._idle_after)
         earlier = self._watermarks.read(before=step)
-        self._watermarks.replace(earlier.union(judged.select(*earlier.columns)), step)
+        self._watermarks.replace(earlier.union(evaluated.select(*earlier.columns)), step)
 
     def _fire(self, step: int, bitmaps: DataFrame) -> None:
         ending = bitmaps.drop("fired_at").withColumn("end", shifted("window_start", self._window))
@@ -130,7 +130,7 @@ class SlowestSourceWindows(StreamJob):
             ending, "end", polls, "watermark", [], descending=True, fired_at=lowest("poll_ts")
         )
         fired_at = F.col("fired_at")
-        is_late = (F.col("appended_at") > fired_at) | (fired_at <= self._judged_until(step))
+        is_late = (F.col("appended_at") > fired_at) | (fired_at <= self._evaluated_until(step))
         folded = checkpoint(
             timed.withColumn("is_late", F.ifnull(is_late, F.lit(False)))
             .groupBy(*SOURCE_WINDOW, "word_no", "fired_at", "is_late")

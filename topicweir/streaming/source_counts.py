@@ -15,7 +15,7 @@ from topicweir.operators.counting import count_bits, offset_bitmaps
 from topicweir.operators.discovery import catalog_resolver
 from topicweir.operators.windows import DEFAULT_WINDOW, SOURCE_WINDOW, with_window
 from topicweir.sinks.quarantine import Quarantine
-from topicweir.sinks.tables import AppendTable
+from topicweir.sinks.tables import AppendTable, HandOffTable
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import RECORDS
 from topicweir.storage import Folder, output_folder
@@ -61,7 +61,7 @@ class SourceCounts(WindowedJob):
         self._window, self._grace, self._live = window, grace, live
         self._quarantine = Quarantine(output, strict)
         self.ledger = SourceLedger(output / "sources", discovery)
-        self.admitted = AppendTable(
+        self.admitted = HandOffTable(
             output / "admitted",
             "topic string, partition_no int, window_start timestamp, word_no bigint, bits bigint",
         )
@@ -85,6 +85,8 @@ class SourceCounts(WindowedJob):
     def _close(self, bitmaps: DataFrame, batch_id: int) -> None:
         # Rows out of offset order may have narrowed a source's bounds since its bits came in.
         self.log.write(admit_bitmaps(bitmaps, self.ledger.bounds()), batch_id)
+        self.admitted.note_reader_batch()
+        self.clock.ticks.note_reader_batch()
 
 
 def stream_source_counts(
@@ -118,12 +120,12 @@ def restart_source_counts(
 ) -> DataFrame:
     """Rehearse a restart: stop the streaming job at ``stop_at`` and resume it from its folder.
 
-    The archive is delivered in two parts, and each run is a new job object that shares nothing
-    with the other but the output folder. ``n_before_stop`` shows the windows that were half full.
+    The archive is delivered, less its payloads, in two parts. Each run is a new job object that
+    shares only the output folder with the other. ``n_before_stop`` is what the first one took in.
     """
     archive, output = Archive(spark, data_dir), output_folder(spark, output_dir)
     landing = AppendTable(output / "landing", RECORDS.ddl)
-    records, polls = archive.records(), archive.polls()
+    records, polls = archive.records().select(*ADMISSION_COLUMNS), archive.polls()
 
     def new_job(polls_so_far: DataFrame) -> SourceCounts:
         resolver = catalog_resolver(archive.partitions)

@@ -96,8 +96,7 @@ class WindowCounts(WindowedJob):
         return {**stages, "windows": closed.writeStream.foreachBatch(self.log.write)}
 
     def _reject(self, batch: DataFrame, batch_id: int) -> None:
-        quarantine = self._quarantine.for_batch(batch_id)
-        quarantine.reject("records", batch.distinct(), F.lit("dated_ahead"))
+        self._quarantine.reject("records", batch.distinct(), F.lit("dated_ahead"), batch_id)
 
 
 def log_sink(
