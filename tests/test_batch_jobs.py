@@ -13,8 +13,8 @@ from tests.compare import assert_matches_sql, assert_same, bag, query_steps
 from topicweir.functions.records import RECORD_ID, SOURCE
 from topicweir.jobs import JOBS
 from topicweir.operators.discovery import catalog_resolver, discover_with
-from topicweir.operators.windows import group_windows
-from topicweir.plans.counting.source_counts import count_discovered, summarise_groups
+from topicweir.operators.windows import group_windows, summarise_groups
+from topicweir.plans.counting.source_counts import count_discovered
 from topicweir.plans.discovery.polling import PollHistory
 from topicweir.plans.registry.providers import feed_provider, linked_provider
 from topicweir.plans.replay.requests import request_resolver

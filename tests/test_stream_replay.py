@@ -36,6 +36,7 @@ def replay(spark, name: str, tables: dict, streamed: str, data: Path, output: Pa
     "name, streamed, order",
     [
         ("stream_source_counts", "records", None),
+        ("stream_group_records", "records", None),
         ("dynamic_read", "records", None),
         ("log_sink", "records", None),
         ("stream_sliding_rates", "records", None),

@@ -70,6 +70,7 @@ from topicweir.streaming.first_seen import stream_discovery, stream_message_dedu
 from topicweir.streaming.intake import dynamic_read
 from topicweir.streaming.slowest_source import slowest_source_windows
 from topicweir.streaming.source_counts import restart_source_counts, stream_source_counts
+from topicweir.streaming.source_groups import stream_group_records
 from topicweir.streaming.upserts import source_table_upsert, stream_latest_value
 from topicweir.streaming.window_counts import final_windows, log_sink
 
@@ -85,6 +86,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         group_count,
         stream_source_counts,
         restart_source_counts,
+        stream_group_records,
         stream_sliding_rates,
         stream_source_sessions,
         stream_discovery,

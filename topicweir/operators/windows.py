@@ -65,6 +65,29 @@ def group_windows(
     )
 
 
+def summarise_groups(groups: DataFrame) -> DataFrame:
+    """One line per stored group: its size, its offsets, and the length of its values."""
+    parts = groups.select(
+        "source_key",
+        "window_start",
+        "part_no",
+        F.size("records").cast("bigint").alias("n_elements"),
+        F.array_join(F.col("records.record_offset").cast("array<string>"), ",").alias("offsets"),
+        array_total(F.transform("records.value_text", F.length)).alias("value_chars"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("part_no", "offsets")))
+    rejoined = (
+        parts.where(F.isnotnull("part_no"))
+        .groupBy("source_key", "window_start")
+        .agg(
+            F.sum("n_elements").alias("n_elements"),
+            F.array_join(in_order["offsets"], ",").alias("offsets"),
+            F.sum("value_chars").alias("value_chars"),
+        )
+    )
+    return parts.where(F.isnull("part_no")).drop("part_no").unionByName(rejoined)
+
+
 def _stored_bytes() -> Column:
     def header_bytes(header: Column) -> Column:
         key, value = (F.octet_length(header[part]) for part in ("header_key", "header_value"))

@@ -7,11 +7,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweir.functions.measures import array_total
 from topicweir.functions.records import LOWEST_OFFSET, SOURCE, is_countable, log_message
 from topicweir.operators.admission import admit, read_bounds
 from topicweir.operators.discovery import discover_sources
-from topicweir.operators.windows import DEFAULT_WINDOW, count_windows, group_windows
+from topicweir.operators.windows import (
+    DEFAULT_WINDOW,
+    count_windows,
+    group_windows,
+    summarise_groups,
+)
 from topicweir.sinks.quarantine import Quarantine
 from topicweir.sinks.tables import SnapshotTable
 from topicweir.sources.archive import Archive
@@ -54,29 +58,6 @@ def count_discovered(
     return SnapshotTable(output / "source_counts").replace(count_windows(kept, window))
 
 
-def summarise_groups(groups: DataFrame) -> DataFrame:
-    """One line per stored group: its size, its offsets, and the length of its values."""
-    parts = groups.select(
-        "source_key",
-        "window_start",
-        "part_no",
-        F.size("records").cast("bigint").alias("n_elements"),
-        F.array_join(F.col("records.record_offset").cast("array<string>"), ",").alias("offsets"),
-        array_total(F.transform("records.value_text", F.length)).alias("value_chars"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("part_no", "offsets")))
-    rejoined = (
-        parts.where(F.isnotnull("part_no"))
-        .groupBy("source_key", "window_start")
-        .agg(
-            F.sum("n_elements").alias("n_elements"),
-            F.array_join(in_order["offsets"], ",").alias("offsets"),
-            F.sum("value_chars").alias("value_chars"),
-        )
-    )
-    return parts.where(F.isnull("part_no")).drop("part_no").unionByName(rejoined)
-
-
 def skipped_history(bounds: DataFrame) -> DataFrame:
     """Bounds for what lies before each source's start and its first open transaction."""
     return bounds.select(

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweir.sources.schemas import RECORDS
+from topicweir.sources.schemas import HEADERS
 
 # Every topic but Kafka's own, whose names begin with two underscores.
 ALL_TOPICS = "(?!__).*"
@@ -57,7 +57,7 @@ def from_connector_rows(rows: DataFrame) -> DataFrame:
         F.col("timestampType").alias("timestamp_type"),
         F.col("key").alias("record_key"),
         F.col("value").alias("record_value"),
-        headers.cast(RECORDS.columns["headers"]).alias("headers"),
+        headers.cast(HEADERS).alias("headers"),
         F.current_timestamp().alias("appended_at"),
         F.lit(None).cast("bigint").alias("producer_id"),
         F.lit(None).cast("bigint").alias("txn_id"),

@@ -53,6 +53,8 @@ class TableSchema:
         )
 
 
+HEADERS = "array<struct<header_key:string,header_value:binary>>"
+
 RECORDS = TableSchema(
     "topic_records",
     {
@@ -63,7 +65,7 @@ RECORDS = TableSchema(
         "timestamp_type": "int",
         "record_key": "binary",
         "record_value": "binary",
-        "headers": "array<struct<header_key:string,header_value:binary>>",
+        "headers": HEADERS,
         "appended_at": "timestamp",
         "producer_id": "bigint",
         "txn_id": "bigint",

@@ -78,8 +78,8 @@ class SourceLedger:
     A source enters when it is discovered or first delivers a row, and never leaves.
     """
 
-    def __init__(self, folder: Folder, discovery: Discovery):
-        self._discovery = discovery
+    def __init__(self, folder: Folder, discovery: Discovery, quarantine: Quarantine):
+        self._discovery, self._quarantine = discovery, quarantine
         self._table = SnapshotTable(
             folder,
             "topic string, partition_no int, discovered_at timestamp, start_offset bigint, "
@@ -96,15 +96,16 @@ class SourceLedger:
         """The range that is read of each discovered source, as far as is known by now."""
         return _bounds(self.read())
 
-    def admit(self, batch: DataFrame, batch_id: int, quarantine: Quarantine) -> DataFrame:
+    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Poll, enter the batch, and return its rows that the reader gets, copies included.
 
         A retry finds the version that the first attempt stored, and so admits the same rows even
         if the registry has changed since.
         """
         if not self._table.has(batch_id):
-            self._table.replace(self._next(self.read(batch_id), batch, quarantine), batch_id)
-        return quarantine.timed_records(admit(batch, _bounds(self.read(batch_id + 1))), batch_id)
+            self._table.replace(self._next(self.read(before=batch_id), batch), batch_id)
+        admitted = admit(batch, _bounds(self.read(before=batch_id + 1)))
+        return self._quarantine.timed_records(admitted, batch_id)
 
     def watermark(self, batch: DataFrame, idle_after: timedelta = IDLE_AFTER) -> DataFrame:
         """The progress of the slowest active source, at most the batch's newest arrival time."""
@@ -112,9 +113,9 @@ class SourceLedger:
         active = self.read().where(shifted("last_appended_at", idle_after) > now.scalar())
         return now.union(active.select("progress_ts")).agg(F.min("watermark").alias("watermark"))
 
-    def _next(self, known: DataFrame, batch: DataFrame, quarantine: Quarantine) -> DataFrame:
+    def _next(self, known: DataFrame, batch: DataFrame) -> DataFrame:
         earlier = known.dropna(subset="discovered_at").select(*SOURCE, *READ_TERMS)
-        new = self._poll(known, batch, quarantine).join(earlier, list(SOURCE), "left_anti")
+        new = self._poll(known, batch).join(earlier, list(SOURCE), "left_anti")
         sources = Lookup(earlier.union(new.select(*earlier.columns)), SOURCE)
         _log.info("reading %d sources", sources.n_rows)
 
@@ -138,9 +139,9 @@ class SourceLedger:
             .drop("n_descriptors")
         )
 
-    def _poll(self, known: DataFrame, batch: DataFrame, quarantine: Quarantine) -> DataFrame:
+    def _poll(self, known: DataFrame, batch: DataFrame) -> DataFrame:
         discovery = self._discovery
-        registry = quarantine.named_entries(REGISTRY.conform(discovery.provider()))
+        registry = self._quarantine.named_entries(REGISTRY.conform(discovery.provider()))
         resolver = discovery.resolver or catalog_resolver(
             lambda: known.select(*SOURCE).union(batch.select(*SOURCE)).distinct()
         )
@@ -170,8 +171,7 @@ class RecordIntake(StreamJob):
     ):
         super().__init__(output)
         self._stream, self._cache_batches = RECORDS.conform(records), cache_batches
-        self._quarantine = Quarantine(output, strict)
-        self.ledger = SourceLedger(output / "sources", discovery)
+        self.ledger = SourceLedger(output / "sources", discovery, Quarantine(output, strict))
         self.table = AppendTable(
             output / "records",
             "topic string, partition_no int, record_offset bigint, record_ts timestamp, "
@@ -194,7 +194,7 @@ class RecordIntake(StreamJob):
         return stored if is_settled else within_bounds(stored, self.ledger.bounds())
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        admitted = self.ledger.admit(batch, batch_id, self._quarantine)
+        admitted = self.ledger.admit(batch, batch_id)
         fresh = self._without_stored(admitted, batch_id) if batch_id else admitted
         decoded = distinct_records(fresh, "record_ts", key_text(), value_text(), "appended_at")
         self.table.append(batch_id, decoded.select("*", source_key()))

@@ -14,7 +14,8 @@ from topicweir.sources.schemas import REGISTRY
 from topicweir.storage import output_folder
 from topicweir.streaming.intake import Discovery
 from topicweir.streaming.job import POLL_INTERVAL
-from topicweir.streaming.source_counts import DEFAULT_GRACE, SourceCounts
+from topicweir.streaming.source_counts import SourceCounts
+from topicweir.streaming.source_windows import DEFAULT_GRACE
 
 
 def live_counts(

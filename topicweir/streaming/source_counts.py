@@ -6,87 +6,40 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from topicweir.functions.records import SOURCE, log_message, source_key
-from topicweir.functions.time import instant, shifted
+from topicweir.functions.records import log_message
+from topicweir.functions.time import instant
 from topicweir.operators.admission import admit_bitmaps
-from topicweir.operators.counting import count_bits, offset_bitmaps
+from topicweir.operators.counting import offset_bitmaps
 from topicweir.operators.discovery import catalog_resolver
-from topicweir.operators.windows import DEFAULT_WINDOW, SOURCE_WINDOW, with_window
-from topicweir.sinks.quarantine import Quarantine
-from topicweir.sinks.tables import AppendTable, HandOffTable
+from topicweir.operators.windows import DEFAULT_WINDOW
+from topicweir.sinks.tables import AppendTable
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import RECORDS
-from topicweir.storage import Folder, output_folder
-from topicweir.streaming.clock import WindowedJob
-from topicweir.streaming.intake import ADMISSION_COLUMNS, Discovery, SourceLedger
-from topicweir.streaming.job import with_cached_batch
-from topicweir.streaming.window_counts import WindowLog, closed_bitmaps
-
-# Allows for the time that a record from an idle source takes to reach the job.
-DEFAULT_GRACE = timedelta(seconds=10)
+from topicweir.storage import output_folder
+from topicweir.streaming.intake import ADMISSION_COLUMNS, Discovery
+from topicweir.streaming.source_windows import SourceWindows
+from topicweir.streaming.window_counts import closed_bitmaps, count_bitmaps
 
 RESTART_AT = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
 
-class SourceCounts(WindowedJob):
-    """Counts and logs the records of a growing set of sources.
+class SourceCounts(SourceWindows):
+    """Counts and logs each source's records per window, keeping only offset bitmaps."""
+
+    payload_columns = ()
+    hand_off_schema = (
+        "topic string, partition_no int, window_start timestamp, word_no bigint, bits bigint"
+    )
 
-    The ``intake`` query polls for sources and reduces their admitted records to offset bitmaps.
-    The ``windows`` query keeps those in Spark's state until their window closes, which is when
-    the slowest active source is ``grace`` past it. With no ``grace``, windows stay open until the
-    job is drained, and no record is ever late.
+    def _reduce(self, records: DataFrame) -> DataFrame:
+        return offset_bitmaps(records, ["window_start"])
 
-    A ``live`` job mixes a heartbeat into the stream, so that polls go on and windows close while
-    the log is quiet.
-    """
+    def _accumulate(self, clocked: DataFrame) -> DataFrame:
+        return closed_bitmaps(clocked, self._window)
 
-    def __init__(
-        self,
-        records: DataFrame,
-        discovery: Discovery,
-        output: Folder,
-        window: timedelta = DEFAULT_WINDOW,
-        grace: timedelta | None = DEFAULT_GRACE,
-        strict: bool = False,
-        live: bool = False,
-    ):
-        super().__init__(output, delay=None)
-        self._records = RECORDS.conform(records).select(*ADMISSION_COLUMNS)
-        if live:
-            beats = output.spark.readStream.load(format="rate", numPartitions=1)
-            beats = beats.select(F.current_timestamp().alias("appended_at"))
-            self._records = self._records.unionByName(beats, allowMissingColumns=True)
-        self._window, self._grace, self._live = window, grace, live
-        self._quarantine = Quarantine(output, strict)
-        self.ledger = SourceLedger(output / "sources", discovery)
-        self.admitted = HandOffTable(
-            output / "admitted",
-            "topic string, partition_no int, window_start timestamp, word_no bigint, bits bigint",
-        )
-        self.log = WindowLog(output)
-
-    def stages(self) -> dict[str, DataStreamWriter]:
-        clocked = self.clock.attach(self.admitted.stream(), "window_start")
-        admit = with_cached_batch(self._admit) if self._live else self._admit
-        return {
-            "intake": self._records.writeStream.foreachBatch(admit),
-            "windows": closed_bitmaps(clocked, self._window).writeStream.foreachBatch(self._close),
-        }
-
-    def _admit(self, batch: DataFrame, batch_id: int) -> None:
-        kept = with_window(self.ledger.admit(batch, batch_id, self._quarantine), self._window)
-        self.admitted.append(batch_id, offset_bitmaps(kept, ["window_start"]))
-        if self._grace is not None:
-            watermark = shifted("watermark", -self._grace).alias("watermark")
-            self.clock.advance(batch_id, self.ledger.watermark(batch).select(watermark))
-
-    def _close(self, bitmaps: DataFrame, batch_id: int) -> None:
-        # Rows out of offset order may have narrowed a source's bounds since its bits came in.
-        self.log.write(admit_bitmaps(bitmaps, self.ledger.bounds()), batch_id)
-        self.admitted.note_reader_batch()
-        self.clock.ticks.note_reader_batch()
+    def _emit(self, closed: DataFrame, bounds: DataFrame, batch_id: int) -> None:
+        self.log.write(count_bitmaps(admit_bitmaps(closed, bounds)), batch_id)
 
 
 def stream_source_counts(
@@ -141,10 +94,8 @@ def restart_source_counts(
     resumed.drain(paced=False)
 
     first_run = admit_bitmaps(resumed.admitted.read([0]), resumed.ledger.bounds())
-    early_counts = count_bits(first_run, SOURCE_WINDOW, "n_before_stop")
     return (
         resumed.log.counts.read()
-        .join(early_counts.select(source_key(), "*"), ["source_key", "window_start"], "left")
-        .drop(*SOURCE)
+        .join(count_bitmaps(first_run, "n_before_stop"), ["source_key", "window_start"], "left")
         .fillna({"n_before_stop": 0})
     )

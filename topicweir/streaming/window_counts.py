@@ -42,6 +42,11 @@ def closed_bitmaps(bitmaps: DataFrame, window: timedelta) -> DataFrame:
     )
 
 
+def count_bitmaps(bitmaps: DataFrame, name: str = "n_elements") -> DataFrame:
+    """The number of offsets per ``source_key`` and ``window_start``."""
+    return count_bits(bitmaps, SOURCE_WINDOW, name).select(source_key(), "window_start", name)
+
+
 class WindowLog:
     """The closed windows: a table of ``counts`` for later steps, and a text ``log`` of them."""
 
@@ -51,11 +56,9 @@ class WindowLog:
         )
         self._lines = AppendTable(output / "log", "message string", format="text")
 
-    def write(self, bitmaps: DataFrame, batch_id: int) -> None:
-        """Count and log the windows that one batch of :func:`closed_bitmaps` holds."""
-        counts = count_bits(bitmaps, SOURCE_WINDOW, "n_elements")
-        keyed = counts.select(source_key(), "window_start", "n_elements")
-        stored = append_stateful(self.counts, batch_id, keyed)
+    def write(self, counts: DataFrame, batch_id: int) -> None:
+        """Store and log the windows that one batch closed."""
+        stored = append_stateful(self.counts, batch_id, counts)
         self._lines.append(batch_id, stored.select(log_message()))
 
     def lines(self) -> DataFrame:
@@ -93,7 +96,10 @@ class WindowCounts(WindowedJob):
             records = records.where(~is_dated_ahead())
         clocked = self.clock.attach(with_offset_bit(records), "record_ts")
         closed = closed_bitmaps(clocked, self._window)
-        return {**stages, "windows": closed.writeStream.foreachBatch(self.log.write)}
+        return {**stages, "windows": closed.writeStream.foreachBatch(self._close)}
+
+    def _close(self, bitmaps: DataFrame, batch_id: int) -> None:
+        self.log.write(count_bitmaps(bitmaps), batch_id)
 
     def _reject(self, batch: DataFrame, batch_id: int) -> None:
         self._quarantine.reject("records", batch.distinct(), F.lit("dated_ahead"), batch_id)
