@@ -37,6 +37,11 @@ def test_a_stream_fails_if_its_files_lack_a_column(spark, data):
         TableLocation(str(data)).stream(spark, RECORDS)
 
 
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "_SUCCESS").touch()
+    assert TableLocation(str(tmp_path)).stream(spark, POLLS).columns == ["poll_id", "poll_ts"]
+
+
 def test_a_registry_can_be_in_any_format(spark, tmp_path):
     (tmp_path / "topics.csv").write_text("topic_name,comment\npay,new\n")
     location = TableLocation(str(tmp_path / "topics.csv"), "csv", {"header": "true"})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from topicweir.sources import schemas
@@ -41,11 +42,15 @@ class TableLocation:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self.format == "table":
             return schema.conform(reader.table(self.name))
-        path, stored = self.name, Folder(spark, self.name)
-        if stored.has_files():
+        try:
             # Under a declared schema a missing column would silently read as null.
             self.read(spark, schema)
-        if stored.is_file():
+        except AnalysisException as error:
+            has_no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+            if not has_no_files_yet:
+                raise
+        path = self.name
+        if Folder(spark, path).is_file():
             # A file stream takes a folder or a glob, so name a lone file by a glob.
             parent, slash, file_name = path.rpartition("/")
             path = f"{parent}{slash}{{{file_name}}}"

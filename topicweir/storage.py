@@ -32,10 +32,6 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
-    def has_files(self) -> bool:
-        """Whether this is a file, or holds one at any depth."""
-        return self.exists() and self._file_system.listFiles(self._hadoop_path, True).hasNext()
-
     def names(self) -> list[str]:
         """The names of the entries directly inside, or none if the folder is missing."""
         if not self.exists():

@@ -206,14 +206,16 @@ class RecordIntake(StreamJob):
         arrival time with the original, so only that stretch of the table is consulted.
         """
         marks = self.ledger.read(before=batch_id).select(*SOURCE, "highest_offset")
-        revisits = lookup_join(records, marks, SOURCE).where("record_offset <= highest_offset")
-        arrival = F.unix_micros("appended_at")
-        first, last = revisits.agg(F.min(arrival), F.max(arrival)).first()
-        if first is None:
+        marked = lookup_join(records, marks, SOURCE).where("record_offset <= highest_offset")
+        revisits = Lookup(distinct_records(marked, "appended_at"), RECORD_ID)
+        if revisits.n_rows == 0:
             return records
+        arrival = F.unix_micros("appended_at")
+        first, last = revisits.table.agg(F.min(arrival), F.max(arrival)).first()
         stretch = (F.timestamp_micros(F.lit(bound)) for bound in (first, last))
         stored = self.table.read().where(F.col("appended_at").between(*stretch))
-        return records.join(stored, list(RECORD_ID), "left_anti")
+        repeats = revisits.join(stored.select(*RECORD_ID), "left_semi")
+        return lookup_join(records, repeats, RECORD_ID, "left_anti")
 
 
 def dynamic_read(
