@@ -19,6 +19,9 @@ HIGHEST_OFFSET = 2**63 - 1
 # Kafka's code for a timestamp that the producer set.
 CREATE_TIME = 0
 
+# The line logged for a counted group: its key, then its size.
+LOG_LINE = "Entry with key %s has %s elements."
+
 # The verdict of a row that passes a check.
 OK = "ok"
 
@@ -104,5 +107,4 @@ def last_header(key: str) -> Column:
 
 def log_message() -> Column:
     """The line that is logged for a counted group."""
-    line = F.format_string("Entry with key %s has %s elements.", "source_key", "n_elements")
-    return line.alias("message")
+    return F.format_string(LOG_LINE, "source_key", "n_elements").alias("message")

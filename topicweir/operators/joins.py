@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
+from topicweir.functions.measures import array_total
 from topicweir.storage import checkpoint
 
 BROADCAST_LIMIT = "spark.topicweir.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
 # What a field takes in a hash table besides its variable-length content.
 _FIELD_BYTES = 16
@@ -73,4 +74,6 @@ def _size(value: Column, kind: DataType) -> Column:
         return F.zeroifnull(F.octet_length(value)).cast("bigint") + _FIELD_BYTES
     if isinstance(kind, AtomicType):
         return F.lit(_FIELD_BYTES)
+    if isinstance(kind, ArrayType):
+        return array_total(F.transform(value, lambda item: _size(item, kind.elementType)))
     raise TypeError(f"a lookup table cannot hold a column of type {kind.simpleString()}")

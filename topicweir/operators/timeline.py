@@ -23,7 +23,7 @@ class Timeline:
     """
 
     def __init__(self, table: DataFrame, column: str):
-        self._instants = table.select(F.col(column).alias("_instant"))
+        self._instants = table.select(F.col(column).alias("_instant")).dropna()
         limit = int(table.sparkSession.conf.get(INLINE_LIMIT, str(DEFAULT_INLINE_LIMIT)))
         first = self._instants.select(F.unix_micros("_instant")).take(limit + 1)
         self._inline = sorted(row[0] for row in first) if len(first) <= limit else None

@@ -7,15 +7,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweir.functions.records import is_countable
+from topicweir.functions.records import is_countable, source_key
 from topicweir.functions.time import MINUTE, bucket_no, bucket_time
-from topicweir.operators.windows import count_windows
+from topicweir.operators.counting import count_records
+from topicweir.operators.windows import SOURCE_WINDOW, with_window
 from topicweir.sinks.tables import MergeTable
 from topicweir.sources.archive import Archive
-from topicweir.storage import Folder, output_folder
+from topicweir.storage import Folder, new_folder, output_folder
 
 LOAD_SPAN = timedelta(minutes=30)
 
+_COUNTS = (
+    "source_key string, window_start timestamp, n_elements bigint, n_first bigint, "
+    "n_loads bigint, first_load_start timestamp, last_load_start timestamp"
+)
+
 
 class LoadedCounts:
     """A stored table of counts per source and window, fed one load at a time.
@@ -26,31 +32,33 @@ class LoadedCounts:
 
     def __init__(self, folder: Folder, window: timedelta = MINUTE, span: timedelta = LOAD_SPAN):
         self._window, self._span = window, span
-        self.table = MergeTable(
-            folder,
-            "source_key string, window_start timestamp, n_elements bigint, n_first bigint, "
-            "n_loads bigint, first_load_start timestamp, last_load_start timestamp",
-            _combine,
-        )
+        self.table = MergeTable(folder, _COUNTS, _combine)
+
+    def merge_loads(self, records: DataFrame) -> None:
+        """Merge the loads that ``records`` make up, oldest first.
 
-    def load_numbers(self, records: DataFrame) -> list[int]:
-        """The numbers of the spans that hold records, oldest first."""
-        loads = records.select(bucket_no("appended_at", self._span)).distinct()
-        return sorted(row[0] for row in loads.collect())
-
-    def merge_load(self, records: DataFrame, load_no: int) -> None:
-        """Merge the records of one span, entirely or not at all. A repeat changes nothing."""
-        start, end = (bucket_time(F.lit(number), self._span) for number in (load_no, load_no + 1))
-        load = records.where((F.col("appended_at") >= start) & (F.col("appended_at") < end))
-        counts = count_windows(load, self._window).withColumns(
-            {
-                "n_first": F.col("n_elements"),
-                "n_loads": F.lit(1),
-                "first_load_start": start,
-                "last_load_start": start,
-            }
+        Each is merged entirely or not at all, and one that was merged before changes nothing. The
+        records are scanned once, however many loads they span.
+        """
+        spark = records.sparkSession
+        numbered = records.withColumn("load", bucket_no("appended_at", self._span))
+        counts = count_records(with_window(numbered, self._window), [*SOURCE_WINDOW, "load"], "n")
+        load_start = bucket_time(F.col("load"), self._span)
+        changes = counts.select(
+            "load",
+            source_key(),
+            "window_start",
+            F.col("n").alias("n_elements"),
+            F.col("n").alias("n_first"),
+            F.lit(1).cast("bigint").alias("n_loads"),
+            load_start.alias("first_load_start"),
+            load_start.alias("last_load_start"),
         )
-        self.table.merge(load_no, counts)
+        staged = new_folder(spark)
+        changes.write.partitionBy("load").parquet(staged.path)
+        for load in staged.numbers("load"):
+            part = staged / f"load={load}"
+            self.table.merge(load, spark.read.schema(_COUNTS).parquet(part.path))
 
 
 def _combine(counts: DataFrame) -> DataFrame:
@@ -73,6 +81,5 @@ def window_counts_upsert(
     """Merge the archive's loads, oldest first, into a table of per-minute source counts."""
     records = Archive(spark, data_dir).records().where(is_countable())
     counts = LoadedCounts(output_folder(spark, output_dir) / "window_counts", window, load_span)
-    for load_no in counts.load_numbers(records):
-        counts.merge_load(records, load_no)
+    counts.merge_loads(records)
     return counts.table.compact().drop("first_load_start")

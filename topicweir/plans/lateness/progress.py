@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweir.functions.measures import highest
+from topicweir.functions.measures import lowest
 from topicweir.functions.records import SOURCE, is_countable, is_dated_ahead
 from topicweir.functions.time import SECOND, bucket_start, micros, millis_between
 from topicweir.operators.counting import offset_bitmaps
 from topicweir.operators.joins import lookup_join
-from topicweir.operators.ordered import running
+from topicweir.operators.ordered import as_of
 from topicweir.operators.watermarks import IDLE_AFTER, poll_watermarks
-from topicweir.operators.windows import DEFAULT_WINDOW
+from topicweir.operators.windows import DEFAULT_WINDOW, with_window
 from topicweir.sources.archive import Archive
+from topicweir.storage import checkpoint
 
 CANDIDATE_DELAY_SECONDS = (0, 1, 5, 30, 60, 300, 3600)
 
@@ -44,30 +46,40 @@ def sweep_delays(
 ) -> DataFrame:
     """Per topic and delay, how many records a stream-wide watermark with that delay would drop.
 
-    A record is late if its window had ended, by the delay or more, before the newest event time
-    among all records that arrived strictly earlier.
+    A record is late if another arrived strictly earlier whose event time is past the record's
+    window by the delay or more. So each window has one deadline per delay, the arrival of the first
+    such record, and these depend only on the first arrival per second of event time.
     """
     delays = sorted(set(delay_seconds))
-    arrivals = records.groupBy("appended_at").agg(F.max("record_ts").alias("front"))
-    fronts = running(arrivals, [], ["appended_at"], inclusive=False, front=highest("front"))
-    window_end = F.unix_micros(bucket_start("record_ts", window)) + micros(window)
-    overdue = F.col("overdue")
-    missed = [F.when(overdue >= delay * micros(SECOND), delay) for delay in delays]
-    graded = (
-        lookup_join(records, fronts, ["appended_at"])
-        .withColumn("overdue", F.unix_micros("front") - window_end)
-        .withColumn("longest_missed", F.coalesce(*reversed(missed)))
-    )
+    windowed = with_window(records, window)
+    missed = [F.when(F.col("appended_at") > F.col(f"due_{d}"), d) for d in reversed(delays)]
+    graded = lookup_join(windowed, _deadlines(windowed, delays, window), ["window_start"])
     n_records = F.bit_count("bits")
     n_late = F.when(F.col("delay_seconds") <= F.col("longest_missed"), n_records).otherwise(0)
     return (
-        offset_bitmaps(graded, ["longest_missed"])
+        offset_bitmaps(graded.withColumn("longest_missed", F.coalesce(*missed)), ["longest_missed"])
         .withColumn("delay_seconds", F.explode(F.lit(delays)))
         .groupBy("topic", "delay_seconds")
         .agg(F.sum(n_records).alias("n_records"), F.sum(n_late).alias("n_late"))
     )
 
 
+def _deadlines(windowed: DataFrame, delays: list[int], window: timedelta) -> DataFrame:
+    """Per ``window_start``, ``due_<delay>``: when the record arrived that closed it, if any did."""
+    grain = timedelta(microseconds=math.gcd(micros(window), micros(SECOND)))
+    slots = windowed.groupBy("window_start", bucket_start("record_ts", grain).alias("reached"))
+    firsts = checkpoint(slots.agg(F.min("appended_at").alias("due")))
+    delay = F.col("delay").cast("bigint")
+    closes_at = F.unix_micros("window_start") + micros(window) + delay * micros(SECOND)
+    closings = firsts.select("window_start", F.explode(F.lit(delays)).alias("delay"))
+    closings = closings.withColumn("closes_at", F.timestamp_micros(closes_at))
+    return (
+        as_of(closings, "closes_at", firsts, "reached", [], descending=True, due=lowest("due"))
+        .groupBy("window_start")
+        .agg(*(F.min(F.when(delay == d, F.col("due"))).alias(f"due_{d}") for d in delays))
+    )
+
+
 def source_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each source's event-time progress, and the watermark that the slowest one sets."""
     archive = Archive(spark, data_dir)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from topicweir.functions.bitmaps import members
 from topicweir.functions.measures import aggregates, highest, lowest, next_stage
 from topicweir.functions.payloads import json_shape, shape_members
-from topicweir.functions.records import RECORD_ID, SOURCE, is_committed, source_key, value_text
-from topicweir.operators.counting import count_records, distinct_records
+from topicweir.functions.records import SOURCE, is_committed, source_key, value_text
+from topicweir.operators.counting import count_bits, count_records, distinct_records, offset_bitmaps
 from topicweir.operators.joins import lookup_join
 from topicweir.sources.archive import Archive
 
@@ -21,18 +22,22 @@ def sample_sources(records: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     The draw is made on ids alone, and payloads are fetched only for the winners. ``n_source`` is
     the number of records drawn from.
     """
-    ids = distinct_records(records)
+    bitmaps = offset_bitmaps(records)
     position = F.concat(source_key(), F.lit(":"), F.col("record_offset").cast("string"))
     by_ticket = Window.partitionBy(*SOURCE).orderBy("ticket")
     # Spark applies the rank limit within each task first, so a busy source is never gathered.
     winners = (
-        ids.withColumn("ticket", F.sha2(position, 256))
+        bitmaps.withColumn("record_offset", F.explode(members(F.col("word_no"), F.col("bits"))))
+        .withColumn("ticket", F.sha2(position, 256))
         .withColumn("place", F.row_number().over(by_ticket))
         .where(F.col("place") <= size)
-        .join(ids.groupBy(*SOURCE).agg(F.count("*").alias("n_source")), list(SOURCE))
-        .select(*RECORD_ID, "n_source")
+        .groupBy(*SOURCE)
+        .agg(F.collect_list("record_offset").alias("drawn"))
+        .join(count_bits(bitmaps, SOURCE, "n_source"), list(SOURCE))
     )
-    return distinct_records(lookup_join(records, winners, RECORD_ID), value_text(), "n_source")
+    is_drawn = F.array_contains("drawn", F.col("record_offset"))
+    drawn = lookup_join(records, winners, SOURCE).where(is_drawn)
+    return distinct_records(drawn, value_text(), "n_source")
 
 
 def profile_fields(records: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from topicweir.sinks.quarantine import Quarantine
 from topicweir.sources.archive import Archive
 from topicweir.storage import output_folder
 
+# The most rows that one capped read of the registry returns.
 MAX_REGISTRY_ROWS = 10_000
 
 

@@ -41,9 +41,7 @@ class _NumberedTable:
 
     def numbers(self) -> list[int]:
         """The numbers written so far, ascending."""
-        prefix = f"{self.label}="
-        names = [name for name in self.folder.names() if name.startswith(prefix)]
-        return sorted(int(name.removeprefix(prefix)) for name in names)
+        return self.folder.numbers(self.label)
 
     def _part(self, number: int | str) -> Folder:
         return self.folder / f"{self.label}={number}"

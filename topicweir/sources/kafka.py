@@ -15,6 +15,7 @@ from topicweir.sources.schemas import HEADERS
 # Every topic but Kafka's own, whose names begin with two underscores.
 ALL_TOPICS = "(?!__).*"
 
+# Read only committed records, from the end of the log, with a 512 KiB socket buffer.
 READER_OPTIONS = {
     "startingOffsets": "latest",
     "includeHeaders": "true",

@@ -32,12 +32,11 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
-    def names(self) -> list[str]:
-        """The names of the entries directly inside, or none if the folder is missing."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        return [entry.getPath().getName() for entry in entries]
+    def numbers(self, label: str) -> list[int]:
+        """The numbers of the entries named ``<label>=<number>`` directly inside, ascending."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        names = (entry.getPath().getName().partition("=") for entry in entries)
+        return sorted(int(number) for name, _, number in names if name == label)
 
     def rename(self, target: Folder) -> None:
         """Give the folder a new name, which must be free."""
@@ -77,13 +76,16 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def output_folder(spark: SparkSession, path: str | None) -> Folder:
-    """The folder a job writes to: the given one, or else a new one in shared storage."""
-    if path:
-        return Folder(spark, str(path))
+def new_folder(spark: SparkSession) -> Folder:
+    """An unused path in shared storage."""
     return shared_folder(spark) / f"topicweir-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, path: str | None) -> Folder:
+    """The folder a job writes to: the given one, or else a new one."""
+    return Folder(spark, str(path)) if path else new_folder(spark)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
     context, shared = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)

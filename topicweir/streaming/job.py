@@ -16,6 +16,7 @@ from topicweir.functions.time import interval
 from topicweir.sinks.tables import AppendTable
 from topicweir.storage import Folder, is_local
 
+# How often a running job takes a batch, and with it polls the registry.
 POLL_INTERVAL = timedelta(seconds=5)
 
 # Given to a query when it starts, unless the session sets them itself.
