@@ -19,7 +19,7 @@ from tests.builders import at, frame, us
 from tests.compare import bag
 from topicweir.functions.measures import highest, total
 from topicweir.operators import graphs
-from topicweir.operators.counting import count_records
+from topicweir.operators.counting import count_records, distinct_amounts
 from topicweir.operators.intervals import merge_intervals, top_cover
 from topicweir.operators.joins import Lookup, lookup_join
 from topicweir.operators.matching import match_globs, match_within_edits
@@ -128,6 +128,8 @@ def test_each_record_counts_once(spark, ids):
     rows = frame(spark, ids + ids[::2], "topic string, partition_no int, record_offset bigint")
     expected = Counter(topic for topic, _, _ in set(ids))
     assert bag(count_records(rows, ["topic"])) == Counter(expected.items())
+    amounts = distinct_amounts(rows, "amount", F.shiftright("record_offset", 7))
+    assert bag(amounts) == Counter((*record, record[2] >> 7) for record in set(ids))
 
 
 @pytest.mark.parametrize("quantile", [Fraction(1, 1000), Fraction(1, 2), Fraction(95, 100)])

@@ -38,6 +38,19 @@ def members(word_no: Column, bits: Column) -> Column:
     return F.transform(present, lambda place: word_no * WORD_SIZE + place)
 
 
+def pack(amount: Column, name: str) -> Column:
+    """An amount below 2^57 in size and the integer's place in its word, as one number."""
+    return amount * WORD_SIZE + F.col(name).bitwiseAND(WORD_SIZE - 1)
+
+
+def packed_amount(packed: Column) -> Column:
+    return F.shiftright(packed, WORD_SHIFT)
+
+
+def packed_member(word_no: Column, packed: Column) -> Column:
+    return word_no * WORD_SIZE + packed.bitwiseAND(WORD_SIZE - 1)
+
+
 def shift_left(value: Column, places: Column) -> Column:
     return F.call_function("shiftleft", value.cast("bigint"), places.cast("int"))
 

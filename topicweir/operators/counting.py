@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicweir.functions.bitmaps import bit_of, word_of
+from topicweir.functions.bitmaps import bit_of, pack, packed_amount, packed_member, word_of
 from topicweir.functions.measures import Measure, aggregates, next_stage
-from topicweir.functions.records import RECORD_ID, SOURCE
+from topicweir.functions.records import RECORD_ID, SOURCE, payload_bytes
 
 
 def distinct_records(records: DataFrame, *columns: Column | str) -> DataFrame:
@@ -23,6 +23,24 @@ def distinct_records(records: DataFrame, *columns: Column | str) -> DataFrame:
     return records.select(*RECORD_ID, *columns).distinct()
 
 
+def distinct_amounts(
+    records: DataFrame, name: str, amount: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per record with its id, the ``by`` columns and one non-null integer, ``name``.
+
+    Neighbouring records that agree in ``by`` cross the shuffle together, at eight bytes each.
+    """
+    keys = list(dict.fromkeys([*SOURCE, *by]))
+    packed = F.col("packed")
+    return (
+        records.groupBy(*keys, word_of("record_offset").alias("word_no"))
+        .agg(F.collect_set(pack(amount, "record_offset")).alias("packed"))
+        .withColumn("packed", F.explode(packed))
+        .withColumn("record_offset", packed_member(F.col("word_no"), packed))
+        .select(*keys, "record_offset", packed_amount(packed).alias(name))
+    )
+
+
 def with_offset_bit(records: DataFrame) -> DataFrame:
     """Add ``word_no`` and ``bits``: the bitmap that holds just the record's own offset."""
     return records.withColumns(
@@ -49,3 +67,9 @@ def count_records(
 ) -> DataFrame:
     """Count the distinct records of each group. Measures see every row, copies included."""
     return count_bits(offset_bitmaps(records, by, **measures), by, name, **next_stage(measures))
+
+
+def count_with_bytes(records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``n_records`` and ``n_bytes``, of keys and values, of each group's distinct records."""
+    sizes = distinct_amounts(records, "n_bytes", payload_bytes(), by).groupBy(*by)
+    return sizes.agg(F.count("*").alias("n_records"), F.sum("n_bytes").alias("n_bytes"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicweir.functions.bitmaps import bit_of, bits_below, word_of
 from topicweir.functions.measures import highest, lowest, total
-from topicweir.functions.records import RECORD_ID, SOURCE
+from topicweir.functions.records import SOURCE
 from topicweir.operators.commits import COMMIT_ORDER, GROUP_SOURCE, newest_commits, ordered_commit
+from topicweir.operators.counting import offset_bitmaps, with_offset_bit
 from topicweir.operators.joins import lookup_join
 from topicweir.operators.ordered import as_of, running
 from topicweir.sources.archive import Archive
@@ -18,27 +20,22 @@ from topicweir.storage import checkpoint
 def current_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Per group and source with a stored offset, the records at or past it and the oldest one.
 
-    Each source is scanned once, from its end backwards, however many groups read it.
+    The log is first reduced to short stretches that no stored offset divides. Each source's
+    stretches are then totalled once, from its end backwards, however many groups read it.
     """
     positions = checkpoint(newest_commits(commits).dropna(subset="committed_offset"))
-    hindmost = positions.groupBy(*SOURCE).agg(F.min("committed_offset").alias("hindmost"))
-    unread = (
-        lookup_join(records, hindmost, SOURCE)
-        .where(F.col("record_offset") >= F.col("hindmost"))
-        .groupBy(*RECORD_ID)
-        .agg(F.min("appended_at").alias("appended_at"))
-    )
+    stretches = checkpoint(_undivided_stretches(records, positions))
     backlogs = as_of(
         positions,
         "committed_offset",
-        unread,
-        "record_offset",
+        stretches,
+        "last_offset",
         SOURCE,
         descending=True,
-        n_unread=total(F.lit(1)),
+        n_unread=total("n_records"),
         oldest_unread_at=lowest("appended_at"),
     )
-    log_ends = records.groupBy(*SOURCE).agg((F.max("record_offset") + 1).alias("end_offset"))
+    log_ends = stretches.groupBy(*SOURCE).agg((F.max("last_offset") + 1).alias("end_offset"))
     return (
         lookup_join(backlogs, log_ends, SOURCE, "left")
         .select(*GROUP_SOURCE, "committed_offset", "end_offset", "n_unread", "oldest_unread_at")
@@ -46,6 +43,20 @@ def current_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _undivided_stretches(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Sum up the records of each bitmap word, cut wherever a group's offset lies inside it."""
+    cut_words = positions.groupBy(*SOURCE, word_of("committed_offset").alias("word_no"))
+    cuts = cut_words.agg(F.bit_or(bit_of("committed_offset")).alias("cuts"))
+    cuts_passed = F.col("cuts").bitwiseAND(bits_below(F.col("word_no"), F.col("record_offset") + 1))
+    marked = lookup_join(with_offset_bit(records), cuts, [*SOURCE, "word_no"], "left")
+    return offset_bitmaps(
+        marked.withColumn("cuts_passed", cuts_passed),
+        ["cuts_passed"],
+        last_offset=highest("record_offset"),
+        appended_at=lowest("appended_at"),
+    ).select(*SOURCE, "last_offset", "appended_at", F.bit_count("bits").alias("n_records"))
+
+
 def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Each commit with the log end at its time, and how far it rewound the group."""
     offset = F.col("committed_offset")

@@ -9,7 +9,7 @@ from topicweir.functions.measures import highest, lowest, total
 from topicweir.functions.records import SOURCE, has_create_time, is_committed, payload_bytes
 from topicweir.functions.time import millis_between
 from topicweir.operators.admission import admit, is_before_start, is_past_stop, read_bounds
-from topicweir.operators.counting import count_records, distinct_records
+from topicweir.operators.counting import count_records, count_with_bytes, distinct_records
 from topicweir.operators.discovery import discover_sources, listings
 from topicweir.operators.joins import Lookup, lookup_join
 from topicweir.operators.ordered import as_of
@@ -95,11 +95,7 @@ def unwanted_traffic(records: DataFrame, registry: DataFrame, sources: DataFrame
     removals = listed.groupBy("topic").agg(F.min("removed_at").alias("removed_at")).dropna()
     suspects = lookup_join(kept, removals, ["topic"])
     suspects = suspects.where(F.col("appended_at") >= F.col("removed_at"))
-    arrivals = checkpoint(
-        distinct_records(suspects, "appended_at", payload_bytes())
-        .groupBy(*SOURCE, "appended_at")
-        .agg(F.count("*").alias("n_records"), F.sum("n_bytes").alias("n_bytes"))
-    )
+    arrivals = checkpoint(count_with_bytes(suspects, [*SOURCE, "appended_at"]))
     return (
         as_of(arrivals, "appended_at", listed, "added_at", ["topic"], until=highest("listed_until"))
         .where(F.col("until") <= F.col("appended_at"))

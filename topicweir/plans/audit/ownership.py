@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicweir.functions.measures import highest
-from topicweir.functions.records import is_committed, payload_bytes
+from topicweir.functions.records import is_committed
 from topicweir.functions.time import HOUR, bucket_start
-from topicweir.operators.counting import distinct_records
+from topicweir.operators.counting import count_with_bytes
 from topicweir.operators.discovery import listings
 from topicweir.operators.intervals import top_cover
 from topicweir.operators.joins import lookup_join
@@ -67,11 +67,7 @@ def _traffic_between_changes(records: DataFrame, changes: DataFrame) -> DataFram
     )
     hourly = records.withColumn("hour_start", bucket_start(arrival, HOUR))
     placed = lookup_join(hourly, changing_hours, ["topic", "hour_start"], "left")
-    return (
-        distinct_records(placed, since.alias("since"), payload_bytes())
-        .groupBy("topic", "since")
-        .agg(F.count("*").alias("n_records"), F.sum("n_bytes").alias("n_bytes"))
-    )
+    return count_with_bytes(placed.withColumn("since", since), ["topic", "since"])
 
 
 def owner_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweir.functions.records import SOURCE, is_countable, payload_bytes, source_key
+from topicweir.functions.records import SOURCE, is_countable, source_key
 from topicweir.functions.time import SECOND, bucket_no, bucket_time
 from topicweir.operators.admission import committed_view
-from topicweir.operators.counting import distinct_records
+from topicweir.operators.counting import count_with_bytes
 from topicweir.operators.windows import DEFAULT_WINDOW, count_windows
 from topicweir.sources.archive import Archive
 
@@ -22,11 +22,12 @@ WINDOW_SECONDS = (1, 60, 3600, 86400)
 def roll_up(records: DataFrame, window_seconds: Sequence[int] = WINDOW_SECONDS) -> DataFrame:
     """Records and bytes per source in epoch-aligned tumbling windows of each size."""
     second, size = F.col("second"), F.col("window_seconds")
+    timed = records.withColumn("second", bucket_no("record_ts", SECOND))
     return (
-        distinct_records(records, bucket_no("record_ts", SECOND).alias("second"), payload_bytes())
+        count_with_bytes(timed, [*SOURCE, "second"])
         .withColumn("window_seconds", F.explode(F.lit(sorted(set(window_seconds)))))
         .groupBy(size, *SOURCE, (second - F.pmod(second, size)).alias("second"))
-        .agg(F.count("*").alias("n_elements"), F.sum("n_bytes").alias("n_bytes"))
+        .agg(F.sum("n_records").alias("n_elements"), F.sum("n_bytes").alias("n_bytes"))
         .select(
             size,
             source_key(),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from topicweir.functions.measures import highest
 from topicweir.functions.records import SOURCE, delay_ms, has_create_time, is_countable
 from topicweir.functions.time import instant, whole_millis
-from topicweir.operators.counting import distinct_records
+from topicweir.operators.counting import distinct_amounts, distinct_records
 from topicweir.operators.joins import lookup_join
 from topicweir.operators.ordered import running
 from topicweir.operators.quantiles import exact_quantile
@@ -49,8 +49,7 @@ def measure_disorder(records: DataFrame) -> DataFrame:
 
 def delay_histogram(records: DataFrame, *by: str) -> DataFrame:
     """``n_records`` per group and ``delay_ms``."""
-    extra = [name for name in by if name not in SOURCE]
-    delays = distinct_records(records, *extra, delay_ms())
+    delays = distinct_amounts(records, "delay_ms", delay_ms(), by)
     return delays.groupBy(*by, "delay_ms").agg(F.count("*").alias("n_records"))
 
 
@@ -75,7 +74,7 @@ def estimate_delay_quantiles(records: DataFrame) -> DataFrame:
     """Each topic's median and tail delays, from sketches of bounded size."""
     quantiles = F.percentile_approx("delay_ms", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        distinct_records(records, delay_ms())
+        distinct_amounts(records, "delay_ms", delay_ms())
         .groupBy("topic")
         .agg(
             F.count("*").alias("n_records"),

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicweir.functions.bitmaps import bits_below, highest_member, members
 from topicweir.functions.measures import Measure, highest, lowest, total
 from topicweir.functions.records import SOURCE, payload_bytes
 from topicweir.functions.time import floor_div
-from topicweir.operators.counting import count_records, distinct_records, offset_bitmaps
+from topicweir.operators.counting import count_records, distinct_amounts, offset_bitmaps
 from topicweir.operators.ordered import running
 from topicweir.sources.archive import Archive
 
@@ -49,7 +49,7 @@ def find_gaps(records: DataFrame) -> DataFrame:
         earlier_txn=highest(highest_member(word_no, F.col("txn_bits"))),
     )
 
-    def last_below_stop(bits: str, in_earlier_words: str):
+    def last_below_stop(bits: str, in_earlier_words: str) -> Column:
         below = F.col(bits).bitwiseAND(bits_below(word_no, stop))
         return F.coalesce(highest_member(word_no, below), in_earlier_words)
 
@@ -71,9 +71,8 @@ def find_gaps(records: DataFrame) -> DataFrame:
 
 def plan_ranges(records: DataFrame, size: int = RECORDS_PER_RANGE) -> DataFrame:
     """Cut each source into adjoining offset ranges of ``size`` records; the last may be shorter."""
-    numbered = running(
-        distinct_records(records, payload_bytes()), SOURCE, ["record_offset"], place=total(F.lit(1))
-    )
+    sizes = distinct_amounts(records, "n_bytes", payload_bytes())
+    numbered = running(sizes, SOURCE, ["record_offset"], place=total(F.lit(1)))
     index, offset = F.col("place") - 1, F.col("record_offset")
     own_range = floor_div(index, size)
     # The first record of a range also visits the range before it, whose stop it is.

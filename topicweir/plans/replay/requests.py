@@ -60,17 +60,7 @@ def resolve_times(descriptors: DataFrame, records: DataFrame) -> DataFrame:
     bounds = {"start_offset": "start_time", "stop_offset": "stop_time"}
     times = F.array(*(F.when(F.isnull(offset), F.col(time)) for offset, time in bounds.items()))
     asked = descriptors.select(*SOURCE, F.explode(times).alias("asked_at")).dropna()
-    log = lookup_join(records, asked.select(*SOURCE).distinct(), SOURCE, "left_semi")
-    log_ends = log.groupBy(*SOURCE).agg((F.max("record_offset") + 1).alias("log_end"))
-    found = as_of_table(
-        asked, "asked_at", log, "record_ts", SOURCE, descending=True, found=lowest("record_offset")
-    )
-    offsets = Lookup(
-        lookup_join(found, log_ends, SOURCE, "left").select(
-            *SOURCE, "asked_at", F.coalesce("found", "log_end", F.lit(0)).alias("found")
-        ),
-        [*SOURCE, "asked_at"],
-    )
+    offsets = Lookup(_offsets_for_times(asked, records), [*SOURCE, "asked_at"])
     for offset, time in bounds.items():
         descriptors = (
             offsets.join(descriptors.withColumnRenamed(time, "asked_at"), "left")
@@ -80,6 +70,23 @@ def resolve_times(descriptors: DataFrame, records: DataFrame) -> DataFrame:
     return descriptors
 
 
+def _offsets_for_times(asked: DataFrame, records: DataFrame) -> DataFrame:
+    spans = asked.groupBy(*SOURCE).agg(
+        F.min("asked_at").alias("earliest"), F.max("asked_at").alias("latest")
+    )
+    # Records before a source's earliest asked time match none, and those from its latest on match
+    # all, so each of these two groups shrinks to one row before the shuffle.
+    time = F.when(F.col("record_ts") >= F.col("earliest"), F.least("record_ts", "latest"))
+    log = lookup_join(records, spans, SOURCE).withColumn("time", time)
+    found = as_of_table(
+        asked, "asked_at", log, "time", SOURCE, descending=True, found=lowest("record_offset")
+    )
+    log_ends = log.groupBy(*SOURCE).agg((F.max("record_offset") + 1).alias("log_end"))
+    return lookup_join(found, log_ends, SOURCE, "left").select(
+        *SOURCE, "asked_at", F.coalesce("found", "log_end", F.lit(0)).alias("found")
+    )
+
+
 def request_resolver(
     requests: DataFrame, partitions: DataFrame, records: DataFrame
 ) -> PartitionResolver:

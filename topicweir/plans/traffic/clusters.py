@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweir.functions.records import SOURCE, payload_bytes
+from topicweir.functions.records import SOURCE
 from topicweir.functions.time import SECOND, bucket_no
-from topicweir.operators.counting import distinct_records
+from topicweir.operators.counting import count_with_bytes
 from topicweir.sources.archive import Archive
 from topicweir.storage import checkpoint
 
@@ -24,15 +24,15 @@ _SOURCES_PER_TASK = 100_000
 
 def traffic_features(records: DataFrame) -> DataFrame:
     """Per source, the logarithms of its volume, mean record size and records per active second."""
-    second = bucket_no("appended_at", SECOND).alias("second")
-    n_records = F.count("*")
+    timed = records.withColumn("second", bucket_no("appended_at", SECOND))
+    n_records = F.sum("n_records")
     return (
-        distinct_records(records, second, payload_bytes())
+        count_with_bytes(timed, [*SOURCE, "second"])
         .groupBy(*SOURCE)
         .agg(
             F.log(n_records).alias("log_records"),
             F.log(1 + F.sum("n_bytes") / n_records).alias("log_size"),
-            F.log(n_records / F.count_distinct("second")).alias("log_burst"),
+            F.log(n_records / F.count("*")).alias("log_burst"),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from topicweir.functions.bitmaps import WORD_SHIFT, WORD_SIZE, bit_of, word_of
+from topicweir.functions.bitmaps import bit_of, pack, packed_amount, word_of
 from topicweir.functions.measures import array_total
 from topicweir.functions.records import (
     RECORD_ID,
@@ -60,13 +60,10 @@ class SlidingRates(WindowedJob):
     def stages(self) -> dict[str, DataStreamWriter]:
         # The first step keeps one state row per 64 offsets, with each record packed into a number
         # made of its size and its place in the word. Putting those in a set absorbs copies.
-        packed = payload_bytes() * WORD_SIZE + F.pmod("record_offset", WORD_SIZE)
-        sizes = F.transform("packed", lambda number: F.shiftright(number, WORD_SHIFT))
+        packed = pack(payload_bytes(), "record_offset").alias("packed")
+        sized = self._records.select(*RECORD_ID, "appended_at", packed)
         totals = (
-            self.clock.attach(
-                self._records.select(*RECORD_ID, "appended_at", packed.alias("packed")),
-                "appended_at",
-            )
+            self.clock.attach(sized, "appended_at")
             .groupBy(clock_window(self._slide), *SOURCE, word_of("record_offset"))
             .agg(F.collect_set("packed").alias("packed"))
             .groupBy(
@@ -76,7 +73,7 @@ class SlidingRates(WindowedJob):
             )
             .agg(
                 F.sum(F.size("packed")).alias("n_records"),
-                F.sum(array_total(sizes)).alias("n_bytes"),
+                F.sum(array_total(F.transform("packed", packed_amount))).alias("n_bytes"),
                 F.bit_or(bit_of("partition_no")).alias("partitions"),
             )
         )
