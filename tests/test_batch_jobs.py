@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.builders import at, deliver, entry, frame, partition, polls_at, record, us
 from tests.compare import assert_matches_sql, assert_same, bag, query_steps
 from topicweir.functions.records import RECORD_ID, SOURCE
+from topicweir.functions.time import instant
 from topicweir.jobs import JOBS
-from topicweir.operators.discovery import catalog_resolver, discover_with
+from topicweir.operators.discovery import catalog_resolver, discover_with, poll_once
 from topicweir.operators.windows import group_windows, summarise_groups
 from topicweir.plans.counting.source_counts import count_discovered
 from topicweir.plans.discovery.polling import PollHistory
@@ -21,7 +22,7 @@ from topicweir.plans.replay.requests import request_resolver
 from topicweir.sinks.quarantine import Quarantine, RejectedRowsError
 from topicweir.sinks.tables import SnapshotTable
 from topicweir.sources.archive import Archive
-from topicweir.sources.schemas import LINKS, RECORDS, REPLAY_REQUESTS, RULES, SchemaError
+from topicweir.sources.schemas import LINKS, POLLS, RECORDS, REPLAY_REQUESTS, RULES, SchemaError
 
 
 @pytest.fixture
@@ -174,6 +175,15 @@ def test_replayed_records_are_stored_decoded(archive, output):
     )
 
 
+@pytest.mark.parametrize("second", [-900, 0])
+def test_a_single_poll_finds_what_a_history_of_one_poll_finds(spark, awkward_dir, second):
+    tables = Archive(spark, awkward_dir)
+    registry, resolver = tables.registry(), catalog_resolver(tables.partitions)
+    history = discover_with(registry, resolver, frame(spark, polls_at(second), POLLS.ddl))
+    found = bag(poll_once(registry, resolver, instant(at(second))))
+    assert found and found == bag(history)
+
+
 def test_discovery_takes_any_provider(archive):
     def discovered(provider) -> set[str]:
         sources = discover_with(provider(), catalog_resolver(archive.partitions), archive.polls())

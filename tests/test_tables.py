@@ -118,3 +118,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={CHECKPOINT_DIR: "hdfs:///shared"}, sparkContext=context)
     assert shared_folder(named).path == "hdfs:///shared"
+
+
+def test_a_local_session_gets_one_temporary_folder():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session).path == shared_folder(session).path == chosen[1]

@@ -90,7 +90,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
                 type=_PARSERS[kind],
                 default=parameter.default,
                 metavar=_PARSERS[kind].__name__.upper(),
-                help="default: %(default)s",
+                help=None if parameter.default is None else "default: %(default)s",
             )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicweir.functions.records import SOURCE
@@ -128,6 +128,14 @@ def discover_with(registry: DataFrame, resolver: PartitionResolver, polls: DataF
     return discover_sources(registry, resolver(listed_topics(registry)), polls)
 
 
+def poll_once(registry: DataFrame, resolver: PartitionResolver, poll_ts: Column) -> DataFrame:
+    """What :func:`discover_with` gives for a single poll, by a much smaller plan."""
+    is_listed = (F.col("added_at") <= poll_ts) & (poll_ts < F.col("listed_until"))
+    topics = listings(registry).where(is_listed).select("topic").distinct()
+    found = RESOLVED_PARTITIONS.conform(resolver(topics)).dropna(subset=list(SOURCE))
+    return found.where(or_always("created_at") <= poll_ts).withColumn("discovered_at", poll_ts)
+
+
 def source_sightings(registry: DataFrame, partitions: DataFrame, polls: DataFrame) -> DataFrame:
     """Each source that any poll saw, with ``first_seen_at``, ``last_seen_at`` and ``n_polls``."""
     timeline = Timeline(polls, "poll_ts")

@@ -67,13 +67,12 @@ def shared_folder(spark: SparkSession) -> Folder:
 
     Only a local session may leave it unset, and then gets a temporary folder.
     """
-    path = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not path:
+    named, context = spark.conf.get(CHECKPOINT_DIR, None), spark.sparkContext
+    if not (named or context.getCheckpointDir()):
         if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="topicweir-")
-        spark.conf.set(CHECKPOINT_DIR, path)
-    return Folder(spark, path)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="topicweir-"))
+    return Folder(spark, named or context.getCheckpointDir())
 
 
 def new_folder(spark: SparkSession) -> Folder:

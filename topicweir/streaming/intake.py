@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -39,6 +39,7 @@ from topicweir.operators.discovery import (
     TopicProvider,
     catalog_resolver,
     discover_with,
+    poll_once,
 )
 from topicweir.operators.joins import Lookup, lookup_join
 from topicweir.operators.watermarks import IDLE_AFTER
@@ -109,9 +110,9 @@ class SourceLedger:
 
     def watermark(self, batch: DataFrame, idle_after: timedelta = IDLE_AFTER) -> DataFrame:
         """The progress of the slowest active source, at most the batch's newest arrival time."""
-        now = batch.agg(F.max("appended_at").alias("watermark"))
-        active = self.read().where(shifted("last_appended_at", idle_after) > now.scalar())
-        return now.union(active.select("progress_ts")).agg(F.min("watermark").alias("watermark"))
+        _, now = _arrival_span(batch)
+        active = self.read().where(shifted("last_appended_at", idle_after) > now)
+        return active.agg(F.least(F.min("progress_ts"), now).alias("watermark"))
 
     def _next(self, known: DataFrame, batch: DataFrame) -> DataFrame:
         earlier = known.dropna(subset="discovered_at").select(*SOURCE, *READ_TERMS)
@@ -147,14 +148,21 @@ class SourceLedger:
         )
         if discovery.polls:
             return discover_with(registry, resolver, discovery.polls())
-        this_poll = batch.agg(F.min("appended_at").alias("poll_ts")).dropna()
-        return discover_with(registry, resolver, this_poll)
+        first_arrival, _ = _arrival_span(batch)
+        return poll_once(registry, resolver, first_arrival)
 
 
 def _bounds(ledger: DataFrame) -> DataFrame:
     return effective_bounds(ledger.dropna(subset="discovered_at"))
 
 
+def _arrival_span(records: DataFrame) -> list[Column]:
+    """The first and last arrival time as literals, which scans can be filtered by."""
+    arrival = F.unix_micros("appended_at")
+    span = records.agg(F.min(arrival), F.max(arrival)).first()
+    return [F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span]
+
+
 class RecordIntake(StreamJob):
     """Appends the discovered sources' committed records, decoded and keyed, to ``records``.
 
@@ -210,9 +218,7 @@ class RecordIntake(StreamJob):
         revisits = Lookup(distinct_records(marked, "appended_at"), RECORD_ID)
         if revisits.n_rows == 0:
             return records
-        arrival = F.unix_micros("appended_at")
-        first, last = revisits.table.agg(F.min(arrival), F.max(arrival)).first()
-        stretch = (F.timestamp_micros(F.lit(bound)) for bound in (first, last))
+        stretch = _arrival_span(revisits.table)
         stored = self.table.read().where(F.col("appended_at").between(*stretch))
         repeats = revisits.join(stored.select(*RECORD_ID), "left_semi")
         return lookup_join(records, repeats, RECORD_ID, "left_anti")
