@@ -134,12 +134,13 @@ def test_a_final_window_is_never_revised(spark, data, output, caplog):
 
 
 def test_log_lines_are_utf8_files_that_a_rerun_leaves_alone(spark, data, output):
-    folder = deliver(data, records=[record("é", 0, 1), record("é", 1, 8)])
+    folder = deliver(data, records=[record("é\r", 0, 1), record("é\r", 1, 8)])
     for _ in range(2):
-        log_sink(spark, folder, output.path, window=timedelta(seconds=7))
+        lines = log_sink(spark, folder, output.path, window=timedelta(seconds=7))
         lose_last_commits(Path(output.path))
     text = b"".join(file.read_bytes() for file in Path(output.path).glob("log/*/part-*"))
-    assert text.decode() == "Entry with key é_0 has 1 elements.\n" * 2
+    assert text.decode() == "Entry with key é\r_0 has 1 elements.\n" * 2
+    assert lines.count() == 2
 
 
 def test_a_fired_window_counts_a_straggler_as_dropped_but_not_a_copy(spark, data, output):

@@ -27,14 +27,17 @@ COMPACT_EVERY = 16
 
 
 class _NumberedTable:
-    """Folders named ``<label>=<number>``. Without a schema, reading needs at least one."""
+    """Folders named ``<label>=<number>``, of Parquet unless the file ``options`` say otherwise.
+
+    A table with a schema reads as empty before its first write. One without fails then.
+    """
 
     label: str
 
-    def __init__(self, folder: Folder, schema: StructType | str | None = None, format="parquet"):
+    def __init__(self, folder: Folder, schema: StructType | str | None = None, **options: str):
         self.folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._format = format
+        self._options = {"format": "parquet", **options}
 
     def has(self, number: int) -> bool:
         return self._part(number).exists()
@@ -48,7 +51,7 @@ class _NumberedTable:
 
     def _publish(self, number: int, rows: DataFrame) -> Folder:
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
-        rows.write.format(self._format).save(staging.path)
+        rows.write.save(staging.path, **self._options)
         staging.rename(self._part(number))
         self._schema = self._schema or rows.schema
         return self._part(number)
@@ -57,7 +60,7 @@ class _NumberedTable:
         spark = self.folder.spark
         paths = [self._part(number).path for number in numbers]
         if paths:
-            return spark.read.load(paths, format=self._format, schema=self._schema)
+            return spark.read.load(paths, schema=self._schema, **self._options)
         if self._schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
@@ -89,7 +92,7 @@ class AppendTable(_NumberedTable):
     def stream(self) -> DataFrame:
         """The rows of all batches, including those still to come."""
         reader = self.folder.spark.readStream
-        return reader.load(self._part("*").path, format=self._format, schema=self._schema)
+        return reader.load(self._part("*").path, schema=self._schema, **self._options)
 
 
 class HandOffTable(AppendTable):

@@ -54,7 +54,7 @@ class WindowLog:
         self.counts = AppendTable(
             output / "counts", "source_key string, window_start timestamp, n_elements bigint"
         )
-        self._lines = AppendTable(output / "log", "message string", format="text")
+        self._lines = AppendTable(output / "log", "message string", format="text", lineSep="\n")
 
     def write(self, counts: DataFrame, batch_id: int) -> None:
         """Store and log the windows that one batch closed."""
