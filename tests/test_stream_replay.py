@@ -7,12 +7,14 @@ from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.builders import awkward_tables, deliver
 from tests.compare import assert_matches_sql, bag, query
 from tests.streams import lose_last_commits
 from topicweir.jobs import JOBS
 from topicweir.plain_sql import plain_sql
+from topicweir.streaming.job import StreamJob
 
 
 def thirds(rows: list[dict]) -> list[list[dict]]:
@@ -21,15 +23,24 @@ def thirds(rows: list[dict]) -> list[list[dict]]:
     return [rows[:size], rows[size : 2 * size] + rows[:5], rows[2 * size :] + rows[:size:4]]
 
 
-def replay(spark, name: str, tables: dict, streamed: str, data: Path, output: Path, first_run=None):
-    """Run a job on the first delivery, crash it, and resume it on two more, one per batch."""
-    first, *later = thirds(tables.pop(streamed))
-    folder = deliver(data, **tables, **{streamed: first})
-    (first_run or JOBS[name])(spark, folder, str(output))
-    lose_last_commits(output)
-    for rows in later:
-        deliver(data, **{streamed: rows})
-    return JOBS[name](spark, folder, str(output), files_per_batch=1)
+@pytest.fixture
+def replay(spark, data, output, monkeypatch):
+    """Runs a job on a first delivery, crashes it, and resumes it on two more, one per batch."""
+
+    def run(name: str, streamed: str, order: str | None = None) -> DataFrame:
+        tables = awkward_tables(seed=2)
+        rows = tables.pop(streamed)
+        first, *later = thirds(sorted(rows, key=itemgetter(order)) if order else rows)
+        folder = deliver(data, **tables, **{streamed: first})
+        with monkeypatch.context() as unfinished:
+            unfinished.setattr(StreamJob, "drain", StreamJob.catch_up)
+            JOBS[name](spark, folder, output.path)
+        lose_last_commits(Path(output.path))
+        for delivery in later:
+            deliver(data, **{streamed: delivery})
+        return JOBS[name](spark, folder, output.path, files_per_batch=1)
+
+    return run
 
 
 @pytest.mark.parametrize(
@@ -47,31 +58,14 @@ def replay(spark, name: str, tables: dict, streamed: str, data: Path, output: Pa
         ("slowest_source_windows", "records", "appended_at"),
     ],
 )
-def test_cuts_stops_and_retries_change_nothing(
-    spark, data, tmp_path, monkeypatch, name, streamed, order
-):
-    def run_without_draining(*arguments) -> None:
-        with monkeypatch.context() as patch:
-            for job in ("clock.WindowedJob", "slowest_source.SlowestSourceWindows"):
-                patch.setattr(f"topicweir.streaming.{job}.drain", lambda self, **_: self.catch_up())
-            JOBS[name](*arguments)
-
-    tables = awkward_tables(seed=2)
-    if order:
-        tables[streamed].sort(key=itemgetter(order))
-    result = replay(spark, name, tables, streamed, data, tmp_path / "output", run_without_draining)
-    assert_matches_sql(result, JOBS[name], data)
+def test_cuts_stops_and_retries_change_nothing(replay, data, name, streamed, order):
+    assert_matches_sql(replay(name, streamed, order), JOBS[name], data)
 
 
-def test_each_descriptor_is_emitted_once(spark, data, tmp_path):
-    tables = {"feed": awkward_tables(seed=2)["feed"]}
-    emitted = bag(replay(spark, "stream_discovery", tables, "feed", data, tmp_path / "output"))
+def test_each_descriptor_is_emitted_once(replay, data):
+    emitted = bag(replay("stream_discovery", "feed"))
     sightings = bag(query(data, plain_sql(JOBS["descriptor_extract"])))
     n_distinct = query(data, "SELECT count(DISTINCT source_descriptor) FROM descriptor_feed")
-    assert set(emitted) <= set(sightings_with_time_last(sightings))
+    assert set(emitted) <= {(*fields, poll_ts) for poll_ts, *fields in sightings}
     assert {row[:-1] for row in emitted} == {row[1:] for row in sightings}
     assert Counter([(emitted.total(),)]) == bag(n_distinct)
-
-
-def sightings_with_time_last(sightings: Counter) -> list[tuple]:
-    return [(*fields, poll_ts) for poll_ts, *fields in sightings]

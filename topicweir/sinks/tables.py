@@ -164,7 +164,7 @@ class SnapshotTable(_NumberedTable):
 
 
 class MergeTable:
-    """A keyed table that takes upserts at a cost that follows their size, not the table's.
+    """A keyed table that takes upserts without being rewritten for each.
 
     ``combine`` folds rows of the table's own schema into one per key, and must give the same
     result when applied in stages. Each merge stores a change set, and now and then the change

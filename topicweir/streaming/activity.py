@@ -160,7 +160,7 @@ def stream_sliding_rates(
     """Follow each topic's throughput over the last five minutes, updated every minute."""
     records = Archive(spark, data_dir).stream(RECORDS, files_per_batch)
     job = SlidingRates(records, output_folder(spark, output_dir))
-    job.drain(paced=bool(files_per_batch))
+    job.drain()
     return job.table.read()
 
 
@@ -174,5 +174,5 @@ def stream_source_sessions(
     """Split each source's stream into spells of activity, to see when partitions fall idle."""
     records = Archive(spark, data_dir).stream(RECORDS, files_per_batch)
     job = SourceSessions(records, output_folder(spark, output_dir), gap)
-    job.drain(paced=bool(files_per_batch))
+    job.drain()
     return job.table.compact()

@@ -84,16 +84,7 @@ class WindowedJob(StreamJob):
         super().__init__(output)
         self.clock = EventClock(output / "clock", delay)
 
-    def drain(self, paced: bool = True) -> None:
-        """End the stream: process what has arrived, then close every window.
-
-        This is final: whatever arrives afterwards is late.
-
-        Pass ``paced=False`` if the last stage takes all waiting input in a single batch. That
-        batch can then carry the closing tick too, which saves a run of the query.
-        """
-        *feeders, last = self.stages().items()
-        for stage in [*feeders, last] if paced else feeders:
-            self._run(*stage)
+    def _finish(self) -> None:
         self.clock.finish()
-        self._run(*last)
+        *_, last_stage = self.stages().items()
+        self._run(*last_stage)

@@ -6,7 +6,7 @@ import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,16 +50,30 @@ class StreamJob(ABC):
 
     def start(self, every: timedelta = POLL_INTERVAL) -> list[StreamingQuery]:
         """Run without end, taking a batch at the given interval. The caller stops the queries."""
-        return [
-            self._start(name, writer.trigger(processingTime=interval(every)))
-            for name, writer in self.stages().items()
-        ]
+        queries = []
+        with ExitStack() as on_failure:
+            for name, writer in self.stages().items():
+                queries.append(self._start(name, writer.trigger(processingTime=interval(every))))
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
+        return queries
 
     def catch_up(self) -> None:
         """Process all input that has arrived since the last run, and stop."""
         for name, writer in self.stages().items():
             self._run(name, writer)
 
+    def drain(self) -> None:
+        """End the stream: process what has arrived, then emit all that is still held back.
+
+        This is final. Whatever arrives afterwards finds its window closed.
+        """
+        self.catch_up()
+        self._finish()
+
+    def _finish(self) -> None:
+        """Emit what the job holds back. Most jobs hold nothing."""
+
     def _run(self, name: str, writer: DataStreamWriter) -> None:
         query = self._start(name, writer.trigger(availableNow=True))
         try:

@@ -65,9 +65,8 @@ class SlowestSourceWindows(StreamJob):
     def stages(self) -> dict[str, DataStreamWriter]:
         return {"windows": self._records.writeStream.foreachBatch(self._take)}
 
-    def drain(self) -> None:
-        """End the stream: process what has arrived, then the polls after the last record."""
-        self.catch_up()
+    def _finish(self) -> None:
+        """Evaluate the polls that came after the last record."""
         step = max(self._progress.numbers(), default=-2) + 1
         polls = self._waiting_polls(step)
         if not polls.isEmpty():

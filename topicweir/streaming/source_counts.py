@@ -60,7 +60,7 @@ def stream_source_counts(
         grace=None,
         strict=strict,
     )
-    job.drain(paced=False)
+    job.drain()
     return job.log.counts.read().select("*", log_message())
 
 
@@ -91,7 +91,7 @@ def restart_source_counts(
 
     landing.append(1, records.where(~is_early))
     resumed = new_job(polls)
-    resumed.drain(paced=False)
+    resumed.drain()
 
     first_run = admit_bitmaps(resumed.admitted.read([0]), resumed.ledger.bounds())
     return (

@@ -84,5 +84,5 @@ def stream_group_records(
         grace=None,
         strict=strict,
     )
-    job.drain(paced=False)
+    job.drain()
     return summarise_groups(job.groups.read())

@@ -115,7 +115,7 @@ def log_sink(
     """Stream an archive and write one log line per source and window to a text folder."""
     records = Archive(spark, data_dir).stream(RECORDS, files_per_batch)
     job = WindowCounts(records, output_folder(spark, output_dir), window, delay=None)
-    job.drain(paced=bool(files_per_batch))
+    job.drain()
     return job.log.lines()
 
 
