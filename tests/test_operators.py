@@ -44,10 +44,10 @@ def test_lookup_join_equals_a_plain_join(spark, either_size, how):
 
 
 def test_lookup_measures_the_length_of_its_values(spark):
-    table = frame(spark, [("k", b"x" * 10_000), (None, None)], "k string, v binary")
-    lookup = Lookup(table, ["k"])
+    rows = [("k", b"x" * 10_000, [{"text": "y" * 5000}] * 2), (None, None, None)]
+    lookup = Lookup(frame(spark, rows, "k string, v binary, a array<struct<text:string>>"), ["k"])
     assert lookup.n_rows == 2
-    assert 10_000 < lookup.n_bytes < 10_200
+    assert 20_000 < lookup.n_bytes < 20_200
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
@@ -168,8 +168,8 @@ def test_top_cover_takes_the_greatest_covering_value(spark):
 @pytest.fixture
 def passes(monkeypatch) -> list:
     """Grows by one for every pass of a graph algorithm."""
-    seen, checkpoint = [], graphs.checkpoint
-    monkeypatch.setattr(graphs, "checkpoint", lambda rows: seen.append(1) or checkpoint(rows))
+    seen, store = [], graphs.materialise
+    monkeypatch.setattr(graphs, "materialise", lambda rows: seen.append(1) or store(rows))
     return seen
 
 
@@ -206,6 +206,14 @@ def test_nearest_roots_equal_a_breadth_first_search(spark, passes):
     assert len(passes) <= 15
 
 
+def test_a_two_way_chain_takes_many_passes_without_stalling_the_planner(spark, passes):
+    forward = list(itertools.pairwise(str(number) for number in range(61)))
+    links = frame(spark, forward + [link[::-1] for link in forward], "a string, b string")
+    found = graphs.nearest_roots(frame(spark, [("0",)], "r string"), links)
+    assert bag(found) == Counter((str(number), number, "0") for number in range(61))
+    assert len(passes) > 25
+
+
 def words(alphabet: str, longest: int) -> list[str]:
     sizes = range(longest + 1)
     return ["".join(word) for size in sizes for word in itertools.product(alphabet, repeat=size)]

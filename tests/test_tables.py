@@ -14,7 +14,7 @@ from tests.builders import frame
 from tests.compare import bag
 from topicweir.sinks import tables
 from topicweir.sinks.tables import AppendTable, HandOffTable, MergeTable, SnapshotTable
-from topicweir.storage import CHECKPOINT_DIR, output_folder, shared_folder
+from topicweir.storage import CHECKPOINT_DIR, Folder, output_folder, shared_folder
 
 TOTALS = "k string, n bigint"
 
@@ -106,6 +106,13 @@ def test_a_failed_or_belated_merge_leaves_the_table_as_it_was(spark, output):
     assert bag(table.read()) == Counter([("a", 1)])
 
 
+def test_numbers_come_from_a_folders_own_entries_only(spark, tmp_path):
+    table = tmp_path / "batch=7" / "with space"
+    for name in ("batch=10", "batch=-1", "batch=9", "version=3", "_staging-4", "batch=x"):
+        (table / name).mkdir(parents=True)
+    assert Folder(spark, str(table)).numbers("batch") == [-1, 9, 10]
+
+
 def test_outputs_default_to_new_folders_in_shared_storage(spark):
     one, other = output_folder(spark, None), output_folder(spark, None)
     assert one != other

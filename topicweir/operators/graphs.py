@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Every pass is checkpointed, and none lets the edge count grow."""
+"""Iterative graph algorithms. Every pass is stored, and none lets the edge count grow."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicweir.operators.joins import Lookup, lookup_join
-from topicweir.storage import checkpoint
+from topicweir.storage import materialise
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     one, other = pairs.columns
     edges = pairs.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     while True:
-        edges = checkpoint(edges.where(F.col("high") != F.col("low")).distinct())
+        edges = materialise(edges.where(F.col("high") != F.col("low")).distinct())
         neighbours = edges.toDF("node", "other").union(edges.select("low", "high"))
         nodes = Lookup(
             neighbours.groupBy("node").agg(
@@ -59,7 +59,7 @@ def nearest_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
 
     is_link = F.isnotnull("via")
     while True:
-        ways = checkpoint(
+        ways = materialise(
             ways.where(~F.col("node").eqNullSafe(F.col("via")))
             .groupBy("node", "via")
             .agg(F.min(F.struct("n_hops", "root", "is_new")).alias("best"))

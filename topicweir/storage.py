@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -34,9 +35,13 @@ class Folder:
 
     def numbers(self, label: str) -> list[int]:
         """The numbers of the entries named ``<label>=<number>`` directly inside, ascending."""
-        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
-        names = (entry.getPath().getName().partition("=") for entry in entries)
-        return sorted(int(number) for name, _, number in names if name == label)
+        if not self.exists():
+            return []
+        jvm, entries = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # A long-running stream leaves thousands of entries, so they are fetched as one string.
+        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(map(int, re.findall(rf"/{label}=(-?\d+)[,}}]", listing)))
 
     def rename(self, target: Folder) -> None:
         """Give the folder a new name, which must be free."""
@@ -91,3 +96,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if not (context.getCheckpointDir() or "").startswith(shared.uri()):
         context.setCheckpointDir(shared.path)
     return rows.checkpoint()
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new table in shared storage and read them back. Use this in loops.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. After some twenty
+    passes that number has millions of digits and planning stalls. A table has its true size.
+    """
+    path = new_folder(rows.sparkSession).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
