@@ -168,8 +168,8 @@ def test_top_cover_takes_the_greatest_covering_value(spark):
 @pytest.fixture
 def passes(monkeypatch) -> list:
     """Grows by one for every pass of a graph algorithm."""
-    seen, store = [], graphs.materialise
-    monkeypatch.setattr(graphs, "materialise", lambda rows: seen.append(1) or store(rows))
+    seen, store = [], graphs.Scratch.table
+    monkeypatch.setattr(graphs.Scratch, "table", lambda *given: seen.append(1) or store(*given))
     return seen
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicweir.operators.joins import Lookup, lookup_join
-from topicweir.storage import materialise
+from topicweir.storage import Scratch, checkpoint
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -18,8 +18,13 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     one, other = pairs.columns
     edges = pairs.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    with Scratch(pairs.sparkSession) as scratch:
+        return _contract_to_stars(edges, scratch)
+
+
+def _contract_to_stars(edges: DataFrame, scratch: Scratch) -> DataFrame:
     while True:
-        edges = materialise(edges.where(F.col("high") != F.col("low")).distinct())
+        edges = scratch.table(edges.where(F.col("high") != F.col("low")).distinct())
         neighbours = edges.toDF("node", "other").union(edges.select("low", "high"))
         nodes = Lookup(
             neighbours.groupBy("node").agg(
@@ -56,10 +61,14 @@ def nearest_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
     from_roots = roots.select(_way(roots.columns[0], nothing, F.lit(0), roots.columns[0]))
     along_links = links.dropna().select(_way(target, F.col(origin), F.lit(1), nothing))
     ways = from_roots.union(along_links).select("way.*", F.lit(True).alias("is_new"))
+    with Scratch(roots.sparkSession) as scratch:
+        return checkpoint(_shortest_ways(ways, scratch))
+
 
-    is_link = F.isnotnull("via")
+def _shortest_ways(ways: DataFrame, scratch: Scratch) -> DataFrame:
+    nothing, is_link = F.lit(None).cast("string"), F.isnotnull("via")
     while True:
-        ways = materialise(
+        ways = scratch.table(
             ways.where(~F.col("node").eqNullSafe(F.col("via")))
             .groupBy("node", "via")
             .agg(F.min(F.struct("n_hops", "root", "is_new")).alias("best"))

@@ -64,7 +64,7 @@ class Folder:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -98,12 +98,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a new table in shared storage and read them back. Use this in loops.
+class Scratch:
+    """A new folder in shared storage for intermediate tables, removed when the block is left.
 
-    A checkpoint inherits its plan's size estimate, which every join multiplies. After some twenty
-    passes that number has millions of digits and planning stalls. A table has its true size.
+    Whatever is to outlive the block must go through :func:`checkpoint` or to an output table.
     """
-    path = new_folder(rows.sparkSession).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self._folder = new_folder(spark)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._folder.delete()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to a new table and read them back. Use this in loops.
+
+        A checkpoint inherits its plan's size estimate, which every join multiplies. After some
+        twenty passes that number has millions of digits and planning stalls. A table has its true
+        size.
+        """
+        path = (self._folder / uuid.uuid4().hex).path
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
