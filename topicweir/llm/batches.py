@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Working arrays take many times the size of the text that they are made from.
-SLICE_BYTES = 1 << 20
+# Working arrays take many times the size of the text that they are made from, and should fit
+# in the processor's cache.
+SLICE_BYTES = 256 << 10
 
 
 def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicweir.llm.batches import cuts, from_raw_bytes, lists_of, offsets_of, raw_bytes, text_cuts
+from topicweir.llm.batches import cuts, from_raw_bytes, offsets_of, raw_bytes, text_cuts
 from topicweir.llm.bpe.trie import TrieEncoder
 from topicweir.llm.bpe.vocabulary import Vocabulary
 from topicweir.llm.bpe.words import WordSplitter

@@ -78,7 +78,7 @@ class WordSplitter:
         return classes
 
     def _classify(self, code_points: np.ndarray) -> np.ndarray:
-        """Classes differ between Unicode versions, so they are those of the vocabulary's library."""
+        """Classes vary with the Unicode version, so those of the vocabulary's library count."""
         split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         examples = {"a": _LETTER, "0": _NUMBER, "!": _OTHER}
         for point in np.unique(code_points[self._classes[code_points] == _UNKNOWN]).tolist():

@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicweir.llm.batches import lists_of, plain_words, raw_bytes, starts_run, whole_groups
+from topicweir.llm.batches import plain_words, raw_bytes, starts_run, whole_groups
+from topicweir.llm.scoring.tallies import Keys
 
 # A task weighs whole subtrees of up to three levels, and the two levels above them are broadcast.
 # At this depth the alphabet bounds both, to 256**3 and 256**2 events, however large the corpus.
@@ -31,21 +32,27 @@ MAX_DEPTH = 4
 # Ends a text, and is the context at its start. Words joined by spaces never hold it.
 _END = "\n"
 
+# An event is sorted with the number of its text in so many bytes below it.
+_OWNER_BYTES = 7 - MAX_DEPTH
+
 _BITS = range(8)
 _EVIDENCE = [f"evidence_{bit}" for bit in _BITS]
 
 
-def byte_events(texts: pa.Array, depth: int) -> pa.ListArray:
+def byte_events(texts: pa.Array, depth: int) -> Keys:
     """The events of each text's lower-cased words, joined by spaces and followed by an end."""
     padded = pc.binary_join_element_wise(_END * depth, plain_words(texts), _END, "")
     data, offsets = raw_bytes(padded)
-    is_coded = np.ones(len(data), bool)
-    is_coded[offsets[:-1, None] + np.arange(depth)] = False
-    parts = np.zeros((len(data) - depth * len(texts), 8), np.uint8)
-    parts[:, 0] = data[is_coded]
+    parts = np.repeat(np.arange(len(texts), dtype="<u8"), np.diff(offsets))
+    columns = parts.view(np.uint8).reshape(-1, 8)[:, _OWNER_BYTES:]
+    columns[:, 0] = data
     for distance in range(1, depth + 1):
-        parts[:, depth + 1 - distance] = data[:-distance][is_coded[distance:]]
-    return lists_of(parts.view("<i8").reshape(-1), np.diff(offsets) - depth)
+        columns[distance:, depth + 1 - distance] = data[:-distance]
+    parts = np.sort(np.delete(parts, offsets[:-1, None] + np.arange(depth)))
+    events = (parts >> 8 * _OWNER_BYTES).view(np.int64)
+    is_first = starts_run(events)
+    owners = parts.view(np.int64) & (256**_OWNER_BYTES - 1)
+    return Keys(pa.array(events[is_first]), np.cumsum(is_first) - 1, owners)
 
 
 def event_probabilities(counts: DataFrame, depth: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from topicweir.llm.corpus import text_or_empty
 from topicweir.llm.scoring.context_tree import MAX_DEPTH, byte_events, event_probabilities
-from topicweir.llm.scoring.tallies import BROADCAST_BYTES, KeyValues, count_keys, sum_values
+from topicweir.llm.scoring.tallies import BROADCAST_BYTES, Keys, KeyValues, count_keys, sum_values
 from topicweir.storage import Scratch, checkpoint
 
 
@@ -79,8 +79,9 @@ def _byte_model(texts: DataFrame, depth: int, scratch: Scratch) -> KeyValues:
     return KeyValues(split, scores.withColumn("n_bytes", F.lit(1.0)), ["score", "n_bytes"])
 
 
-def _words_and_end(texts: pa.Array) -> pa.ListArray:
+def _words_and_end(texts: pa.Array) -> Keys:
     """Splitting after a final space leaves an empty string, which stands for the end."""
     spaced = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), " ", "")
     words = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced))
-    return words.cast(pa.list_(texts.type))
+    encoded, owners = words.flatten().dictionary_encode(), pc.list_parent_indices(words).to_numpy()
+    return Keys(encoded.dictionary.cast(texts.type), encoded.indices.to_numpy(), owners)

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,18 +22,26 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from topicweir.llm.batches import lists_of, text_cuts
 from topicweir.storage import Scratch
 
-# Gives each text's keys, repeats included, and at least one.
-Splitter = Callable[[pa.Array], pa.ListArray]
-
 # The most that is broadcast of one table.
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 20 << 20
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 # A task passes its counts on when it holds so many.
 _HELD_COUNTS = 1_000_000
 
 
+class Keys(NamedTuple):
+    """The ``distinct`` keys of some texts, and for each occurrence which key and text it is of."""
+
+    distinct: pa.Array
+    picks: np.ndarray
+    owners: np.ndarray
+
+
+Splitter = Callable[[pa.Array], Keys]
+
+
 @dataclass(frozen=True)
 class KeyValues:
     """A ``table`` of each ``key`` that ``split`` gives, its count ``n_all``, and named values."""
@@ -55,8 +65,8 @@ def count_keys(texts: DataFrame, split: Splitter, key_type: str) -> DataFrame:
             for is_training in (False, True):
                 alike = batch["text"].filter(pc.equal(batch["is_training"], is_training))
                 for cut in text_cuts(alike, _SLICE_BYTES):
-                    keys, counts = split(alike[cut]).flatten().value_counts().flatten()
-                    training = pc.multiply(counts, int(is_training))
+                    keys, picks, _ = split(alike[cut])
+                    training = (counts := np.bincount(picks)) * is_training
                     parts.append(pa.table({"key": keys, "n_all": counts, "n_training": training}))
                     if sum(map(len, parts)) >= _HELD_COUNTS:
                         yield from merged(parts)
@@ -89,11 +99,13 @@ def sum_values(
     schema = StructType(fields)
 
     def sum_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexes = []
         for batch in batches:
+            indexes = indexes or [pd.Index(head.value["key"].to_numpy()) for _, head in heads]
             for cut in text_cuts(batch["text"], _SLICE_BYTES):
-                columns = batch[cut].drop_columns("text").columns
-                for split, head in heads:
-                    columns += _sums_and_rest(split(batch["text"][cut]), head.value)
+                some, columns = batch["text"][cut], batch[cut].drop_columns("text").columns
+                for (split, head), index in zip(heads, indexes):
+                    columns += _sums_and_rest(split(some), len(some), head.value, index)
                 yield pa.record_batch(columns, schema.names)
 
     begun = texts.mapInArrow(sum_frequent, schema)
@@ -122,14 +134,15 @@ def _most_frequent(lookup: KeyValues, max_bytes: int) -> pa.Table:
     return head.toArrow().combine_chunks()
 
 
-def _sums_and_rest(keys: pa.ListArray, head: pa.Table) -> list[pa.Array]:
-    """For each list, the sum of each value column over the keys in ``head``, and its other keys."""
-    flat, starts = keys.flatten(), keys.offsets.to_numpy()[:-1]
-    places = pc.index_in(flat, head["key"].cast(flat.type)).fill_null(len(head)).to_numpy()
+def _sums_and_rest(keys: Keys, n_texts: int, head: pa.Table, index: pd.Index) -> list[pa.Array]:
+    """For each text, the sum of each value column over the keys in ``head``, and its other keys."""
+    places = index.get_indexer(keys.distinct.to_numpy(zero_copy_only=False))
+    values = head.drop_columns("key").take(pa.array(places, mask=places < 0))
     sums = [
-        pa.array(np.add.reduceat(np.append(values.to_numpy(), 0.0)[places], starts))
-        for values in head.columns[1:]
+        pa.array(np.bincount(keys.owners, column.fill_null(0).to_numpy()[keys.picks], n_texts))
+        for column in values.columns
     ]
-    rest = np.flatnonzero(places == len(head))
-    n_rest = np.diff(np.searchsorted(rest, keys.offsets.to_numpy()))
-    return [*sums, lists_of(flat.take(rest), n_rest)]
+    rest = np.flatnonzero((places < 0)[keys.picks])
+    rest = rest[np.argsort(keys.owners[rest], kind="stable")]
+    n_rest = np.bincount(keys.owners[rest], minlength=n_texts)
+    return [*sums, lists_of(keys.distinct.take(keys.picks[rest]), n_rest)]

@@ -103,4 +103,5 @@ def _records_of_type(spark: SparkSession, path: str, kind: str, columns: str) ->
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, so that a revisit can work out the id of its response."""
     digest = F.md5(F.concat_ws(":", F.hex("content"), page_id))
-    return F.regexp_replace(digest, "^(.{8})(.{4}).(.{3}).(.{3})(.*)$", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    fields = "^(.{8})(.{4}).(.{3}).(.{3})(.*)$"
+    return F.regexp_replace(digest, fields, "<urn:uuid:$1-$2-3$3-8$4-$5>")
