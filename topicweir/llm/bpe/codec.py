@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicweir.llm.batches import cuts, from_raw_bytes, offsets_of, raw_bytes, text_cuts
+from topicweir.llm.batches import (
+    SLICE_BYTES,
+    cuts,
+    from_raw_bytes,
+    offsets_of,
+    raw_bytes,
+    text_cuts,
+)
 from topicweir.llm.bpe.trie import TrieEncoder
 from topicweir.llm.bpe.vocabulary import Vocabulary
 from topicweir.llm.bpe.words import WordSplitter
-from topicweir.llm.corpus import text_or_empty
+from topicweir.llm.corpus import spare_name, text_or_empty
 
 # The words of so much text are encoded together. More text repeats more words, and takes memory.
 _SHARED_BYTES = 8 << 20
@@ -30,19 +37,8 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     empty texts have no tokens. Time is linear in the length of a text, even if it is one word.
     Rows are independent, so repeated rows, empty tables and other columns pass through as they are.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
-
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = Vocabulary(**shared.value)
-        splitter, encoder = WordSplitter(known.specials), TrieEncoder(known)
-        for texts in batches:
-            for cut in text_cuts(texts, _SHARED_BYTES):
-                parts = [splitter.split(texts[cut][part]) for part in text_cuts(texts[cut])]
-                yield from _encode_words(parts, encoder, known.specials)
-
-    # Spark would repeat a deterministic function for each later one that takes its result.
-    token_ids = F.arrow_udf(encode, "array<int>").asNondeterministic()
-    return documents.withColumn("token_ids", token_ids(text_or_empty()))
+    encode = _codec_udf(documents, vocabulary, Codec.encode, "array<int>")
+    return documents.withColumn("token_ids", encode(text_or_empty()))
 
 
 def decode_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -51,37 +47,80 @@ def decode_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and unknown ids are skipped, and a null list gives an empty text. Bytes that are not
     UTF-8, as where a list is cut within a character, become U+FFFD.
     """
-    spellings = pa.array([*vocabulary.tokens, b""], pa.large_binary())
-    shared = documents.sparkSession.sparkContext.broadcast(spellings)
-
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        unknown = len(shared.value) - 1
-        for lists in batches:
-            sizes = lists.value_lengths().fill_null(0).to_numpy()
-            for cut in cuts(sizes, 1 << 20):
-                ids = lists[cut].flatten().fill_null(unknown).to_numpy()
-                data, offsets = raw_bytes(shared.value.take(np.minimum(ids.view("u4"), unknown)))
-                yield from_raw_bytes(data, offsets[offsets_of(sizes[cut])]).cast(pa.binary())
-
-    decoded = F.arrow_udf(decode, "binary")(F.col("token_ids").cast("array<int>"))
-    return documents.withColumn("decoded", F.make_valid_utf8(decoded.cast("string")))
-
-
-def _encode_words(
-    parts: list[pa.ListArray], encoder: TrieEncoder, specials: dict[bytes, int]
-) -> Iterator[pa.ListArray]:
-    """Encode the distinct words of all ``parts`` once, and put each part's texts together."""
-    words = pa.concat_arrays([part.flatten() for part in parts]).dictionary_encode()
-    order = pc.sort_indices(words.dictionary).to_numpy()
-    distinct = words.dictionary.take(order)
-    encodings = [encoder.encode(distinct[cut]) for cut in text_cuts(distinct, _TRIE_BYTES)]
-    encodings.append(pa.array([[number] for number in specials.values()], pa.list_(pa.int32())))
-    encodings = pa.concat_arrays(encodings)
-
-    places = np.empty(len(order), np.int32)
-    places[order] = np.arange(len(order))
-    special = pc.index_in(words.dictionary, pa.array(list(specials), pa.large_binary()))
-    places = pc.coalesce(pc.add(special, len(order)), places).take(words.indices)
-    for part, first in zip(parts, offsets_of([len(part.values) for part in parts])):
-        tokens = encodings.take(places[first : first + len(part.values)])
-        yield pa.ListArray.from_arrays(tokens.offsets.take(part.offsets), tokens.values)
+    decode = _codec_udf(documents, vocabulary, Codec.decode, "binary")
+    return documents.withColumn("decoded", _as_text(decode(F.col("token_ids").cast("array<int>"))))
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_tokens`, in one Python worker instead of two."""
+
+    def there_and_back(codec: Codec, texts: pa.Array) -> Iterator[pa.Array]:
+        for ids in codec.encode(texts):
+            decoded = pa.concat_arrays(list(codec.decode(ids)))
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    name, result = spare_name(documents, "coded"), "token_ids array<int>, decoded binary"
+    both = _codec_udf(documents, vocabulary, there_and_back, result)(text_or_empty())
+    added = {"token_ids": F.col(name)["token_ids"], "decoded": _as_text(F.col(name)["decoded"])}
+    return documents.withColumn(name, both).withColumns(added).drop(name)
+
+
+class Codec:
+    """Encodes and decodes the batches of one task. Results come a slice of rows at a time."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._splitter, self._encoder = WordSplitter(vocabulary.specials), TrieEncoder(vocabulary)
+        self._spellings = pa.array([*vocabulary.tokens, b""], pa.large_binary())
+        self._specials = pa.array(list(vocabulary.specials), pa.large_binary())
+        special_ids = [[number] for number in vocabulary.specials.values()]
+        self._special_ids = pa.array(special_ids, pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        for cut in text_cuts(texts, _SHARED_BYTES):
+            some = texts[cut]
+            yield from self._encode_words([self._splitter.split(some[x]) for x in text_cuts(some)])
+
+    def decode(self, lists: pa.ListArray) -> Iterator[pa.BinaryArray]:
+        unknown, sizes = len(self._spellings) - 1, lists.value_lengths().fill_null(0).to_numpy()
+        for cut in cuts(sizes, SLICE_BYTES):
+            ids = lists[cut].flatten().fill_null(unknown).to_numpy().view(np.uint32)
+            data, offsets = raw_bytes(self._spellings.take(np.minimum(ids, unknown)))
+            yield from_raw_bytes(data, offsets[offsets_of(sizes[cut])]).cast(pa.binary())
+
+    def _encode_words(self, parts: list[pa.ListArray]) -> Iterator[pa.ListArray]:
+        """Encode the distinct words of all ``parts`` once, and put each part's texts together."""
+        words = pa.concat_arrays([part.flatten() for part in parts]).dictionary_encode()
+        order = pc.sort_indices(words.dictionary).to_numpy()
+        distinct = words.dictionary.take(order)
+        tries = [self._encoder.encode(distinct[cut]) for cut in text_cuts(distinct, _TRIE_BYTES)]
+        encodings = pa.concat_arrays([*tries, self._special_ids])
+
+        places = np.empty(len(order), np.int32)
+        places[order] = np.arange(len(order))
+        special = pc.index_in(words.dictionary, self._specials)
+        places = pc.coalesce(pc.add(special, len(order)), places).take(words.indices)
+        for part, first in zip(parts, offsets_of([len(part.values) for part in parts])):
+            tokens = encodings.take(places[first : first + len(part.values)])
+            yield pa.ListArray.from_arrays(tokens.offsets.take(part.offsets), tokens.values)
+
+
+def _codec_udf(
+    rows: DataFrame,
+    vocabulary: Vocabulary,
+    step: Callable[[Codec, pa.Array], Iterator[pa.Array]],
+    result: str,
+) -> Callable[..., Column]:
+    shared = rows.sparkSession.sparkContext.broadcast(vars(vocabulary))
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = None
+        for batch in batches:
+            codec = codec or Codec(Vocabulary(**shared.value))
+            yield from step(codec, batch)
+
+    # Spark would repeat a deterministic function for each later one that takes its result.
+    return F.arrow_udf(apply, result).asNondeterministic()
+
+
+def _as_text(decoded: Column) -> Column:
+    return F.make_valid_utf8(decoded.cast("string"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweir.llm.bpe.codec import decode_tokens, encode_texts
+from topicweir.llm.bpe.codec import round_trip
 from topicweir.llm.bpe.vocabulary import Vocabulary
 from topicweir.llm.corpus import is_held_out, on_all_cores, read_table
 from topicweir.llm.licenses.scan import scan_licenses
@@ -44,10 +44,9 @@ def standard_mix(documents: DataFrame) -> SourceMix:
 
 def tokens_with_digests(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode each text. The digests let copies of the token table be checked."""
-    vocabulary = Vocabulary.load(tokenizer_file)
-    encoded = encode_texts(documents.select("doc_id", "text"), vocabulary).drop("text")
+    coded = round_trip(documents.select("doc_id", "text"), Vocabulary.load(tokenizer_file))
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode_tokens(encoded, vocabulary).select(
+    return coded.select(
         "doc_id",
         _size("token_ids").alias("n_tokens"),
         F.sha2(listed_ids, 256).alias("ids_sha256"),
