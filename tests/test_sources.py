@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -64,6 +66,12 @@ def test_brokers_are_read_committed_from_the_log_end():
         kafka.reader_options(" ")
 
 
+def test_only_the_brokers_own_topics_are_not_fetched():
+    names = ["pay", "__x", "__consumer_offsets", "__consumer_offsets2", "__transaction_state"]
+    fetched = [name for name in names if re.fullmatch(kafka.ALL_TOPICS, name)]
+    assert fetched == ["pay", "__x", "__consumer_offsets2"]
+
+
 def test_connector_rows_become_log_records(spark):
     fetched = (b"k", b"v", "pay", 3, 2**40, at(0), 0, [{"key": "msg-id", "value": b"1"}])
     rows = frame(spark, [fetched], CONNECTOR_ROW)

@@ -12,6 +12,9 @@ from topicweir.sources import schemas
 from topicweir.sources.schemas import TableSchema
 from topicweir.storage import Folder
 
+# The most that a stream takes from files in one batch, and so has to do again after a failure.
+BATCH_BYTES = 256 << 30
+
 
 @dataclass(frozen=True)
 class TableLocation:
@@ -34,12 +37,22 @@ class TableLocation:
         return schema.conform(reader.format(self.format).load(self.name))
 
     def stream(
-        self, spark: SparkSession, schema: TableSchema, files_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        schema: TableSchema,
+        files_per_batch: int | None = None,
+        in_order: bool = False,
     ) -> DataFrame:
-        """The table's present and future rows. A batch takes all new files unless limited."""
+        """The table's present and future rows, in batches of bounded size.
+
+        Files need not be in any order. So for a job that needs its batches ``in_order``, a batch
+        takes all new files, unless ``files_per_batch`` vouches for their order.
+        """
         reader = spark.readStream.options(**self.options)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        elif not in_order:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         if self.format == "table":
             return schema.conform(reader.table(self.name))
         try:
@@ -70,8 +83,10 @@ class Archive:
     def read(self, schema: TableSchema) -> DataFrame:
         return self.location(schema).read(self.spark, schema)
 
-    def stream(self, schema: TableSchema, files_per_batch: int | None = None) -> DataFrame:
-        return self.location(schema).stream(self.spark, schema, files_per_batch)
+    def stream(
+        self, schema: TableSchema, files_per_batch: int | None = None, in_order: bool = False
+    ) -> DataFrame:
+        return self.location(schema).stream(self.spark, schema, files_per_batch, in_order)
 
     def records(self) -> DataFrame:
         return self.read(schemas.RECORDS)

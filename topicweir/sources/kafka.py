@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from topicweir.sources.schemas import HEADERS
 
-# Every topic but Kafka's own, whose names begin with two underscores.
-ALL_TOPICS = "(?!__).*"
+# The topics in which brokers keep their own state, and a pattern for every other topic.
+INTERNAL_TOPICS = ("__consumer_offsets", "__transaction_state", "__share_group_state")
+ALL_TOPICS = f"(?!(?:{'|'.join(INTERNAL_TOPICS)})$).*"
 
 # Read only committed records, from the end of the log, with a 512 KiB socket buffer.
 READER_OPTIONS = {
@@ -23,6 +24,8 @@ READER_OPTIONS = {
     "kafka.receive.buffer.bytes": str(512 * 1024),
     # Without this, one task would read all that a busy partition adds to a batch.
     "maxRecordsPerPartition": "1000000",
+    # After an outage the backlog is taken in several batches.
+    "maxOffsetsPerTrigger": "50000000",
 }
 
 

@@ -91,7 +91,7 @@ def stream_message_dedup(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Remove messages that a producer sent again under a new offset."""
-    records = Archive(spark, data_dir).stream(RECORDS, files_per_batch)
+    records = Archive(spark, data_dir).stream(RECORDS, files_per_batch, in_order=True)
     job = new_messages(records, output_folder(spark, output_dir))
     job.catch_up()
     return job.table.read().select(*RECORD_ID, F.hex("message_id").alias("message_id_hex"))

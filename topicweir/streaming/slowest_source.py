@@ -149,7 +149,8 @@ def slowest_source_windows(
 ) -> DataFrame:
     """Close windows when the slowest active source has passed them, and count what is late."""
     archive = Archive(spark, data_dir)
-    records, output = archive.stream(RECORDS, files_per_batch), output_folder(spark, output_dir)
+    records = archive.stream(RECORDS, files_per_batch, in_order=True)
+    output = output_folder(spark, output_dir)
     job = SlowestSourceWindows(records, archive.polls, output, window, idle_after)
     job.drain()
     return job.windows()
