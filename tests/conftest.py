@@ -9,19 +9,19 @@ from pyspark.sql import SparkSession
 
 from tests.builders import awkward_tables, deliver
 from topicweir.operators.joins import BROADCAST_LIMIT
-from topicweir.operators.timeline import INLINE_LIMIT
 from topicweir.session import build_session
 from topicweir.storage import Folder
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """A session in a time zone that is not a whole number of hours from UTC."""
     session = build_session(
         "topicweir-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -35,6 +35,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Two hours of a log with about 20,000 records, and its control tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -57,11 +59,7 @@ def output(spark, tmp_path) -> Folder:
 @pytest.fixture
 def nothing_fits(spark) -> Iterator[None]:
     """Lower the size limits so far that every operator takes its path for large tables."""
-    limits = {
-        BROADCAST_LIMIT: "400",
-        INLINE_LIMIT: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
+    limits = {BROADCAST_LIMIT: "400", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in limits.items():
         spark.conf.set(key, value)
     yield

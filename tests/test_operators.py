@@ -113,6 +113,12 @@ def test_timeline_places_times(spark, either_size, instants):
     assert bag(rows) == Counter(expected)
 
 
+def test_a_timeline_of_many_polls_places_every_time(spark):
+    timeline = Timeline(spark.range(100_000).selectExpr("timestamp_seconds(5 * id) AS t"), "t")
+    rows = spark.range(0, 499_995, 3).withColumn("x", F.timestamp_seconds("id"))
+    assert timeline.count_before(rows, "x", "n").where("n = ceil(id / 5)").count() == rows.count()
+
+
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(

@@ -1,72 +1,74 @@
-"""Place timestamps among a sorted set of instants, such as the times of the polls."""
+"""Place timestamps among a set of instants, such as the times of the polls."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicweir.functions.measures import highest, lowest, total
-from topicweir.operators.ordered import as_of
+from topicweir.functions.arrays import count_below
+from topicweir.functions.measures import highest, total
+from topicweir.functions.time import floor_div
+from topicweir.operators.joins import Lookup
+from topicweir.operators.ordered import running
 
-INLINE_LIMIT = "spark.topicweir.inlineTimelineRows"
-DEFAULT_INLINE_LIMIT = 50_000
+# A bucket spans ten seconds, or more where there would be more than so many.
+_BUCKET_MICROS = 10_000_000
+_MAX_BUCKETS = 1 << 18
 
 
 class Timeline:
     """The non-null timestamps in one column of a table. They may repeat.
 
-    Up to ``spark.topicweir.inlineTimelineRows`` of them travel with the plan as an array, and
-    rows find their place by binary search, without a shuffle. A longer timeline is searched by a
-    distributed as-of lookup. A null timestamp has no place and gets null.
+    Their span is cut into equal buckets, each of which lists its own instants and the next one
+    after it. So a row finds its place by an equi-join on the bucket and a look at a few instants,
+    however many there are. A null timestamp has no place and gets null.
     """
 
     def __init__(self, table: DataFrame, column: str):
-        self._instants = table.select(F.col(column).alias("_instant")).dropna()
-        limit = int(table.sparkSession.conf.get(INLINE_LIMIT, str(DEFAULT_INLINE_LIMIT)))
-        first = self._instants.select(F.unix_micros("_instant")).take(limit + 1)
-        self._inline = sorted(row[0] for row in first) if len(first) <= limit else None
+        instants = table.select(F.unix_micros(column).alias("instant")).dropna()
+        first, last = instants.agg(F.min("instant"), F.max("instant")).first()
+        self._first, self._end = first or 0, (last or 0) + 1
+        self._width = max(_BUCKET_MICROS, (self._end - self._first) // _MAX_BUCKETS + 1)
+
+        # One more mark, which is no instant, serves all times after the last.
+        marks = (
+            instants.union(table.sparkSession.range(0, 1, 1, 1).select(F.lit(None)))
+            .groupBy(F.coalesce("instant", F.lit(self._end)).alias("mark"), "instant")
+            .count()
+            .withColumn("time", F.timestamp_micros("mark"))
+        )
+        before = {"n_before": total("count"), "previous": highest("mark")}
+        place = F.struct("mark", "instant", "previous", F.zeroifnull("n_before").alias("n_before"))
+        served = F.sequence(self._bucket(F.col("previous")), self._bucket(F.col("mark")))
+        self._buckets = Lookup(
+            running(marks, [], ["time"], inclusive=False, **before)
+            .select(F.explode(served).alias("_bucket"), place.alias("place"))
+            .groupBy("_bucket")
+            .agg(F.sort_array(F.collect_list("place")).alias("_places")),
+            ["_bucket"],
+        )
 
     def first_from(self, rows: DataFrame, at: str, name: str) -> DataFrame:
         """Add the first instant at or after ``at``, or null."""
-        if self._inline is None:
-            return self._as_of(rows, at, descending=True, **{name: lowest("_instant")})
-        return rows.withColumn(name, self._instant_at(self._search(at)))
+        return self._place(rows, at, name, "instant").withColumn(name, F.timestamp_micros(name))
 
     def last_before(self, rows: DataFrame, at: str, name: str) -> DataFrame:
         """Add the last instant strictly before ``at``, or null."""
-        if self._inline is None:
-            return self._as_of(rows, at, inclusive=False, **{name: highest("_instant")})
-        return rows.withColumn(name, self._instant_at(self._search(at) - 1))
+        return self._place(rows, at, name, "previous").withColumn(name, F.timestamp_micros(name))
 
     def count_before(self, rows: DataFrame, at: str, name: str) -> DataFrame:
         """Add the number of instants strictly before ``at``."""
-        if self._inline is None:
-            counted = self._as_of(rows, at, inclusive=False, **{name: total(F.lit(1))})
-            return counted.withColumn(name, F.when(F.isnotnull(at), F.zeroifnull(name)))
-        return rows.withColumn(name, self._search(at).cast("bigint"))
-
-    def _as_of(self, rows: DataFrame, at: str, **options) -> DataFrame:
-        return as_of(rows, at, self._instants, "_instant", [], **options)
-
-    def _search(self, at: str) -> Column:
-        instants, target = self._array(), F.unix_micros(at)
-        strides = [1 << bit for bit in range(len(self._inline).bit_length(), -1, -1)]
-
-        def advance(found: Column, stride: Column) -> Column:
-            is_before = F.get(instants, found + stride - 1) < target
-            return F.when(is_before, found + stride).otherwise(found)
-
-        return F.when(F.isnotnull(at), F.aggregate(_literal(strides, "int"), F.lit(0), advance))
-
-    def _instant_at(self, index: Column) -> Column:
-        return F.timestamp_micros(F.get(self._array(), index))
+        return self._place(rows, at, name, "n_before")
 
-    def _array(self) -> Column:
-        return _literal(self._inline, "bigint")
+    def _place(self, rows: DataFrame, at: str, name: str, field: str) -> DataFrame:
+        time = F.unix_micros(at)
+        place = F.get("_places", count_below("_places.mark", self._clamped(time)))
+        joined = self._buckets.join(rows.withColumn("_bucket", self._bucket(time)), "left")
+        placed = joined.withColumn(name, F.when(F.isnotnull(at), place[field]))
+        return placed.drop("_bucket", "_places")
 
+    def _clamped(self, time: Column) -> Column:
+        return F.least(F.greatest(time, F.lit(self._first)), F.lit(self._end))
 
-def _literal(values: list[int], kind: str) -> Column:
-    """An array constant, sent as one string since ``lit`` makes a JVM call per element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+    def _bucket(self, time: Column) -> Column:
+        return floor_div(self._clamped(time), self._width)
