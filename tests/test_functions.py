@@ -109,6 +109,12 @@ def test_json_shapes(spark):
         b'{"big": 1e999, "long": ' + b"9" * 5000 + b"}": [("big", "number"), ("long", "number")],
         **dict.fromkeys([None, b"", b"{}", b"[1]", b'{"a": 1} x', b'{"a": 1,}', b'{"a": NaN}'], []),
         **dict.fromkeys([b'{"a": "\xff"}', b'{"a": "\t"}', b'\xef\xbb\xbf{"a": 1}'], []),
+        b'{"deep": ' + b'[{"]": ' * 20_000 + b"1" + b"}]" * 20_000 + b"}": [("deep", "array")],
+        b'{"deep": ' + b"[" * 20_000 + b"1,," + b"]" * 20_000 + b"}": [],
+        b'{"deep": ' + b"[" * 20_000: [],
+        b'{"\\ud800": 1, "\\ud801": 1, "?": 1}': [
+            (name, "number") for name in ("\\ud800", "\\ud801", "?")
+        ],
     }
     found = evaluate(spark, expected, "binary", payloads.shape_members(payloads.json_shape("x")))
     assert dict(zip(expected, found)) == expected

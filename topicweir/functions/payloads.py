@@ -1,17 +1,27 @@
 """Look inside JSON payloads without knowing their schema.
 
-Spark's own JSON functions cannot serve here: they ignore whatever follows the first value, and
-either reject repeated names or give ``1`` and ``"1"`` as the same string.
+A payload has members only if it is exactly one well-formed JSON object in UTF-8, of any depth. Of
+a repeated name the last counts. Half a surrogate pair, which no text can hold, stays an escape.
+
+Spark's own JSON functions cannot serve here: they ignore whatever follows the first value, limit
+the depth, and either reject repeated names or give ``1`` and ``"1"`` as the same string.
 """
 
 from __future__ import annotations
 
 import json
+import re
+import sys
+from collections.abc import Callable
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Tasks carry this module's code with them, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _JSON_TYPES = {
     str: "string",
     int: "number",
@@ -21,34 +31,105 @@ _JSON_TYPES = {
     dict: "object",
 }
 
+# A string, closed or not, or else a bracket or separator as the first group.
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"?|([\[\]{},:])')
 
-def json_shape(payload: Column | str) -> Column:
-    """The names and types of a payload's top-level members, as text that can be grouped by.
 
-    Bytes that are not exactly one well-formed JSON object in UTF-8 have no members. Of a repeated
-    name, the last counts.
-    """
+def may_be_object(payload: str) -> Column:
+    """Whether bytes are valid UTF-8 that starts with a brace. Only those need to be parsed."""
+    text = F.col(payload).cast("string")
+    return F.is_valid_utf8(text) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
-    # Defined here so that it is shipped by value, and executors need not import this package.
-    def describe(payloads: pa.Array) -> pa.Array:
-        # Numbers of any size parse as their length, while NaN and Infinity make int() fail.
-        parse = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=int).decode
-        shapes, picks = {}, []
-        for raw in payloads.to_pylist():
-            try:
-                value = parse((raw or b"").decode("utf-8"))
-            except (ValueError, RecursionError):
-                value = None
-            members = value if isinstance(value, dict) else {}
-            shape = (tuple(members), tuple(map(type, members.values())))
-            picks.append(shapes.setdefault(shape, len(shapes)))
-        texts = [json.dumps([names, [_JSON_TYPES[t] for t in types]]) for names, types in shapes]
-        return pa.array(texts, pa.string()).take(pa.array(picks, pa.int32()))
 
-    return F.arrow_udf(describe, "string")(payload)
+def json_shape(payload: str) -> Column:
+    """The names and types of a payload's top-level members, as text that can be grouped by."""
+    return F.arrow_udf(_shapes, "string")(F.when(may_be_object(payload), F.col(payload)))
 
 
 def shape_members(shape: Column | str) -> Column:
     """A :func:`json_shape` as an array of ``(field_name, json_type)``."""
     parts = F.from_json(shape, "array<array<string>>")
     return F.arrays_zip(parts[0].alias("field_name"), parts[1].alias("json_type"))
+
+
+def json_members(payload: str) -> Column:
+    """A payload's top-level members with their values, or null if it is not an object.
+
+    ``text`` is the content of a string, and for any other value its JSON as it was written.
+    """
+    members = "array<struct<field_name: string, json_type: string, text: string>>"
+    return F.arrow_udf(_members, members)(F.when(may_be_object(payload), F.col(payload)))
+
+
+def _shapes(payloads: pa.Array) -> pa.Array:
+    parse, shapes, picks = _object_parser(), {}, []
+    for raw in payloads.to_pylist():
+        members = parse(raw) or {}
+        shape = (tuple(members), tuple(map(type, members.values())))
+        picks.append(shapes.setdefault(shape, len(shapes)))
+    typed = ({_storable(name): _JSON_TYPES[kind] for name, kind in zip(*x)} for x in shapes)
+    texts = [json.dumps([list(types), list(types.values())]) for types in typed]
+    return pa.array(texts, pa.string()).take(pa.array(picks, pa.int32()))
+
+
+def _members(payloads: pa.Array) -> pa.Array:
+    parse, lists = _object_parser(), []
+    for raw in payloads.to_pylist():
+        parsed, members = parse(raw), {}
+        for name, written in _written_values(raw.decode()).items() if parsed else ():
+            text = _storable(parsed[name]) if isinstance(parsed[name], str) else written
+            members[_storable(name)] = (_JSON_TYPES[type(parsed[name])], text)
+        lists.append(None if parsed is None else [(name, *x) for name, x in members.items()])
+    member = pa.struct(dict.fromkeys(["field_name", "json_type", "text"], pa.string()))
+    return pa.array(lists, pa.list_(member))
+
+
+def _object_parser() -> Callable[[bytes | None], dict | None]:
+    # Numbers of any size parse as their length, while NaN and Infinity make int() fail.
+    decode = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=int).decode
+
+    def parse(raw: bytes | None) -> dict | None:
+        if raw is None:
+            return None
+        try:
+            try:
+                return decode(raw.decode())
+            except RecursionError:
+                return decode(_flattened(raw.decode(), decode))
+        except ValueError:
+            return None
+
+    return parse
+
+
+def _flattened(text: str, check: Callable[[str], object]) -> str:
+    """The text with its inner arrays and objects emptied, each checked from the inside out."""
+    open_parts, done = [[]], 0
+    for token in _TOKEN.finditer(text):
+        if token[1] in ("[", "{"):
+            open_parts[-1].append(text[done : token.start()])
+            open_parts.append([])
+            done = token.start()
+        elif token[1] in ("]", "}") and len(open_parts) > 1:
+            closed, done = "".join([*open_parts.pop(), text[done : token.end()]]), token.end()
+            check(closed)
+            open_parts[-1].append(closed if len(open_parts) == 1 else closed[0] + closed[-1])
+    if len(open_parts) > 1:
+        raise ValueError("a bracket is never closed")
+    return "".join([*open_parts[0], text[done:]])
+
+
+def _written_values(text: str) -> dict[str, str]:
+    """The JSON text of each member of a well-formed object that has any."""
+    marks, depth = [], 0
+    for token in _TOKEN.finditer(text):
+        depth += token[1] in ("[", "{")
+        if token[1] and depth == 1:
+            marks.append(token.start())
+        depth -= token[1] in ("]", "}")
+    parts = [text[start + 1 : end].strip() for start, end in zip(marks, marks[1:])]
+    return dict(zip(map(json.loads, parts[::2]), parts[1::2]))
+
+
+def _storable(text: str) -> str:
+    return text.encode(errors="backslashreplace").decode()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicweir.functions.bitmaps import members
 from topicweir.functions.measures import aggregates, highest, lowest, next_stage
-from topicweir.functions.payloads import json_shape, shape_members
+from topicweir.functions.payloads import json_shape, may_be_object, shape_members
 from topicweir.functions.records import SOURCE, is_committed, source_key, value_text
 from topicweir.operators.counting import count_bits, count_records, distinct_records, offset_bitmaps
 from topicweir.operators.joins import lookup_join
@@ -47,7 +47,8 @@ def profile_fields(records: DataFrame) -> DataFrame:
     are reduced to their shape where they are read, and only counted shapes are split into fields.
     """
     seen = {"first_appended_at": lowest("appended_at"), "last_appended_at": highest("appended_at")}
-    shaped = records.withColumn("shape", json_shape("record_value"))
+    objects = records.where(may_be_object("record_value"))
+    shaped = objects.withColumn("shape", json_shape("record_value"))
     return (
         count_records(shaped, ["topic", "shape"], **seen)
         .select("*", F.inline(shape_members("shape")))

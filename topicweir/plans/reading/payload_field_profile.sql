@@ -1,22 +1,4 @@
--- json_valid() lets NaN, infinities and trailing commas pass, so those are ruled out separately.
-WITH payloads AS (SELECT *, try(decode(record_value)) AS text FROM committed),
-objects AS (
-    SELECT topic, source_key, record_offset, appended_at,
-           CASE WHEN json_valid(text) THEN text ELSE '{}' END AS text
-    FROM payloads
-    WHERE regexp_matches(text, '^\s*\{') AND NOT regexp_matches(
-        regexp_replace(text, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}]')
-),
-members AS (
-    SELECT topic, appended_at, m.key AS field_name, lower(arg_max(m.type, m.id)) AS kind
-    FROM objects, json_each(text) m
-    GROUP BY topic, source_key, record_offset, appended_at, m.key
-)
-SELECT topic, field_name,
-       CASE WHEN kind IN ('boolean', 'null', 'array', 'object') THEN kind
-            WHEN kind = 'varchar' THEN 'string'
-            ELSE 'number' END AS json_type,
-       count(*) AS n_records,
+SELECT topic, field_name, json_type, count(*) AS n_records,
        min(appended_at) AS first_appended_at, max(appended_at) AS last_appended_at
-FROM members
+FROM json_members
 GROUP BY ALL

@@ -73,6 +73,24 @@ requested_ranges AS (
              q.start_offset, q.start_time, q.stop_offset, q.stop_time
 ),
 
+-- The committed values that are JSON objects, and their members. json_valid() lets NaN, infinities
+-- and trailing commas pass, so those are ruled out separately.
+json_objects AS (
+    SELECT topic, partition_no, record_offset, appended_at,
+           CASE WHEN json_valid(text) THEN text ELSE '{}' END AS text
+    FROM (SELECT *, try(decode(record_value)) AS text FROM committed)
+    WHERE json_valid(text) AND regexp_matches(text, '^\s*\{') AND NOT regexp_matches(
+        regexp_replace(text, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}]')
+),
+json_members AS (
+    SELECT topic, partition_no, record_offset, appended_at, m.key AS field_name,
+           arg_max(CASE WHEN m.type IN ('BOOLEAN', 'NULL', 'ARRAY', 'OBJECT') THEN lower(m.type)
+                        WHEN m.type = 'VARCHAR' THEN 'string'
+                        ELSE 'number' END, m.id) AS json_type
+    FROM json_objects, json_each(text) m
+    GROUP BY topic, partition_no, record_offset, appended_at, m.key
+),
+
 -- Keys and values as text. Their hexadecimal form is cut into the longest beginnings of UTF-8
 -- characters, and a piece that is not a whole character becomes U+FFFD.
 texts AS (
