@@ -44,6 +44,23 @@ def test_distinct_keys_stay_close_for_many_keys(spark):
     assert estimates == pytest.approx(truths, rel=0.03)
 
 
+def test_hot_keys_are_reported_within_one_percent(spark, folder):
+    exact = query_steps(
+        folder,
+        """SELECT topic, hex(record_key), sum(count(*)) OVER (PARTITION BY topic)::BIGINT, count(*)
+           FROM committed WHERE record_key IS NOT NULL GROUP BY topic, record_key""",
+    )
+    estimates = {row[:2]: row[2:] for row in bag(JOBS["approx_hot_keys"](spark, folder))}
+    for topic, key, n_topic, n_key in bag(exact):
+        if (topic, key) in estimates:
+            n_reported, n_estimate = estimates.pop((topic, key))
+            assert n_reported == n_topic and 100 * n_key >= 4 * n_topic
+            assert 0 <= 100 * (n_key - n_estimate) <= n_topic
+        else:
+            assert 100 * n_key < 5 * n_topic
+    assert not estimates
+
+
 def test_delay_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
     rows = query_steps(folder, "SELECT topic, list(delay_ms) AS delays FROM countable GROUP BY ALL")
     delays = {row["topic"]: np.array(row["delays"]) for row in rows.to_pylist()}

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicweir.functions.records import is_committed, key_hex
+from topicweir.functions.records import SOURCE, is_committed, key_hex
 from topicweir.functions.time import HOUR, bucket_no, utc_hour_label
-from topicweir.operators.counting import count_records
 from topicweir.operators.joins import lookup_join
 from topicweir.operators.ordered import block_of
 from topicweir.sources.archive import Archive
+from topicweir.storage import checkpoint
 
 TOPIC_KEY = ("topic", "record_key")
 
@@ -20,6 +20,10 @@ TOPIC_KEY = ("topic", "record_key")
 SKETCH_BITS = 14
 
 HOT_SHARE = Fraction(5, 100)
+HOT_ERROR = Fraction(1, 100)
+
+# Candidates for hot keys are chosen within stretches of 1,024 offsets.
+_STRETCH_BITS = 10
 
 
 def estimate_distinct_keys(records: DataFrame) -> DataFrame:
@@ -39,16 +43,34 @@ def estimate_distinct_keys(records: DataFrame) -> DataFrame:
     )
 
 
-def find_hot_keys(records: DataFrame, share: Fraction = HOT_SHARE) -> DataFrame:
-    """The keys that hold at least ``share`` of their topic's records.
+def find_hot_keys(
+    records: DataFrame, share: Fraction = HOT_SHARE, error: Fraction = HOT_ERROR
+) -> DataFrame:
+    """Every key with at least ``share`` of its topic's records, and none below ``share - error``.
 
-    Removing copies takes a shuffle in any case, and keys are counted along the way. So
-    ``n_estimate`` is in fact exact, at little more than a sketch would cost.
+    The log is read once. Neighbouring records meet in order to lose their copies, and there a key
+    with less than ``error`` of them stops being a candidate. So few keys go on to be counted by
+    key, and ``n_estimate`` falls short by less than ``error`` times the exact ``n_topic``.
     """
-    counts = count_records(records, TOPIC_KEY, "n_estimate")
-    totals = count_records(records, ["topic"], "n_topic")
-    is_hot = F.col("n_estimate") * share.denominator >= F.col("n_topic") * share.numerator
-    hot = lookup_join(counts, totals, ["topic"]).where(is_hot)
+
+    def reaches(count: str, whole: str, part: Fraction) -> Column:
+        return F.col(count) * part.denominator >= F.col(whole) * part.numerator
+
+    stretch = F.shiftright("record_offset", _STRETCH_BITS).alias("stretch")
+    candidate = F.when(reaches("count", "n_stretch", error), F.col("record_key"))
+    counts = checkpoint(
+        records.groupBy(*SOURCE, stretch)
+        .agg(F.collect_set(F.struct("record_offset", "record_key"))["record_key"].alias("keys"))
+        .withColumn("n_stretch", F.size("keys"))
+        .select(*SOURCE, "stretch", "n_stretch", F.explode("keys").alias("record_key"))
+        .groupBy(*SOURCE, "stretch", "n_stretch", "record_key")
+        .count()
+        .groupBy("topic", candidate.alias("record_key"))
+        .agg(F.sum("count").alias("n_estimate"))
+    )
+    totals = counts.groupBy("topic").agg(F.sum("n_estimate").alias("n_topic"))
+    candidates = lookup_join(counts.dropna(subset="record_key"), totals, ["topic"])
+    hot = candidates.where(reaches("n_estimate", "n_topic", share - error))
     return hot.select("topic", key_hex(), "n_topic", "n_estimate")
 
 
