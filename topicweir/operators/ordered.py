@@ -8,12 +8,14 @@ totals of the blocks before it, so only one row per block ever meets the rest of
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from topicweir.functions.measures import Measure, aggregates, next_stage
+from topicweir.functions.time import shifted
 from topicweir.operators.joins import lookup_join
 
 # A block spans 16,384 integers, or about 67 seconds.
@@ -94,6 +96,27 @@ def as_of_table(
     return scanned.where(F.col("_side") == side).drop("_side")
 
 
+def as_of_few(
+    rows: DataFrame,
+    at: str,
+    events: DataFrame,
+    event_at: str,
+    by: Sequence[str],
+    **options: Measure | bool,
+) -> DataFrame:
+    """:func:`as_of_table` for few times and many events.
+
+    Events of groups that no row asks about are not shuffled. Those before all of a group's times
+    are alike to them, and so are those after all, so each of the two shrinks to one row first.
+    """
+    step = timedelta(microseconds=1)
+    ends = shifted(F.min(at), -step).alias("_before"), shifted(F.max(at), step).alias("_after")
+    spans = rows.dropna(subset=at).groupBy(*by).agg(*ends)
+    near = lookup_join(events.dropna(subset=event_at), spans, by)
+    clamped = near.withColumn(event_at, F.least(F.greatest(event_at, "_before"), "_after"))
+    return as_of_table(rows, at, clamped, event_at, by, **options)
+
+
 def as_of(
     rows: DataFrame,
     at: str,

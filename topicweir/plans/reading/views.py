@@ -15,6 +15,7 @@ from topicweir.functions.records import (
     value_text,
 )
 from topicweir.operators.admission import committed_view
+from topicweir.operators.copies import without_copies
 from topicweir.operators.counting import distinct_records
 from topicweir.sinks.quarantine import Quarantine
 from topicweir.sources.archive import Archive
@@ -29,7 +30,7 @@ def read_committed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode all keys and values as UTF-8, marking bad bytes instead of failing on them."""
-    records = distinct_records(Archive(spark, data_dir).records(), "record_key", "record_value")
+    records = without_copies(Archive(spark, data_dir).records())
     had_bad_bytes = has_bad_utf8("record_key") | has_bad_utf8("record_value")
     return records.select(
         *RECORD_ID, key_text(), value_text(), had_bad_bytes.alias("had_bad_bytes")

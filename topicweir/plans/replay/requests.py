@@ -6,26 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicweir.functions.measures import highest, lowest, total
-from topicweir.functions.records import (
-    HIGHEST_OFFSET,
-    LOWEST_OFFSET,
-    RECORD_ID,
-    SOURCE,
-    is_open,
-    key_text,
-    value_text,
-)
-from topicweir.operators.admission import admit
-from topicweir.operators.counting import distinct_records
+from topicweir.functions.records import HIGHEST_OFFSET, RECORD_ID, SOURCE, key_text, value_text
+from topicweir.operators.admission import committed_view
+from topicweir.operators.copies import without_copies
+from topicweir.operators.cover import with_cover
 from topicweir.operators.discovery import PartitionResolver
 from topicweir.operators.intervals import merge_intervals
 from topicweir.operators.joins import Lookup, lookup_join
-from topicweir.operators.ordered import as_of_table, running
+from topicweir.operators.ordered import as_of_few
 from topicweir.sinks.quarantine import Quarantine
 from topicweir.sinks.tables import SnapshotTable
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import REPLAY_REQUESTS
-from topicweir.storage import checkpoint, output_folder
+from topicweir.storage import output_folder
 
 _SCOPE = ["topic", "scope"]
 
@@ -71,17 +64,9 @@ def resolve_times(descriptors: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _offsets_for_times(asked: DataFrame, records: DataFrame) -> DataFrame:
-    spans = asked.groupBy(*SOURCE).agg(
-        F.min("asked_at").alias("earliest"), F.max("asked_at").alias("latest")
-    )
-    # Records before a source's earliest asked time match none, and those from its latest on match
-    # all, so each of these two groups shrinks to one row before the shuffle.
-    time = F.when(F.col("record_ts") >= F.col("earliest"), F.least("record_ts", "latest"))
-    log = lookup_join(records, spans, SOURCE).withColumn("time", time)
-    found = as_of_table(
-        asked, "asked_at", log, "time", SOURCE, descending=True, found=lowest("record_offset")
-    )
-    log_ends = log.groupBy(*SOURCE).agg((F.max("record_offset") + 1).alias("log_end"))
+    first = lowest("record_offset")
+    found = as_of_few(asked, "asked_at", records, "record_ts", SOURCE, descending=True, found=first)
+    log_ends = records.groupBy(*SOURCE).agg((F.max("record_offset") + 1).alias("log_end"))
     return lookup_join(found, log_ends, SOURCE, "left").select(
         *SOURCE, "asked_at", F.coalesce("found", "log_end", F.lit(0)).alias("found")
     )
@@ -99,41 +84,10 @@ def request_resolver(
 
 
 def replay(records: DataFrame, descriptors: DataFrame) -> DataFrame:
-    """Each readable record within any descriptor's offsets, once, with ``n_requests`` covering it.
-
-    Records are not paired with ranges. A range adds one at its start and takes one away at its
-    stop, and a record's cover is the running total at its offset.
-    """
-    ranges = checkpoint(
-        descriptors.select(
-            *SOURCE,
-            F.ifnull("start_offset", F.lit(LOWEST_OFFSET)).alias("start_offset"),
-            F.ifnull("stop_offset", F.lit(HIGHEST_OFFSET)).alias("stop_offset"),
-        ).where(F.col("start_offset") < F.col("stop_offset"))
-    )
-    open_rows = records.where(is_open()).select(*SOURCE, "record_offset")
-    hulls = (
-        ranges.unionByName(open_rows, allowMissingColumns=True)
-        .groupBy(*SOURCE)
-        .agg(
-            F.min("start_offset").alias("start_offset"),
-            F.least(F.max("stop_offset"), F.min("record_offset")).alias("stop_offset"),
-        )
-    )
-    candidates = distinct_records(admit(records, hulls), "record_ts", "record_key", "record_value")
-    edges = F.stack(F.lit(2), "start_offset", F.lit(1), "stop_offset", F.lit(-1))
-    steps = (
-        ranges.select(*SOURCE, edges.alias("record_offset", "step"))
-        .groupBy(*RECORD_ID)
-        .agg(F.sum("step").alias("step"))
-    )
-    both = candidates.unionByName(steps, allowMissingColumns=True)
-    both = both.withColumn("is_record", F.isnull("step"))
-    return (
-        running(both, SOURCE, ["record_offset", "is_record"], n_requests=total("step"))
-        .where(F.col("is_record") & (F.col("n_requests") > 0))
-        .select(*RECORD_ID, "record_ts", "n_requests", key_text(), value_text())
-    )
+    """Each readable record within any descriptor's offsets, once, with its ``n_requests``."""
+    covered = with_cover(committed_view(records), descriptors, "n_requests")
+    columns = *RECORD_ID, "record_ts", "n_requests", key_text(), value_text()
+    return without_copies(covered).select(*columns)
 
 
 def merge_ranges(requests: DataFrame) -> DataFrame:
