@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicweir.functions.measures import highest
 from topicweir.operators.joins import Lookup, lookup_join
+from topicweir.operators.ordered import running
 from topicweir.storage import Scratch, checkpoint
 
 
@@ -99,6 +101,39 @@ def _shortest_ways(ways: DataFrame, scratch: Scratch) -> DataFrame:
         ways = ways.where(~is_link).withColumn("is_new", F.lit(False)).unionByName(derived)
 
 
+def spread_spans(spans: DataFrame, links: DataFrame) -> DataFrame:
+    """For every node, the spans of time that it or any node with a path to it has.
+
+    ``spans`` and the result have a ``node`` with the half-open time from ``start`` to ``stop``, and
+    ``links`` has two columns, from and to. A span within another of its node is left out. As in
+    :func:`nearest_roots`, each pass bypasses the origins that have a single link into them.
+    """
+    links = links.toDF("via", "node")
+    with Scratch(spans.sparkSession) as scratch:
+        spans = scratch.table(_outermost(spans.withColumn("is_new", F.lit(True))))
+        while not spans.where("is_new").isEmpty():
+            links = scratch.table(links.where("via != node").distinct())
+            handed = links.join(spans.withColumnRenamed("node", "via"), "via").drop("via")
+            kept = spans.withColumn("is_new", F.lit(False))
+            both = kept.unionByName(handed.withColumn("is_new", F.lit(True)))
+            spans = scratch.table(_outermost(both))
+
+            only_origin = F.when(F.count("*") == 1, F.min("via")).alias("only_origin")
+            origins = links.groupBy("node").agg(only_origin).withColumnRenamed("node", "via")
+            bypassed = F.coalesce("only_origin", "via").alias("via")
+            links = links.join(origins, "via").select(bypassed, "node")
+        return checkpoint(spans.drop("is_new"))
+
+
+def _outermost(spans: DataFrame) -> DataFrame:
+    """The spans that no other of their node contains. Of equal ones, that which is not new."""
+    longest = F.max(F.struct("stop", (~F.col("is_new")).alias("is_old"))).alias("longest")
+    starts = spans.groupBy("node", "start").agg(longest).select("node", "start", "longest.*")
+    reached = running(starts, ["node"], ["start"], inclusive=False, reach=highest("stop"))
+    outermost = reached.where("reach IS NULL OR reach < stop")
+    return outermost.select("node", "start", "stop", (~F.col("is_old")).alias("is_new"))
+
+
 def _way(node: str, via: Column, n_hops: Column, root: Column | str) -> Column:
     return F.named_struct(
         *(F.lit("node"), node),

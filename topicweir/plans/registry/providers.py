@@ -7,11 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweir.operators.discovery import TopicProvider, catalog_resolver, current_entries
-from topicweir.operators.graphs import nearest_roots
+from topicweir.functions.time import or_never
+from topicweir.operators.discovery import TopicProvider, catalog_resolver, current_entries, listings
+from topicweir.operators.graphs import nearest_roots, spread_spans
 from topicweir.operators.matching import match_globs
 from topicweir.sources.archive import Archive
-from topicweir.sources.schemas import LINKS, RULES
+from topicweir.sources.schemas import LINKS, REGISTRY, RULES
 
 
 def feed_topics(rules: DataFrame, partitions: DataFrame) -> DataFrame:
@@ -57,8 +58,24 @@ def feed_provider(
 
 
 def linked_provider(provider: TopicProvider, links: Callable[[], DataFrame]) -> TopicProvider:
-    """A provider that adds the retry, dead-letter and derived topics behind another's topics."""
-    return lambda: linked_topics(provider(), links()).select(F.col("topic").alias("topic_name"))
+    """A provider that adds the retry, dead-letter and derived topics behind another's topics.
+
+    Each is listed for as long as a topic that leads to it is.
+    """
+
+    def provide() -> DataFrame:
+        entries = REGISTRY.conform(provider())
+        listed = listings(entries).select("topic", "added_at", "listed_until")
+        reached = spread_spans(listed.toDF("node", "start", "stop"), LINKS.conform(links()))
+        linked = reached.select(
+            F.col("node").alias("topic_name"),
+            F.col("start").alias("added_at"),
+            F.nullif("stop", or_never(F.lit(None))).alias("removed_at"),
+        )
+        # Rows without a name are passed on, for the job to deal with.
+        return entries.where(F.isnull("topic_name")).unionByName(linked, allowMissingColumns=True)
+
+    return provide
 
 
 def custom_topic_provider(spark: SparkSession, data_dir: str) -> DataFrame:
