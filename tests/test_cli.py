@@ -12,7 +12,7 @@ from topicweir import cli
 from topicweir.sinks.tables import SnapshotTable
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import RECORDS
-from topicweir.streaming.window_counts import WindowLog
+from topicweir.streaming.windows import WindowLog
 
 
 def test_options_follow_the_jobs_parameters():

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import bag
 from topicweir.sinks import tables
-from topicweir.sinks.tables import AppendTable, HandOffTable, MergeTable, SnapshotTable
-from topicweir.storage import CHECKPOINT_DIR, Folder, output_folder, shared_folder
+from topicweir.sinks.tables import AppendTable, HoldingTable, MergeTable, SnapshotTable
+from topicweir.storage import CHECKPOINT_DIR, Folder, Scratch, output_folder, shared_folder
 
 TOTALS = "k string, n bigint"
 
@@ -53,16 +53,30 @@ def test_an_empty_batch_can_be_left_out(spark, output):
     assert table.numbers() == [1]
 
 
-def test_a_hand_off_removes_only_its_own_batches_and_only_once_they_are_read(spark, output):
+def test_a_holding_table_releases_only_its_own_batches(spark, output):
     rows = frame(spark, [("a", 1)], TOTALS)
-    HandOffTable(output, TOTALS).append(0, rows)
-    table = HandOffTable(output, TOTALS)
+    HoldingTable(output, TOTALS).append(0, rows)
+    table = HoldingTable(output, TOTALS)
     table.append(1, rows)
-    left = []
-    for _ in range(3):
-        table.note_reader_batch()
-        left.append(table.numbers())
-    assert left == [[0, 1], [0, 1], [0]]
+    assert table.numbers() == [0, 1]
+    table.release()
+    assert table.numbers() == [0]
+
+
+def test_a_revised_batch_is_what_plain_readers_see(spark, output):
+    table = AppendTable(output, TOTALS)
+    table.append(0, frame(spark, [("a", 1), ("b", 2)], TOTALS))
+    table.append(1, frame(spark, [("c", 3)], TOTALS))
+    table.revise(0, table.read([0]).where("n > 1"))
+    expected = Counter([("b", 2, 0), ("c", 3, 1)])
+    assert bag(spark.read.parquet(output.path)) == bag(table.read_numbered([0, 1])) == expected
+
+
+def test_scratch_tables_are_removed_also_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), Scratch(spark) as scratch:
+        (file,) = scratch.table(spark.range(0, 3, 1, 1)).inputFiles()
+        raise ZeroDivisionError
+    assert not Folder(spark, file).exists()
 
 
 def test_a_snapshot_is_its_highest_version(spark, output):

@@ -52,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("--registry", required=True, help="a path or a table name")
     live.add_argument("--registry-format", default="parquet", help="a data source, or 'table'")
     live.add_argument("--registry-option", **_REPEATED_OPTION)
+    live.add_argument("--catalog", help="a Parquet table of partitions; else those in the stream")
     live.add_argument("--output-dir", required=True, help="for the log, tables and progress")
     _add_options(live, follow)
 
@@ -79,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     """Offer each of the function's parameters that has a default as an option."""
     for name, parameter in inspect.signature(function).parameters.items():
-        if name == "output_dir" or parameter.default is parameter.empty:
+        if name in ("output_dir", "partitions") or parameter.default is parameter.empty:
             continue
         flag, kind = f"--{name.replace('_', '-')}", parameter.annotation.removesuffix(" | None")
         if kind == "bool":
@@ -112,7 +113,8 @@ def _follow(spark: SparkSession, options: dict) -> None:
     else:
         records = stream_brokers(spark, reader_options(*brokers))
     registry = take("registry"), take("registry_format"), dict(take("registry_option"))
-    queries = follow(records, TableLocation(*registry), **options)
+    partitions = TableLocation(catalog) if (catalog := take("catalog")) else None
+    queries = follow(records, TableLocation(*registry), partitions=partitions, **options)
     try:
         spark.streams.awaitAnyTermination()
     finally:

@@ -55,6 +55,16 @@ def offset_bitmaps(records: DataFrame, by: Sequence[str] = (), **measures: Measu
     return grouped.agg(F.bit_or("bits").alias("bits"), *aggregates(measures))
 
 
+def new_bits(bitmaps: DataFrame, known: DataFrame | None, by: Sequence[str]) -> DataFrame:
+    """Fold bitmaps into one row per group and ``word_no``, less the offsets in ``known``."""
+    keys = [*by, "word_no"]
+    both = bitmaps.select(*keys, "bits", F.lit(0).cast("bigint").alias("known"))
+    if known is not None:
+        both = both.union(known.select(*keys, F.lit(0), "bits"))
+    new = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.bit_or("known")))
+    return both.groupBy(*keys).agg(new.alias("bits")).where("bits != 0")
+
+
 def count_bits(
     bitmaps: DataFrame, by: Sequence[str], name: str = "n_records", **measures: Measure
 ) -> DataFrame:
@@ -69,7 +79,10 @@ def count_records(
     return count_bits(offset_bitmaps(records, by, **measures), by, name, **next_stage(measures))
 
 
-def count_with_bytes(records: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``n_records`` and ``n_bytes``, of keys and values, of each group's distinct records."""
-    sizes = distinct_amounts(records, "n_bytes", payload_bytes(), by).groupBy(*by)
+def count_with_bytes(
+    records: DataFrame, by: Sequence[str], size: Column | None = None
+) -> DataFrame:
+    """``n_records`` and ``n_bytes`` of each group's distinct records, by payload or ``size``."""
+    size = payload_bytes() if size is None else size
+    sizes = distinct_amounts(records, "n_bytes", size, by).groupBy(*by)
     return sizes.agg(F.count("*").alias("n_records"), F.sum("n_bytes").alias("n_bytes"))

@@ -160,6 +160,29 @@ def source_sightings(registry: DataFrame, partitions: DataFrame, polls: DataFram
     return sources.join(outlooks.dropna(), ["topic", "poll_ts"]).drop("poll_ts")
 
 
+def source_spells(registry: DataFrame, partitions: DataFrame, polls: DataFrame) -> DataFrame:
+    """Each unbroken run of polls that find a source: from ``found_at`` to before ``gone_at``.
+
+    ``gone_at`` is null if the last poll still finds it.
+    """
+    timeline = Timeline(polls, "poll_ts")
+    is_listed, was_listed = F.expr("n_listings > 0"), F.expr("n_listings > new_listings")
+    in_order = Window.partitionBy("topic").orderBy("poll_ts")
+    listed = (
+        topic_steps(registry, timeline)
+        .where(is_listed != was_listed)
+        .withColumn("gone_at", F.lead("poll_ts").over(in_order))
+        .where(is_listed)
+    )
+    found = with_first_poll(partitions, timeline).groupBy(*SOURCE)
+    return (
+        found.agg(F.min("poll_ts").alias("exists_at"))
+        .join(listed, "topic")
+        .select(*SOURCE, F.greatest("exists_at", "poll_ts").alias("found_at"), "gone_at")
+        .where(F.col("found_at") < or_never("gone_at"))
+    )
+
+
 def with_poll_id(rows: DataFrame, polls: DataFrame) -> DataFrame:
     """Add the ``poll_id`` of each row's ``poll_ts``; the lowest, if polls share that time."""
     poll_ids = polls.groupBy("poll_ts").agg(F.min("poll_id").alias("poll_id"))

@@ -8,18 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicweir.functions.measures import array_total
-from topicweir.functions.records import SOURCE, key_text, payload_bytes, source_key, value_text
+from topicweir.functions.records import SOURCE, key_text, source_key, value_text
 from topicweir.functions.time import SECOND, bucket_start, floor_div, shifted
-from topicweir.operators.counting import count_records
-from topicweir.operators.joins import lookup_join
+from topicweir.operators.counting import count_bits, count_records
 
 DEFAULT_WINDOW = SECOND
 SOURCE_WINDOW = (*SOURCE, "window_start")
 
-MAX_GROUP_BYTES = 32 * 1024 * 1024
-
-# What a record or a header takes in an array besides its content.
-_ELEMENT_BYTES = 64
+WINDOW_BITMAPS = (
+    "topic string, partition_no int, window_start timestamp, word_no bigint, bits bigint"
+)
 
 
 def with_window(records: DataFrame, size: timedelta = DEFAULT_WINDOW) -> DataFrame:
@@ -38,59 +36,40 @@ def count_windows(records: DataFrame, size: timedelta = DEFAULT_WINDOW) -> DataF
     return counts.select(*window_columns(size), "n_elements")
 
 
+def count_bitmaps(bitmaps: DataFrame, name: str = "n_elements") -> DataFrame:
+    """The number of offsets per ``source_key`` and ``window_start``."""
+    return count_bits(bitmaps, SOURCE_WINDOW, name).select(source_key(), "window_start", name)
+
+
 def group_windows(
-    records: DataFrame, size: timedelta = DEFAULT_WINDOW, max_bytes: int = MAX_GROUP_BYTES
+    records: DataFrame, size: timedelta = DEFAULT_WINDOW, part_offsets: int | None = None
 ) -> DataFrame:
-    """Each source's window with its distinct, decoded ``records`` in offset order.
+    """One row per source and window, with its distinct, decoded ``records`` in offset order.
 
-    A group is one row, with a null ``part_no``. One that exceeds ``max_bytes`` may not fit a row
-    or a task, and is cut by offset into several rows that sort by ``part_no``. No record is lost.
+    Spark fails on a row of over 2 GB. Where a group may be that large, give ``part_offsets``:
+    every group then has one row for each stretch of so many offsets, numbered by ``part_no``.
     """
-    windowed = with_window(records, size)
-    oversized = (
-        windowed.withColumn("n_bytes", _stored_bytes())
-        .groupBy(*SOURCE_WINDOW)
-        .agg(F.sum("n_bytes").alias("group_bytes"), F.max("n_bytes").alias("largest"))
-        .where(F.col("group_bytes") > max_bytes)
-    )
-    part_span = F.greatest(floor_div(F.lit(max_bytes), F.col("largest")), F.lit(1))
-    spans = oversized.select(*SOURCE_WINDOW, part_span.alias("part_span"))
-    part_no = floor_div(F.col("record_offset"), F.col("part_span"))
+    windowed, parts = with_window(records, size), []
+    if part_offsets:
+        windowed = windowed.withColumn("part_no", floor_div(F.col("record_offset"), part_offsets))
+        parts = ["part_no"]
+    group = [*SOURCE_WINDOW, *parts]
     record = F.struct("record_offset", "record_ts", key_text(), value_text(), "headers")
+    # The one shuffle that brings a group together also brings its copies together.
     return (
-        lookup_join(windowed, spans, SOURCE_WINDOW, "left")
-        .groupBy(*SOURCE_WINDOW, part_no.alias("part_no"))
-        .agg(F.sort_array(F.collect_set(record)).alias("records"))
-        .select(*window_columns(size), "part_no", "records")
+        windowed.repartition(*group)
+        .dropDuplicates([*group, "record_offset"])
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list(record)).alias("records"))
+        .select(*window_columns(size), *parts, "records")
     )
 
 
 def summarise_groups(groups: DataFrame) -> DataFrame:
-    """One line per stored group: its size, its offsets, and the length of its values."""
-    parts = groups.select(
-        "source_key",
-        "window_start",
-        "part_no",
-        F.size("records").cast("bigint").alias("n_elements"),
+    """One line per stored row: its size, its offsets, and the length of its values."""
+    return groups.select(
+        *groups.drop("window_end", "records").columns,
+        F.size("records.record_offset").cast("bigint").alias("n_elements"),
         F.array_join(F.col("records.record_offset").cast("array<string>"), ",").alias("offsets"),
         array_total(F.transform("records.value_text", F.length)).alias("value_chars"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("part_no", "offsets")))
-    rejoined = (
-        parts.where(F.isnotnull("part_no"))
-        .groupBy("source_key", "window_start")
-        .agg(
-            F.sum("n_elements").alias("n_elements"),
-            F.array_join(in_order["offsets"], ",").alias("offsets"),
-            F.sum("value_chars").alias("value_chars"),
-        )
-    )
-    return parts.where(F.isnull("part_no")).drop("part_no").unionByName(rejoined)
-
-
-def _stored_bytes() -> Column:
-    def header_bytes(header: Column) -> Column:
-        key, value = (F.octet_length(header[part]) for part in ("header_key", "header_value"))
-        return F.zeroifnull(key) + F.zeroifnull(value) + _ELEMENT_BYTES
-
-    return payload_bytes() + array_total(F.transform("headers", header_bytes)) + _ELEMENT_BYTES

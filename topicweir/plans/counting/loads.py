@@ -7,67 +7,76 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicweir.functions.measures import array_total
 from topicweir.functions.records import is_countable, source_key
 from topicweir.functions.time import MINUTE, bucket_no, bucket_time
-from topicweir.operators.counting import count_records
-from topicweir.operators.windows import SOURCE_WINDOW, with_window
-from topicweir.sinks.tables import MergeTable
+from topicweir.operators.counting import count_bits, new_bits, with_offset_bit
+from topicweir.operators.windows import SOURCE_WINDOW, WINDOW_BITMAPS, with_window
+from topicweir.sinks.tables import AppendTable, MergeTable
 from topicweir.sources.archive import Archive
-from topicweir.storage import Folder, new_folder, output_folder
+from topicweir.storage import Folder, Scratch, output_folder
 
 LOAD_SPAN = timedelta(minutes=30)
 
 _COUNTS = (
-    "source_key string, window_start timestamp, n_elements bigint, n_first bigint, "
-    "n_loads bigint, first_load_start timestamp, last_load_start timestamp"
+    "source_key string, window_start timestamp, n_elements bigint, n_first bigint, n_loads bigint, "
+    "last_load_start timestamp, parts array<struct<load_start: timestamp, n: bigint>>"
 )
 
 
 class LoadedCounts:
     """A stored table of counts per source and window, fed one load at a time.
 
-    A load is all records that arrived in one epoch-aligned span, and is merged once that span is
-    complete. Copies of a record share its arrival time, so they never straddle two loads.
+    A load is all records that arrived in one epoch-aligned span. The offsets of what has been
+    merged are kept, so a load may come in several runs and still counts as one.
     """
 
     def __init__(self, folder: Folder, window: timedelta = MINUTE, span: timedelta = LOAD_SPAN):
         self._window, self._span = window, span
+        self._merged = AppendTable(folder / "offsets", f"{WINDOW_BITMAPS}, load bigint")
         self.table = MergeTable(folder, _COUNTS, _combine)
 
     def merge_loads(self, records: DataFrame) -> None:
-        """Merge the loads that ``records`` make up, oldest first.
+        """Merge what is new among ``records``, the oldest load first.
 
-        Each is merged entirely or not at all, and one that was merged before changes nothing. The
-        records are scanned once, however many loads they span.
+        Each load's share is merged entirely or not at all. The records are scanned once, however
+        many loads they span.
         """
-        spark = records.sparkSession
-        numbered = records.withColumn("load", bucket_no("appended_at", self._span))
-        counts = count_records(with_window(numbered, self._window), [*SOURCE_WINDOW, "load"], "n")
-        load_start = bucket_time(F.col("load"), self._span)
-        changes = counts.select(
-            "load",
-            source_key(),
-            "window_start",
-            F.col("n").alias("n_elements"),
-            F.col("n").alias("n_first"),
-            F.lit(1).cast("bigint").alias("n_loads"),
-            load_start.alias("first_load_start"),
-            load_start.alias("last_load_start"),
-        )
-        staged = new_folder(spark)
-        changes.write.partitionBy("load").parquet(staged.path)
-        for load in staged.numbers("load"):
-            part = staged / f"load={load}"
-            self.table.merge(load, spark.read.schema(_COUNTS).parquet(part.path))
+        # Offsets are stored before their counts, so an earlier run may have failed in between.
+        last = max(self._merged.numbers(), default=-1)
+        if last >= 0:
+            self._merge_counts(last)
+        offsets = with_offset_bit(with_window(records, self._window))
+        offsets = offsets.withColumn("load", bucket_no("appended_at", self._span))
+        with Scratch(records.sparkSession) as scratch:
+            new = scratch.table(new_bits(offsets, self._merged.read(), [*SOURCE_WINDOW, "load"]))
+            loads = sorted(row.load for row in new.select("load").distinct().collect())
+            for number, load in enumerate(loads, start=last + 1):
+                self._merged.append(number, new.where(F.col("load") == load))
+                self._merge_counts(number)
+
+    def _merge_counts(self, number: int) -> None:
+        counts = count_bits(self._merged.read([number]), [*SOURCE_WINDOW, "load"], "n")
+        part = F.struct(bucket_time(F.col("load"), self._span).alias("load_start"), "n")
+        changes = counts.select(source_key(), "window_start", F.array(part).alias("parts"))
+        self.table.merge(number, changes)
 
 
 def _combine(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("source_key", "window_start").agg(
-        F.sum("n_elements").alias("n_elements"),
-        F.min_by("n_first", "first_load_start").alias("n_first"),
-        F.sum("n_loads").alias("n_loads"),
-        F.min("first_load_start").alias("first_load_start"),
-        F.max("last_load_start").alias("last_load_start"),
+    starts = F.col("parts.load_start")
+    of_first_load = F.filter("parts", lambda part: part["load_start"] == F.array_min(starts))
+    return (
+        counts.groupBy("source_key", "window_start")
+        .agg(F.flatten(F.collect_list("parts")).alias("parts"))
+        .select(
+            "source_key",
+            "window_start",
+            array_total(F.col("parts.n")).alias("n_elements"),
+            array_total(of_first_load["n"]).alias("n_first"),
+            F.size(F.array_distinct(starts)).cast("bigint").alias("n_loads"),
+            F.array_max(starts).alias("last_load_start"),
+            "parts",
+        )
     )
 
 
@@ -82,4 +91,4 @@ def window_counts_upsert(
     records = Archive(spark, data_dir).records().where(is_countable())
     counts = LoadedCounts(output_folder(spark, output_dir) / "window_counts", window, load_span)
     counts.merge_loads(records)
-    return counts.table.compact().drop("first_load_start")
+    return counts.table.compact().drop("parts")

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from topicweir.functions.records import LOWEST_OFFSET, SOURCE, is_countable, log_message
 from topicweir.operators.admission import admit, read_bounds
+from topicweir.operators.counting import count_bits
 from topicweir.operators.discovery import discover_sources
 from topicweir.operators.windows import (
     DEFAULT_WINDOW,
+    SOURCE_WINDOW,
     count_windows,
     group_windows,
     summarise_groups,
+    window_columns,
+    with_window,
 )
 from topicweir.sinks.quarantine import Quarantine
 from topicweir.sinks.tables import SnapshotTable
@@ -32,12 +36,18 @@ def read_discovered(
 ) -> DataFrame:
     """The rows that a reader polling ``registry`` would have been given, copies included.
 
-    Inputs that do not fit their schema fail the job. Registry rows without a name, and delivered
-    records without a create time, go to the quarantine.
+    Inputs that do not fit their schema fail the job. Registry rows without a name are quarantined.
     """
     records, registry = RECORDS.conform(records), REGISTRY.conform(registry)
     sources = discover_sources(quarantine.named_entries(registry), partitions, polls)
-    return quarantine.timed_records(admit(records, read_bounds(records, sources)))
+    return admit(records, read_bounds(records, sources))
+
+
+def count_timed(records: DataFrame, window: timedelta, quarantine: Quarantine) -> DataFrame:
+    """Count per source and window, and in the same pass quarantine what has no create time."""
+    bitmaps = quarantine.timed_bitmaps(with_window(records, window))
+    counts = count_bits(bitmaps, SOURCE_WINDOW, "n_elements")
+    return counts.select(*window_columns(window), "n_elements")
 
 
 def count_discovered(
@@ -54,8 +64,9 @@ def count_discovered(
     A rerun with the same ``output_dir`` replaces the table.
     """
     output = output_folder(records.sparkSession, output_dir)
-    kept = read_discovered(records, registry, partitions, polls, Quarantine(output, strict))
-    return SnapshotTable(output / "source_counts").replace(count_windows(kept, window))
+    quarantine = Quarantine(output, strict)
+    kept = read_discovered(records, registry, partitions, polls, quarantine)
+    return SnapshotTable(output / "source_counts").replace(count_timed(kept, window, quarantine))
 
 
 def skipped_history(bounds: DataFrame) -> DataFrame:
@@ -107,7 +118,7 @@ def log_lines(
     """Give the lines that the streaming job logs, computed in batch, to check a log against."""
     quarantine = Quarantine(output_folder(spark, output_dir), strict)
     kept = read_discovered(*_inputs(Archive(spark, data_dir)), quarantine)
-    return count_windows(kept, window).select("source_key", "window_start", log_message())
+    return count_timed(kept, window, quarantine).select("source_key", "window_start", log_message())
 
 
 def group_records(
@@ -115,12 +126,18 @@ def group_records(
     data_dir: str,
     output_dir: str | None = None,
     window: timedelta = DEFAULT_WINDOW,
+    part_offsets: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Write each discovered source's decoded records grouped by window, and summarise them."""
+    """Write each discovered source's decoded records grouped by window, and summarise them.
+
+    A group is one row, unless ``part_offsets`` asks for a row per stretch of so many offsets.
+    """
     output = output_folder(spark, output_dir)
-    kept = read_discovered(*_inputs(Archive(spark, data_dir)), Quarantine(output, strict))
-    return summarise_groups(SnapshotTable(output / "groups").replace(group_windows(kept, window)))
+    quarantine = Quarantine(output, strict)
+    kept = quarantine.timed_records(read_discovered(*_inputs(Archive(spark, data_dir)), quarantine))
+    groups = SnapshotTable(output / "groups").replace(group_windows(kept, window, part_offsets))
+    return summarise_groups(groups)
 
 
 def backfill_skipped_history(

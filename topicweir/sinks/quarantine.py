@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicweir.functions.records import RECORD_ID, create_time_verdict, has_create_time
+from topicweir.functions.bitmaps import members
+from topicweir.functions.records import RECORD_ID, SOURCE, create_time_verdict, has_create_time
+from topicweir.operators.counting import offset_bitmaps
 from topicweir.sinks.tables import AppendTable, SnapshotTable
-from topicweir.storage import Folder
+from topicweir.storage import Folder, checkpoint
+
+# What is kept of a record without a create time. Leaving out its payload spares reading any.
+_UNTIMED = (*RECORD_ID, "record_ts", "timestamp_type", "appended_at")
 
 
 class RejectedRowsError(ValueError):
@@ -49,12 +54,26 @@ class Quarantine:
         return registry.where(~unnamed)
 
     def timed_records(self, records: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """The records that have a create time.
-
-        Of the others, only the position in the log and the times are kept, so that the check
-        does not have to scan payloads.
-        """
-        untimed = records.where(~has_create_time())
-        untimed = untimed.select(*RECORD_ID, "record_ts", "timestamp_type", "appended_at")
-        self.reject("records", untimed.distinct(), create_time_verdict(), batch_id)
+        """The records that have a create time."""
+        untimed = records.where(~has_create_time()).select(*_UNTIMED).distinct()
+        self.reject("records", untimed, create_time_verdict(), batch_id)
         return records.where(has_create_time())
+
+    def timed_bitmaps(self, windowed: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """:meth:`timed_records` as offset bitmaps by ``window_start``, from a single scan."""
+        marked = windowed.withColumn("untimed", untimed_record())
+        bitmaps = checkpoint(offset_bitmaps(marked, ["window_start", "untimed"]))
+        untimed = bitmaps.where(F.isnotnull("untimed")).select("untimed.*")
+        self.reject("records", untimed, create_time_verdict(), batch_id)
+        return bitmaps.where(F.isnull("untimed")).drop("untimed")
+
+    def late_records(self, bitmaps: DataFrame, batch_id: int, kind: str = "late") -> None:
+        """Note the records that missed their window. They are sound, so a strict job goes on."""
+        offsets = F.explode(members(F.col("word_no"), F.col("bits"))).alias("record_offset")
+        late = bitmaps.select(*SOURCE, offsets, "window_start", F.lit("late").alias("verdict"))
+        AppendTable(self.folder(kind)).append_if_any(batch_id, late.distinct())
+
+
+def untimed_record() -> Column:
+    """What the quarantine keeps of a record without a create time; null for one that has it."""
+    return F.when(~has_create_time(), F.struct(*_UNTIMED))

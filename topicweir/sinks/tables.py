@@ -49,12 +49,12 @@ class _NumberedTable:
     def _part(self, number: int | str) -> Folder:
         return self.folder / f"{self.label}={number}"
 
-    def _publish(self, number: int, rows: DataFrame) -> Folder:
+    def _publish(self, target: Folder, rows: DataFrame) -> Folder:
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
         rows.write.save(staging.path, **self._options)
-        staging.rename(self._part(number))
+        staging.rename(target)
         self._schema = self._schema or rows.schema
-        return self._part(number)
+        return target
 
     def _load(self, numbers: Iterable[int]) -> DataFrame:
         spark = self.folder.spark
@@ -75,7 +75,7 @@ class AppendTable(_NumberedTable):
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add the batch unless it is there already, and return it as stored."""
         if not self.has(batch_id):
-            self._publish(batch_id, rows)
+            self._publish(self._part(batch_id), rows)
         return self._load([batch_id])
 
     def append_if_any(self, batch_id: int, rows: DataFrame) -> None:
@@ -83,44 +83,50 @@ class AppendTable(_NumberedTable):
         if not self.has(batch_id):
             rows = checkpoint(rows)
             if not rows.isEmpty():
-                self._publish(batch_id, rows)
+                self._publish(self._part(batch_id), rows)
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         return self._load(self.numbers() if batch_ids is None else batch_ids)
 
+    def read_numbered(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of one or more batches, each with its ``batch_id``."""
+        number = F.regexp_extract("_metadata.file_path", r".*/batch=(\d+)/", 1)
+        return self._load(batch_ids).withColumn("batch_id", number.cast("bigint"))
+
+    def revise(self, batch_id: int, rows: DataFrame) -> None:
+        """Put ``rows`` in place of a stored batch, whose files stay under a hidden name."""
+        self._publish(self.folder / f".revised={batch_id}", rows)
+        self.finish_revisions()
+
+    def finish_revisions(self) -> None:
+        """A revision takes two renames. Complete those that a failure has interrupted."""
+        for number in self.folder.numbers(".revised"):
+            if self.has(number):
+                self._part(number).rename(self.folder / f"_superseded-{uuid.uuid4().hex}")
+            (self.folder / f".revised={number}").rename(self._part(number))
+
     def stream(self) -> DataFrame:
         """The rows of all batches, including those still to come."""
         reader = self.folder.spark.readStream
         return reader.load(self._part("*").path, schema=self._schema, **self._options)
 
 
-class HandOffTable(AppendTable):
-    """Batches on their way to one stream that takes all waiting files at every trigger.
-
-    That stream lists the whole table each time, so batches that it is done with are removed, as
-    far as this object wrote them.
-    """
+class HoldingTable(AppendTable):
+    """Batches that are needed only until a later step has taken them."""
 
     def __init__(self, folder: Folder, schema: str):
         super().__init__(folder, schema)
-        self._reader_batches = 0
-        self._written: deque[tuple[int, Folder]] = deque()
-
-    def note_reader_batch(self) -> None:
-        """Call this in every batch of the reading stream.
+        self._written: list[Folder] = []
 
-        The first batch after a write may have been planned before it. The second has certainly
-        read it, and by the third that has been committed.
-        """
-        self._reader_batches += 1
-        while self._written and self._written[0][0] + 3 <= self._reader_batches:
-            self._written.popleft()[1].delete()
+    def release(self) -> None:
+        """Remove the batches that this object wrote. Those of other runs stay."""
+        while self._written:
+            self._written.pop().delete()
 
-    def _publish(self, number: int, rows: DataFrame) -> Folder:
-        published = super()._publish(number, rows)
-        self._written.append((self._reader_batches, published))
-        return published
+    def _publish(self, target: Folder, rows: DataFrame) -> Folder:
+        self._written.append(super()._publish(target, rows))
+        return target
 
 
 class SnapshotTable(_NumberedTable):
@@ -143,7 +149,7 @@ class SnapshotTable(_NumberedTable):
         if version is None:
             version = max(self.numbers(), default=-1) + 1
         if not self.has(version):
-            published = self._publish(version, rows)
+            published = self._publish(self._part(version), rows)
             self._expire()
             self._written.append((time.monotonic(), published))
         return self._load([version])

@@ -41,7 +41,7 @@ class Folder:
         paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
         # A long-running stream leaves thousands of entries, so they are fetched as one string.
         listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-        return sorted(map(int, re.findall(rf"/{label}=(-?\d+)[,}}]", listing)))
+        return sorted(map(int, re.findall(rf"/{re.escape(label)}=(-?\d+)[,}}]", listing)))
 
     def rename(self, target: Folder) -> None:
         """Give the folder a new name, which must be free."""

@@ -1,15 +1,18 @@
-"""Follow how busy topics are, and when their partitions fall idle."""
+"""Follow how busy topics are, and when their partitions fall idle.
+
+Both jobs merge each batch's unseen records into a table. Nothing waits for a window to close, so
+no record is ever too late, and the tables are up to date after every batch.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from topicweir.functions.bitmaps import bit_of, pack, packed_amount, word_of
-from topicweir.functions.measures import array_total
+from topicweir.functions.measures import highest, lowest
 from topicweir.functions.records import (
     RECORD_ID,
     SOURCE,
@@ -18,25 +21,21 @@ from topicweir.functions.records import (
     payload_bytes,
     source_key,
 )
-from topicweir.functions.time import MINUTE, bucket_no, micros
-from topicweir.operators.counting import with_offset_bit
-from topicweir.sinks.tables import AppendTable, MergeTable
+from topicweir.functions.time import MINUTE, bucket_no, bucket_start, interval, micros
+from topicweir.operators.counting import count_records, count_with_bytes
+from topicweir.sinks.tables import AppendTable, MergeTable, SnapshotTable
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import RECORDS
 from topicweir.storage import Folder, output_folder
-from topicweir.streaming.clock import WindowedJob, clock_window, event_time
-from topicweir.streaming.job import advance_state, append_stateful
+from topicweir.streaming.history import SeenRecords
+from topicweir.streaming.job import StreamJob
 
 RATE_WINDOW = timedelta(minutes=5)
 SESSION_GAP = timedelta(seconds=30)
 
 
-class SlidingRates(WindowedJob):
-    """Appends each topic's records, bytes and partitions per sliding window of arrival time.
-
-    ``delay`` must cover how late a row, or a copy of it, can be delivered. Without one, windows
-    stay open until the job is drained.
-    """
+class SlidingRates(StreamJob):
+    """Totals each source per ``slide`` of arrival time, from which the sliding windows follow."""
 
     def __init__(
         self,
@@ -44,73 +43,54 @@ class SlidingRates(WindowedJob):
         output: Folder,
         window: timedelta = RATE_WINDOW,
         slide: timedelta = MINUTE,
-        delay: timedelta | None = None,
     ):
         if window % slide:
             raise ValueError(f"the window {window} is not a multiple of the slide {slide}")
-        super().__init__(output, delay)
-        self._records = RECORDS.conform(records).where(is_committed())
+        super().__init__(output)
+        committed = RECORDS.conform(records).where(is_committed())
+        self._records = committed.select(*RECORD_ID, "appended_at", payload_bytes())
         self._window, self._slide = window, slide
-        self.table = AppendTable(
-            output / "rates",
-            "topic string, window_start timestamp, window_end timestamp, n_records bigint, "
-            "n_bytes bigint, n_partitions bigint",
+        self._seen = SeenRecords(output / "seen")
+        self._totals = AppendTable(
+            output / "totals",
+            "topic string, partition_no int, since timestamp, n_records bigint, n_bytes bigint",
         )
 
     def stages(self) -> dict[str, DataStreamWriter]:
-        # The first step keeps one state row per 64 offsets, with each record packed into a number
-        # made of its size and its place in the word. Putting those in a set absorbs copies.
-        packed = pack(payload_bytes(), "record_offset").alias("packed")
-        sized = self._records.select(*RECORD_ID, "appended_at", packed)
-        totals = (
-            self.clock.attach(sized, "appended_at")
-            .groupBy(clock_window(self._slide), *SOURCE, word_of("record_offset"))
-            .agg(F.collect_set("packed").alias("packed"))
-            .groupBy(
-                clock_window(self._window, self._slide, of="window"),
-                "topic",
-                word_of("partition_no"),
-            )
-            .agg(
-                F.sum(F.size("packed")).alias("n_records"),
-                F.sum(array_total(F.transform("packed", packed_amount))).alias("n_bytes"),
-                F.bit_or(bit_of("partition_no")).alias("partitions"),
-            )
-        )
-        return {"rates": totals.writeStream.foreachBatch(self._append)}
-
-    def _append(self, totals: DataFrame, batch_id: int) -> None:
-        bounds = (event_time(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
-        rates = totals.groupBy("topic", *bounds).agg(
+        return {"rates": self._records.writeStream.foreachBatch(self._append)}
+
+    def rates(self) -> DataFrame:
+        """Each topic's records, bytes and partitions per window, as far as the stream has come."""
+        window = F.window("since", interval(self._window), interval(self._slide))
+        rates = self._totals.read().groupBy("topic", window)
+        return rates.agg(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
             F.sum("n_records").alias("n_records"),
             F.sum("n_bytes").alias("n_bytes"),
-            F.sum(F.bit_count("partitions")).alias("n_partitions"),
-        )
-        append_stateful(self.table, batch_id, rates)
+            F.count_distinct("partition_no").alias("n_partitions"),
+        ).drop("window")
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = self._seen.unseen(batch, batch_id)
+        sliced = fresh.withColumn("since", bucket_start("appended_at", self._slide))
+        totals = count_with_bytes(sliced, [*SOURCE, "since"], F.col("n_bytes"))
+        self._totals.append(batch_id, totals)
 
 
-class SourceSessions(WindowedJob):
+class SourceSessions(StreamJob):
     """Keeps a table of each source's spells of records created at most ``gap`` apart.
 
-    A streaming session window would hold every record in state to recognise its copies, and would
-    run each source on one core. But records within one ``gap``-long slice of time always share a
-    session. So the stream only counts slices, in offset bitmaps, and closed slices are merged into
+    A session window over the records would run each source on one core. But records within one
+    ``gap``-long slice of time always share a session. So slices are counted first, and merged into
     the table, where they extend or join the sessions that are there.
-
-    Slices close by arrival time, so no create time is ever too old. ``delay`` must cover how late
-    a row, or a copy of it, can be delivered. Without one, slices close when the job is drained.
     """
 
-    def __init__(
-        self,
-        records: DataFrame,
-        output: Folder,
-        gap: timedelta = SESSION_GAP,
-        delay: timedelta | None = None,
-    ):
-        super().__init__(output, delay)
-        self._records = RECORDS.conform(records).where(is_countable())
-        self._gap = gap
+    def __init__(self, records: DataFrame, output: Folder, gap: timedelta = SESSION_GAP):
+        super().__init__(output)
+        countable = RECORDS.conform(records).where(is_countable())
+        self._records, self._gap = countable.select(*RECORD_ID, "record_ts", "appended_at"), gap
+        self._seen = SeenRecords(output / "seen")
         self.table = MergeTable(
             output / "sessions",
             "source_key string, first_ts timestamp, last_ts timestamp, n_records bigint",
@@ -118,37 +98,24 @@ class SourceSessions(WindowedJob):
         )
 
     def stages(self) -> dict[str, DataStreamWriter]:
-        time_slice = bucket_no("record_ts", self._gap).alias("slice_no")
-        spells = (
-            self.clock.attach(with_offset_bit(self._records), "appended_at")
-            .groupBy(clock_window(self._gap), source_key(), time_slice, "word_no")
-            .agg(
-                F.min("record_ts").alias("first_ts"),
-                F.max("record_ts").alias("last_ts"),
-                F.bit_count(F.bit_or("bits")).alias("n_records"),
-            )
-        )
-        return {"sessions": spells.writeStream.foreachBatch(self._merge)}
+        return {"sessions": self._records.writeStream.foreachBatch(self._merge)}
 
-    def _merge(self, spells: DataFrame, batch_id: int) -> None:
-        if self.table.has(batch_id):
-            advance_state(spells)
-        # Only one row per slice, however busy it was, goes on to meet the rest of its source.
-        self.table.merge(batch_id, _fold_spells(spells, F.col("slice_no")))
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = self._seen.unseen(batch, batch_id)
+        sliced = fresh.withColumn("slice_no", bucket_no("record_ts", self._gap))
+        ends = {"first_ts": lowest("record_ts"), "last_ts": highest("record_ts")}
+        spells = count_records(sliced, [*SOURCE, "slice_no"], **ends)
+        self.table.merge(batch_id, spells.select(source_key(), *ends, "n_records"))
 
     def _join_spells(self, spells: DataFrame) -> DataFrame:
         reach = F.unix_micros("last_ts") - F.unix_micros("first_ts") + micros(self._gap)
         session = F.session_window("first_ts", F.format_string("%s microseconds", reach))
-        return _fold_spells(spells, session)
-
-
-def _fold_spells(spells: DataFrame, span: Column) -> DataFrame:
-    folded = spells.groupBy("source_key", span).agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.sum("n_records").alias("n_records"),
-    )
-    return folded.select("source_key", "first_ts", "last_ts", "n_records")
+        joined = spells.groupBy("source_key", session).agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("n_records").alias("n_records"),
+        )
+        return joined.select("source_key", "first_ts", "last_ts", "n_records")
 
 
 def stream_sliding_rates(
@@ -160,8 +127,8 @@ def stream_sliding_rates(
     """Follow each topic's throughput over the last five minutes, updated every minute."""
     records = Archive(spark, data_dir).stream(RECORDS, files_per_batch)
     job = SlidingRates(records, output_folder(spark, output_dir))
-    job.drain()
-    return job.table.read()
+    job.catch_up()
+    return SnapshotTable(job.output / "rates").replace(job.rates())
 
 
 def stream_source_sessions(
@@ -174,5 +141,5 @@ def stream_source_sessions(
     """Split each source's stream into spells of activity, to see when partitions fall idle."""
     records = Archive(spark, data_dir).stream(RECORDS, files_per_batch)
     job = SourceSessions(records, output_folder(spark, output_dir), gap)
-    job.drain()
+    job.catch_up()
     return job.table.compact()

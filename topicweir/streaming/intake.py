@@ -30,10 +30,10 @@ from topicweir.operators.admission import (
     READ_TERMS,
     admit,
     effective_bounds,
+    is_within_bounds,
     log_positions,
-    within_bounds,
 )
-from topicweir.operators.counting import distinct_records
+from topicweir.operators.copies import without_copies
 from topicweir.operators.discovery import (
     PartitionResolver,
     TopicProvider,
@@ -41,14 +41,16 @@ from topicweir.operators.discovery import (
     discover_with,
     poll_once,
 )
-from topicweir.operators.joins import Lookup, lookup_join
+from topicweir.operators.joins import Lookup
 from topicweir.operators.watermarks import IDLE_AFTER
 from topicweir.sinks.quarantine import Quarantine
 from topicweir.sinks.tables import AppendTable, SnapshotTable
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import RECORDS, REGISTRY
-from topicweir.storage import Folder, output_folder
-from topicweir.streaming.job import StreamJob, with_cached_batch
+from topicweir.storage import Folder, checkpoint, output_folder
+from topicweir.streaming.discovery_log import DiscoveryLog
+from topicweir.streaming.history import SeenRecords
+from topicweir.streaming.job import StreamJob, with_stored_batch
 
 # The columns that admission looks at. A batch is read whole, so a stream should drop the others.
 ADMISSION_COLUMNS = (*RECORD_ID, "record_ts", "timestamp_type", "appended_at", "txn_state")
@@ -76,13 +78,15 @@ class Discovery:
 class SourceLedger:
     """One row per source that a stream has met, with a version for every batch.
 
-    A source enters when it is discovered or first delivers a row, and never leaves.
+    A source enters when it is discovered or first delivers a row, and never leaves. Where the
+    stream does its own polling, ``discoveries`` logs what each poll finds.
     """
 
-    def __init__(self, folder: Folder, discovery: Discovery, quarantine: Quarantine):
+    def __init__(self, output: Folder, discovery: Discovery, quarantine: Quarantine):
         self._discovery, self._quarantine = discovery, quarantine
+        self.discoveries = DiscoveryLog(output / "discovery")
         self._table = SnapshotTable(
-            folder,
+            output / "sources",
             "topic string, partition_no int, discovered_at timestamp, start_offset bigint, "
             "start_time timestamp, stop_offset bigint, stop_time timestamp, log_end bigint, "
             "open_offset bigint, start_time_offset bigint, stop_time_offset bigint, "
@@ -97,6 +101,17 @@ class SourceLedger:
         """The range that is read of each discovered source, as far as is known by now."""
         return _bounds(self.read())
 
+    def narrowed(self, batch_id: int) -> DataFrame:
+        """The bounds that a batch has changed so that they leave out offsets of earlier batches."""
+        before = self.read(before=batch_id)
+        reach = before.select(*SOURCE, (F.col("highest_offset") + 1).alias("old_end"))
+        old = _bounds(before).toDF(*SOURCE, "old_start", "old_stop").join(reach, list(SOURCE))
+        read_until = F.least("old_stop", "old_end")
+        has_shrunk = F.expr("start_offset > old_start") | (F.col("stop_offset") < read_until)
+        was_read = F.isnotnull("old_end") & (F.col("old_start") < read_until)
+        new = _bounds(self.read(before=batch_id + 1))
+        return new.join(old, list(SOURCE)).where(was_read & has_shrunk).select(*new.columns)
+
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Poll, enter the batch, and return its rows that the reader gets, copies included.
 
@@ -104,19 +119,20 @@ class SourceLedger:
         if the registry has changed since.
         """
         if not self._table.has(batch_id):
-            self._table.replace(self._next(self.read(before=batch_id), batch), batch_id)
-        admitted = admit(batch, _bounds(self.read(before=batch_id + 1)))
-        return self._quarantine.timed_records(admitted, batch_id)
+            self._table.replace(self._next(batch, batch_id), batch_id)
+        return admit(batch, _bounds(self.read(before=batch_id + 1)))
 
-    def watermark(self, batch: DataFrame, idle_after: timedelta = IDLE_AFTER) -> DataFrame:
+    def watermark(self, batch: DataFrame, idle_after: timedelta = IDLE_AFTER) -> Column:
         """The progress of the slowest active source, at most the batch's newest arrival time."""
         _, now = _arrival_span(batch)
         active = self.read().where(shifted("last_appended_at", idle_after) > now)
-        return active.agg(F.least(F.min("progress_ts"), now).alias("watermark"))
+        least = active.agg(F.unix_micros(F.least(F.min("progress_ts"), now))).first()[0]
+        return F.timestamp_micros(F.lit(least).cast("bigint"))
 
-    def _next(self, known: DataFrame, batch: DataFrame) -> DataFrame:
+    def _next(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        known = self.read(before=batch_id)
         earlier = known.dropna(subset="discovered_at").select(*SOURCE, *READ_TERMS)
-        new = self._poll(known, batch).join(earlier, list(SOURCE), "left_anti")
+        new = self._poll(known, batch, batch_id).join(earlier, list(SOURCE), "left_anti")
         sources = Lookup(earlier.union(new.select(*earlier.columns)), SOURCE)
         _log.info("reading %d sources", sources.n_rows)
 
@@ -140,7 +156,7 @@ class SourceLedger:
             .drop("n_descriptors")
         )
 
-    def _poll(self, known: DataFrame, batch: DataFrame) -> DataFrame:
+    def _poll(self, known: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         discovery = self._discovery
         registry = self._quarantine.named_entries(REGISTRY.conform(discovery.provider()))
         resolver = discovery.resolver or catalog_resolver(
@@ -149,7 +165,12 @@ class SourceLedger:
         if discovery.polls:
             return discover_with(registry, resolver, discovery.polls())
         first_arrival, _ = _arrival_span(batch)
-        return poll_once(registry, resolver, first_arrival)
+        found = checkpoint(poll_once(registry, resolver, first_arrival))
+        poll = batch.sparkSession.range(batch_id, batch_id + 1, 1, 1).toDF("poll_id")
+        spells = found.select(*SOURCE, first_arrival.alias("found_at")).distinct()
+        spells = spells.withColumn("gone_at", F.lit(None).cast("timestamp"))
+        self.discoveries.append(spells, poll.withColumn("poll_ts", first_arrival), batch_id)
+        return found
 
 
 def _bounds(ledger: DataFrame) -> DataFrame:
@@ -166,62 +187,46 @@ def _arrival_span(records: DataFrame) -> list[Column]:
 class RecordIntake(StreamJob):
     """Appends the discovered sources' committed records, decoded and keyed, to ``records``.
 
-    Set ``cache_batches`` when the stream comes from brokers, so that each is fetched only once.
+    An archive may deliver a source out of offset order, so that a later batch shows some stored
+    records to lie before its start or behind an open transaction. The batches that hold those are
+    then written again without them, and so the folder always holds just what a reader is to get.
     """
 
     def __init__(
-        self,
-        records: DataFrame,
-        discovery: Discovery,
-        output: Folder,
-        strict: bool = False,
-        cache_batches: bool = False,
+        self, records: DataFrame, discovery: Discovery, output: Folder, strict: bool = False
     ):
         super().__init__(output)
-        self._stream, self._cache_batches = RECORDS.conform(records), cache_batches
-        self.ledger = SourceLedger(output / "sources", discovery, Quarantine(output, strict))
+        self._stream, self._quarantine = RECORDS.conform(records), Quarantine(output, strict)
+        self._seen = SeenRecords(output / "seen")
+        self.ledger = SourceLedger(output, discovery, self._quarantine)
         self.table = AppendTable(
             output / "records",
             "topic string, partition_no int, record_offset bigint, record_ts timestamp, "
-            "source_key string, key_text string, value_text string, appended_at timestamp",
+            "source_key string, key_text string, value_text string",
         )
 
     def stages(self) -> dict[str, DataStreamWriter]:
         needed = self._stream.select(*ADMISSION_COLUMNS, "record_key", "record_value")
-        append = with_cached_batch(self._append) if self._cache_batches else self._append
-        return {"intake": needed.writeStream.foreachBatch(append)}
-
-    def records(self) -> DataFrame:
-        """Every record read so far, once.
-
-        If an archive delivered a source out of offset order, a later batch may have narrowed its
-        bounds. What was appended outside of them is left out.
-        """
-        stored = self.table.read().drop("appended_at")
-        is_settled = len(self.table.numbers()) <= 1
-        return stored if is_settled else within_bounds(stored, self.ledger.bounds())
+        return {"intake": needed.writeStream.foreachBatch(with_stored_batch(self._append))}
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        admitted = self.ledger.admit(batch, batch_id)
-        fresh = self._without_stored(admitted, batch_id) if batch_id else admitted
-        decoded = distinct_records(fresh, "record_ts", key_text(), value_text(), "appended_at")
-        self.table.append(batch_id, decoded.select("*", source_key()))
-
-    def _without_stored(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Drop copies of records from earlier batches.
-
-        Only a row at or below its source's highest earlier offset can be one, and it shares its
-        arrival time with the original, so only that stretch of the table is consulted.
-        """
-        marks = self.ledger.read(before=batch_id).select(*SOURCE, "highest_offset")
-        marked = lookup_join(records, marks, SOURCE).where("record_offset <= highest_offset")
-        revisits = Lookup(distinct_records(marked, "appended_at"), RECORD_ID)
-        if revisits.n_rows == 0:
-            return records
-        stretch = _arrival_span(revisits.table)
-        stored = self.table.read().where(F.col("appended_at").between(*stretch))
-        repeats = revisits.join(stored.select(*RECORD_ID), "left_semi")
-        return lookup_join(records, repeats, RECORD_ID, "left_anti")
+        self.table.finish_revisions()
+        fresh = self._seen.unseen(self.ledger.admit(batch, batch_id), batch_id)
+        kept = without_copies(self._quarantine.timed_records(fresh, batch_id))
+        decoded = kept.select(*RECORD_ID, "record_ts", source_key(), key_text(), value_text())
+        self.table.append(batch_id, decoded)
+        if batch_id:
+            self._withdraw(Lookup(self.ledger.narrowed(batch_id), SOURCE), range(batch_id))
+
+    def _withdraw(self, narrowed: Lookup, batch_ids: range) -> None:
+        if not narrowed.n_rows:
+            return
+        is_outside = F.isnotnull("start_offset") & ~is_within_bounds()
+        outside = narrowed.join(self.table.read_numbered(batch_ids)).where(is_outside)
+        for (number,) in outside.select("batch_id").distinct().collect():
+            stored = self.table.read([number])
+            remaining = narrowed.join(stored, "left").where(~is_outside)
+            self.table.revise(number, remaining.select(*stored.columns))
 
 
 def dynamic_read(
@@ -240,4 +245,4 @@ def dynamic_read(
         strict,
     )
     job.catch_up()
-    return job.records()
+    return job.table.read()

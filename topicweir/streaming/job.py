@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
@@ -14,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topicweir.functions.time import interval
 from topicweir.sinks.tables import AppendTable
-from topicweir.storage import Folder, is_local
+from topicweir.storage import Folder, Scratch, is_local
 
 # How often a running job takes a batch, and with it polls the registry.
 POLL_INTERVAL = timedelta(seconds=5)
@@ -34,7 +33,6 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
-_log = logging.getLogger(__name__)
 _settings_lock = threading.Lock()
 
 
@@ -64,10 +62,7 @@ class StreamJob(ABC):
             self._run(name, writer)
 
     def drain(self) -> None:
-        """End the stream: process what has arrived, then emit all that is still held back.
-
-        This is final. Whatever arrives afterwards finds its window closed.
-        """
+        """Process what has arrived, then emit what is held back. A later run goes on from here."""
         self.catch_up()
         self._finish()
 
@@ -80,9 +75,6 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
-        states = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if any(state.numRowsDroppedByWatermark for state in states):
-            _log.warning("%s: dropped rows whose window had already closed", self.output.path)
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         progress = self.output / "checkpoints" / name
@@ -105,15 +97,25 @@ def with_cached_batch(handler: BatchHandler) -> BatchHandler:
     return handle
 
 
-def advance_state(batch: DataFrame) -> None:
-    """Compute a batch whose output is not needed, since state advances only by doing so."""
-    batch.write.format("noop").mode("append").save()
+def with_stored_batch(handler: BatchHandler) -> BatchHandler:
+    """Hand ``handler`` each batch as a Parquet table that lasts as long as the call.
+
+    Spark reads all columns of a batch for every pass over it. From a table, a pass that needs only
+    the ids reads only those.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(batch.sparkSession) as scratch:
+            handler(scratch.table(batch), batch_id)
+
+    return handle
 
 
 def append_stateful(table: AppendTable, batch_id: int, rows: DataFrame) -> DataFrame:
     """Append the output of a stateful query, also on a retry, and return it as stored."""
     if table.has(batch_id):
-        advance_state(rows)
+        # State advances only by computing the batch.
+        rows.write.format("noop").mode("append").save()
     return table.append(batch_id, rows)
 
 

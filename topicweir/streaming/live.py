@@ -3,49 +3,66 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicweir.operators.discovery import PartitionResolver, TopicProvider, catalog_resolver
+from topicweir.operators.watermarks import IDLE_AFTER
 from topicweir.operators.windows import DEFAULT_WINDOW
 from topicweir.sources.archive import TableLocation
-from topicweir.sources.schemas import REGISTRY
+from topicweir.sources.schemas import REGISTRY, RESOLVED_PARTITIONS
 from topicweir.storage import output_folder
 from topicweir.streaming.intake import Discovery
 from topicweir.streaming.job import POLL_INTERVAL
 from topicweir.streaming.source_counts import SourceCounts
-from topicweir.streaming.source_windows import DEFAULT_GRACE
+from topicweir.streaming.source_groups import SourceGroups
+from topicweir.streaming.source_windows import DEFAULT_GRACE, SourceWindows
 
 
-def live_counts(
+def live_job(
     records: DataFrame,
-    registry: TableLocation,
+    topics: TableLocation | TopicProvider,
     output_dir: str | None = None,
+    partitions: TableLocation | PartitionResolver | None = None,
     window: timedelta = DEFAULT_WINDOW,
     grace: timedelta = DEFAULT_GRACE,
+    idle_after: timedelta = IDLE_AFTER,
+    groups: bool = False,
     strict: bool = False,
-) -> SourceCounts:
-    """The counting job, run by the wall clock.
+) -> SourceWindows:
+    """The whole job, run by the wall clock: every trigger polls, and a record arrives as fetched.
 
-    Every trigger polls the registry, and a record arrives when it is fetched. Partitions are
-    learnt from the stream. A window is logged once the slowest active source is ``grace`` past it.
+    ``topics`` is a registry table or any provider, and ``partitions`` a catalog table or any
+    resolver; without one, partitions are learnt from the stream. What each poll finds is appended
+    to ``discovery/log``. A window is logged once the slowest source that has delivered within
+    ``idle_after`` is ``grace`` past it, and with ``groups`` its whole records are passed on too.
     """
     spark = records.sparkSession
+    if isinstance(topics, TableLocation):
+        topics = partial(topics.read, spark, REGISTRY)
+    if isinstance(partitions, TableLocation):
+        partitions = catalog_resolver(partial(partitions.read, spark, RESOLVED_PARTITIONS))
     fetched = records.withColumn("appended_at", F.current_timestamp())
-    discovery = Discovery(provider=lambda: registry.read(spark, REGISTRY))
-    output = output_folder(spark, output_dir)
-    return SourceCounts(fetched, discovery, output, window, grace, strict, live=True)
+    discovery, output = Discovery(topics, partitions), output_folder(spark, output_dir)
+    kind = SourceGroups if groups else SourceCounts
+    return kind(fetched, discovery, output, window, grace, idle_after, strict, live=True)
 
 
 def follow(
     records: DataFrame,
-    registry: TableLocation,
+    topics: TableLocation | TopicProvider,
     output_dir: str,
+    partitions: TableLocation | PartitionResolver | None = None,
     poll_interval: timedelta = POLL_INTERVAL,
     window: timedelta = DEFAULT_WINDOW,
     grace: timedelta = DEFAULT_GRACE,
+    idle_after: timedelta = IDLE_AFTER,
+    groups: bool = False,
     strict: bool = False,
 ) -> list[StreamingQuery]:
-    """Start or resume :func:`live_counts`. Its queries run until the caller stops them."""
-    return live_counts(records, registry, output_dir, window, grace, strict).start(poll_interval)
+    """Start or resume :func:`live_job`. It runs until the caller stops its queries."""
+    options = window, grace, idle_after, groups, strict
+    return live_job(records, topics, output_dir, partitions, *options).start(poll_interval)

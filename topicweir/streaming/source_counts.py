@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from topicweir.functions.records import log_message
 from topicweir.functions.time import instant
 from topicweir.operators.admission import admit_bitmaps
-from topicweir.operators.counting import offset_bitmaps
 from topicweir.operators.discovery import catalog_resolver
-from topicweir.operators.windows import DEFAULT_WINDOW
+from topicweir.operators.windows import DEFAULT_WINDOW, count_bitmaps, with_window
 from topicweir.sinks.tables import AppendTable
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import RECORDS
 from topicweir.storage import output_folder
 from topicweir.streaming.intake import ADMISSION_COLUMNS, Discovery
 from topicweir.streaming.source_windows import SourceWindows
-from topicweir.streaming.window_counts import closed_bitmaps, count_bitmaps
 
 RESTART_AT = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
@@ -27,19 +25,18 @@ RESTART_AT = datetime(2024, 3, 1, tzinfo=timezone.utc)
 class SourceCounts(SourceWindows):
     """Counts and logs each source's records per window, keeping only offset bitmaps."""
 
-    payload_columns = ()
-    hand_off_schema = (
-        "topic string, partition_no int, window_start timestamp, word_no bigint, bits bigint"
-    )
-
-    def _reduce(self, records: DataFrame) -> DataFrame:
-        return offset_bitmaps(records, ["window_start"])
+    def totals(self) -> DataFrame:
+        """The count of every closed window, as one run over all input so far would give it.
 
-    def _accumulate(self, clocked: DataFrame) -> DataFrame:
-        return closed_bitmaps(clocked, self._window)
+        That is what was logged, unless records or narrower bounds came after a window's line.
+        """
+        if len(self._closed.numbers()) <= 1:
+            return self.log.counts.read()
+        return count_bitmaps(admit_bitmaps(self._closed.read(), self.ledger.bounds()))
 
-    def _emit(self, closed: DataFrame, bounds: DataFrame, batch_id: int) -> None:
-        self.log.write(count_bitmaps(admit_bitmaps(closed, bounds)), batch_id)
+    def _reduce(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        admitted = with_window(self.ledger.admit(batch, batch_id), self._window)
+        return self._quarantine.timed_bitmaps(admitted, batch_id)
 
 
 def stream_source_counts(
@@ -61,7 +58,7 @@ def stream_source_counts(
         strict=strict,
     )
     job.drain()
-    return job.log.counts.read().select("*", log_message())
+    return job.totals().select("*", log_message())
 
 
 def restart_source_counts(
@@ -93,7 +90,7 @@ def restart_source_counts(
     resumed = new_job(polls)
     resumed.drain()
 
-    first_run = admit_bitmaps(resumed.admitted.read([0]), resumed.ledger.bounds())
+    first_run = admit_bitmaps(resumed.arrived.read([0]), resumed.ledger.bounds())
     return (
         resumed.log.counts.read()
         .join(count_bitmaps(first_run, "n_before_stop"), ["source_key", "window_start"], "left")

@@ -2,68 +2,59 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from topicweir.functions.bitmaps import word_of
-from topicweir.functions.records import SOURCE
-from topicweir.operators.admission import within_bounds
+from topicweir.functions.records import source_key
+from topicweir.operators.counting import with_offset_bit
+from topicweir.operators.joins import lookup_join
 from topicweir.operators.windows import (
     DEFAULT_WINDOW,
-    SOURCE_WINDOW,
+    WINDOW_BITMAPS,
     group_windows,
     summarise_groups,
+    with_window,
 )
+from topicweir.plans.registry.providers import linked_provider
 from topicweir.sinks.tables import AppendTable
 from topicweir.sources.archive import Archive
-from topicweir.sources.schemas import HEADERS, RECORDS
-from topicweir.storage import checkpoint, output_folder
-from topicweir.streaming.clock import clock_window
+from topicweir.sources.schemas import HEADERS, LINKS, RECORDS
+from topicweir.storage import output_folder
 from topicweir.streaming.intake import Discovery
 from topicweir.streaming.source_windows import SourceWindows
 
 
 class SourceGroups(SourceWindows):
-    """Appends each source's decoded records, grouped by closed window, to ``groups``.
+    """Appends each source's decoded records to ``groups``, one row per closed window.
 
     Open windows hold whole records, so prefer ``SourceCounts`` where the counts are enough.
     """
 
     payload_columns = ("record_key", "record_value", "headers")
-    hand_off_schema = (
-        "topic string, partition_no int, window_start timestamp, record struct<"
-        "record_offset: bigint, record_ts: timestamp, record_key: binary, record_value: binary, "
-        f"headers: {HEADERS}>"
+    held_schema = (
+        f"{WINDOW_BITMAPS}, record_offset bigint, record_ts timestamp, record_key binary, "
+        f"record_value binary, headers {HEADERS}"
     )
 
     @cached_property
     def groups(self) -> AppendTable:
         return AppendTable(
             self.output / "groups",
-            "source_key string, window_start timestamp, window_end timestamp, part_no bigint, "
+            "source_key string, window_start timestamp, window_end timestamp, "
             "records array<struct<record_offset: bigint, record_ts: timestamp, key_text: string, "
             f"value_text: string, headers: {HEADERS}>>",
         )
 
-    def _reduce(self, records: DataFrame) -> DataFrame:
-        record = F.struct("record_offset", "record_ts", *self.payload_columns)
-        return records.select(*SOURCE_WINDOW, record.alias("record"))
+    def _reduce(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        timed = self._quarantine.timed_records(self.ledger.admit(batch, batch_id), batch_id)
+        needed = timed.drop("timestamp_type", "appended_at", "txn_state")
+        return with_offset_bit(with_window(needed, self._window))
 
-    def _accumulate(self, clocked: DataFrame) -> DataFrame:
-        # A state row holds at most 64 records, however large their window is.
-        keys = [clock_window(self._window), *SOURCE, word_of("record.record_offset")]
-        return clocked.groupBy(*keys).agg(F.collect_set("record").alias("records"))
-
-    def _emit(self, closed: DataFrame, bounds: DataFrame, batch_id: int) -> None:
-        # Grouping reads its input twice, and a stateful batch must be computed exactly once.
-        records = checkpoint(closed.select(*SOURCE, F.inline("records")))
-        groups = group_windows(within_bounds(records, bounds), self._window)
-        stored = self.groups.append(batch_id, groups).groupBy("source_key", "window_start")
-        sizes = stored.agg(F.sum(F.size("records.record_offset")).alias("n_elements"))
-        self.log.write(sizes, batch_id)
+    def _pass_on(self, rows: DataFrame, step: int) -> None:
+        self.groups.append(step, group_windows(rows, self._window))
 
 
 def stream_group_records(
@@ -75,14 +66,28 @@ def stream_group_records(
     strict: bool = False,
 ) -> DataFrame:
     """Stream each discovered source's decoded records into groups by window, and summarise them."""
-    archive = Archive(spark, data_dir)
-    job = SourceGroups(
-        archive.stream(RECORDS, files_per_batch),
-        Discovery.from_archive(archive),
-        output_folder(spark, output_dir),
-        window,
-        grace=None,
-        strict=strict,
-    )
+    archive, output = Archive(spark, data_dir), output_folder(spark, output_dir)
+    records, discovery = archive.stream(RECORDS, files_per_batch), Discovery.from_archive(archive)
+    job = SourceGroups(records, discovery, output, window, grace=None, strict=strict)
     job.drain()
     return summarise_groups(job.groups.read())
+
+
+def stream_provider_groups(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    window: timedelta = DEFAULT_WINDOW,
+    strict: bool = False,
+) -> DataFrame:
+    """Pass on the groups of the registered topics and of all topics that links lead to."""
+    archive, output = Archive(spark, data_dir), output_folder(spark, output_dir)
+    provider = linked_provider(archive.registry, lambda: archive.read(LINKS))
+    discovery = replace(Discovery.from_archive(archive), provider=provider)
+    records = archive.stream(RECORDS, files_per_batch)
+    job = SourceGroups(records, discovery, output, window, grace=None, strict=strict)
+    job.drain()
+    sources = job.ledger.read().select(source_key(), "discovered_at")
+    groups = lookup_join(summarise_groups(job.groups.read()), sources, ["source_key"])
+    return groups.select("source_key", "window_start", "discovered_at", "n_elements", "offsets")

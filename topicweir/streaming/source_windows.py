@@ -2,43 +2,36 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from topicweir.functions.time import shifted
-from topicweir.operators.windows import DEFAULT_WINDOW, with_window
-from topicweir.sinks.quarantine import Quarantine
-from topicweir.sinks.tables import HandOffTable
+from topicweir.operators.admission import admit_bitmaps
+from topicweir.operators.watermarks import IDLE_AFTER
+from topicweir.operators.windows import DEFAULT_WINDOW
 from topicweir.sources.schemas import RECORDS
 from topicweir.storage import Folder
-from topicweir.streaming.clock import WindowedJob
 from topicweir.streaming.intake import ADMISSION_COLUMNS, Discovery, SourceLedger
-from topicweir.streaming.job import with_cached_batch
-from topicweir.streaming.window_counts import WindowLog
+from topicweir.streaming.windows import WindowJob
 
-# Allows for the time that a record from an idle source takes to reach the job.
+# Allows for records that reach the job out of the order in which they were created.
 DEFAULT_GRACE = timedelta(seconds=10)
 
 
-class SourceWindows(WindowedJob):
-    """Two chained queries, of which subclasses say what a window holds.
+class SourceWindows(WindowJob):
+    """Polls for sources before every batch, and windows the records that it admits.
 
-    The ``intake`` query polls for sources and hands their admitted records on. The ``windows``
-    query keeps those in Spark's state until their window closes, which is when the slowest active
-    source is ``grace`` past it. With no ``grace``, windows stay open until the job is drained, and
-    no record is ever late.
+    A window closes when the slowest source is ``grace`` past it, not counting those that have
+    delivered nothing for ``idle_after``. With no ``grace`` it stays open until the job is drained.
 
     A ``live`` job mixes a heartbeat into the stream, so that polls go on and windows close while
     the log is quiet.
     """
 
-    # The record columns that are needed besides those for admission, and what is handed on.
-    payload_columns: tuple[str, ...]
-    hand_off_schema: str
+    # The record columns that are needed besides those for admission.
+    payload_columns: tuple[str, ...] = ()
 
     def __init__(
         self,
@@ -47,49 +40,25 @@ class SourceWindows(WindowedJob):
         output: Folder,
         window: timedelta = DEFAULT_WINDOW,
         grace: timedelta | None = DEFAULT_GRACE,
+        idle_after: timedelta = IDLE_AFTER,
         strict: bool = False,
         live: bool = False,
     ):
-        super().__init__(output, delay=None)
-        self._records = RECORDS.conform(records).select(*ADMISSION_COLUMNS, *self.payload_columns)
+        records = RECORDS.conform(records).select(*ADMISSION_COLUMNS, *self.payload_columns)
         if live:
             beats = output.spark.readStream.load(format="rate", numPartitions=1)
             beats = beats.select(F.current_timestamp().alias("appended_at"))
-            self._records = self._records.unionByName(beats, allowMissingColumns=True)
-        self._window, self._grace, self._live = window, grace, live
-        self.ledger = SourceLedger(output / "sources", discovery, Quarantine(output, strict))
-        self.admitted = HandOffTable(output / "admitted", self.hand_off_schema)
-        self.log = WindowLog(output)
-
-    def stages(self) -> dict[str, DataStreamWriter]:
-        admit = with_cached_batch(self._admit) if self._live else self._admit
-        closed = self._accumulate(self.clock.attach(self.admitted.stream(), "window_start"))
-        return {
-            "intake": self._records.writeStream.foreachBatch(admit),
-            "windows": closed.writeStream.foreachBatch(self._close),
-        }
-
-    @abstractmethod
-    def _reduce(self, records: DataFrame) -> DataFrame:
-        """What to hand on of a batch's admitted records, which have a ``window_start``."""
-
-    @abstractmethod
-    def _accumulate(self, clocked: DataFrame) -> DataFrame:
-        """The streaming aggregate, by window, of what was handed on."""
-
-    @abstractmethod
-    def _emit(self, closed: DataFrame, bounds: DataFrame, batch_id: int) -> None:
-        """Write closed windows, less any offsets that are outside their source's bounds by now."""
-
-    def _admit(self, batch: DataFrame, batch_id: int) -> None:
-        kept = with_window(self.ledger.admit(batch, batch_id), self._window)
-        self.admitted.append(batch_id, self._reduce(kept))
-        if self._grace is not None:
-            watermark = shifted("watermark", -self._grace).alias("watermark")
-            self.clock.advance(batch_id, self.ledger.watermark(batch).select(watermark))
-
-    def _close(self, closed: DataFrame, batch_id: int) -> None:
-        # Rows out of offset order may have narrowed a source's bounds while a window was open.
-        self._emit(closed, self.ledger.bounds(), batch_id)
-        self.admitted.note_reader_batch()
-        self.clock.ticks.note_reader_batch()
+            records = records.unionByName(beats, allowMissingColumns=True)
+        super().__init__(records, output, window, strict, cache_batches=live)
+        self._grace, self._idle_after = grace, idle_after
+        self.ledger = SourceLedger(output, discovery, self._quarantine)
+
+    def _watermark(self, batch: DataFrame) -> Column | None:
+        if self._grace is None:
+            return None
+        return shifted(self.ledger.watermark(batch, self._idle_after), -self._grace)
+
+    def _settle(self, due: DataFrame, step: int) -> DataFrame:
+        """Rows out of offset order in a later batch may have narrowed a source's bounds."""
+        follows_first_batch = step <= 1
+        return due if follows_first_batch else admit_bitmaps(due, self.ledger.bounds())

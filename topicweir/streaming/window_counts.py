@@ -1,108 +1,98 @@
-"""Count a stream per source and window, and log each window once when it closes."""
+"""Count a stream of all sources per window, with no registry, and log each window once."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-
-from topicweir.functions.records import (
-    RECORD_ID,
-    SOURCE,
-    is_countable,
-    is_dated_ahead,
-    log_message,
-    source_key,
-)
-from topicweir.functions.time import MINUTE
-from topicweir.operators.counting import count_bits, with_offset_bit
-from topicweir.operators.windows import DEFAULT_WINDOW, SOURCE_WINDOW
-from topicweir.sinks.quarantine import Quarantine
-from topicweir.sinks.tables import AppendTable
+
+from topicweir.functions.measures import highest
+from topicweir.functions.records import RECORD_ID, is_countable, is_dated_ahead
+from topicweir.functions.time import MINUTE, bucket_no, shifted
+from topicweir.operators.counting import offset_bitmaps
+from topicweir.operators.joins import lookup_join
+from topicweir.operators.ordered import running
+from topicweir.operators.windows import DEFAULT_WINDOW, WINDOW_BITMAPS, with_window
+from topicweir.sinks.tables import SnapshotTable
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import RECORDS
 from topicweir.storage import Folder, output_folder
-from topicweir.streaming.clock import WindowedJob, clock_window, event_time
-from topicweir.streaming.job import append_stateful
+from topicweir.streaming.windows import WindowJob
 
 DEFAULT_DELAY = MINUTE
+DEFAULT_SPAN = 10 * MINUTE
 
 
-def closed_bitmaps(bitmaps: DataFrame, window: timedelta) -> DataFrame:
-    """Fold a clocked stream of offset bitmaps by window, for a query in append mode.
-
-    The state is one word per 64 offsets, and a copy is absorbed whichever batch brings it.
-    """
-    return (
-        bitmaps.groupBy(clock_window(window), *SOURCE, "word_no")
-        .agg(F.bit_or("bits").alias("bits"))
-        .select(*SOURCE, event_time("window.start").alias("window_start"), "word_no", "bits")
-    )
-
-
-def count_bitmaps(bitmaps: DataFrame, name: str = "n_elements") -> DataFrame:
-    """The number of offsets per ``source_key`` and ``window_start``."""
-    return count_bits(bitmaps, SOURCE_WINDOW, name).select(source_key(), "window_start", name)
-
-
-class WindowLog:
-    """The closed windows: a table of ``counts`` for later steps, and a text ``log`` of them."""
+class WindowCounts(WindowJob):
+    """Counts the committed records. Windows stay open until the job is drained."""
 
-    def __init__(self, output: Folder):
-        self.counts = AppendTable(
-            output / "counts", "source_key string, window_start timestamp, n_elements bigint"
-        )
-        self._lines = AppendTable(output / "log", "message string", format="text", lineSep="\n")
-
-    def write(self, counts: DataFrame, batch_id: int) -> None:
-        """Store and log the windows that one batch closed."""
-        stored = append_stateful(self.counts, batch_id, counts)
-        self._lines.append(batch_id, stored.select(log_message()))
+    def __init__(self, records: DataFrame, output: Folder, window: timedelta = DEFAULT_WINDOW):
+        super().__init__(_countable(records), output, window)
 
-    def lines(self) -> DataFrame:
-        """The ``message`` lines, as read back from the text files."""
-        return self._lines.read()
+    def _reduce(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return offset_bitmaps(with_window(batch, self._window), ["window_start"])
 
 
-class WindowCounts(WindowedJob):
-    """Counts and logs the committed records of all sources, with no registry.
+class FinalWindows(WindowJob):
+    """Closes a window once the stream's newest create time is ``delay`` past its end.
 
-    A window closes ``delay`` after the stream's newest create time has passed it, and later
-    records are dropped. Without a delay, windows stay open until the job is drained.
+    The watermark moves at the end of each ``span`` of arrival time, as if every span were a batch
+    of its own. So which records are late follows from the data, and not from how files or triggers
+    cut it. They go to ``quarantine/dropped``. Windows close when the job is drained, and in a
+    ``live`` job also after every trigger, but never before the watermark has passed them.
     """
 
+    held_schema = f"{WINDOW_BITMAPS}, span_no bigint"
+
     def __init__(
         self,
         records: DataFrame,
         output: Folder,
         window: timedelta = DEFAULT_WINDOW,
-        delay: timedelta | None = DEFAULT_DELAY,
+        delay: timedelta = DEFAULT_DELAY,
+        span: timedelta = DEFAULT_SPAN,
         strict: bool = False,
+        live: bool = False,
     ):
-        super().__init__(output, delay)
-        self._records = RECORDS.conform(records).where(is_countable())
-        self._window = window
-        # One record dated far ahead would close every window, but only a delay lets it.
-        self._quarantine = None if delay is None else Quarantine(output, strict)
-        self.log = WindowLog(output)
-
-    def stages(self) -> dict[str, DataStreamWriter]:
-        stages, records = {}, self._records
-        if self._quarantine:
-            ahead = records.where(is_dated_ahead()).select(*RECORD_ID, "record_ts", "appended_at")
-            stages["quarantine"] = ahead.writeStream.foreachBatch(self._reject)
-            records = records.where(~is_dated_ahead())
-        clocked = self.clock.attach(with_offset_bit(records), "record_ts")
-        closed = closed_bitmaps(clocked, self._window)
-        return {**stages, "windows": closed.writeStream.foreachBatch(self._close)}
-
-    def _close(self, bitmaps: DataFrame, batch_id: int) -> None:
-        self.log.write(count_bitmaps(bitmaps), batch_id)
-
-    def _reject(self, batch: DataFrame, batch_id: int) -> None:
-        self._quarantine.reject("records", batch.distinct(), F.lit("dated_ahead"), batch_id)
+        super().__init__(_countable(records), output, window, strict, cache_batches=live)
+        self._delay, self._span, self._live = delay, span, live
+        self._progress = SnapshotTable(output / "progress", "span_no bigint, watermark timestamp")
+
+    def _reduce(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        # One record dated far ahead would close every window.
+        ahead = batch.where(is_dated_ahead()).distinct()
+        self._quarantine.reject("records", ahead, F.lit("dated_ahead"), batch_id)
+        span_no = bucket_no("appended_at", self._span)
+        usable = batch.where(~is_dated_ahead()).withColumn("span_no", span_no)
+        reached = usable.select("span_no", shifted("record_ts", -self._delay))
+        progress = self._progress.read(before=batch_id).union(reached).groupBy("span_no")
+        self._progress.replace(progress.agg(F.max("watermark").alias("watermark")), batch_id)
+        return offset_bitmaps(with_window(usable, self._window), ["window_start", "span_no"])
+
+    def _watermark(self, batch: DataFrame) -> Column | None:
+        return self._newest_watermark() if self._live else None
+
+    def _closes_on_drain(self) -> Column:
+        return self._has_ended(self._newest_watermark())
+
+    def _newest_watermark(self) -> Column:
+        newest = self._progress.read().agg(F.unix_micros(F.max("watermark"))).first()[0]
+        return F.timestamp_micros(F.lit(newest).cast("bigint"))
+
+    def _settle(self, due: DataFrame, step: int) -> DataFrame:
+        at_span_start = running(
+            self._progress.read(), [], ["span_no"], inclusive=False, watermark=highest("watermark")
+        )
+        timed = lookup_join(due, at_span_start, ["span_no"])
+        is_late = self._has_ended(F.col("watermark"))
+        self._quarantine.late_records(timed.where(is_late), step, kind="dropped")
+        return timed.where(~is_late)
+
+
+def _countable(records: DataFrame) -> DataFrame:
+    countable = RECORDS.conform(records).where(is_countable())
+    return countable.select(*RECORD_ID, "record_ts", "appended_at")
 
 
 def log_sink(
@@ -114,7 +104,7 @@ def log_sink(
 ) -> DataFrame:
     """Stream an archive and write one log line per source and window to a text folder."""
     records = Archive(spark, data_dir).stream(RECORDS, files_per_batch)
-    job = WindowCounts(records, output_folder(spark, output_dir), window, delay=None)
+    job = WindowCounts(records, output_folder(spark, output_dir), window)
     job.drain()
     return job.log.lines()
 
@@ -126,10 +116,11 @@ def final_windows(
     files_per_batch: int | None = None,
     window: timedelta = DEFAULT_WINDOW,
     delay: timedelta = DEFAULT_DELAY,
+    span: timedelta = DEFAULT_SPAN,
     strict: bool = False,
 ) -> DataFrame:
     """Emit each window's count once, when a delayed stream-wide watermark passes it."""
     records = Archive(spark, data_dir).stream(RECORDS, files_per_batch)
-    job = WindowCounts(records, output_folder(spark, output_dir), window, delay, strict)
-    job.catch_up()
+    job = FinalWindows(records, output_folder(spark, output_dir), window, delay, span, strict)
+    job.drain()
     return job.log.counts.read()
