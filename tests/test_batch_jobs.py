@@ -138,12 +138,20 @@ def test_groups_are_stored_with_their_whole_records(archive, output):
     ]
 
 
-def test_an_oversized_group_is_stored_in_parts_and_loses_nothing(spark):
-    rows = [record("big", offset, 0, record_value=b"x" * 100) for offset in range(0, 300, 3)]
-    records = frame(spark, [*rows, *rows, record("small", 0, 0)], RECORDS.ddl)
-    parts = group_windows(records, max_bytes=2000)
-    assert parts.agg(F.max(F.size("records"))).first()[0] * 100 <= 2000
-    assert bag(summarise_groups(parts)) == bag(summarise_groups(group_windows(records)))
+def test_a_group_is_one_row_whatever_its_size_and_copies(spark):
+    megabyte = F.expr("binary(repeat('x', 1000000))")
+    rows = [record("big", offset, 0) for offset in range(40)] + [record("copied", 7, 0)] * 34
+    records = frame(spark, rows, RECORDS.ddl).withColumn("record_value", megabyte)
+    sizes = summarise_groups(group_windows(records)).drop("window_start", "offsets")
+    assert bag(sizes) == Counter([("big_0", 40, 40_000_000), ("copied_0", 1, 1_000_000)])
+
+
+def test_parts_are_asked_for_and_then_cut_all_groups_alike(spark):
+    rows = [record("a", 0, 0), record("a", 9, 0), record("a", 10, 0), record("b", 25, 0)]
+    parts = group_windows(frame(spark, rows * 2, RECORDS.ddl), part_offsets=10)
+    assert bag(summarise_groups(parts).select("source_key", "part_no", "offsets")) == Counter(
+        [("a_0", 0, "0,9"), ("a_0", 1, "10"), ("b_0", 2, "25")]
+    )
 
 
 @pytest.mark.parametrize("name", ["backfill_skipped_history", "window_counts_upsert"])
@@ -159,6 +167,27 @@ def test_a_later_load_corrects_an_earlier_window(spark, data, output):
     assert bag(table) == Counter([("pay_0", us(0), 3, 2, 2, us(3600))])
 
 
+def test_the_rest_of_a_load_is_merged_as_part_of_it(spark, data, output):
+    upsert, first = JOBS["window_counts_upsert"], record("pay", 0, 1)
+    upsert(spark, deliver(data, records=[first, record("pay", 9, 4, arrived=2000)]), output.path)
+    folder = deliver(data, records=[first, record("pay", 1, 2), record("pay", 2, 3)])
+    for _ in range(2):
+        table = upsert(spark, folder, output.path)
+        assert bag(table) == Counter([("pay_0", us(0), 4, 3, 2, us(1800))])
+
+
+def test_retention_keeps_whole_records_and_a_second_run_removes_nothing(spark, data, output):
+    rows = [record("pay", n, 2000 * n, record_value=b"abc", headers=[]) for n in range(5)]
+    commits = [(1, "group", "pay", 0, 2, at(0))]
+    folder = deliver(data, records=[*rows, rows[4], record("old", 0, 0)], commits=commits)
+    first = JOBS["archive_retention"](spark, folder, output.path)
+    assert bag(first) == Counter([("pay", 0, 3, 2, 1, 9, 2), ("old", 0, 0, 1, 0, 0, None)])
+    published = (output / "archive" / "version=0").path
+    assert spark.read.parquet(published).collect() == frame(spark, rows[2:], RECORDS.ddl).collect()
+    second = JOBS["archive_retention"](spark, folder, output.path, records_path=published)
+    assert bag(second) == Counter([("pay", 0, 3, 0, 0, 9, 2)])
+
+
 def test_any_poll_can_be_read_back_from_the_history(spark, awkward_dir, output):
     JOBS["discovery_poll"](spark, awkward_dir, output.path)
     history = PollHistory(output / "poll_history")
@@ -192,7 +221,7 @@ def test_discovery_takes_any_provider(archive):
     by_pattern = feed_provider("money", lambda: archive.read(RULES), archive.partitions)
     by_links = linked_provider(archive.registry, lambda: archive.read(LINKS))
     assert discovered(by_pattern) == {"pay"}
-    assert discovered(by_links) == {"pay.dlq", "mail"}
+    assert discovered(by_links) == {"pay", "pay.dlq", "mail"}
     assert discovered(lambda: archive.spark.sql("SELECT 'mail' AS topic_name")) == {"mail"}
 
 

@@ -45,6 +45,16 @@ def test_job_without_sql_gives_nothing_for_empty_tables(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).count() == 0
 
 
-@pytest.mark.parametrize("name", ["windowed_source_counts", "watermark_timeline", "owner_usage"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "windowed_source_counts",
+        "stream_source_counts",
+        "dynamic_read",
+        "bounded_replay",
+        "watermark_timeline",
+        "owner_usage",
+    ],
+)
 def test_result_is_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, nothing_fits, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), JOBS[name], awkward_dir)

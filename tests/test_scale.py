@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.compare import bag
 from topicweir.functions.measures import total
 from topicweir.jobs import JOBS
+from topicweir.operators.copies import FILTER_SLOTS, without_copies
 from topicweir.operators.counting import offset_bitmaps
 from topicweir.operators.joins import lookup_join
 from topicweir.operators.ordered import running
@@ -49,6 +51,14 @@ def test_bitmaps_shrink_a_busy_source_and_its_copies(one_source):
     assert offset_bitmaps(one_source.union(one_source)).count() == N_ROWS / 64
 
 
+@pytest.mark.parametrize("n_slots", [FILTER_SLOTS, 3])
+def test_copies_go_however_often_they_come_and_however_full_the_filter_is(spark, n_slots):
+    log = spark.range(20_000).selectExpr("'a' AS topic", "0 AS partition_no", "id AS record_offset")
+    n_rows = "CASE WHEN record_offset % 500 = 0 THEN record_offset div 500 + 2 ELSE 1 END"
+    repeated = log.withColumn("copy_no", F.expr(f"explode(sequence(1, {n_rows}))"))
+    assert bag(without_copies(repeated, n_slots).drop("copy_no")) == bag(log)
+
+
 @pytest.fixture
 def explain_job(spark, sample_dir, monkeypatch, capsys):
     """Runs a job and gives the plans of all that it checkpoints, writes and returns."""
@@ -75,6 +85,21 @@ def test_counting_never_reads_payloads(explain_job, name):
     assert not re.search("record_key|record_value|headers", scanned)
 
 
+def test_counting_scans_the_log_twice_and_grouping_reads_payloads_once(explain_job):
+    assert len(re.findall(r"Location: .*topic_records", explain_job("windowed_source_counts"))) == 2
+    assert len(re.findall(r"ReadSchema: .*record_value", explain_job("group_records"))) == 1
+
+
+def test_hot_keys_take_one_scan(explain_job):
+    assert len(re.findall(r"Location: .*topic_records", explain_job("approx_hot_keys"))) == 1
+
+
+@pytest.mark.parametrize("name", ["decode_records", "dynamic_read", "bounded_replay"])
+def test_payloads_are_never_shuffle_keys(explain_job, name):
+    keys = "".join(re.findall(r"hashpartitioning\(.*", explain_job(name)))
+    assert "record_offset" in keys and not re.search("record_key|record_value|_text", keys)
+
+
 @pytest.mark.parametrize(
     "name", ["custom_topic_provider", "registry_name_suggestions", "discovery_poll", "owner_usage"]
 )

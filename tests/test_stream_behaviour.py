@@ -7,22 +7,28 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import deliver, entry, partition, polls_at, record, us
-from tests.compare import bag
+from tests.builders import deliver, entry, frame, partition, polls_at, record, us
+from tests.compare import assert_matches_sql, bag
 from tests.streams import lose_last_commits, wait_until
+from topicweir.jobs import JOBS
+from topicweir.operators.discovery import first_partition_resolver
 from topicweir.sinks.quarantine import Quarantine
 from topicweir.sources.archive import Archive
-from topicweir.sources.schemas import RECORDS, REGISTRY
+from topicweir.sources.schemas import RECORDS, REGISTRY, RULES
 from topicweir.streaming.activity import SlidingRates, SourceSessions
 from topicweir.streaming.intake import Discovery, RecordIntake, dynamic_read
-from topicweir.streaming.live import live_counts
+from topicweir.streaming.live import live_job
+from topicweir.streaming.payload_load import PayloadLoader
+from topicweir.streaming.routing import FeedRouter
 from topicweir.streaming.slowest_source import SlowestSourceWindows
 from topicweir.streaming.source_counts import SourceCounts
 from topicweir.streaming.upserts import stream_latest_value
 from topicweir.streaming.window_counts import final_windows, log_sink
+from topicweir.streaming.windows import WindowLog
 
 
 def verdicts(output, kind: str) -> list[str]:
@@ -43,7 +49,7 @@ def test_sources_are_added_while_running_and_never_dropped(spark, data, output):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert bag(job.records().select("source_key", "record_offset")) == Counter(
+    assert bag(job.table.read().select("source_key", "record_offset")) == Counter(
         [("pay_0", 0), ("pay_0", 1), ("mail_0", 1), ("mail_1", 0)]
     )
 
@@ -75,7 +81,7 @@ def test_a_stream_keeps_to_one_bounded_descriptor_per_source(spark, data, output
         discovery = Discovery(archive.registry, resolver)
         job = RecordIntake(archive.stream(RECORDS), discovery, output / str(len(stops)))
         job.catch_up()
-        return sorted(row.record_offset for row in job.records().collect())
+        return sorted(row.record_offset for row in job.table.read().collect())
 
     assert read_until(4) == [2, 3]
     with pytest.raises(StreamingQueryException, match="one descriptor per source: pay_0"):
@@ -103,20 +109,20 @@ def test_the_live_job_goes_on_polling_while_the_log_is_quiet(spark, data, output
     rows = [record("pay", 0, 1), record("pay", 1, 1.5), record("pay", 2, 60), record("mail", 0, 1)]
     archive = Archive(spark, deliver(data, records=rows, registry=[entry(1, "pay")]))
     fetched = archive.stream(RECORDS).withColumn("appended_at", F.current_timestamp())
-    job = live_counts(fetched, archive.location(REGISTRY), output.path)
+    job = live_job(fetched, archive.location(REGISTRY), output.path)
     queries = job.start(every=timedelta(seconds=1))
     try:
         wait_until(lambda: ("Entry with key pay_0 has 2 elements.",) in bag(job.log.lines()))
         deliver(data, registry=[entry(2, "mail")])
         wait_until(lambda: ("mail", 0, 1, None) in bag(job.ledger.bounds()))
-        wait_until(lambda: not job.admitted.has(0))
+        wait_until(lambda: not job.arrived.has(0))
         assert all(query.isActive for query in queries)
     finally:
         for query in queries:
             query.stop()
 
 
-def test_a_final_window_is_never_revised(spark, data, output, caplog):
+def test_a_final_window_is_never_revised(spark, data, output):
     def emitted_after(*rows: dict) -> Counter:
         folder = deliver(data, records=list(rows))
         return bag(final_windows(spark, folder, output.path, delay=timedelta(seconds=10)))
@@ -130,7 +136,117 @@ def test_a_final_window_is_never_revised(spark, data, output, caplog):
     too_late, in_time = record("pay", 4, 0.5, arrived=12), record("pay", 5, 1.5, arrived=12)
     second = emitted_after(too_late, in_time, record("pay", 6, 12))
     assert second == Counter([("pay_0", us(0), 1), ("pay_0", us(1), 2)])
-    assert "already closed" in caplog.text
+    assert verdicts(output, "late") == ["late"]
+
+
+def test_the_watermark_moves_between_spans_of_arrival_even_within_one_file(spark, data, output):
+    in_time, too_late = record("pay", 1, 1, arrived=599), record("mail", 0, 1, arrived=600)
+    folder = deliver(data, records=[too_late, record("pay", 0, 100), in_time])
+    assert bag(final_windows(spark, folder, output.path)) == Counter([("pay_0", us(1), 1)])
+    assert verdicts(output, "dropped") == ["late"]
+
+
+@pytest.mark.parametrize("name", ["stream_source_counts", "stream_group_records", "log_sink"])
+def test_a_later_run_logs_new_windows_once_and_quarantines_the_rest(spark, data, output, name):
+    first = record("pay", 0, 1)
+    listed = {"partitions": [partition("pay")], "registry": [entry(1, "pay")], "polls": polls_at(0)}
+    JOBS[name](spark, deliver(data, records=[first], **listed), output.path)
+
+    newer = [first, record("pay", 1, 5000), record("pay", 2, 5000), record("pay", 3, -9, arrived=9)]
+    second = JOBS[name](spark, deliver(data, records=newer), output.path)
+    assert_matches_sql(second, JOBS[name], data)
+    JOBS[name](spark, deliver(data, records=[record("pay", 4, 1.5, arrived=6000)] * 2), output.path)
+    assert bag(WindowLog(output).lines()) == {
+        ("Entry with key pay_0 has 1 elements.",): 2,
+        ("Entry with key pay_0 has 2 elements.",): 1,
+    }
+    assert verdicts(output, "late") == ["late"]
+
+
+def test_a_drain_that_failed_halfway_is_completed_before_newer_records(spark, data, output):
+    # A file in the place of the log's folder stops the drain after it has stored the counts.
+    obstacle = Path(output.path, "log")
+    obstacle.parent.mkdir()
+    obstacle.touch()
+    with pytest.raises(Py4JJavaError):
+        log_sink(spark, deliver(data, records=[record("pay", 0, 1)]), output.path)
+    obstacle.unlink()
+    lines = log_sink(spark, deliver(data, records=[record("mail", 0, 1)]), output.path)
+    assert_matches_sql(lines, log_sink, data)
+
+
+def test_no_create_time_is_too_far_off_to_be_logged(spark, data):
+    rows = frame(spark, [record("pay", offset, 0) for offset in (-1, 1)], RECORDS.ddl)
+    far_off = rows.withColumn("record_ts", F.timestamp_micros(F.col("record_offset") * 9 * 10**18))
+    far_off.write.parquet(str(data / "topic_records.parquet"))
+    assert log_sink(spark, str(data)).count() == 2
+
+
+def test_the_live_job_takes_any_provider_and_resolver_and_loses_no_record(spark, data, output):
+    wanted = ["busy", "quiet"]
+
+    def run(*rows: dict):
+        job = live_job(
+            Archive(spark, deliver(data, records=list(rows))).stream(RECORDS),
+            lambda: frame(spark, [(name,) for name in wanted], "topic_name string"),
+            output.path,
+            first_partition_resolver,
+            idle_after=timedelta(microseconds=1),
+            groups=True,
+        )
+        job.catch_up()
+        return job
+
+    run(record("busy", 0, 70), record("busy", 1, 100))
+    wanted.remove("busy")
+    job = run(record("quiet", 0, 80, record_value=b"old"), record("busy", 2, 70.5))
+    job.drain()
+    passed_on = job.groups.read().select("source_key", F.inline("records"))
+    assert bag(passed_on.select("source_key", "record_offset", "value_text")) == Counter(
+        [("busy_0", 0, None), ("busy_0", 1, None), ("quiet_0", 0, "old")]
+    )
+    assert verdicts(output, "late") == ["late"]
+    found = job.ledger.discoveries.table.read().drop("poll_id", "poll_ts", "partition_no")
+    assert bag(found) == Counter(
+        [("busy", "new", 2, 2), ("quiet", "new", 2, 2), ("busy", "gone", 1, 2)]
+    )
+
+
+def test_each_feed_can_be_read_on_its_own(spark, data, output):
+    rows = [record("pay", 0, 1, record_value=b"whole"), record("mail", 0, 1)]
+    rules = [(1, "../money é", "pay", "include"), (2, "", "p*", "include")]
+    archive = Archive(spark, deliver(data, records=rows * 2, rules=rules))
+    job = FeedRouter(archive.stream(RECORDS), lambda: archive.read(RULES), output)
+    job.catch_up()
+    for feed, row in (("../money é", rows[0]), ("", rows[0]), (None, rows[1])):
+        stored = spark.read.parquet(job.feed_path(feed)).select(*RECORDS.columns)
+        assert stored.collect() == frame(spark, [row], RECORDS.ddl).collect()
+
+
+def test_field_types_are_set_once_and_last_from_run_to_run(spark, data, output):
+    def load(*values: tuple[int, bytes | None]) -> PayloadLoader:
+        rows = [record("pay", offset, offset, record_value=value) for offset, value in values]
+        job = PayloadLoader(Archive(spark, deliver(data, records=rows)).stream(RECORDS), output)
+        job.catch_up()
+        return job
+
+    first = 0, b'{"n": 9007199254740993, "s": "\\u00e9", "later": null, "o": {"a": [1, ":"]}}'
+    load(first, (1, None))
+    lose_last_commits(Path(output.path))
+    job = load(first, (2, b'{"n": "2", "later": true}'), (3, b'{"later": false}'), (4, b"[]"))
+    assert bag(job.outcomes().drop("topic", "partition_no")) == Counter(
+        [
+            (0, 3, 0, "loaded"),
+            (1, 0, 0, "no_value"),
+            (2, 1, 1, "type_conflict"),
+            (3, 0, 0, "loaded"),
+            (4, 0, 0, "unparsed"),
+        ]
+    )
+    paths = "fields.n.integer", "fields.s.string", "fields.o.json", "fields.later.boolean"
+    assert bag(job.loaded.read().select(*paths)) == Counter(
+        [(2**53 + 1, "é", '{"a": [1, ":"]}', None), (None, None, None, False)]
+    )
 
 
 def test_log_lines_are_utf8_files_that_a_rerun_leaves_alone(spark, data, output):
@@ -160,7 +276,7 @@ def test_a_fired_window_counts_a_straggler_as_dropped_but_not_a_copy(spark, data
 def test_a_late_record_joins_two_stored_sessions(spark, data, output):
     def sessions_after(*rows: dict) -> Counter:
         records = Archive(spark, deliver(data, records=list(rows))).stream(RECORDS)
-        job = SourceSessions(records, output, delay=timedelta(minutes=1))
+        job = SourceSessions(records, output)
         job.catch_up()
         return bag(job.table.read().where("source_key = 'pay_0'").drop("source_key"))
 

@@ -14,7 +14,6 @@ from tests.compare import assert_matches_sql, bag, query
 from tests.streams import lose_last_commits
 from topicweir.jobs import JOBS
 from topicweir.plain_sql import plain_sql
-from topicweir.streaming.job import StreamJob
 
 
 def thirds(rows: list[dict]) -> list[list[dict]]:
@@ -24,20 +23,22 @@ def thirds(rows: list[dict]) -> list[list[dict]]:
 
 
 @pytest.fixture
-def replay(spark, data, output, monkeypatch):
-    """Runs a job on a first delivery, crashes it, and resumes it on two more, one per batch."""
+def replay(spark, data, output):
+    """Runs a job on a first delivery, crashes it, and runs it again on two more, one per batch."""
 
-    def run(name: str, streamed: str, order: str | None = None) -> DataFrame:
+    def run(name: str, streamed: str, order: str | None = None, stop: bool = True) -> DataFrame:
         tables = awkward_tables(seed=2)
-        rows = tables.pop(streamed)
-        first, *later = thirds(sorted(rows, key=itemgetter(order)) if order else rows)
-        folder = deliver(data, **tables, **{streamed: first})
-        with monkeypatch.context() as unfinished:
-            unfinished.setattr(StreamJob, "drain", StreamJob.catch_up)
+        parts = {}
+        for table in streamed.split():
+            rows = tables.pop(table)
+            parts[table] = thirds(sorted(rows, key=itemgetter(order)) if order else rows)
+        first, *later = (dict(zip(parts, delivery)) for delivery in zip(*parts.values()))
+        folder = deliver(data, **tables, **first)
+        if stop:
             JOBS[name](spark, folder, output.path)
-        lose_last_commits(Path(output.path))
+            lose_last_commits(Path(output.path))
         for delivery in later:
-            deliver(data, **{streamed: delivery})
+            deliver(data, **delivery)
         return JOBS[name](spark, folder, output.path, files_per_batch=1)
 
     return run
@@ -47,13 +48,13 @@ def replay(spark, data, output, monkeypatch):
     "name, streamed, order",
     [
         ("stream_source_counts", "records", None),
-        ("stream_group_records", "records", None),
-        ("dynamic_read", "records", None),
-        ("log_sink", "records", None),
+        ("stream_descriptor_counts", "records feed", None),
+        ("stream_feed_routing", "records", None),
         ("stream_sliding_rates", "records", None),
         ("stream_source_sessions", "records", None),
         ("stream_latest_value", "records", None),
         ("source_table_upsert", "polls", None),
+        ("stream_discovery_log", "polls", "poll_ts"),
         ("stream_message_dedup", "records", "record_offset"),
         ("slowest_source_windows", "records", "appended_at"),
     ],
@@ -62,6 +63,17 @@ def test_cuts_stops_and_retries_change_nothing(replay, data, name, streamed, ord
     assert_matches_sql(replay(name, streamed, order), JOBS[name], data)
 
 
+@pytest.mark.parametrize("name", ["stream_group_records", "log_sink", "final_windows"])
+def test_cuts_within_a_run_change_no_window_that_is_passed_on(replay, data, name):
+    assert_matches_sql(replay(name, "records", stop=False), JOBS[name], data)
+
+
+def test_the_folder_of_read_records_holds_just_the_result(spark, replay, data, output):
+    assert_matches_sql(replay("dynamic_read", "records"), JOBS["dynamic_read"], data)
+    stored = spark.read.parquet((output / "records").path).drop("batch")
+    assert_matches_sql(stored, JOBS["dynamic_read"], data)
+
+
 def test_each_descriptor_is_emitted_once(replay, data):
     emitted = bag(replay("stream_discovery", "feed"))
     sightings = bag(query(data, plain_sql(JOBS["descriptor_extract"])))

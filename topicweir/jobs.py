@@ -57,6 +57,7 @@ from topicweir.plans.replay.requests import (
     custom_partition_resolver,
     replay_range_merge,
 )
+from topicweir.plans.replay.retention import archive_retention
 from topicweir.plans.traffic.balance import partition_skew, top_sources_per_minute
 from topicweir.plans.traffic.clusters import source_traffic_clusters
 from topicweir.plans.traffic.keys import approx_distinct_keys, approx_hot_keys, partition_key_moves
@@ -66,11 +67,15 @@ from topicweir.plans.traffic.rates import (
     topic_rate_forecast,
 )
 from topicweir.streaming.activity import stream_sliding_rates, stream_source_sessions
+from topicweir.streaming.discovery_log import stream_discovery_log
 from topicweir.streaming.first_seen import stream_discovery, stream_message_dedup
 from topicweir.streaming.intake import dynamic_read
+from topicweir.streaming.payload_load import stream_payload_load
+from topicweir.streaming.readers import stream_descriptor_counts
+from topicweir.streaming.routing import stream_feed_routing
 from topicweir.streaming.slowest_source import slowest_source_windows
 from topicweir.streaming.source_counts import restart_source_counts, stream_source_counts
-from topicweir.streaming.source_groups import stream_group_records
+from topicweir.streaming.source_groups import stream_group_records, stream_provider_groups
 from topicweir.streaming.upserts import source_table_upsert, stream_latest_value
 from topicweir.streaming.window_counts import final_windows, log_sink
 
@@ -87,6 +92,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stream_source_counts,
         restart_source_counts,
         stream_group_records,
+        stream_provider_groups,
+        stream_descriptor_counts,
+        stream_discovery_log,
+        stream_feed_routing,
+        stream_payload_load,
         stream_sliding_rates,
         stream_source_sessions,
         stream_discovery,
@@ -124,6 +134,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         custom_partition_resolver,
         bounded_replay,
         replay_range_merge,
+        archive_retention,
         source_disorder,
         producer_clock_skew,
         approx_delay_quantiles,
