@@ -66,8 +66,9 @@ class DiscoveryLog:
         logged = lookup_join(changes, totals.drop("found"), ["poll_ts"]).select(
             "poll_id", "poll_ts", *SOURCE, kind.alias("change_kind"), "n_found", "n_reading"
         )
-        self.table.append(batch_id, logged)
-        sources = known.union(changes.select(*known.columns)).groupBy(*SOURCE)
+        stored = self.table.append(batch_id, logged)
+        step = F.when(F.col("change_kind") == "gone", -1).otherwise(1)
+        sources = known.union(stored.select(*SOURCE, step)).groupBy(*SOURCE)
         self._sources.replace(sources.agg(F.sum("found").alias("found")), batch_id)
 
     @staticmethod
