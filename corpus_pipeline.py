@@ -7,6 +7,8 @@ and an empty table stays empty; the operators say what becomes of other odd rows
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from topicweir.llm.jobs import standard_mix, tokens_with_digests, train_quality_
 from topicweir.llm.privacy.extraction import redact_personal_data
 from topicweir.llm.quality.classifier import keep_good
 from topicweir.llm.simhash import drop_near_duplicates
+from topicweir.session import build_session
 from topicweir.sinks.tables import SnapshotTable
 from topicweir.storage import Scratch, output_folder
 
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         for stage in earlier:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return SnapshotTable(output_folder(spark, output_dir)).replace(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds the documents and their labels")
+    parser.add_argument("output_dir", help="where to store the token table")
+    given = parser.parse_args()
+    run(build_session("corpus pipeline"), given.data_dir, given.output_dir)
