@@ -18,6 +18,9 @@ from topicweir.storage import Scratch
 # Every pattern counts as having this many more instances, of no kind, so few hits prove little.
 _DOUBT = 2
 
+# Learning stops early when no pattern gains more confidence than this in a step.
+_SETTLED = 0.05
+
 
 @dataclass(frozen=True)
 class Bootstrapping:
@@ -41,14 +44,14 @@ class Bootstrapping:
         seeds = mentions.where(F.isnotnull("seed_kind")).select(
             "instance", F.lit(1.0).alias("confidence"), F.col("seed_kind").alias("kind")
         )
-        known = _most_confident(seeds)
-        patterns = self._confident_patterns(edges, known)
-        for _ in range(self.max_steps - 1):
-            n_before = known.n_rows
+        patterns = self._confident_patterns(edges, _most_confident(seeds))
+        for _ in range(self.max_steps - 1 if patterns.n_rows else 0):
             known = _most_confident(seeds.union(patterns.join(edges).select(*seeds.columns)))
-            if known.n_rows == n_before:
-                break
+            before = patterns.table.select("pattern", F.col("confidence").alias("before"))
             patterns = self._confident_patterns(edges, known)
+            gain = F.col("confidence") - F.zeroifnull("before")
+            if patterns.table.join(before, "pattern", "left").where(gain > _SETTLED).isEmpty():
+                break
         return patterns
 
     def _confident_patterns(self, edges: DataFrame, known: Lookup) -> Lookup:
