@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweir.llm.corpus import on_all_cores, read_table
+from topicweir.llm.corpus import read_table, ready_for_tasks
 from topicweir.llm.jobs import standard_mix, tokens_with_digests, train_quality_model
 from topicweir.llm.privacy.extraction import redact_personal_data
 from topicweir.llm.quality.classifier import keep_good
@@ -24,17 +24,17 @@ from topicweir.storage import Scratch, output_folder
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the folder's labels, rejects. Without labels, nothing."""
-    return keep_good(on_all_cores(docs), train_quality_model(spark, sf_dir))
+    return keep_good(ready_for_tasks(docs), train_quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once."""
-    return drop_near_duplicates(on_all_cores(docs), shingle_words=4, max_distance=4)
+    return drop_near_duplicates(ready_for_tasks(docs), shingle_words=4, max_distance=4)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and measure ``n_chars`` anew. Every row stays."""
-    return redact_personal_data(on_all_cores(docs)).withColumn(
+    return redact_personal_data(ready_for_tasks(docs)).withColumn(
         "n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars")
     )
 
@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``token_ids``, their number, and digests of them and of their decoding."""
-    return tokens_with_digests(on_all_cores(docs))
+    return tokens_with_digests(ready_for_tasks(docs))
 
 
 STAGES = [

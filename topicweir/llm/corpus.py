@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_BYTES = 6 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet``, a file or a folder, on any file system that Spark reads."""
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is stored in fewer parts than there are cores to work on it."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def ready_for_tasks(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is stored in fewer parts than there are cores to work on it.
+
+    This also limits the session's Arrow batches in bytes, unless it does so itself. Spark's limit
+    suits short rows, and an executor and its Python workers hold several copies of every batch.
+    """
+    session = rows.sparkSession
+    if session.conf.get(_BATCH_LIMIT, None) is None:
+        session.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
+    cores = session.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicweir.llm.bpe.codec import round_trip
 from topicweir.llm.bpe.vocabulary import Vocabulary
-from topicweir.llm.corpus import is_held_out, on_all_cores, read_table
+from topicweir.llm.corpus import is_held_out, read_table, ready_for_tasks
 from topicweir.llm.licenses.scan import scan_licenses
 from topicweir.llm.mixing import SourceMix
 from topicweir.llm.privacy.extraction import find_personal_data
@@ -76,7 +76,7 @@ def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words the standard mix takes of every document."""
-    return standard_mix(on_all_cores(read_table(spark, data_dir, "documents"))).allocation()
+    return standard_mix(ready_for_tasks(read_table(spark, data_dir, "documents"))).allocation()
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,12 +139,12 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages to web archives, and list each one's record as it is read back."""
     folder = output_folder(spark, output_dir).uri()
-    archive_pages(on_all_cores(read_table(spark, data_dir, "pages")), folder)
+    archive_pages(ready_for_tasks(read_table(spark, data_dir, "pages")), folder)
     return list_pages(spark, folder)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return ready_for_tasks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def _size(items: Column | str) -> Column:
