@@ -16,11 +16,20 @@ from topicweir.storage import checkpoint
 _PAGE_ID = "WARC-Page-ID"
 
 
-def read_archives(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The records under ``path``, with the columns of ``schema`` or all, spread over the cores."""
+def read_archives(
+    spark: SparkSession, path: str, where: Column | str = "true", schema: str | None = None
+) -> DataFrame:
+    """The records under ``path`` that meet ``where``, with the columns of ``schema`` or all.
+
+    ``where`` is pushed into the scan, and later filters are not. Spark 4.1 keeps the filters that
+    it has pushed into a Python source for every further use of the same load, which would then
+    lack rows. The result of this function can be used any number of times.
+    """
     register_warc(spark)
     cores = spark.sparkContext.defaultParallelism
-    return spark.read.load(path, "warc", schema, minPartitions=cores)
+    records = spark.read.load(path, "warc", schema, minPartitions=cores).where(where)
+    # This always holds, but Spark moves no filter past a condition that is not deterministic.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
@@ -97,7 +106,7 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
 
 def _records_of_type(spark: SparkSession, path: str, kind: str, columns: str) -> DataFrame:
     schema = f"record_type string, headers map<string, string>, {columns}"
-    return read_archives(spark, path, schema).where(F.col("record_type") == kind)
+    return read_archives(spark, path, F.col("record_type") == kind, schema)
 
 
 def _record_id(page_id: str) -> Column:

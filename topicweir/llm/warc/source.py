@@ -81,6 +81,7 @@ class WarcDataSource(DataSource):
     Reading takes every ``.warc`` and ``.warc.gz`` file under the path, and fails on a broken one.
     A schema with only some of the columns may be given. Files are packed into partitions of up to
     ``partitionBytes``, and into at least ``minPartitions`` where there are that many files.
+    Load anew for each set of filters, or use :func:`~topicweir.llm.warc.pages.read_archives`.
 
     Writing takes the columns that name headers, ``headers`` for further ones, and ``payload``;
     only ``record_type`` is needed. It adds files of about ``fileBytes``, gzipped by record unless
