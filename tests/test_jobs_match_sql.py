@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.builders import TABLES, deliver
 from tests.compare import assert_matches_sql
+from tests.parallel import side_by_side
 from topicweir.jobs import JOBS
 from topicweir.plain_sql import plain_sql
 
@@ -22,16 +21,12 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
-    """The selected comparisons, run side by side since each leaves most cores idle."""
     folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
     def compare(name: str, tables: str) -> None:
         assert_matches_sql(JOBS[name](spark, folders[tables]), JOBS[name], folders[tables])
 
-    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, compare)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)

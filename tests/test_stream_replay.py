@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame
 
 from tests.builders import awkward_tables, deliver
 from tests.compare import assert_matches_sql, bag, query
+from tests.parallel import side_by_side
 from tests.streams import lose_last_commits
 from topicweir.jobs import JOBS
 from topicweir.plain_sql import plain_sql
 
+# What these jobs pass on at the end of a run is never revised, so a later run cannot add shuffled
+# rows to it. They get all three deliveries in one run.
+FINAL_AFTER_EACH_RUN = ("stream_group_records", "log_sink", "final_windows")
+
 
 def thirds(rows: list[dict]) -> list[list[dict]]:
     """Three deliveries, of which the later ones repeat some rows of the first."""
@@ -22,33 +27,42 @@ def thirds(rows: list[dict]) -> list[list[dict]]:
     return [rows[:size], rows[size : 2 * size] + rows[:5], rows[2 * size :] + rows[:size:4]]
 
 
-@pytest.fixture
-def replay(spark, data, output):
-    """Runs a job on a first delivery, crashes it, and runs it again on two more, one per batch."""
+def replay(spark, folder: Path, name: str, streamed: str, order: str | None) -> DataFrame:
+    """Run a job on a first delivery, crash it, and run it again on two more, one per batch."""
+    data, output, tables, parts = folder / "data", folder / "output", awkward_tables(seed=2), {}
+    for table in streamed.split():
+        rows = tables.pop(table)
+        parts[table] = thirds(sorted(rows, key=itemgetter(order)) if order else rows)
+    first, *later = (dict(zip(parts, delivery)) for delivery in zip(*parts.values()))
+    deliver(data, **tables, **first)
+    if name not in FINAL_AFTER_EACH_RUN:
+        JOBS[name](spark, str(data), str(output))
+        lose_last_commits(output)
+    for delivery in later:
+        deliver(data, **delivery)
+    return JOBS[name](spark, str(data), str(output), files_per_batch=1)
+
 
-    def run(name: str, streamed: str, order: str | None = None, stop: bool = True) -> DataFrame:
-        tables = awkward_tables(seed=2)
-        parts = {}
-        for table in streamed.split():
-            rows = tables.pop(table)
-            parts[table] = thirds(sorted(rows, key=itemgetter(order)) if order else rows)
-        first, *later = (dict(zip(parts, delivery)) for delivery in zip(*parts.values()))
-        folder = deliver(data, **tables, **first)
-        if stop:
-            JOBS[name](spark, folder, output.path)
-            lose_last_commits(Path(output.path))
-        for delivery in later:
-            deliver(data, **delivery)
-        return JOBS[name](spark, folder, output.path, files_per_batch=1)
+@pytest.fixture(scope="module")
+def replays(request, spark, tmp_path_factory):
+    base = tmp_path_factory.mktemp("replays")
 
-    return run
+    def check(name: str, streamed: str, order: str | None) -> Path:
+        result = replay(spark, base / name, name, streamed, order)
+        assert_matches_sql(result, JOBS[name], base / name / "data")
+        return base / name
+
+    yield from side_by_side(request, check)
 
 
 @pytest.mark.parametrize(
     "name, streamed, order",
     [
-        ("stream_source_counts", "records", None),
         ("stream_descriptor_counts", "records feed", None),
+        ("stream_source_counts", "records", None),
+        ("stream_group_records", "records", None),
+        ("log_sink", "records", None),
+        ("final_windows", "records", None),
         ("stream_feed_routing", "records", None),
         ("stream_sliding_rates", "records", None),
         ("stream_source_sessions", "records", None),
@@ -59,23 +73,19 @@ def replay(spark, data, output):
         ("slowest_source_windows", "records", "appended_at"),
     ],
 )
-def test_cuts_stops_and_retries_change_nothing(replay, data, name, streamed, order):
-    assert_matches_sql(replay(name, streamed, order), JOBS[name], data)
-
-
-@pytest.mark.parametrize("name", ["stream_group_records", "log_sink", "final_windows"])
-def test_cuts_within_a_run_change_no_window_that_is_passed_on(replay, data, name):
-    assert_matches_sql(replay(name, "records", stop=False), JOBS[name], data)
+def test_cuts_stops_and_retries_change_nothing(request, replays, name, streamed, order):
+    replays[request.node.name].result()
 
 
-def test_the_folder_of_read_records_holds_just_the_result(spark, replay, data, output):
-    assert_matches_sql(replay("dynamic_read", "records"), JOBS["dynamic_read"], data)
-    stored = spark.read.parquet((output / "records").path).drop("batch")
-    assert_matches_sql(stored, JOBS["dynamic_read"], data)
+@pytest.mark.parametrize("name, streamed, order", [("dynamic_read", "records", None)])
+def test_the_stored_records_are_just_the_result(request, spark, replays, name, streamed, order):
+    folder = replays[request.node.name].result()
+    stored = spark.read.parquet(str(folder / "output" / "records")).drop("batch")
+    assert_matches_sql(stored, JOBS[name], folder / "data")
 
 
-def test_each_descriptor_is_emitted_once(replay, data):
-    emitted = bag(replay("stream_discovery", "feed"))
+def test_each_descriptor_is_emitted_once(spark, data):
+    emitted = bag(replay(spark, data.parent, "stream_discovery", "feed", None))
     sightings = bag(query(data, plain_sql(JOBS["descriptor_extract"])))
     n_distinct = query(data, "SELECT count(DISTINCT source_descriptor) FROM descriptor_feed")
     assert set(emitted) <= {(*fields, poll_ts) for poll_ts, *fields in sightings}

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.builders import at, deliver, entry, partition, polls_at, record, us
 from tests.compare import bag
+from tests.parallel import side_by_side
 from topicweir.jobs import JOBS
 
 # ``pay`` is listed from second -15 to 5, so the poll at -10 finds its partition 0, and that at 0
@@ -206,26 +206,20 @@ EXAMPLES = {name: (STORY, rows) for name, rows in STORY_RESULTS.items()} | OTHER
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, tmp_path_factory):
-    """The selected examples' results, computed side by side since each leaves most cores idle."""
+def worked_examples(request, spark, tmp_path_factory):
+    base = tmp_path_factory.mktemp("examples")
 
-    def run(name: str, folder: str) -> Counter:
-        return bag(JOBS[name](spark, folder))
+    def check(name: str) -> None:
+        tables, expected = EXAMPLES[name]
+        rows = (tuple(f"{x:.9f}" if isinstance(x, float) else x for x in row) for row in expected)
+        assert bag(JOBS[name](spark, deliver(base / name, **tables))) == Counter(rows)
 
-    selected = (item for item in request.session.items if "results" in item.fixturenames)
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        name: pool.submit(run, name, deliver(tmp_path_factory.mktemp(name), **EXAMPLES[name][0]))
-        for name in (item.callspec.params["name"] for item in selected)
-    }
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, check)
 
 
 @pytest.mark.parametrize("name", EXAMPLES)
-def test_job_gives_the_worked_result(results, name):
-    _, expected = EXAMPLES[name]
-    rows = (tuple(f"{x:.9f}" if isinstance(x, float) else x for x in row) for row in expected)
-    assert results[name].result() == Counter(rows)
+def test_job_gives_the_worked_result(request, worked_examples, name):
+    worked_examples[request.node.name].result()
 
 
 def test_the_reconciled_records_are_the_counted_ones(spark, awkward_dir):
