@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from topicweir.functions.names import glob_to_regex
 from topicweir.storage import checkpoint
 
+# Many names share a short beginning, and all share the empty one, so each is spread so many ways.
+_SALTS = 32
+
 
 def match_globs(names: DataFrame, name: str, patterns: DataFrame, pattern: str) -> DataFrame:
     """Join each name to the patterns, with wildcards ``*`` and ``?``, that match all of it.
@@ -19,12 +22,14 @@ def match_globs(names: DataFrame, name: str, patterns: DataFrame, pattern: str)
     tail = F.reverse(F.regexp_extract(F.reverse(pattern), r"\A[^*?]*", 0))
     anchor = F.when(F.length(head) >= F.length(tail), _beginning(head)).otherwise(_ending(tail))
     anchored = patterns.withColumns({"_anchor": anchor, "_regex": glob_to_regex(pattern)})
+    salted = anchored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
 
     ends = F.array(_beginning(F.left(name, "_length")), _ending(F.right(name, "_length")))
     return (
         names.withColumn("_length", F.explode(F.sequence(F.lit(0), F.length(name))))
         .withColumn("_anchor", F.explode(ends))
-        .join(anchored, "_anchor")
+        .withColumn("_salt", F.pmod(F.hash(name), F.lit(_SALTS)))
+        .join(salted, ["_anchor", "_salt"])
         .where(F.rlike(name, "_regex"))
         .select(*names.columns, *patterns.columns)
     )
