@@ -40,7 +40,10 @@ class Lookup:
         """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.n_bytes <= self._limit:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        busiest = Lookup(self._busiest_keys(rows), self.keys)._hinted()
+        hot_keys = Lookup(self._busiest_keys(rows), self.keys)
+        if not hot_keys.n_rows:
+            return rows.join(self._hinted(), self.keys, how)
+        busiest = hot_keys._hinted()
         hot_table = Lookup(self.table.join(busiest, self.keys, "left_semi"), self.keys)._hinted()
         # Null keys match nothing, but would all be shuffled to one task.
         stays = F.greatest(F.isnotnull("_is_hot"), *(F.isnull(key) for key in self.keys))
