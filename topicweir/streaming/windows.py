@@ -124,8 +124,12 @@ class WindowJob(StreamJob):
             return
         waiting = self.arrived.read(number for number in self.arrived.numbers() if number > last)
         held = self._open.read().unionByName(waiting)
-        due = self._settle(held.where(is_due), step)
+        if not (due := held.where(is_due)).isEmpty():
+            self._emit(self._settle(due, step), step)
+        self._open.replace(held.where(~is_due), step)
+        self.arrived.release()
 
+    def _emit(self, due: DataFrame, step: int) -> None:
         earlier = self._closed.around(due, before=step)
         closing = new_bits(due, earlier, SOURCE_WINDOW)
         if earlier is None:
@@ -141,5 +145,3 @@ class WindowJob(StreamJob):
             self._quarantine.late_records(closed.where("is_late"), step)
         self._pass_on(due, step)
         self.log.write(count_bitmaps(closed.where("NOT is_late")), step)
-        self._open.replace(held.where(~is_due), step)
-        self.arrived.release()
