@@ -225,6 +225,18 @@ def words(alphabet: str, longest: int) -> list[str]:
     return ["".join(word) for size in sizes for word in itertools.product(alphabet, repeat=size)]
 
 
+def test_spans_spread_along_a_long_chain_and_around_a_cycle(spark, passes):
+    links = [(f"n{n}", f"n{n + 1}") for n in range(200)] + [("n200", "n150"), ("n7", None)]
+    spans = [("n0", at(0), at(10)), ("n100", at(2), at(5)), ("n180", at(8), at(20))]
+    spread = graphs.spread_spans(
+        frame(spark, spans, "node string, start timestamp, stop timestamp"),
+        frame(spark, links, "origin string, target string"),
+    )
+    expected = [(f"n{n}", us(0), us(10)) for n in range(201)]
+    assert bag(spread) == Counter(expected + [(f"n{n}", us(8), us(20)) for n in range(150, 201)])
+    assert len(passes) < 30
+
+
 def test_globs_match_whole_names(spark):
     odd = ["%", "_", "[a]", "(a", "a.b", "\\", "$1", "a\n", "😀"]
     names, patterns = words("ab", 4) + odd, words("ab*?", 4) + odd + [f"*{name}*" for name in odd]
