@@ -163,6 +163,14 @@ def test_a_later_run_logs_new_windows_once_and_quarantines_the_rest(spark, data,
     assert verdicts(output, "late") == ["late"]
 
 
+def test_an_open_transaction_that_turns_up_later_withdraws_counted_records(spark, data, output):
+    listed = {"partitions": [partition("pay")], "registry": [entry(1, "pay")], "polls": polls_at(0)}
+    folder = deliver(data, records=[record("pay", 0, 1), record("pay", 2, 1)], **listed)
+    assert JOBS["stream_source_counts"](spark, folder, output.path).first().n_elements == 2
+    deliver(data, records=[record("pay", 1, 1, txn_state="open")])
+    assert JOBS["stream_source_counts"](spark, folder, output.path).first().n_elements == 1
+
+
 def test_a_drain_that_failed_halfway_is_completed_before_newer_records(spark, data, output):
     # A file in the place of the log's folder stops the drain after it has stored the counts.
     obstacle = Path(output.path, "log")

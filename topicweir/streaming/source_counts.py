@@ -30,7 +30,7 @@ class SourceCounts(SourceWindows):
 
         That is what was logged, unless records or narrower bounds came after a window's line.
         """
-        if len(self._closed.numbers()) <= 1:
+        if self._closed.numbers() == [self._last_closing()]:
             return self.log.counts.read()
         return count_bitmaps(admit_bitmaps(self._closed.read(), self.ledger.bounds()))
 
