@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicweir.functions.measures import total
@@ -19,9 +19,9 @@ from topicweir.operators.joins import lookup_join
 from topicweir.operators.ordered import running
 from topicweir.storage import checkpoint
 
-# Ranks are logarithms. At this many steps to a unit, a block of an ordered scan holds at most
-# about a four-thousandth of its source.
-_RANK_STEPS = 1 << 24
+# Ranks are logarithms. With so many bands to a unit, a band holds at most about a 64th of its
+# source, and with so many steps an ordered scan cuts a band into 256 blocks.
+_RANK_BANDS, _RANK_STEPS = 16, 1 << 26
 
 
 def favour_substance(size: Column) -> Column:
@@ -104,25 +104,42 @@ class SourceMix:
 
     def _with_cuts(self, targets: DataFrame) -> DataFrame:
         """Each stratum's ``plan``, with its certain copies and the last rank that is sampled."""
-        ranked = (
-            self._sizes.where("size > 0")
-            .groupBy("stratum", self._rank(F.col("size")).alias("rank"))
-            .agg(F.sum("size").alias("size"))
-            .withColumn("step", F.floor(F.col("rank") * _RANK_STEPS))
-        )
-        in_order = running(ranked, ["stratum"], ["step", "rank"], reached=total("size"))
+        rank = self._rank(F.col("size")).alias("rank")
+        ranked = self._sizes.where("size > 0").select("stratum", "size", rank)
         certain = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-        rest = (F.col("target") - certain * F.col("source_size")).alias("rest")
-        cuts = (
-            lookup_join(in_order, targets.select("stratum", rest), ["stratum"])
-            .where("reached - size / 2 < rest")
-            .groupBy("stratum")
-            .agg(F.max("rank").alias("cut"))
-        )
+        rest = (F.col("target") - certain * F.col("source_size")).alias("wanted")
+        cuts = _last_ranks(ranked, targets.select("stratum", rest))
         plan = F.struct("source_size", "target", certain.alias("certain"), "cut")
         return targets.join(cuts, "stratum", "left").select("stratum", plan.alias("plan"))
 
 
+def _last_ranks(ranked: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each stratum the ``cut``: the rank up to which sizes come closest to what is ``wanted``.
+
+    The totals of a few bands of ranks show in which one it lies, so only that band is sorted.
+    """
+    banded = ranked.withColumn("band", F.floor(F.col("rank") * _RANK_BANDS))
+    so_far = Window.partitionBy("stratum").orderBy("band")
+    last_bands = (
+        banded.groupBy("stratum", "band")
+        .agg(F.sum("size").alias("size"), F.max("rank").alias("rank"))
+        .withColumn("before", F.sum("size").over(so_far) - F.col("size"))
+        .withColumn("rank_before", F.lag("rank").over(so_far))
+        .join(wanted, "stratum")
+        .where("before < wanted AND wanted <= before + size")
+        .selectExpr("stratum", "band", "rank_before", "wanted - before AS missing")
+    )
+    contested = (
+        lookup_join(banded, last_bands, ["stratum", "band"])
+        .groupBy("stratum", "rank", "rank_before", "missing")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("step", F.floor(F.col("rank") * _RANK_STEPS))
+    )
+    in_order = running(contested, ["stratum"], ["step", "rank"], reached=total("size"))
+    last_taken = F.expr("if(reached - size / 2 < missing, rank, rank_before)")
+    return in_order.groupBy("stratum").agg(F.max(last_taken).alias("cut"))
+
+
 def _stratum() -> Column:
     """The source as a key that is never null, and that sorts a null source last."""
     source = F.col("source").cast("string")
