@@ -34,6 +34,11 @@ def replay(spark, folder: Path, name: str, streamed: str, order: str | None) ->
         rows = tables.pop(table)
         parts[table] = thirds(sorted(rows, key=itemgetter(order)) if order else rows)
     first, *later = (dict(zip(parts, delivery)) for delivery in zip(*parts.values()))
+    if order == "appended_at":
+        # An archive that grows in time has no polls yet from after its newest record.
+        polls, now = tables.pop("polls"), first["records"][-1]["appended_at"]
+        first["polls"] = [poll for poll in polls if poll["poll_ts"] < now]
+        later[0]["polls"] = [poll for poll in polls if poll["poll_ts"] >= now]
     deliver(data, **tables, **first)
     if name not in FINAL_AFTER_EACH_RUN:
         JOBS[name](spark, str(data), str(output))
