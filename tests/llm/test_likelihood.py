@@ -4,7 +4,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
-from functools import cache
+from functools import cache, partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tests.llm.samples import ODD_TEXTS, documents, lower_words, prose, with_clashing_columns
 from topicweir.llm.corpus import read_table
 from topicweir.llm.jobs import likelihood_scores
+from topicweir.llm.scoring.context_tree import byte_events
 from topicweir.llm.scoring.likelihood import score_likelihood
+from topicweir.llm.scoring.tallies import count_keys
 
 
 def decisions(text: str | None, depth: int):
@@ -77,6 +79,21 @@ def test_scores_equal_the_definition_whatever_is_broadcast(spark, depth, broadca
         assert row.score == pytest.approx(exact(texts[row.doc_id]), rel=1e-9)
 
 
+@pytest.mark.parametrize("held_counts", [1, 70, 10_000])
+def test_counts_are_whole_however_few_a_task_holds(spark, held_counts):
+    texts = [("abc " * 150_000, True)] * 20 + [(prose(40, seed), seed < 2) for seed in range(4)]
+    table = spark.createDataFrame(texts, "text string, is_training boolean").coalesce(1)
+    found = count_keys(table, partial(byte_events, depth=0), "bigint", held_counts).collect()
+
+    n_all, n_training = Counter(), Counter()
+    for text, is_training in texts:
+        counts = Counter(" ".join(lower_words(text)).encode() + b"\n")
+        n_all += counts
+        if is_training:
+            n_training += counts
+    assert sorted(map(tuple, found)) == [(x, n_all[x], n_training[x]) for x in sorted(n_all)]
+
+
 def test_held_out_texts_are_coded_in_few_bits(spark, sample_dir):
     texts = dict(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     held_out = {doc_id for doc_id in texts if zlib.crc32(b"%d" % doc_id) % 5 == 1}

@@ -123,8 +123,12 @@ class _Climb:
         return cls(events, counts.astype(float), evidence, origins, np.zeros(shape), np.ones(shape))
 
     def up(self, n_levels: int) -> _Climb:
-        if n_levels == 0:
-            return self
+        climb = self
+        for _ in range(n_levels):
+            climb = climb._step()
+        return climb
+
+    def _step(self) -> _Climb:
         shortened = (self.events >> 16 << 8) | (self.events & 255)
         parents, parent_of = np.unique(shortened, return_inverse=True)
         evidence = np.zeros((8, len(parents)))
@@ -136,8 +140,7 @@ class _Climb:
             settled[bit] = trust * estimate + (1 - trust) * self.settled[bit]
             still_open[bit] = (1 - trust) * self.open[bit]
         counts = np.bincount(parent_of, self.counts, len(parents))
-        above = _Climb(parents, counts, evidence, parent_of[self.origins], settled, still_open)
-        return above.up(n_levels - 1)
+        return _Climb(parents, counts, evidence, parent_of[self.origins], settled, still_open)
 
     def _weigh(self, bit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Weigh this level's nodes for one bit of the byte.

@@ -25,10 +25,11 @@ from topicweir.storage import Scratch
 # The most that is broadcast of one table.
 BROADCAST_BYTES = 20 << 20
 
-_SLICE_BYTES = 2 << 20
+# Splitting takes some fifty bytes of working arrays per byte of text.
+_SLICE_BYTES = 512 << 10
 
-# A task passes its counts on when it holds so many.
-_HELD_COUNTS = 1_000_000
+# A task adds up its counts when it holds so many, and passes them on if half of them remain.
+HELD_COUNTS = 400_000
 
 
 class Keys(NamedTuple):
@@ -51,34 +52,27 @@ class KeyValues:
     names: Sequence[str]
 
 
-def count_keys(texts: DataFrame, split: Splitter, key_type: str) -> DataFrame:
+def count_keys(
+    texts: DataFrame, split: Splitter, key_type: str, held_counts: int = HELD_COUNTS
+) -> DataFrame:
     """``n_all`` and ``n_training`` of each ``key``, from rows of ``text`` and ``is_training``."""
 
-    def merged(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-        by_key = pa.concat_tables(parts).group_by("key", use_threads=False)
-        sums = by_key.aggregate([("n_all", "sum"), ("n_training", "sum")])
-        return sums.select(["key", "n_all_sum", "n_training_sum"]).to_batches(1 << 16)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
-        for batch in batches:
-            for is_training in (False, True):
-                alike = batch["text"].filter(pc.equal(batch["is_training"], is_training))
-                for cut in text_cuts(alike, _SLICE_BYTES):
-                    keys, picks, _ = split(alike[cut])
-                    training = (counts := np.bincount(picks)) * is_training
-                    parts.append(pa.table({"key": keys, "n_all": counts, "n_training": training}))
-                    if sum(map(len, parts)) >= _HELD_COUNTS:
-                        yield from merged(parts)
-                        parts = []
-        if parts:
-            yield from merged(parts)
+        held = []
+        for counts in _counts_by_slice(batches, split):
+            held.append(counts)
+            if sum(map(len, held)) >= held_counts:
+                held = [_added_up(held)]
+                if 2 * len(held[0]) >= held_counts:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from _added_up(held).to_batches()
 
     return (
         texts.select("text", "is_training")
-        .mapInArrow(count, f"key {key_type}, n_all_sum bigint, n_training_sum bigint")
+        .mapInArrow(count, f"key {key_type}, n_all bigint, n_training bigint")
         .groupBy("key")
-        .agg(F.sum("n_all_sum").alias("n_all"), F.sum("n_training_sum").alias("n_training"))
+        .agg(F.sum("n_all").alias("n_all"), F.sum("n_training").alias("n_training"))
     )
 
 
@@ -120,6 +114,23 @@ def sum_values(
     return begun.select("row_no", *kept.names).join(sums, "row_no").drop("row_no")
 
 
+def _counts_by_slice(batches: Iterator[pa.RecordBatch], split: Splitter) -> Iterator[pa.Table]:
+    for batch in batches:
+        for is_training in (False, True):
+            alike = batch["text"].filter(pc.equal(batch["is_training"], is_training))
+            for cut in text_cuts(alike, _SLICE_BYTES):
+                keys, picks, _ = split(alike[cut])
+                counts = np.bincount(picks)
+                yield pa.table({"key": keys, "n_all": counts, "n_training": counts * is_training})
+
+
+def _added_up(counts: list[pa.Table]) -> pa.Table:
+    by_key = pa.concat_tables(counts).group_by("key", use_threads=False)
+    sums = by_key.aggregate([("n_all", "sum"), ("n_training", "sum")])
+    in_order = sums.select(["key", "n_all_sum", "n_training_sum"])
+    return in_order.rename_columns(counts[0].column_names)
+
+
 def _most_frequent(lookup: KeyValues, max_bytes: int) -> pa.Table:
     """The keys and values of the highest bands of frequency that together fit in ``max_bytes``."""
     band = F.floor(4 * F.log2("n_all")).alias("band")
