@@ -70,7 +70,13 @@ _OPEN_BYTES = 4 << 20
 
 
 def register_warc(spark: SparkSession) -> None:
-    """Make the format known to a session, and let Spark push filters into it."""
+    """Make the format known to a session, and let Spark push filters into it.
+
+    Call this in each thread that uses the format. Spark looks for Python sources in the thread's
+    active session, and a new thread has none.
+    """
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession")
+    sessions.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
