@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import io
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql.datasource import EqualTo, In, IsNull, Not, StringEndsWith
@@ -138,3 +139,15 @@ def test_folded_and_repeated_headers_and_coded_bodies_are_read():
     body = gzip.compress(b"page")
     head = b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n"
     assert split_http(head + b"%x\r\n%s\r\n0\r\n\r\n" % (len(body), body)) == (404, b"page")
+
+
+def test_archives_are_written_and_read_from_any_thread(spark, tmp_path):
+    def in_new_thread(work):
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            return pool.submit(work).result()
+
+    twins = [(1, None, "<p>same</p>"), (2, None, "<p>same</p>")]
+    table = spark.createDataFrame(twins, "page_id bigint, url string, html string")
+    in_new_thread(lambda: archive_pages(table, str(tmp_path)))
+    rows = in_new_thread(lambda: list_pages(spark, str(tmp_path)).collect())
+    assert {row.page_id: row.refers_to for row in rows} == {1: None, 2: 1}
