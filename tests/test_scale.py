@@ -16,6 +16,7 @@ from topicweir.operators.copies import FILTER_SLOTS, without_copies
 from topicweir.operators.counting import offset_bitmaps
 from topicweir.operators.joins import lookup_join
 from topicweir.operators.ordered import running
+from topicweir.plans.audit.consumers import lag_at_commits
 
 N_ROWS = 600_000
 
@@ -42,6 +43,21 @@ def test_a_running_total_spreads_one_source_over_tasks(one_source):
     assert largest_task(ranked, "place") < N_ROWS / 3
 
 
+def test_commits_of_one_group_at_one_instant_are_spread_over_tasks(one_source):
+    timed = one_source.withColumn("appended_at", F.expr("timestamp_seconds(length(topic))"))
+    commits = timed.selectExpr(
+        "record_offset AS commit_id",
+        "topic AS group_name",
+        "topic",
+        "partition_no",
+        "record_offset % 10 AS committed_offset",
+        "appended_at AS committed_at",
+    )
+    history = lag_at_commits(commits, timed.where("record_offset < 10"))
+    assert history.where("rewound_by <> if(commit_id % 10 = 0 AND commit_id > 0, 9, 0)").isEmpty()
+    assert largest_task(history, "rewound_by") < N_ROWS / 3
+
+
 def test_a_lookup_spreads_one_key_over_tasks(spark, one_source, either_size):
     table = spark.range(1000).selectExpr("concat('topic ', id) AS topic", "id AS number")
     assert largest_task(lookup_join(one_source, table, ["topic"]), "number") == N_ROWS / 8

@@ -17,6 +17,7 @@ from pyspark.sql.types import TimestampType
 from topicweir.functions.measures import Measure, aggregates, next_stage
 from topicweir.functions.time import shifted
 from topicweir.operators.joins import lookup_join
+from topicweir.storage import checkpoint
 
 # A block spans 16,384 integers, or about 67 seconds.
 INTEGER_BLOCK_BITS = 14
@@ -30,6 +31,15 @@ def block_of(rows: DataFrame, position: str) -> Column:
     return F.shiftright(position, INTEGER_BLOCK_BITS)
 
 
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a unique ``position`` that rises with ``order``, which must be unique too.
+
+    A :func:`running` scan by it has blocks of bounded size, however many rows share an instant.
+    """
+    ordered = rows.orderBy(*order)
+    return checkpoint(ordered.withColumn("position", F.monotonically_increasing_id()))
+
+
 def running(
     rows: DataFrame,
     by: Sequence[str],
@@ -42,8 +52,8 @@ def running(
     """Add each measure, folded over the group's rows up to this one.
 
     ``order`` must be unique within a group. Its first column, an integer or a timestamp, decides
-    the block, so few rows should share one of its values. Without ``inclusive`` the row itself is
-    left out, and a group's first row gets nulls.
+    the block; where many rows may share one of its values, use :func:`with_position`. Without
+    ``inclusive`` the row itself is left out, and a group's first row gets nulls.
     """
     direction = F.desc if descending else F.asc
 

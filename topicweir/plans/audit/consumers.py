@@ -11,7 +11,7 @@ from topicweir.functions.records import SOURCE
 from topicweir.operators.commits import COMMIT_ORDER, GROUP_SOURCE, newest_commits, ordered_commit
 from topicweir.operators.counting import offset_bitmaps, with_offset_bit
 from topicweir.operators.joins import lookup_join
-from topicweir.operators.ordered import as_of, running
+from topicweir.operators.ordered import as_of, running, with_position
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import COMMITS
 from topicweir.storage import checkpoint
@@ -61,10 +61,11 @@ def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Each commit with the log end at its time, and how far it rewound the group."""
     offset = F.col("committed_offset")
     stored = commits.dropna(subset="committed_offset").distinct()
+    placed = with_position(stored, [*GROUP_SOURCE, *COMMIT_ORDER])
     end_offset = highest(F.col("record_offset") + 1)
-    with_ends = as_of(stored, "committed_at", records, "appended_at", SOURCE, end_offset=end_offset)
+    with_ends = as_of(placed, "committed_at", records, "appended_at", SOURCE, end_offset=end_offset)
     with_previous = running(
-        with_ends, GROUP_SOURCE, COMMIT_ORDER, inclusive=False, previous=highest(ordered_commit())
+        with_ends, GROUP_SOURCE, ["position"], inclusive=False, previous=highest(ordered_commit())
     )
     return with_previous.select(
         "commit_id",
