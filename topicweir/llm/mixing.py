@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from topicweir.functions.measures import total
 from topicweir.llm.corpus import spare_name, word_count
 from topicweir.operators.joins import lookup_join
-from topicweir.operators.ordered import running
+from topicweir.operators.ordered import running, with_position
 from topicweir.storage import checkpoint
 
 # Ranks are logarithms. With so many bands to a unit, a band holds at most about a 64th of its
@@ -150,8 +150,8 @@ def _with_weights(sources: DataFrame, weights: DataFrame | Sequence[float]) -> D
     if isinstance(weights, DataFrame):
         given = weights.groupBy(_stratum()).agg(F.sum("weight").cast("double").alias("weight"))
         return sources.join(given, "stratum", "left")
-    ordered = sources.orderBy("stratum").withColumn("position", F.monotonically_increasing_id())
-    numbered = running(checkpoint(ordered), [], ["position"], number=total(F.lit(1)))
+    ordered = with_position(sources, ["stratum"])
+    numbered = running(ordered, [], ["position"], number=total(F.lit(1)))
     turn = ((F.col("number") - 1) % len(weights)).cast("int")
     weight = F.get(F.lit([float(weight) for weight in weights]), turn)
     return numbered.select(*sources.columns, weight.alias("weight"))
