@@ -11,7 +11,9 @@ from topicweir.llm.corpus import read_table
 from topicweir.llm.jobs import approximate_neighbours, exact_neighbours
 from topicweir.llm.search.blocks import finite_vectors
 from topicweir.llm.search.exact import exact_top_k, quantise
-from topicweir.llm.search.forest import Forest, approximate_top_k
+from topicweir.llm.search.forest import approximate_top_k
+from topicweir.llm.search.trees import Forest
+from topicweir.llm.search.trunk import Trunk
 from topicweir.storage import checkpoint
 
 USABLE = {
@@ -104,6 +106,48 @@ def test_recall_holds_over_several_forests_with_uneven_norms_and_many_copies(spa
     assert np.mean([i in truth[query] for query, _, i, _ in found]) >= 0.9
 
 
+@pytest.fixture(scope="module")
+def clusters() -> np.ndarray:
+    chance = np.random.default_rng(3)
+    matrix = np.tile(chance.normal(size=(200, 16)), (40, 1))
+    matrix += chance.normal(scale=0.05, size=matrix.shape)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def test_queries_on_clustered_vectors_go_to_few_cells_and_keep_their_recall(spark, clusters):
+    vectors, block = vectors_of(spark, enumerate(clusters.tolist())), clusters.size // 64
+    queries = vectors.where("vec_id < 200")
+    trunk = Trunk(vectors, 16, block)
+    assert trunk.candidates.select("cell").distinct().count() == 64
+    assert trunk.visits_needed(queries, 64, 21, 0.975) <= 8
+
+    found = listed(approximate_top_k(queries, vectors, block_components=block))
+    truth = np.argsort(-clusters[:200] @ clusters.T, axis=1)[:, 1:21]
+    assert len(found) == truth.size
+    assert np.mean([i in truth[query] for query, _, i, _ in found]) >= 0.9
+
+
+def test_a_query_goes_to_further_cells_until_it_has_met_enough_candidates(spark, clusters):
+    vectors = vectors_of(spark, enumerate(clusters[:512].tolist()))
+    trunk = Trunk(vectors, 16, block_components=16)
+    routed = trunk.route(vectors.where("vec_id < 5"), n_visits=1, n_best=100)
+    met = routed.join(trunk.candidates.select("cell"), "cell").groupBy("vec_id").count()
+    assert [100 <= count < 200 for _, count in met.collect()] == [True] * 5
+
+
+def test_of_many_copies_the_smallest_ids_are_found(spark):
+    copies = dict.fromkeys(range(300), [1.0, 2.0]) | {300: [2.0, 2.0]}
+    vectors = vectors_of(spark, copies.items())
+    assert listed(approximate_top_k(vectors, vectors, k=3)) == brute_force(copies, copies, 3)
+
+
+def test_neither_search_has_a_cross_join(odd_vectors, capsys):
+    exact_top_k(quantise(odd_vectors), quantise(odd_vectors)).explain()
+    approximate_top_k(odd_vectors, odd_vectors).explain()
+    plans = capsys.readouterr().out
+    assert "CoGroup" in plans and "Cartesian" not in plans and "NestedLoop" not in plans
+
+
 def test_with_few_candidates_the_forest_returns_all_but_the_zero_vectors(odd_vectors):
     found = approximate_top_k(odd_vectors, odd_vectors, block_components=20)
     assert listed(found) == brute_force(USABLE, USABLE, 20)

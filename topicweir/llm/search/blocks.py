@@ -1,7 +1,7 @@
-"""Search all candidates for a set of queries, one pair of bounded blocks per call.
+"""Search candidates for a set of queries, one pair of bounded blocks per call.
 
-Neither side is broadcast or collected, as both grow with the corpus. Rows are dealt to blocks by
-their id, so copies of one vector spread over all of them.
+Neither side is broadcast or collected, as both grow with the corpus. A query meets all candidates
+of its *cell*. Within a cell, rows are dealt to as many blocks as they need, by their id.
 """
 
 from __future__ import annotations
@@ -40,6 +40,11 @@ def finite_vectors(embeddings: DataFrame, column: str = "embedding") -> DataFram
     return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
+def in_one_cell(vectors: DataFrame) -> DataFrame:
+    """Put all rows in the same ``cell``, so that every query meets every candidate."""
+    return vectors.withColumn("cell", F.lit(0))
+
+
 def search_blocks(
     queries: DataFrame,
     candidates: DataFrame,
@@ -48,9 +53,11 @@ def search_blocks(
     score_type: DataType,
     block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
-    """Merge what ``search`` finds in all pairs of blocks into each query's ``k`` best.
+    """Merge what ``search`` finds in each cell's pairs of blocks into each query's ``k`` best.
+
+    Both tables have ``vec_id``, ``cell`` and an array ``vector``, and are read twice. A candidate
+    is in one cell, and a query in any of them. Cells count from 0, and their number is bounded.
 
-    Both tables have a unique ``vec_id`` and a ``vector``, an array or a map, and are read twice.
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller
     id. A query's own id is dropped here, so ``search`` must find ``k + 1`` candidates per block.
     """
@@ -73,7 +80,7 @@ def search_blocks(
         vec_ids = offered["vec_id"].to_numpy()[np.concatenate(positions)]
         return pa.table([query_ids, vec_ids, np.concatenate(scores)], schema=schema)
 
-    pair = ("query_block", "candidate_block")
+    pair = ("cell", "query_block", "candidate_block")
     found = f"query_id bigint, vec_id bigint, score {score_type.simpleString()}"
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
@@ -95,16 +102,20 @@ def highest_positions(scores: np.ndarray, n: int) -> np.ndarray:
     return np.concatenate([above, np.flatnonzero(scores == bar)[: n - len(above)]])
 
 
-def _count_blocks(vectors: DataFrame, block_components: int) -> int:
-    components = vectors.agg(F.sum(F.greatest(F.size("vector"), F.lit(1)))).first()[0]
-    return -(-(components or 1) // block_components)
+def _count_blocks(vectors: DataFrame, block_components: int) -> Column:
+    """How many blocks ``vectors`` need in a row's ``cell``; null if they have no rows there."""
+    components = F.sum(F.greatest(F.size("vector"), F.lit(1)))
+    by_cell = dict(vectors.groupBy("cell").agg(F.ceil(components / block_components)).collect())
+    counts = [by_cell.get(cell, 0) for cell in range(max(by_cell, default=0) + 1)]
+    return F.nullifzero(F.get(F.lit(np.array(counts, np.int32)), "cell"))
 
 
-def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Each row in one block of its own side, once for every block of the other side."""
+def _dealt(vectors: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
+    """Each row in one block of its own side, once for every block of the other side in its cell."""
     return vectors.select(
         "vec_id",
         "vector",
-        F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
+        "cell",
+        F.pmod(F.xxhash64("vec_id"), n_own).cast("int").alias(own),
+        F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
     )

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from topicweir.llm.batches import starts_run
-from topicweir.llm.search.blocks import BLOCK_COMPONENTS, highest_positions, search_blocks
+from topicweir.llm.search.blocks import (
+    BLOCK_COMPONENTS,
+    highest_positions,
+    in_one_cell,
+    search_blocks,
+)
 
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
@@ -42,9 +47,9 @@ def exact_top_k(
     shares no term with the query scores 0. A score beyond 64 bits becomes the nearest that fits.
     """
     sparse = F.map_filter(F.col("vector").cast("map<bigint, bigint>"), lambda _, x: x != 0)
+    columns = F.col("vec_id").cast("bigint"), F.map_entries(sparse).alias("vector")
     queries, candidates = (
-        side.select(F.col("vec_id").cast("bigint"), F.map_entries(sparse).alias("vector")).dropna()
-        for side in (queries, candidates)
+        in_one_cell(side.select(*columns).dropna()) for side in (queries, candidates)
     )
     search = partial(_accumulate, n_best=k + 1)
     return search_blocks(queries, candidates, search, k, LongType(), block_components)

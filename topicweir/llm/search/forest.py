@@ -1,19 +1,31 @@
-"""Approximate search in forests of random-projection trees, one forest per block of candidates."""
+"""Approximate search in a forest of random-projection trees.
+
+The trees share a trunk, which sends each query to a few cells of the table. Within a cell they
+branch apart: one priority queue picks leaves of all of them, and their rows are scored exactly.
+"""
 
 from __future__ import annotations
 
-import heapq
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from topicweir.llm.search.blocks import BLOCK_COMPONENTS, highest_positions, search_blocks
+from topicweir.llm.search.blocks import (
+    BLOCK_COMPONENTS,
+    highest_positions,
+    in_one_cell,
+    search_blocks,
+)
+from topicweir.llm.search.trees import Forest, as_matrix
+from topicweir.llm.search.trunk import SAMPLE_COMPONENTS, Trunk
+from topicweir.storage import checkpoint
 
 # The pairs of query and candidate for which a task holds scores at one time.
 _SCORES_AT_ONCE = 1 << 22
@@ -31,12 +43,14 @@ def approximate_top_k(
     recall: float = 0.95,
     tuning_queries: int = 64,
     block_components: int = BLOCK_COMPONENTS,
+    sample_components: int = SAMPLE_COMPONENTS,
 ) -> DataFrame:
     """Each query's ``k`` candidates with the largest inner products found, or all if fewer.
 
-    Every candidate is indexed. How many leaves a query visits is tuned for each forest: up to
-    ``tuning_queries`` queries are compared with brute force, and the number is the least at which
-    they reach ``recall``. So vectors with little structure cost more time, and no accuracy.
+    The trunk is fitted on at most ``sample_components`` numbers, and then indexes every candidate.
+    How many cells and leaves a query visits is tuned: up to ``tuning_queries`` queries are compared
+    with brute force, and the numbers are the least at which they reach ``recall``. So vectors with
+    little structure cost more time, and no accuracy.
 
     Both tables have a unique ``vec_id`` and a finite ``vector``, as
     :func:`~topicweir.llm.search.blocks.finite_vectors` makes of any embeddings. Other columns are
@@ -45,80 +59,43 @@ def approximate_top_k(
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``, and is empty
     if either table is. A query never finds its own id, and ties go to the smaller id.
     """
-    if not 0 < recall <= 1:
-        raise ValueError("recall must be above 0 and at most 1")
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("k must be at least 1, and recall above 0 and at most 1")
     queries, candidates = (
         side.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<double>")).where(
             F.isnotnull("vec_id") & F.exists("vector", lambda component: component != 0)
         )
         for side in (queries, candidates)
     )
+    # A neighbour can be missed at two steps: by its cell, or by its leaf.
+    step_recall = math.sqrt(recall)
+    candidates = checkpoint(_first_copies(candidates, k + 1))
+    widths = [side.agg(F.max(F.size("vector"))).first()[0] for side in (queries, candidates)]
+    if all(widths):
+        trunk = Trunk(candidates, max(widths), block_components, sample_components)
+        n_visits = trunk.visits_needed(queries, tuning_queries, k + 1, step_recall)
+        queries, candidates = trunk.route(queries, n_visits, k + 1), trunk.candidates
+    else:
+        queries, candidates = in_one_cell(queries), in_one_cell(candidates)
     search = partial(
         _search_block,
         n_best=k + 1,
         n_trees=n_trees,
         # Any one leaf then holds enough distinct rows for a full answer.
         leaf_size=max(leaf_size, 2 * (k + 1)),
-        recall=recall,
+        recall=step_recall,
         tuning_queries=tuning_queries,
     )
     return search_blocks(queries, candidates, search, k, DoubleType(), block_components)
 
 
-class Forest:
-    """Balanced trees that halve their rows along the line through two random ones.
+def _first_copies(candidates: DataFrame, n_best: int) -> DataFrame:
+    """Of equal vectors, the ``n_best`` smallest ids. Ties keep all others out of every answer.
 
-    One more coordinate puts all rows on a sphere, where the largest inner product with a query is
-    also the smallest distance from it. Within a tree, node ``i`` has children ``2i`` and
-    ``2i + 1``. ``leaves`` holds the row numbers of each leaf, tree after tree.
+    Spark applies the rank limit within each task first, so the copies are never gathered.
     """
-
-    def __init__(self, vectors: np.ndarray, n_trees: int, leaf_size: int):
-        depth = max(1, len(vectors) // leaf_size).bit_length() - 1
-        self._n_trees, self._n_leaves = n_trees, 1 << depth
-        points, chance = _on_sphere(vectors), np.random.default_rng(0)
-        self._normals = np.zeros((n_trees, self._n_leaves, points.shape[1]), np.float32)
-        self._thresholds = np.zeros((n_trees, self._n_leaves), np.float32)
-        trees = [self._grow(tree, points, depth, chance) for tree in range(n_trees)]
-        self.leaves = np.concatenate(trees)
-
-    def _grow(
-        self, tree: int, points: np.ndarray, depth: int, chance: np.random.Generator
-    ) -> np.ndarray:
-        # A few rows are entered twice, so that all nodes of a level are equally large.
-        n_rows = len(points) + -len(points) % self._n_leaves
-        rows = np.arange(n_rows)[None] % len(points)
-        for level in range(depth):
-            nodes, within = slice(1 << level, 2 << level), np.arange(1 << level)
-            one, other = points[rows[within, chance.integers(rows.shape[1], size=(2, len(rows)))]]
-            # The noise gives a direction where both picks are copies of one vector.
-            normals = one - other + chance.normal(scale=1e-6, size=one.shape)
-            self._normals[tree, nodes] = normals / np.linalg.norm(normals, axis=1, keepdims=True)
-            heights = np.einsum("nrd,nd->nr", points[rows], self._normals[tree, nodes])
-            self._thresholds[tree, nodes] = np.median(heights, axis=1)
-            ranked = np.take_along_axis(rows, np.argsort(heights, kind="stable"), axis=1)
-            rows = ranked.reshape(2 << level, -1)
-        return rows
-
-    def visits(self, queries: np.ndarray) -> Iterator[Iterator[int]]:
-        """For each query, the numbers of all leaves, the most promising first."""
-        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        directions = (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
-        normals = self._normals[..., :-1].reshape(-1, queries.shape[1])
-        margins = directions @ normals.T - self._thresholds.reshape(-1)
-        return (self._best_first(memoryview(row)) for row in margins)
-
-    def _best_first(self, margins: memoryview) -> Iterator[int]:
-        """One queue serves all trees. A node costs the squared distances to the planes crossed."""
-        n_leaves = self._n_leaves
-        queue = [(0.0, tree * n_leaves, 1) for tree in range(self._n_trees)]
-        while queue:
-            cost, first, node = heapq.heappop(queue)
-            while node < n_leaves:
-                margin = margins[first + node]
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, first, node ^ 1))
-            yield first + node - n_leaves
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    return candidates.withColumn("place", place).where(F.col("place") <= n_best).drop("place")
 
 
 def _search_block(
@@ -130,7 +107,7 @@ def _search_block(
     recall: float,
     tuning_queries: int,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    both = _matrix(pa.concat_arrays([*asking["vector"].chunks, *offered["vector"].chunks]))
+    both = as_matrix(pa.concat_arrays([*asking["vector"].chunks, *offered["vector"].chunks]))
     queries, vectors = both[: len(asking)], both[len(asking) :]
     forest = Forest(vectors, n_trees, leaf_size)
     sample = np.random.default_rng(0).permutation(len(queries))[:tuning_queries]
@@ -179,17 +156,3 @@ def _rerank(
         exact = np.cumsum(vectors[close] * query, axis=1)[:, -1]
         best = highest_positions(exact, n_best)
         yield close[best], exact[best]
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
-
-
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max()
-    squares = (scaled**2).sum(axis=1, keepdims=True)
-    lifted = np.hstack([scaled, np.sqrt(squares.max() - squares)])
-    return (lifted / np.sqrt(squares.max())).astype(np.float32)
