@@ -110,6 +110,17 @@ def test_merges_fold_across_compactions(spark, output, monkeypatch):
     assert bag(SnapshotTable(output / "compacted").read()) == expected
 
 
+def test_a_long_run_removes_its_own_folded_change_sets(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    changes = frame(spark, [("all", 1)], TOTALS)
+    MergeTable(output, TOTALS, add_up).merge(0, changes)
+    table = MergeTable(output, TOTALS, add_up, retention=timedelta(0))
+    for batch_id in [*range(1, 8), 2]:
+        table.merge(batch_id, changes)
+    assert AppendTable(output / "changes").numbers() == [0, 4, 5, 6, 7]
+    assert bag(table.read()) == Counter([("all", 8)])
+
+
 def test_a_failed_or_belated_merge_leaves_the_table_as_it_was(spark, output):
     table = MergeTable(output, TOTALS, add_up)
     table.merge(5, frame(spark, [("a", 1)], TOTALS))

@@ -7,6 +7,7 @@ needs a file system with atomic renames, as streaming checkpoints do, and one wr
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from collections import deque
@@ -49,12 +50,11 @@ class _NumberedTable:
     def _part(self, number: int | str) -> Folder:
         return self.folder / f"{self.label}={number}"
 
-    def _publish(self, target: Folder, rows: DataFrame) -> Folder:
+    def _publish(self, target: Folder, rows: DataFrame) -> None:
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
         rows.write.save(staging.path, **self._options)
         staging.rename(target)
         self._schema = self._schema or rows.schema
-        return target
 
     def _load(self, numbers: Iterable[int]) -> DataFrame:
         spark = self.folder.spark
@@ -117,20 +117,26 @@ class HoldingTable(AppendTable):
 
     def __init__(self, folder: Folder, schema: str):
         super().__init__(folder, schema)
-        self._written: list[Folder] = []
+        self._written: deque[int] = deque()
 
-    def release(self) -> None:
-        """Remove the batches that this object wrote. Those of other runs stay."""
-        while self._written:
-            self._written.pop().delete()
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        is_new = not self.has(batch_id)
+        stored = super().append(batch_id, rows)
+        if is_new:
+            self._written.append(batch_id)
+        return stored
 
-    def _publish(self, target: Folder, rows: DataFrame) -> Folder:
-        self._written.append(super()._publish(target, rows))
-        return target
+    def release(self, up_to: float = math.inf) -> None:
+        """Remove the batches up to a number that this object wrote. Those of other runs stay."""
+        while self._written and self._written[0] <= up_to:
+            self._part(self._written.popleft()).delete()
 
 
 class SnapshotTable(_NumberedTable):
-    """A table that is replaced as a whole. Its content is the highest version."""
+    """A table that is replaced as a whole. Its content is the highest version.
+
+    ``expired`` is the last version that this object has removed, or -1.
+    """
 
     label = "version"
 
@@ -142,16 +148,17 @@ class SnapshotTable(_NumberedTable):
     ):
         super().__init__(folder, schema)
         self._retention = retention
-        self._written: deque[tuple[float, Folder]] = deque()
+        self._written: deque[tuple[float, int]] = deque()
+        self.expired = -1
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``rows`` as the next version, or as ``version`` unless that is there already."""
         if version is None:
             version = max(self.numbers(), default=-1) + 1
         if not self.has(version):
-            published = self._publish(self._part(version), rows)
+            self._publish(self._part(version), rows)
             self._expire()
-            self._written.append((time.monotonic(), published))
+            self._written.append((time.monotonic(), version))
         return self._load([version])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -166,7 +173,8 @@ class SnapshotTable(_NumberedTable):
         """
         deadline = time.monotonic() - self._retention.total_seconds()
         while len(self._written) > 1 and self._written[1][0] <= deadline:
-            self._written.popleft()[1].delete()
+            _, self.expired = self._written.popleft()
+            self._part(self.expired).delete()
 
 
 class MergeTable:
@@ -174,16 +182,23 @@ class MergeTable:
 
     ``combine`` folds rows of the table's own schema into one per key, and must give the same
     result when applied in stages. Each merge stores a change set, and now and then the change
-    sets are folded into a new version of the whole table.
+    sets are folded into a new version of the whole table. They are removed when it expires.
     """
 
-    def __init__(self, folder: Folder, schema: str, combine: Callable[[DataFrame], DataFrame]):
-        self._changes = AppendTable(folder / "changes", schema)
-        self._compacted = SnapshotTable(folder / "compacted", schema)
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        retention: timedelta = RETENTION,
+    ):
+        self._changes = HoldingTable(folder / "changes", schema)
+        self._compacted = SnapshotTable(folder / "compacted", schema, retention)
         self._combine = combine
 
     def has(self, batch_id: int) -> bool:
-        return self._changes.has(batch_id)
+        """Whether the batch is merged. All up to the newest compacted version count as that."""
+        return self._changes.has(batch_id) or any(batch_id <= n for n in self._compacted.numbers())
 
     def merge(self, batch_id: int, changes: DataFrame) -> None:
         """Insert new keys and update known ones. Ids must rise; a repeated id does nothing."""
@@ -200,7 +215,8 @@ class MergeTable:
         """Store the table with one row per key, so that reading it is a plain scan."""
         versions, pending = self._parts()
         if len(versions) + len(pending) > 1:
-            return self._compacted.replace(self.read(), version=pending[-1])
+            self._compacted.replace(self.read(), version=pending[-1])
+            self._changes.release(up_to=self._compacted.expired)
         return self.read()
 
     def read(self) -> DataFrame:
