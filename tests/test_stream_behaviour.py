@@ -20,11 +20,12 @@ from topicweir.sinks.quarantine import Quarantine
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import RECORDS, REGISTRY, RULES
 from topicweir.streaming.activity import SlidingRates, SourceSessions
+from topicweir.streaming.discovery_log import stream_discovery_log
 from topicweir.streaming.intake import Discovery, RecordIntake, dynamic_read
 from topicweir.streaming.live import live_job
 from topicweir.streaming.payload_load import PayloadLoader
 from topicweir.streaming.routing import FeedRouter
-from topicweir.streaming.slowest_source import SlowestSourceWindows
+from topicweir.streaming.slowest_source import SlowestSourceWindows, slowest_source_windows
 from topicweir.streaming.source_counts import SourceCounts
 from topicweir.streaming.upserts import stream_latest_value
 from topicweir.streaming.window_counts import final_windows, log_sink
@@ -281,6 +282,24 @@ def test_a_fired_window_counts_a_straggler_as_dropped_but_not_a_copy(spark, data
     assert first_window_after(counted, record("pay", 1, 1.5)) == (us(10), 1, 1)
 
 
+def test_polls_that_are_archived_before_their_records_drop_none_of_them(spark, data, output):
+    folder = deliver(data, polls=polls_at(10, 100, 200), records=[record("pay", 0, 1)])
+    first = ("pay_0", us(1), us(100), 1, 0)
+    assert bag(slowest_source_windows(spark, folder, output.path)) == Counter([first])
+    deliver(data, records=[record("pay", 1, 120)])
+    second = ("pay_0", us(120), us(200), 1, 0)
+    assert bag(slowest_source_windows(spark, folder, output.path)) == Counter([first, second])
+
+
+def test_a_poll_that_comes_too_late_for_the_discovery_log_is_quarantined(spark, data, output):
+    folder = deliver(data, registry=[entry(1, "pay")], partitions=[partition("pay")])
+    for polls in (polls_at(10), polls_at(5, 20)):
+        deliver(data, polls=polls)
+        log = stream_discovery_log(spark, folder, output.path)
+    assert bag(log.select("poll_id", "change_kind")) == Counter([(10, "new")])
+    assert verdicts(output, "polls") == ["out_of_order"]
+
+
 def test_a_late_record_joins_two_stored_sessions(spark, data, output):
     def sessions_after(*rows: dict) -> Counter:
         records = Archive(spark, deliver(data, records=list(rows))).stream(RECORDS)

@@ -95,7 +95,8 @@ class DiscoveryLog:
 class PollLogger(StreamJob):
     """Keeps a :class:`DiscoveryLog` for a stream of polls, whose batches come in order of time.
 
-    A poll that is no later than one in an earlier batch cannot be logged, and is passed over.
+    A poll that is older than one in an earlier batch cannot be logged, and is quarantined. One of
+    the same time finds the same sources, and so changes nothing.
     """
 
     def __init__(
@@ -117,7 +118,10 @@ class PollLogger(StreamJob):
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         newest, earlier = F.max("poll_ts").alias("poll_ts"), self._newest.read(before=batch_id)
-        polls = checkpoint(batch.where(F.col("poll_ts") > or_always(earlier.agg(newest).scalar())))
+        logged_until = or_always(earlier.agg(newest).scalar())
+        belated = batch.where(F.col("poll_ts") < logged_until)
+        self._quarantine.reject("polls", belated, F.lit("out_of_order"), batch_id)
+        polls = checkpoint(batch.where(F.col("poll_ts") > logged_until))
         registry = self._quarantine.named_entries(REGISTRY.conform(self._provider()))
         spells = source_spells(registry, self._resolver(listed_topics(registry)), polls)
         self.log.append(spells, polls, batch_id)

@@ -65,23 +65,19 @@ class SlowestSourceWindows(StreamJob):
     def stages(self) -> dict[str, DataStreamWriter]:
         return {"windows": self._records.writeStream.foreachBatch(self._take)}
 
-    def _finish(self) -> None:
-        """Evaluate the polls that came after the last record."""
-        step = max(self._progress.numbers(), default=-2) + 1
-        polls = self._waiting_polls(step)
-        if not polls.isEmpty():
-            self._evaluate(step, polls, self._progress.read())
-            self._fire(step, self._open.read(before=step).withColumn("appended_at", F.lit(None)))
-
     def windows(self) -> DataFrame:
-        """Each source's window with ``fired_at``, its ``n_elements`` and its ``n_dropped``."""
+        """Each source's window with ``fired_at``, its ``n_elements`` and its ``n_dropped``.
+
+        Polls from the newest arrival on may still lack records that came before them. The windows
+        that they fire are shown as fired, but stay open until a later arrival confirms that.
+        """
         bits, is_late = F.col("bits"), F.col("is_late")
         on_time = F.bit_or(F.when(~is_late, bits).otherwise(0))
         # A late copy of a record that was counted in time has not been dropped.
         dropped = F.bit_or(bits).bitwiseXOR(on_time)
         return (
             self._fired.read()
-            .unionByName(self._open.read())
+            .unionByName(self._outlook())
             .groupBy(*SOURCE_WINDOW, "word_no")
             .agg(
                 F.max("fired_at").alias("fired_at"),
@@ -96,9 +92,13 @@ class SlowestSourceWindows(StreamJob):
             )
         )
 
-    def _take(self, batch: DataFrame, batch_id: int) -> None:
-        # Batches take the even steps, which leaves room for a drain after each.
-        step = 2 * batch_id
+    def _outlook(self) -> DataFrame:
+        """The open windows, as the waiting polls fire them if no record has come in between."""
+        waiting = self._waiting_polls(max(self._open.numbers(), default=-1) + 1)
+        polls = poll_watermarks(self._progress.read(), checkpoint(waiting), self._idle_after)
+        return self._with_fired_at(self._open.read(), polls)
+
+    def _take(self, batch: DataFrame, step: int) -> None:
         earlier = self._progress.read(before=step)
         history = earlier.union(batch.select(*earlier.columns))
         newest = (F.max(name).alias(name) for name in ("record_ts", "appended_at"))
@@ -122,12 +122,14 @@ class SlowestSourceWindows(StreamJob):
         earlier = self._watermarks.read(before=step)
         self._watermarks.replace(earlier.union(evaluated.select(*earlier.columns)), step)
 
-    def _fire(self, step: int, bitmaps: DataFrame) -> None:
+    def _with_fired_at(self, bitmaps: DataFrame, polls: DataFrame) -> DataFrame:
         ending = bitmaps.drop("fired_at").withColumn("end", shifted("window_start", self._window))
-        polls = self._watermarks.read(before=step + 1)
-        timed = as_of(
+        return as_of(
             ending, "end", polls, "watermark", [], descending=True, fired_at=lowest("poll_ts")
-        )
+        ).drop("end")
+
+    def _fire(self, step: int, bitmaps: DataFrame) -> None:
+        timed = self._with_fired_at(bitmaps, self._watermarks.read(before=step + 1))
         fired_at = F.col("fired_at")
         is_late = (F.col("appended_at") > fired_at) | (fired_at <= self._evaluated_until(step))
         folded = checkpoint(
@@ -152,5 +154,5 @@ def slowest_source_windows(
     records = archive.stream(RECORDS, files_per_batch, in_order=True)
     output = output_folder(spark, output_dir)
     job = SlowestSourceWindows(records, archive.polls, output, window, idle_after)
-    job.drain()
+    job.catch_up()
     return job.windows()
