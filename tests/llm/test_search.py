@@ -119,7 +119,8 @@ def test_queries_on_clustered_vectors_go_to_few_cells_and_keep_their_recall(spar
     queries = vectors.where("vec_id < 200")
     trunk = Trunk(vectors, 16, block)
     assert trunk.candidates.select("cell").distinct().count() == 64
-    assert trunk.visits_needed(queries, 64, 21, 0.975) <= 8
+    n_visits, reached = trunk.visits_needed(queries, 64, 21, 0.975)
+    assert n_visits <= 8 and reached >= 0.975
 
     found = listed(approximate_top_k(queries, vectors, block_components=block))
     truth = np.argsort(-clusters[:200] @ clusters.T, axis=1)[:, 1:21]

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from topicweir.operators.joins import Lookup
+from topicweir.storage import checkpoint
+
 # Given a block of queries and one of candidates, both in order of ``vec_id``: for each query, the
 # positions and scores of its best candidates.
 BlockSearch = Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -37,7 +40,23 @@ def finite_vectors(embeddings: DataFrame, column: str = "embedding") -> DataFram
         F.col("vec_id").cast("bigint"), F.col(column).cast("array<double>").alias("vector")
     )
     usable = vectors.where(F.isnotnull("vec_id") & F.forall("vector", is_finite))
-    return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return first_per_key(usable, "vec_id", "vector", 1)
+
+
+def first_per_key(vectors: DataFrame, key: str, order: str, n: int) -> DataFrame:
+    """Of the rows that share a ``key``, the first ``n`` by ``order``.
+
+    Hashes show which keys have more, and only their rows are shuffled. Spark applies the rank limit
+    within each task first, so even those are never gathered.
+    """
+    hashed = vectors.withColumn("hash", F.xxhash64(key))
+    crowded = Lookup(hashed.groupBy("hash").count().where(F.col("count") > n), ["hash"])
+    if not crowded.n_rows:
+        return vectors
+    place = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    firsts = crowded.join(hashed, "left_semi").withColumn("place", place).where(F.col("place") <= n)
+    others = crowded.join(hashed, "left_anti").select(*vectors.columns)
+    return others.union(checkpoint(firsts.select(*vectors.columns)))
 
 
 def in_one_cell(vectors: DataFrame) -> DataFrame:

@@ -13,19 +13,19 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from topicweir.llm.search.blocks import (
     BLOCK_COMPONENTS,
+    first_per_key,
     highest_positions,
     in_one_cell,
     search_blocks,
 )
 from topicweir.llm.search.trees import Forest, as_matrix
 from topicweir.llm.search.trunk import SAMPLE_COMPONENTS, Trunk
-from topicweir.storage import checkpoint
 
 # The pairs of query and candidate for which a task holds scores at one time.
 _SCORES_AT_ONCE = 1 << 22
@@ -67,13 +67,14 @@ def approximate_top_k(
         )
         for side in (queries, candidates)
     )
-    # A neighbour can be missed at two steps: by its cell, or by its leaf.
-    step_recall = math.sqrt(recall)
-    candidates = checkpoint(_first_copies(candidates, k + 1))
+    # Ties keep all further copies of a vector out of every answer.
+    candidates = first_per_key(candidates, "vector", "vec_id", k + 1)
     widths = [side.agg(F.max(F.size("vector"))).first()[0] for side in (queries, candidates)]
     if all(widths):
         trunk = Trunk(candidates, max(widths), block_components, sample_components)
-        n_visits = trunk.visits_needed(queries, tuning_queries, k + 1, step_recall)
+        # Cells may lose half of the neighbours that can be missed, and leaves the rest.
+        n_visits, reached = trunk.visits_needed(queries, tuning_queries, k + 1, math.sqrt(recall))
+        recall = min(1.0, recall / reached)
         queries, candidates = trunk.route(queries, n_visits, k + 1), trunk.candidates
     else:
         queries, candidates = in_one_cell(queries), in_one_cell(candidates)
@@ -83,21 +84,12 @@ def approximate_top_k(
         n_trees=n_trees,
         # Any one leaf then holds enough distinct rows for a full answer.
         leaf_size=max(leaf_size, 2 * (k + 1)),
-        recall=step_recall,
+        recall=recall,
         tuning_queries=tuning_queries,
     )
     return search_blocks(queries, candidates, search, k, DoubleType(), block_components)
 
 
-def _first_copies(candidates: DataFrame, n_best: int) -> DataFrame:
-    """Of equal vectors, the ``n_best`` smallest ids. Ties keep all others out of every answer.
-
-    Spark applies the rank limit within each task first, so the copies are never gathered.
-    """
-    place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    return candidates.withColumn("place", place).where(F.col("place") <= n_best).drop("place")
-
-
 def _search_block(
     asking: pa.Table,
     offered: pa.Table,

@@ -54,8 +54,10 @@ class Trunk:
         self.candidates = candidates.withColumn("cell", F.arrow_udf(cell_of, "int")("vector"))
         self._sizes = dict(self.candidates.groupBy("cell").count().collect())
 
-    def visits_needed(self, queries: DataFrame, n_probes: int, n_best: int, recall: float) -> int:
-        """How many cells hold the share ``recall`` of the true neighbours of some sampled queries.
+    def visits_needed(
+        self, queries: DataFrame, n_probes: int, n_best: int, recall: float
+    ) -> tuple[int, float]:
+        """How many cells hold ``recall`` of some queries' true neighbours, and the share they hold.
 
         Those neighbours come from one pass over all candidates, which shuffles none of them.
         """
@@ -65,7 +67,9 @@ class Trunk:
         for probe, cells in enumerate(self._tree.value.visits(probes)):
             for step, cell in enumerate(filter(self._sizes.get, cells), start=1):
                 met_at += [step] * wanted[probe, cell]
-        return int(np.quantile(met_at or [1], recall, method="higher"))
+        steps = np.array(met_at or [1])
+        n_visits = int(np.quantile(steps, recall, method="higher"))
+        return n_visits, float(np.mean(steps <= n_visits))
 
     def route(self, queries: DataFrame, n_visits: int, n_best: int) -> DataFrame:
         """Each query once for each ``cell`` of its ``n_visits`` most promising ones.
