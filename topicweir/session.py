@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     # Each batch of a stream runs many small plans; keep their code, and skip call-site capture.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream has its own session. With one class loader they all share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A stream checkpoints a few small tables per batch; let Spark drop those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
