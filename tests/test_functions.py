@@ -118,3 +118,45 @@ def test_json_shapes(spark):
     }
     found = evaluate(spark, expected, "binary", payloads.shape_members(payloads.json_shape("x")))
     assert dict(zip(expected, found)) == expected
+
+
+def test_json_members_are_typed_and_keep_their_written_text(spark):
+    def number(text: str, integer: int | None = None) -> tuple[bytes, dict]:
+        whole = {} if integer is None else {"integer": integer}
+        return f'{{"n": {text}}}'.encode(), {"n": {"number": float(text), "json": text, **whole}}
+
+    deep = '[{"]": ' * 20_000 + "1" + "}]" * 20_000
+    expected = {
+        **dict(number(str(whole), whole) for whole in (0, 2**53 + 1, 2**63 - 1, -(2**63))),
+        **dict(map(number, ["1.50", "1.0", "1E3", "-1e999", str(2**63), "9" * 5000])),
+        b' {"s": "[\\"\\u00e9", "z": null, "f": false}\n': {
+            "s": {"string": '["é'},
+            "f": {"boolean": False},
+        },
+        b'{"s": "\\\\", "o" : { "a":[1 ,"}"] } ,"\\u0061":[ ]}': {
+            "s": {"string": "\\"},
+            "o": {"json": '{ "a":[1 ,"}"] }'},
+            "a": {"json": "[ ]"},
+        },
+        b'{"a": [1], "b": 1, "c": [], "d": {}, "a": "x", "b": [2], "c": [3], "d": null}': {
+            "a": {"string": "x"},
+            "b": {"json": "[2]"},
+            "c": {"json": "[3]"},
+        },
+        b'{"\\ud800": 1, "\\\\ud800": "\\ud801"}': {"\\ud800": {"string": "\\ud801"}},
+        f'{{"deep": {deep}}}'.encode(): {"deep": {"json": deep}},
+        **dict.fromkeys([b"{}", b'{"a": null}'], {}),
+        **dict.fromkeys([None, b"", b"[1]", b'{"a": [1]} x', b'{"a": NaN}', b'{"a": "\xff"}']),
+    }
+    found = evaluate(spark, expected, "binary", payloads.json_members("x")["fields"])
+    blank = dict.fromkeys(["string", "number", "integer", "boolean", "json"])
+    for wanted, fields in zip(expected.values(), found, strict=True):
+        assert (fields and {name: value.asDict() for name, value in fields.items()}) == (
+            wanted and {name: blank | value for name, value in wanted.items()}
+        )
+
+
+def test_a_shape_holds_a_very_long_name(spark):
+    shape = F.expr("""concat('[["', repeat('n', x), '"], ["number"]]')""")
+    length = F.length(payloads.shape_members(shape)[0]["field_name"])
+    assert evaluate(spark, [21_000_000], "int", length) == [21_000_000]

@@ -110,6 +110,12 @@ def test_hot_keys_take_one_scan(explain_job):
     assert len(re.findall(r"Location: .*topic_records", explain_job("approx_hot_keys"))) == 1
 
 
+def test_loading_parses_types_and_hashes_payloads_in_one_pass(explain_job):
+    _, parsing, *later = explain_job("stream_payload_load").split("== Physical Plan ==")
+    assert len(re.findall(r"\b_members\(", parsing)) == 1
+    assert later and not re.findall(r"EvalPython|sha2|to_json|try_cast|lambda", "".join(later))
+
+
 @pytest.mark.parametrize("name", ["decode_records", "dynamic_read", "bounded_replay"])
 def test_payloads_are_never_shuffle_keys(explain_job, name):
     keys = "".join(re.findall(r"hashpartitioning\(.*", explain_job(name)))

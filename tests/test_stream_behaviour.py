@@ -258,6 +258,30 @@ def test_field_types_are_set_once_and_last_from_run_to_run(spark, data, output):
     )
 
 
+def test_only_the_first_record_of_a_shape_in_its_topic_sets_types(spark, data, output, either_size):
+    numeric, textual = b'{"a": 1}', b'{"a": "1", "b": []}'
+    rows = [
+        record("pay", 0, 2, record_value=numeric),
+        *[record("pay", 0, 1, partition_no=1, record_value=numeric)] * 2,
+        record("pay", 2, 3, record_value=textual),
+        record("pay", 1, 3, record_value=textual),
+        record("ship", 0, 4, record_value=textual),
+        record("ship", 1, 5, record_value=numeric),
+    ]
+    job = PayloadLoader(Archive(spark, deliver(data, records=rows)).stream(RECORDS), output)
+    job.catch_up()
+    assert bag(job.outcomes()) == Counter(
+        [
+            ("pay", 1, 0, 1, 0, "loaded"),
+            ("pay", 0, 0, 0, 0, "loaded"),
+            ("pay", 0, 1, 1, 1, "type_conflict"),
+            ("pay", 0, 2, 0, 1, "type_conflict"),
+            ("ship", 0, 0, 2, 0, "loaded"),
+            ("ship", 0, 1, 0, 1, "type_conflict"),
+        ]
+    )
+
+
 def test_log_lines_are_utf8_files_that_a_rerun_leaves_alone(spark, data, output):
     folder = deliver(data, records=[record("é\r", 0, 1), record("é\r", 1, 8)])
     for _ in range(2):

@@ -12,9 +12,11 @@ from __future__ import annotations
 import json
 import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,15 +26,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _JSON_TYPES = {
     str: "string",
-    int: "number",
+    bytes: "number",
     bool: "boolean",
     type(None): "null",
     list: "array",
     dict: "object",
 }
 
-# A string, closed or not, or else a bracket or separator as the first group.
-_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"?|([\[\]{},:])')
+TYPED_FIELDS = (
+    "map<string, "
+    "struct<string: string, number: double, integer: bigint, boolean: boolean, json: string>>"
+)
+
+# A string, closed or not, or else a bracket as the first group.
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"?|([\[\]{}])')
+
+# Well-formed JSON up to its next bracket. The groups are the last string passed and the bracket.
+_TO_BRACKET = re.compile(r'[^"\[\]{}]*+(?:("[^"\\]*+(?:\\.[^"\\]*+)*+")[^"\[\]{}]*+)*([\[\]{}])')
 
 
 def may_be_object(payload: str) -> Column:
@@ -48,16 +58,19 @@ def json_shape(payload: str) -> Column:
 
 def shape_members(shape: Column | str) -> Column:
     """A :func:`json_shape` as an array of ``(field_name, json_type)``."""
-    parts = F.from_json(shape, "array<array<string>>")
+    # By default a name of over 20 million characters would read as null.
+    parts = F.from_json(shape, "array<array<string>>", {"maxStringLen": str(2**31 - 1)})
     return F.arrays_zip(parts[0].alias("field_name"), parts[1].alias("json_type"))
 
 
 def json_members(payload: str) -> Column:
-    """A payload's top-level members with their values, or null if it is not an object.
+    """The ``shape`` and typed ``fields`` of a payload's top-level members that are not null.
 
-    ``text`` is the content of a string, and for any other value its JSON as it was written.
+    Both are null if it is not an object. :func:`shape_members` reads the shape. A field's value is
+    in ``string``, ``number`` or ``boolean``, and in ``integer`` too for a whole number that fits.
+    ``json`` is a number, array or object as it was written.
     """
-    members = "array<struct<field_name: string, json_type: string, text: string>>"
+    members = f"struct<shape: string, fields: {TYPED_FIELDS}>"
     return F.arrow_udf(_members, members)(F.when(may_be_object(payload), F.col(payload)))
 
 
@@ -73,20 +86,73 @@ def _shapes(payloads: pa.Array) -> pa.Array:
 
 
 def _members(payloads: pa.Array) -> pa.Array:
-    parse, lists = _object_parser(), []
+    """Only values are gathered per payload. Names and types are worked out once per shape."""
+    parse, shapes, picks, starts, values = _object_parser(), {}, [], [], []
     for raw in payloads.to_pylist():
-        parsed, members = parse(raw), {}
-        for name, written in _written_values(raw.decode()).items() if parsed else ():
-            text = _storable(parsed[name]) if isinstance(parsed[name], str) else written
-            members[_storable(name)] = (_JSON_TYPES[type(parsed[name])], text)
-        lists.append(None if parsed is None else [(name, *x) for name, x in members.items()])
-    member = pa.struct(dict.fromkeys(["field_name", "json_type", "text"], pa.string()))
-    return pa.array(lists, pa.list_(member))
+        members = parse(raw)
+        starts.append(len(values))
+        if members is None:
+            picks.append(None)
+            continue
+        kinds = tuple(map(type, members.values()))
+        picks.append(shapes.setdefault((tuple(members), kinds), len(shapes)))
+        if list in kinds or dict in kinds:
+            members.update(_nested_texts(raw.decode(), members))
+        values.extend(members.values())
+
+    picks = pa.array(picks, pa.int32())
+    texts, names, types, places = (column.take(picks) for column in _layouts(shapes))
+    rows = pc.list_parent_indices(places).to_numpy()
+    kept = np.array(starts, np.int64)[rows] + places.flatten().to_numpy()
+    typed = _typed_values(np.array(values, object)[kept], types.flatten())
+    fields = pa.MapArray.from_arrays(names.offsets, names.flatten(), typed)
+    unparsed = picks.is_null().to_numpy(zero_copy_only=False)
+    fields = fields.take(pa.array(np.arange(len(picks)), mask=unparsed))
+    return pa.StructArray.from_arrays([texts, fields], ["shape", "fields"])
+
+
+def _layouts(shapes: Iterable[tuple[tuple, tuple]]) -> list[pa.Array]:
+    """Each shape without its nulls: as text, and as its members' names, types and places."""
+    texts, names, types, places = [], [], [], []
+    for written, kinds in shapes:
+        last = {_storable(name): place for place, name in enumerate(written)}
+        kept = {name: place for name, place in last.items() if kinds[place] is not type(None)}
+        names.append(list(kept))
+        places.append(list(kept.values()))
+        types.append([_JSON_TYPES[kinds[place]] for place in kept.values()])
+        texts.append(json.dumps([names[-1], types[-1]]))
+    strings = pa.list_(pa.string())
+    arrow_types = pa.string(), strings, strings, pa.list_(pa.int64())
+    return list(map(pa.array, (texts, names, types, places), arrow_types))
+
+
+def _typed_values(values: np.ndarray, types: pa.Array) -> pa.Array:
+    def column(convert: Callable, arrow_type: pa.DataType, *json_types: str) -> pa.Array:
+        chosen = pc.is_in(types, pa.array(json_types)).to_numpy(zero_copy_only=False)
+        converted = pa.array(list(map(convert, values[chosen])), arrow_type)
+        return converted.take(pa.array(np.cumsum(chosen) - 1, mask=~chosen))
+
+    columns = {
+        "string": column(_storable, pa.string(), "string"),
+        "number": column(float, pa.float64(), "number"),
+        "integer": column(_integer, pa.int64(), "number"),
+        "boolean": column(bool, pa.bool_(), "boolean"),
+        "json": column(bytes.decode, pa.string(), "number", "array", "object"),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+
+def _integer(number: bytes) -> int | None:
+    if len(number) > 20 or not number.lstrip(b"-").isdigit():
+        return None
+    whole = int(number)
+    return whole if -(1 << 63) <= whole < 1 << 63 else None
 
 
 def _object_parser() -> Callable[[bytes | None], dict | None]:
-    # Numbers of any size parse as their length, while NaN and Infinity make int() fail.
-    decode = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=int).decode
+    # Numbers of any size parse as their own bytes, while NaN and Infinity make int() fail.
+    number = str.encode
+    decode = json.JSONDecoder(parse_int=number, parse_float=number, parse_constant=int).decode
 
     def parse(raw: bytes | None) -> dict | None:
         if raw is None:
@@ -119,16 +185,20 @@ def _flattened(text: str, check: Callable[[str], object]) -> str:
     return "".join([*open_parts[0], text[done:]])
 
 
-def _written_values(text: str) -> dict[str, str]:
-    """The JSON text of each member of a well-formed object that has any."""
-    marks, depth = [], 0
-    for token in _TOKEN.finditer(text):
-        depth += token[1] in ("[", "{")
-        if token[1] and depth == 1:
-            marks.append(token.start())
-        depth -= token[1] in ("]", "}")
-    parts = [text[start + 1 : end].strip() for start, end in zip(marks, marks[1:])]
-    return dict(zip(map(json.loads, parts[::2]), parts[1::2]))
+def _nested_texts(text: str, members: dict) -> dict[str, bytes]:
+    """How the arrays and objects among ``members`` were written in their well-formed ``text``."""
+    found, depth = {}, 0
+    token = _TO_BRACKET.match(text, text.index("{") + 1)
+    while (opens := token[2] in "[{") or depth:
+        if not depth:
+            quoted, start = token[1], token.start(2)
+        depth += 1 if opens else -1
+        if not depth:
+            name = json.loads(quoted) if "\\" in quoted else quoted[1:-1]
+            if isinstance(members[name], (list, dict)):
+                found[name] = text[start : token.end()].encode()
+        token = _TO_BRACKET.match(text, token.end())
+    return found
 
 
 def _storable(text: str) -> str:
