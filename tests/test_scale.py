@@ -116,6 +116,13 @@ def test_loading_parses_types_and_hashes_payloads_in_one_pass(explain_job):
     assert later and not re.findall(r"EvalPython|sha2|to_json|try_cast|lambda", "".join(later))
 
 
+def test_loading_looks_for_copies_once_for_all_its_tables(explain_job):
+    _, _, *later = explain_job("stream_payload_load").split("== Physical Plan ==")
+    scanned = re.findall(r"Location: .*", "".join(later))
+    # The parsed batch is read for its offsets, its shapes, its copies, and each of two outputs.
+    assert scanned.count(scanned[0]) == 5
+
+
 @pytest.mark.parametrize("name", ["decode_records", "dynamic_read", "bounded_replay"])
 def test_payloads_are_never_shuffle_keys(explain_job, name):
     keys = "".join(re.findall(r"hashpartitioning\(.*", explain_job(name)))

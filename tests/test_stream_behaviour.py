@@ -282,6 +282,37 @@ def test_only_the_first_record_of_a_shape_in_its_topic_sets_types(spark, data, o
     )
 
 
+def test_a_record_is_loaded_and_quarantined_at_most_once_each(spark, data, output):
+    # The payloads, also the broken one, are made up for the test.
+    sound, broken = b'{"a": 1}', b'{"a": '
+    rows = [
+        *[record("pay", 0, 1, record_value=sound)] * 3,
+        record("pay", 1, 2, record_value=sound),
+        *[record("pay", 64, 3)] * 2,
+        *[record("pay", 65, 4, record_value=b"")] * 2,
+        *[record("pay", 128, 5, record_value=value) for value in (sound, broken)],
+        *[record("pay", 0, 6, partition_no=None, record_value=sound)] * 2,
+        record("pay", None, 7, record_value=sound),
+    ]
+    for delivery in ([], rows):
+        job = PayloadLoader(Archive(spark, deliver(data, records=delivery)).stream(RECORDS), output)
+        job.catch_up()
+    assert bag(job.outcomes().select("partition_no", "record_offset", "verdict")) == Counter(
+        [
+            (0, 0, "loaded"),
+            (0, 1, "loaded"),
+            (0, 64, "no_value"),
+            (0, 65, "unparsed"),
+            (0, 128, "loaded"),
+            (0, 128, "unparsed"),
+            (None, 0, "loaded"),
+        ]
+    )
+    for table in (job.loaded, job.rejected):
+        stored = spark.read.parquet(table.folder.path).drop("batch")
+        assert set(stored.columns) == set(table.read().columns)
+
+
 def test_log_lines_are_utf8_files_that_a_rerun_leaves_alone(spark, data, output):
     folder = deliver(data, records=[record("é\r", 0, 1), record("é\r", 1, 8)])
     for _ in range(2):

@@ -2,36 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicweir.functions.bitmaps import bit_of, word_of
+from topicweir.functions.measures import Measure
 from topicweir.functions.records import RECORD_ID, SOURCE
+from topicweir.operators.counting import offset_bitmaps
 
 # The filter of repeated records has at most so many rows of two numbers, whatever the input.
 FILTER_SLOTS = 1 << 22
 
 
-def without_copies(records: DataFrame, n_slots: int = FILTER_SLOTS) -> DataFrame:
-    """One row per record, with all its columns.
+def bitmaps_with_repeats(records: DataFrame, **measures: Measure) -> DataFrame:
+    """:func:`offset_bitmaps` with ``repeats``: at least the bits of all offsets that come again."""
+    repeats = Measure(_repeated_bits, bit_of("record_offset"))
+    return offset_bitmaps(records, **measures, repeats=repeats)
+
+
+def without_copies(
+    records: DataFrame,
+    n_slots: int = FILTER_SLOTS,
+    *,
+    by: Sequence[str] = (),
+    bitmaps: DataFrame | None = None,
+    store: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """One row per record and group of the ``by`` columns, with all its columns.
 
     A pass over the ids marks the repeated records in a hashed bitmap of fixed size. Rows without
     a mark go straight through, and the marked ones are shuffled by their id. A row that is marked
     by chance only takes the longer way; that becomes common beyond some 50 million repeats.
+
+    ``bitmaps``, the :func:`bitmaps_with_repeats` of these rows or of more, spares the pass over the
+    ids. Where the result is used more than once, have ``store`` keep the marks and the shuffled
+    rows; each use then scans ``records`` just once.
     """
-    word, bit = word_of("record_offset"), bit_of("record_offset")
-    slot = F.pmod(F.xxhash64(*SOURCE, word), F.lit(n_slots)).alias("_slot")
+
+    def slot(word_no: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*SOURCE, word_no), F.lit(n_slots)).alias("_slot")
+
+    if bitmaps is None:
+        bitmaps = bitmaps_with_repeats(records)
+    slots = bitmaps.where("repeats != 0").groupBy(slot("word_no"))
+    marks = store(slots.agg(F.bit_or("repeats").alias("_marks")))
+    slotted = records.select("*", slot(word_of("record_offset")))
+    marked = slotted.join(F.broadcast(marks), "_slot", "left")
+    is_marked = F.zeroifnull("_marks").bitwiseAND(bit_of("record_offset")) != 0
+    single = marked.where(~is_marked).select(*records.columns)
+    repeated = marked.where(is_marked).select(*records.columns)
+    return single.union(store(repeated.dropDuplicates([*RECORD_ID, *by])))
+
+
+def _repeated_bits(bit: Column) -> Column:
     present, twice = F.bit_or(bit), F.bit_or(bit).bitwiseXOR(F.bit_xor(bit))
     # Parity shows the offsets that come twice. If any comes more often, its whole word is marked.
     at_most_twice = F.count("*") == F.bit_count(present) + F.bit_count(twice)
-    marks = (
-        records.groupBy(*SOURCE, word, slot)
-        .agg(F.when(at_most_twice, twice).otherwise(present).alias("_marks"))
-        .where("_marks != 0")
-        .groupBy("_slot")
-        .agg(F.bit_or("_marks").alias("_marks"))
-    )
-    marked = records.select("*", slot).join(F.broadcast(marks), "_slot", "left")
-    is_marked = F.zeroifnull("_marks").bitwiseAND(bit) != 0
-    repeated = marked.where(is_marked).dropDuplicates(list(RECORD_ID))
-    return marked.where(~is_marked).union(repeated).select(*records.columns)
+    return F.when(at_most_twice, twice).otherwise(present)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicweir.functions.measures import highest, lowest
+from topicweir.functions.measures import Measure, highest, lowest
 from topicweir.functions.records import SOURCE
 from topicweir.operators.counting import offset_bitmaps, with_offset_bit
 from topicweir.operators.joins import lookup_join
@@ -52,6 +52,11 @@ class History(AppendTable):
         return [F.unix_micros(F.min(self._first)), F.unix_micros(F.max(self._last))]
 
 
+def arrivals() -> dict[str, Measure]:
+    """When the ``first`` and the ``last`` record of a bitmap arrived."""
+    return {"first": lowest("appended_at"), "last": highest("appended_at")}
+
+
 class SeenRecords:
     """The offsets that a stream has had, as bitmaps. Copies must share their ``appended_at``."""
 
@@ -60,10 +65,16 @@ class SeenRecords:
         schema = f"{bitmaps}, first timestamp, last timestamp"
         self._history = History(folder, schema, "first", "last")
 
-    def unseen(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Enter a batch, and return its rows that no earlier one had. Copies within it stay."""
-        arrivals = {"first": lowest("appended_at"), "last": highest("appended_at")}
-        own = self._history.append(batch_id, offset_bitmaps(records, **arrivals))
+    def unseen(
+        self, records: DataFrame, batch_id: int, bitmaps: DataFrame | None = None
+    ) -> DataFrame:
+        """Enter a batch, and return its rows that no earlier one had. Copies within it stay.
+
+        ``bitmaps``, the batch's offset bitmaps with their :func:`arrivals`, spares a pass over it.
+        """
+        if bitmaps is None:
+            bitmaps = offset_bitmaps(records, **arrivals())
+        own = self._history.append(batch_id, bitmaps)
         earlier = self._history.around(own, before=batch_id)
         if earlier is None:
             return records
