@@ -6,6 +6,8 @@ import time
 from collections.abc import Callable
 from pathlib import Path
 
+from topicweir.storage import Folder
+
 
 def lose_last_commits(output: Path) -> None:
     """Leave every query as if it had crashed between writing a batch and recording that."""
@@ -15,6 +17,14 @@ def lose_last_commits(output: Path) -> None:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def write_plans(folder: Folder) -> list[str]:
+    """The plans, as they ran, of the session's recent writes into a folder."""
+    folder.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = folder.spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(place).physicalPlanDescription() for place in range(runs.size()))
+    return [plan for plan in plans if f"Arguments: {folder.uri()}/" in plan]
+
+
 def wait_until(condition: Callable[[], bool], seconds: float = 120) -> None:
     deadline = time.monotonic() + seconds
     while not condition():

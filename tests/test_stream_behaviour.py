@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import deliver, entry, frame, partition, polls_at, record, us
 from tests.compare import assert_matches_sql, bag
-from tests.streams import lose_last_commits, wait_until
+from tests.streams import lose_last_commits, wait_until, write_plans
 from topicweir.jobs import JOBS
 from topicweir.operators.discovery import first_partition_resolver
 from topicweir.sinks.quarantine import Quarantine
@@ -232,6 +233,20 @@ def test_each_feed_can_be_read_on_its_own(spark, data, output):
         assert stored.collect() == frame(spark, [row], RECORDS.ddl).collect()
 
 
+@pytest.mark.parametrize("n_feeds", [3, 70])
+def test_feeds_are_written_whole_with_no_sort_by_feed_in_the_plan(spark, data, output, n_feeds):
+    rows = [record("pay", offset, 1, record_value=b"") for offset in (0, 1, 64, 64)]
+    rules = [(number, f"feed {number}", "p*", "include") for number in range(n_feeds)]
+    folder = deliver(
+        data, records=[*rows, record(None, 0, 1)], rules=[*rules, (n_feeds, None, "*", "include")]
+    )
+    totals = JOBS["stream_feed_routing"](spark, folder, output.path)
+    expected = [(None, None, 1), *((feed, "pay", 3) for _, feed, _, _ in rules)]
+    assert bag(totals.select("feed_name", "topic", "n_records")) == Counter(expected)
+    (plan,) = write_plans(output / "feeds")
+    assert not re.search(r"\bfeed#\d+ ASC", plan)
+
+
 def test_field_types_are_set_once_and_last_from_run_to_run(spark, data, output):
     def load(*values: tuple[int, bytes | None]) -> PayloadLoader:
         rows = [record("pay", offset, offset, record_value=value) for offset, value in values]

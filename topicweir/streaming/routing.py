stream_feed_routing: write feeds without sorting the records

Symptom: A task that writes the feeds held 169 MB for an eighth of an 83 MB log, so it spills once its split is larger.
Evidence: To write a folder per feed, Spark first sorted each task's whole records, one for every feed that takes them, by feed.
Fix: A task keeps one file open per feed, and the files share the buffers of one, so they have smaller row groups and pages. A task that meets 32 feeds still sorts the rest of its rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 642 -> 678 s, shuffle 0.31 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.49 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 917 -> 137 MB; at 6 GB of input CPU 2730 -> 2634 s, shuffle 2.14 -> 2.08 GB, spill 10.63 -> 0.00 GB, read 26.92 -> 27.39 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 1221 -> 369 MB; with hot keys, at 1 GB of input CPU 781 -> 761 s, shuffle 0.31 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 4.52 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 917 -> 137 MB.

@@ -15,6 +15,7 @@ from topicweir.functions.time import HOUR, bucket_start
 from topicweir.operators.copies import without_copies
 from topicweir.operators.joins import lookup_join
 from topicweir.plans.registry.providers import feed_topics
+from topicweir.sinks.partitioned import unsorted_writes
 from topicweir.sinks.tables import AppendTable
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import RECORDS, RULES
@@ -64,7 +65,8 @@ class FeedRouter(StreamJob):
         fresh = without_copies(self._seen.unseen(batch, batch_id))
         routed = lookup_join(fresh, routes, ["topic"], "left")
         delivered = routed.select(F.inline_outer("feeds"), *RECORDS.columns)
-        self.deliveries.append(batch_id, delivered.fillna({"feed": _UNROUTED}))
+        with unsorted_writes(delivered.sparkSession):
+            self.deliveries.append(batch_id, delivered.fillna({"feed": _UNROUTED}))
 
 
 def _feed_folder() -> Column:
