@@ -106,6 +106,11 @@ def test_counting_scans_the_log_twice_and_grouping_reads_payloads_once(explain_j
     assert len(re.findall(r"ReadSchema: .*record_value", explain_job("group_records"))) == 1
 
 
+def test_streamed_groups_take_two_passes_over_a_batch(explain_job):
+    plans = explain_job("stream_provider_groups")
+    assert len(re.findall(r"Scan ExistingRDD.*\nOutput .*txn_state", plans)) == 2
+
+
 def test_hot_keys_take_one_scan(explain_job):
     assert len(re.findall(r"Location: .*topic_records", explain_job("approx_hot_keys"))) == 1
 

@@ -71,6 +71,28 @@ def test_a_stream_quarantines_unusable_rows_or_fails_if_strict(spark, data, outp
         dynamic_read(spark, folder, strict=True)
 
 
+def test_groups_set_untimed_records_aside_in_the_pass_that_holds_the_others(spark, data, output):
+    def offsets_after(*rows: dict, strict: bool = False) -> list[str]:
+        folder = deliver(data, records=list(rows))
+        groups = JOBS["stream_group_records"](spark, folder, output.path, strict=strict)
+        return [group.offsets for group in groups.collect()]
+
+    deliver(data, partitions=[partition("pay")], registry=[entry(1, "pay")], polls=polls_at(0))
+    with pytest.raises(StreamingQueryException, match="wrong_type"):
+        offsets_after(*[record("pay", 0, 1, timestamp_type=1)] * 2, strict=True)
+    assert offsets_after() == []
+
+    timed = [record("pay", offset, 2) for offset in (1, 1, 2)]
+    untimed = [record(topic, 3, 2, record_ts=None) for topic in ("pay", "unlisted", None)]
+    assert offsets_after(*timed, *untimed, record("pay", 4, 2, timestamp_type=None)) == ["1,2"]
+    quarantine = Quarantine(output).folder("records")
+    stored = spark.read.parquet(quarantine.path)
+    assert bag(stored.drop("topic", "partition_no")) == Counter(
+        [(0, us(1), 1, us(1), "wrong_type", 0), (3, None, 0, us(2), "no_time", 2)]
+    )
+    assert not list(Path(output.path, "arrived").iterdir())
+
+
 def test_a_stream_keeps_to_one_bounded_descriptor_per_source(spark, data, output):
     rows = [record("pay", offset, offset) for offset in range(6)]
     archive = Archive(spark, deliver(data, records=rows, registry=[entry(1, "pay")]))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topicweir.sinks.partitioned import unsorted_writes
 from topicweir.storage import Folder, checkpoint
 
 # How long a superseded version stays, for readers that are still on it.
@@ -132,6 +133,40 @@ class HoldingTable(AppendTable):
             self._part(self._written.popleft()).delete()
 
 
+class SiftingTable(HoldingTable):
+    """Holds the rows of a stream whose ``is_held`` is true, and sets aside those where it is false.
+
+    One pass writes both kinds. ``set_aside`` gets its rows, if there are any, with the batch's
+    number, and must be done with them when it returns. Only then does the batch become visible.
+    """
+
+    def __init__(self, folder: Folder, schema: str, set_aside: Callable[[DataFrame, int], None]):
+        super().__init__(folder, schema)
+        self._set_aside = set_aside
+
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        if not self.has(batch_id):
+            self._sift(batch_id, rows)
+            self._written.append(batch_id)
+        return self._load([batch_id])
+
+    def _sift(self, batch_id: int, rows: DataFrame) -> None:
+        spark, nothing = rows.sparkSession, rows.drop("is_held").limit(0)
+        staging = self.folder / f"_staging-{uuid.uuid4().hex}"
+        held, aside = staging / "is_held=true", staging / "is_held=false"
+        try:
+            with unsorted_writes(spark):
+                rows.write.parquet(staging.path, partitionBy="is_held")
+            if aside.exists():
+                self._set_aside(spark.read.schema(nothing.schema).parquet(aside.path), batch_id)
+            if held.exists():
+                held.rename(self._part(batch_id))
+            else:
+                self._publish(self._part(batch_id), nothing)
+        finally:
+            staging.delete()
+
+
 class SnapshotTable(_NumberedTable):
     """A table that is replaced as a whole. Its content is the highest version.
 

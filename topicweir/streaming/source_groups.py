@@ -7,8 +7,9 @@ from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topicweir.functions.records import source_key
+from topicweir.functions.records import has_create_time, source_key
 from topicweir.operators.counting import with_offset_bit
 from topicweir.operators.joins import lookup_join
 from topicweir.operators.windows import (
@@ -19,7 +20,7 @@ from topicweir.operators.windows import (
     with_window,
 )
 from topicweir.plans.registry.providers import linked_provider
-from topicweir.sinks.tables import AppendTable
+from topicweir.sinks.tables import AppendTable, SiftingTable
 from topicweir.sources.archive import Archive
 from topicweir.sources.schemas import HEADERS, LINKS, RECORDS
 from topicweir.storage import output_folder
@@ -39,6 +40,10 @@ class SourceGroups(SourceWindows):
         f"record_value binary, headers {HEADERS}"
     )
 
+    def __init__(self, *args, **options):
+        super().__init__(*args, **options)
+        self.arrived = SiftingTable(self.arrived.folder, self.held_schema, self._set_aside)
+
     @cached_property
     def groups(self) -> AppendTable:
         return AppendTable(
@@ -49,9 +54,18 @@ class SourceGroups(SourceWindows):
         )
 
     def _reduce(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        timed = self._quarantine.timed_records(self.ledger.admit(batch, batch_id), batch_id)
-        needed = timed.drop("timestamp_type", "appended_at", "txn_state")
-        return with_offset_bit(with_window(needed, self._window))
+        """The records to hold and those without a create time, each with only what it needs."""
+        admitted = self.ledger.admit(batch, batch_id).drop("txn_state")
+        rows, is_timed = with_offset_bit(with_window(admitted, self._window)), has_create_time()
+        needed_if = {
+            **dict.fromkeys(("window_start", *self.payload_columns), is_timed),
+            **dict.fromkeys(("timestamp_type", "appended_at"), ~is_timed),
+        }
+        needed = {name: F.when(is_needed, F.col(name)) for name, is_needed in needed_if.items()}
+        return rows.withColumns({**needed, "is_held": is_timed})
+
+    def _set_aside(self, untimed: DataFrame, step: int) -> None:
+        self._quarantine.timed_records(untimed, batch_id=step // 2)
 
     def _pass_on(self, rows: DataFrame, step: int) -> None:
         self.groups.append(step, group_windows(rows, self._window))
